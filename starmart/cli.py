@@ -1,0 +1,277 @@
+"""The command line: one command per task that a team runs or schedules."""
+
+from __future__ import annotations
+
+import inspect
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.jobs import JOBS
+from starmart.model.source_tables import INPUT_TABLES, INTAKE_ROWS
+from starmart.operators.constraints import ConstraintError
+from starmart.plans.quality.audit import audit_sources
+from starmart.plans.quality.ingest import INTAKE_LOG, copy_sources, ingest, reset_sources
+from starmart.plans.reports.export import export_reports, pack_totals
+from starmart.plans.reports.standard import STANDARD_REPORTS
+from starmart.plans.warehouse import layouts
+from starmart.plans.warehouse.facts import FactBuilder
+from starmart.plans.warehouse.lifecycle import (
+    LoadOrderError,
+    build_warehouse,
+    refresh_warehouse,
+    reset_warehouse,
+)
+from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
+from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
+from starmart.plans.warehouse.star import StoredStar
+from starmart.plans.warehouse.statistics import control_totals, gather_statistics
+from starmart.plans.warehouse.summary import update_monthly_summary
+from starmart.session import create_session
+from starmart.sources.layout import compact
+from starmart.sources.store import ConcurrentWriteError, MissingTableError, TableStore, open_sources
+from starmart.sources.tables import read_table
+from starmart.streaming import intake, payments, sales, updates
+from starmart.streaming.runner import read_stream
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_SWITCH = {"action": "store_true"}
+_STREAMS = ("facts", "revenue", "intake", "customers", "products", "payments")
+
+_OPTIONS = {
+    "--source": {"required": True, "help": "folder of input tables, or a store they were ingested to"},
+    "--warehouse": {"required": True, "help": "folder of the stored tables"},
+    "--output": {"required": True, "help": "folder of the store that takes the results"},
+    "--day": {**_DAY, "default": date.today(), "help": "load day (default: today)"},
+    "--calendar-start": {**_DAY, "default": DEFAULT_POLICY.calendar_start},
+    "--calendar-end": {**_DAY, "default": DEFAULT_POLICY.calendar_end},
+    "--no-backdating": {**_SWITCH, "help": "start a customer's history on their first load day"},
+    "--first-payment-only": {**_SWITCH, "help": "one fact per line, not per line and payment"},
+    "--strict": {**_SWITCH, "help": "fail the load instead of setting faulty facts aside"},
+    "--no-feeds": {**_SWITCH, "help": "take the source tables as they stand"},
+    "--with-sources": {**_SWITCH, "help": "also empty the source tables that were ingested here"},
+    "--exact": {**_SWITCH, "help": "count distinct values exactly"},
+    "--intake": {"required": True, "help": "Parquet file or folder of raw intake rows"},
+    "--start-from": {"help": "folder of source tables to copy on the first run"},
+    "--landing": {"required": True, "help": "folder with a subfolder per arriving table"},
+    "--interval": {"help": "keep running, with this much time between batches, e.g. '1 minute'"},
+    "--write-to": {"help": "write the whole result to this new Parquet folder"},
+    "--explain": {**_SWITCH, "help": "show the plan instead of the result"},
+    "--rows": {"type": int, "default": 100, "help": "rows of the result to show (default: 100)"},
+    "report": {"choices": list(STANDARD_REPORTS)},
+    "job": {"choices": list(JOBS), "metavar": "JOB", "help": f"one of {', '.join(JOBS)}"},
+    "stream": {"choices": _STREAMS},
+    "table": {},
+    "statement": {},
+}
+_LOAD = ("--source", "--warehouse", "--day")
+_POLICY = (
+    "--calendar-start",
+    "--calendar-end",
+    "--no-backdating",
+    "--first-payment-only",
+    "--strict",
+)
+_RESULT = ("--write-to", "--explain", "--rows")
+
+
+def _build(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the star afresh from the seven source tables."""
+    store = build_warehouse(spark, args.source, args.warehouse, args.day, _policy(args))
+    return control_totals(store)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the dimensions and append new facts. Run it again to finish a refresh that failed."""
+    store = refresh_warehouse(
+        spark, args.source, args.warehouse, args.day, _policy(args), not args.no_feeds
+    )
+    return store.log().where(f"load_date = DATE '{args.day}'").orderBy("version")
+
+
+def _reset(spark: SparkSession, args: Namespace) -> None:
+    """Drop the warehouse tables and create them again, empty."""
+    store = TableStore(spark, args.warehouse)
+    reset_warehouse(store)
+    if args.with_sources:
+        reset_sources(store)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load raw records into stored source tables, and quarantine those that break a rule."""
+    store = TableStore(spark, args.warehouse)
+    if args.start_from:
+        copy_sources(store, open_sources(spark, args.start_from))
+    ingest(store, read_table(spark, args.intake, INTAKE_ROWS))
+    return store.read(INTAKE_LOG.name).groupBy("outcome").count().orderBy("outcome")
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rules that the source tables break, and store the offending ids."""
+    counts = audit_sources(open_sources(spark, args.source), TableStore(spark, args.output))
+    return counts.where("violations > 0")
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one standard report on the warehouse."""
+    return STANDARD_REPORTS[args.report](StoredStar(TableStore(spark, args.warehouse)))
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write all ten standard reports, replacing an earlier pack."""
+    output = TableStore(spark, args.output)
+    export_reports(StoredStar(TableStore(spark, args.warehouse)), output)
+    return pack_totals(output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the stored tables."""
+    TableStore(spark, args.warehouse).register_views()
+    return spark.sql(args.statement)
+
+
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each commit did, newest first."""
+    return TableStore(spark, args.warehouse).log().orderBy("version", ascending=False)
+
+
+def _statistics(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Gather and store statistics on the facts and dimensions."""
+    return gather_statistics(TableStore(spark, args.warehouse), args.exact)
+
+
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Merge the facts added since the last run into the monthly summary."""
+    update_monthly_summary(TableStore(spark, args.warehouse))
+
+
+def _partition(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill the fact table that is split by year range."""
+    store = TableStore(spark, args.warehouse)
+    layouts.partition_facts_by_year(store, open_sources(spark, args.source), args.day)
+    return layouts.year_range_totals(store).orderBy("range_name")
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Copy the facts into a layout for lookups by date, order, customer and product."""
+    layouts.cluster_facts(TableStore(spark, args.warehouse))
+
+
+def _slice(spark: SparkSession, args: Namespace) -> None:
+    """Copy the facts into a layout for slicing by payment method and store."""
+    layouts.slice_facts(TableStore(spark, args.warehouse))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many small appends have scattered."""
+    compact(TableStore(spark, args.warehouse), args.table)
+
+
+def _rekey(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the customer history day by day, and point the facts at it."""
+    versions = rebuilt_customers(open_sources(spark, args.source), args.day)
+    return rekey_customers(TableStore(spark, args.warehouse), versions)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming load on the files that have landed since its last run."""
+    store, sources = TableStore(spark, args.warehouse), open_sources(spark, args.source)
+    every = args.interval
+
+    def landed(name: str) -> DataFrame:
+        return read_stream(spark, f"{args.landing}/{name}", INPUT_TABLES[name])
+
+    match args.stream:
+        case "facts":
+            builder = FactBuilder.of(store, sources).materialized()
+            query = sales.start_fact_load(landed("order_items"), store, builder, args.day, every)
+        case "revenue":
+            builder = FactBuilder.of(store, sources).materialized()
+            query = sales.start_location_revenue(landed("order_items"), store, builder, every)
+        case "intake":
+            query = intake.start_screening(landed("intake_rows"), store, every)
+        case "customers":
+            feed, base = landed("customer_updates"), sources["customers"]
+            query = updates.start_customer_history(feed, store, base, every)
+        case "products":
+            feed, base = landed("product_updates"), sources["products"]
+            query = updates.start_upsert(feed, updates.current_products(store), base, every)
+        case "payments":
+            query = payments.start_pairing(landed("sales_orders"), landed("payments"), store, every)
+    query.awaitTermination()
+
+
+def _job(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the jobs that need nothing but a source folder."""
+    return JOBS[args.job](spark, args.source)
+
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
+    "build": (_build, (*_LOAD, *_POLICY, *_RESULT)),
+    "refresh": (_refresh, (*_LOAD, *_POLICY, "--no-feeds", *_RESULT)),
+    "reset": (_reset, ("--warehouse", "--with-sources")),
+    "ingest": (_ingest, ("--intake", "--warehouse", "--start-from", *_RESULT)),
+    "audit": (_audit, ("--source", "--output", *_RESULT)),
+    "report": (_report, ("report", "--warehouse", *_RESULT)),
+    "export": (_export, ("--warehouse", "--output", *_RESULT)),
+    "sql": (_sql, ("statement", "--warehouse", *_RESULT)),
+    "log": (_log, ("--warehouse", *_RESULT)),
+    "statistics": (_statistics, ("--warehouse", "--exact", *_RESULT)),
+    "summarize": (_summarize, ("--warehouse",)),
+    "partition": (_partition, (*_LOAD, *_RESULT)),
+    "cluster": (_cluster, ("--warehouse",)),
+    "slice": (_slice, ("--warehouse",)),
+    "compact": (_compact, ("table", "--warehouse")),
+    "rekey": (_rekey, (*_LOAD, *_RESULT)),
+    "stream": (_stream, ("stream", "--landing", *_LOAD, "--interval")),
+    "job": (_job, ("job", "--source", *_RESULT)),
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    try:
+        result = args.run(spark or create_session(args.master), args)
+    except (ConcurrentWriteError, ConstraintError, LoadOrderError, MissingTableError) as error:
+        print(f"starmart: {error.args[0]}", file=sys.stderr)
+        return 1
+    if result is not None:
+        _deliver(result, args)
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starmart", description="A sales warehouse on Spark.")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=inspect.getdoc(run), description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _policy(args: Namespace) -> LoadPolicy:
+    return LoadPolicy(
+        calendar_start=args.calendar_start,
+        calendar_end=args.calendar_end,
+        history_start=None if args.no_backdating else DEFAULT_POLICY.history_start,
+        first_payment_only=args.first_payment_only,
+        strict=args.strict,
+    )
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.explain:
+        result.explain("formatted")
+    elif args.write_to:
+        result.write.parquet(args.write_to)
+    else:
+        result.show(args.rows, truncate=False)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.logic import any_of
 from starmart.model.schema import Field, Table
+from starmart.operators.id_sets import distinct_in_block, id_blocks
 from starmart.operators.joins import lookup, union_all
 from starmart.sources.tables import literal_table
 
@@ -100,11 +101,17 @@ def without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame
     return lookup(rows.where(F.col(column).isNotNull()), keys, column, "left_anti")
 
 
-def require_primary_keys(tables: Iterable[Table], data: Mapping[str, DataFrame]) -> None:
+def require_primary_keys(tables: Sequence[Table], data: Mapping[str, DataFrame]) -> None:
     """Raise if a primary key is null or repeated, which would make joins lose or double rows."""
-    keys = union_all(_keys(data[table.name], table.name, table.key) for table in tables)
-    counted = keys.groupBy("table_name", "key").agg(F.count("*").alias("_n"))
-    _refuse(counted.where("key IS NULL OR _n > 1"), "null or repeated primary keys")
+    ids = union_all(
+        data[table.name].selectExpr(f"{number} AS number", f"CAST({table.key} AS bigint) AS key")
+        for number, table in enumerate(tables)
+    )
+    crowded = id_blocks(ids, "key", ["number"]).where(F.col("row_count") > distinct_in_block())
+    if crowded.count():
+        keys = union_all(_keys(data[table.name], table.name, table.key) for table in tables)
+        counted = keys.groupBy("table_name", "key").agg(F.count("*").alias("_n"))
+        _refuse(counted.where("key IS NULL OR _n > 1"), "null or repeated primary keys")
 
 
 def require_parents(table: Table, rows: DataFrame, data: Mapping[str, DataFrame]) -> None:

@@ -28,7 +28,7 @@ def lookup(
     both sides are shuffled, and adaptive execution splits a hot key over many tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _splittable(_splittable(rows, keys).join(_splittable(table, keys), keys, how), keys)
+    return _splittable(rows.join(_splittable(table, keys[0]), keys, how), keys[0])
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -60,23 +60,23 @@ def join_valid_at(
     brief = brief.withColumn("_month", F.explode(months))
 
     def attach(left: DataFrame, right: DataFrame, prefix: str, *conditions) -> DataFrame:
-        right = _splittable(right, [on]).toDF(*[prefix + column for column in right.columns])
+        right = _splittable(right, on).toDF(*[prefix + column for column in right.columns])
         same_key = F.col(on) == F.col(prefix + on)
         covers = F.col(at).between(F.col(f"{prefix}valid_from"), F.col(f"{prefix}valid_to"))
         return left.join(right, [same_key, covers, *conditions], "left")
 
-    joined = attach(_splittable(rows, [on]), lasting, "_lasting_")
+    joined = attach(rows, lasting, "_lasting_")
     joined = attach(joined, brief, "_brief_", month_index(at) == F.col("_brief__month"))
     found = [F.coalesce(f"_lasting_{name}", f"_brief_{name}").alias(name) for name in carried]
-    matched = _splittable(joined.select(*rows.columns, *found), [on])
+    matched = _splittable(joined.select(*rows.columns, *found), on)
     return matched if how == "left" else matched.where(F.col("valid_from").isNotNull())
 
 
-def _splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, but the planner no longer knows them to be partitioned by ``keys``.
+def _splittable(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but the planner no longer knows them to be partitioned by ``key``.
 
     Adaptive execution splits a skewed join only if both sides come straight from shuffles of their
     own and no later step relies on the join's partitioning. A neighbouring aggregation or join on
     the same key would silently turn the splitting off. ``greatest(key, null)`` is always the key.
     """
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, null)") for key in keys})
+    return rows.withColumn(key, F.expr(f"greatest(`{key}`, null)"))

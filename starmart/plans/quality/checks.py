@@ -130,21 +130,13 @@ def _findings(
 
     def inspect(table: Table) -> list[Column]:
         return [
-            F.when(found, F.struct(F.lit(field.name).alias("column_name"), *details(field)))
+            F.when(faulty, F.struct(F.lit(field.name).alias("column_name"), *details(field)))
             for field in table.fields
-            if (found := fault(field)) is not None
+            if (faulty := fault(field)) is not None
         ]
 
-    findings = records.by_target(
-        (table, F.array(*tests)) for table in SOURCE_TABLES if (tests := inspect(table))
-    )
-    return (
-        records.records(intake)
-        .select("intake_id", "target_table", F.explode(findings).alias("finding"))
-        .where(F.col("finding").isNotNull())
-        .select("intake_id", "target_table", "finding.*")
-        .distinct()
-    )
+    found = F.inline(records.findings(SOURCE_TABLES, inspect))
+    return records.records(intake).select("intake_id", "target_table", found).distinct()
 
 
 def _raw_value(field: Field) -> list[Column]:

@@ -27,6 +27,7 @@ QUARANTINE = Table(
     "intake_quarantine", (*INTAKE_ROWS.fields, Field("outcome", TEXT), Field("column_name", TEXT))
 )
 
+_INGESTED_TABLES = (*SOURCE_TABLES, QUARANTINE, INTAKE_LOG)
 _FAULTY = "faulty"
 
 
@@ -38,6 +39,12 @@ def copy_sources(store: TableStore, sources: Sources) -> None:
         store.commit(*copies)
 
 
+def reset_sources(store: TableStore) -> None:
+    """Empty the store's source tables and forget which intake rows it has seen."""
+    store.drop(*(table.name for table in _INGESTED_TABLES))
+    store.create(*_INGESTED_TABLES)
+
+
 def unseen(intake: DataFrame, seen: DataFrame) -> DataFrame:
     """One copy of each intake row whose id is not in ``seen``."""
     known = narrowed(seen.select("intake_id"), intake, "intake_id")
@@ -53,7 +60,7 @@ def ingest(store: TableStore, intake: DataFrame) -> None:
     own table. Of records that compete for a key or an address, the one that arrived first wins.
     Everything is committed together, and a repeated run appends nothing.
     """
-    store.create(*SOURCE_TABLES, QUARANTINE, INTAKE_LOG)
+    store.create(*_INGESTED_TABLES)
     lane = F.when(F.col("outcome") == PASSED, F.col("target_table")).otherwise(_FAULTY)
     fresh = screened(unseen(intake, store.read(INTAKE_LOG.name))).withColumn("lane", lane)
     fresh = materialize(fresh, partition_by=["lane"])

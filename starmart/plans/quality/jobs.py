@@ -10,7 +10,7 @@ from starmart.plans.quality import checks
 from starmart.plans.quality.audit import audit_sources, audit_star
 from starmart.plans.quality.ingest import INTAKE_LOG, copy_sources, ingest
 from starmart.plans.quality.records import typed_records
-from starmart.plans.warehouse.jobs import loaded_once
+from starmart.plans.warehouse.temporary import loaded_once
 from starmart.sources.store import TableStore
 from starmart.sources.tables import SourceFolder
 

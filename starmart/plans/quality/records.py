@@ -25,16 +25,10 @@ PASSED = "passed"
 def opened(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
     """The intake rows with their payloads parsed, ready for the column functions of this module.
 
-    Adds ``names``, the payload's keys, which is null unless the row is a record of one of the
-    ``tables``, and the text of each declared column.
+    Adds the ``names`` and ``texts`` of the payload's members. They are null unless the row is a
+    record of one of the ``tables``.
     """
-    members = json_members(F.when(_targets(tables), F.col("payload")))
-    declared = dict.fromkeys(name for table in tables for name in table.columns)
-    texts = [
-        f"get(texts, CAST(array_position(names, '{name}') AS int) - 1) AS given_{name}"
-        for name in declared
-    ]
-    return intake.select("*", members).selectExpr(*intake.columns, "names", *texts)
+    return intake.select("*", json_members(F.when(_targets(tables), F.col("payload"))))
 
 
 def records(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
@@ -51,12 +45,13 @@ def is_omitted(field: Field) -> Column:
 
 def given(field: Field) -> Column:
     """The column's text exactly as the payload has it; null if it is omitted or a JSON null."""
-    return F.col(f"given_{field.name}")
+    return F.expr(f"get(texts, CAST(array_position(names, '{field.name}') AS int) - 1)")
 
 
 def offered(field: Field) -> Column:
     """The typed value that the payload offers; null if there is none or if it does not fit."""
-    return F.when(given(field) != "", parse(given(field), field))
+    raw = given(field)
+    return F.when(raw != "", parse(raw, field))
 
 
 def value(field: Field) -> Column:
@@ -68,7 +63,8 @@ def value(field: Field) -> Column:
 
 
 def misfits(field: Field) -> Column:
-    return (given(field) != "") & parse(given(field), field).isNull()
+    raw = given(field)
+    return (raw != "") & parse(raw, field).isNull()
 
 
 def lacks_value(field: Field) -> Column | None:
@@ -101,6 +97,16 @@ def by_target(choices: Iterable[tuple[Table, Column]]) -> Column:
     return first_match((F.col("target_table") == table.name, chosen) for table, chosen in choices)
 
 
+def findings(tables: Sequence[Table], inspect: Callable[[Table], list[Column]]) -> Column:
+    """An array of those results of ``inspect`` for a record's table that are not null.
+
+    Spark interprets what ``array_compact`` holds, and only for the record's own table. Compiled,
+    the tests of all tables would make one method too long for the JVM to optimize.
+    """
+    arrays = ((table, F.array(*results)) for table in tables if (results := inspect(table)))
+    return F.array_compact(by_target(arrays))
+
+
 def typed_columns(table: Table) -> list[Column]:
     """A record's values under the table's schema. A line counts as recorded when it was received."""
     stamps = [F.col("received_at").alias(stamp.name) for stamp in table.stamps]
@@ -120,18 +126,20 @@ def screened(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> Data
     The outcome is ``unreadable``, one of ``ROW_FAULTS``, or ``passed``.
     """
 
-    def first_fault(table: Table) -> Column:
-        tests = [(f"{kind}:{f.name}", test(f)) for kind, test in ROW_FAULTS.items() for f in table.fields]
-        return first_match(((found, label) for label, found in tests if found is not None), PASSED)
-
-    fault = by_target((table, first_fault(table)) for table in tables)
-    verdict = F.split(F.when(F.col("names").isNull(), UNREADABLE).otherwise(fault), ":")
-    return (
-        opened(intake, tables)
-        .withColumn("verdict", verdict)
-        .withColumns({"outcome": F.get("verdict", 0), "column_name": F.get("verdict", 1)})
-        .drop("verdict")
-    )
+    def verdict(outcome: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.lit(column).alias("column_name"))
+
+    def faults(table: Table) -> list[Column]:
+        return [
+            F.when(found, verdict(kind, field.name))
+            for kind, test in ROW_FAULTS.items()
+            for field in table.fields
+            if (found := test(field)) is not None
+        ]
+
+    first = F.coalesce(F.get(findings(tables, faults), 0), verdict(PASSED))
+    first = F.when(F.col("names").isNull(), verdict(UNREADABLE)).otherwise(first)
+    return opened(intake, tables).select("*", F.inline(F.array(first)))
 
 
 def _targets(tables: Sequence[Table]) -> Column:

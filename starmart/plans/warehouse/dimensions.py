@@ -63,12 +63,12 @@ def payment_methods(spark: SparkSession) -> DataFrame:
     return literal_table(spark, PAYMENT_METHODS, schema)
 
 
-def categorised_products(sources: Sources) -> DataFrame:
-    """The products whose category exists, with its name and danger level."""
+def with_category(rows: DataFrame, sources: Sources) -> DataFrame:
+    """The rows whose category exists, with its name and danger level."""
     categories = sources["categories"].select(
         "category_id", F.col("name").alias("category_name"), "danger_level"
     )
-    return lookup(sources["products"], categories, "category_id")
+    return lookup(rows, categories, "category_id")
 
 
 def admitted_customers(sources: Sources, day: date) -> DataFrame:
@@ -79,16 +79,23 @@ def admitted_customers(sources: Sources, day: date) -> DataFrame:
 
 def stage_calendar(store: TableStore, first: date, last: date) -> Change:
     """Add the days from ``first`` to ``last`` that the calendar does not have yet."""
-    days = absent_rows(store.read(DIM_DATE.name), calendar(store.spark, first, last), "date_key")
-    return store.stage(DIM_DATE.name, days).appended()
+    name, span = DIM_DATE.name, f"{first}/{last}"
+    if store.state(name).marks.get("offered") == span:
+        return store.unchanged(name)
+    days = absent_rows(store.read(name), calendar(store.spark, first, last), "date_key")
+    return store.stage(name, days).appended().marked(offered=span)
 
 
 def stage_payment_methods(store: TableStore) -> Change:
     """Add the methods whose code is absent. A stored method is never updated."""
     name, key = DIM_PAYMENT_METHOD.name, DIM_PAYMENT_METHOD.key
+    codes = ",".join(code for code, *_ in PAYMENT_METHODS)
+    if store.state(name).marks.get("offered") == codes:
+        return store.unchanged(name)
     absent = absent_rows(store.read(name), payment_methods(store.spark), "method_code")
     keyed = with_unique_keys(absent, key, store.state(name).last_key)
-    return store.stage(name, keyed, columns=DIM_PAYMENT_METHOD.columns, key=key).appended()
+    change = store.stage(name, keyed, columns=DIM_PAYMENT_METHOD.columns, key=key)
+    return change.appended().marked(offered=codes)
 
 
 def stage_stores(store: TableStore, sources: Sources) -> Change:
@@ -101,7 +108,7 @@ def stage_products(store: TableStore, sources: Sources, day: date) -> Change:
     """Insert or overwrite the products, remembering the category that a product has left."""
     merged = scd3(
         store.read(DIM_PRODUCT.name),
-        _attributes(categorised_products(sources), DIM_PRODUCT),
+        _attributes(with_category(sources["products"], sources), DIM_PRODUCT),
         "product_id",
         tracked="category_name",
         previous="prev_category_name",

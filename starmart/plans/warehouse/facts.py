@@ -15,6 +15,7 @@ from starmart.model.schema import FRACTION, PERCENT
 from starmart.model.star_tables import FACT_REJECTS, FACT_SALES
 from starmart.operators.changes import earliest
 from starmart.operators.constraints import ConstraintError
+from starmart.operators.id_sets import without_ids
 from starmart.operators.joins import join_valid_at, lookup, union_all
 from starmart.operators.keys import with_unique_keys
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
@@ -65,9 +66,7 @@ class FactBuilder:
         cls, store: TableStore, sources: Sources, policy: LoadPolicy = DEFAULT_POLICY
     ) -> FactBuilder:
         """Resolve the sources against the store's committed dimensions."""
-        costs = sources["products"].select("product_id", "unit_cost")
-        keys = store.read("dim_product").select("product_id", "product_key")
-        return cls(_paid_orders(store, sources, policy), costs.join(keys, "product_id"))
+        return cls(_paid_orders(store, sources, policy), _costed_products(store, sources))
 
     def materialized(self) -> FactBuilder:
         """The same builder with its lookups computed once, for use on many batches of lines."""
@@ -107,8 +106,7 @@ def overflows() -> Column:
 
 def unloaded(lines: DataFrame, store: TableStore) -> DataFrame:
     """The lines that have no fact yet. Testing ids, not times, finds a line however late it is."""
-    loaded = store.read(FACT_SALES.name).select("item_id").distinct()
-    return lines.join(loaded, "item_id", "left_anti")
+    return without_ids(lines, "item_id", store.read(FACT_SALES.name))
 
 
 def stage_facts(
@@ -192,6 +190,18 @@ def _paid_orders(store: TableStore, sources: Sources, policy: LoadPolicy) -> Dat
     )
 
 
+def _costed_products(store: TableStore, sources: Sources) -> DataFrame:
+    """The key and present cost of each product in the dimension.
+
+    Stacked and grouped, not joined: Spark takes a join to be as large as the product of its sides,
+    and would shuffle all lines even when the products are few enough to broadcast.
+    """
+    costs = sources["products"].select("product_id", "unit_cost")
+    keys = store.read("dim_product").select("product_id", "product_key")
+    both = union_all([costs, keys]).groupBy("product_id")
+    return both.agg(*[F.max(name).alias(name) for name in ("unit_cost", "product_key")]).dropna()
+
+
 def _keyed(store: TableStore, candidates: DataFrame, day: date) -> DataFrame:
     stamped = candidates.withColumn("load_date", day_literal(day))
     return with_unique_keys(stamped, FACT_SALES.key, store.state(FACT_SALES.name).last_key)

@@ -48,6 +48,7 @@ from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
 from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.statistics import control_totals, gather_statistics
 from starmart.plans.warehouse.summary import update_monthly_summary
+from starmart.plans.warehouse.temporary import loaded_once, loaded_yearly
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import SourceFolder, Sources
@@ -82,24 +83,6 @@ _FACT_LINEAGE = (
 _ANY_ORDER_DATE = LoadPolicy(history_start=date.min)
 
 
-def loaded_once(
-    spark: SparkSession, source_dir: str, policy: LoadPolicy = DEFAULT_POLICY
-) -> TableStore:
-    """A temporary warehouse loaded from the source tables as they stand."""
-    store, sources = TableStore.temporary(spark), SourceFolder(spark, source_dir)
-    refresh(store, sources, [BUILD_DAY], policy, use_feeds=False)
-    return store
-
-
-def loaded_yearly(
-    spark: SparkSession, source_dir: str, policy: LoadPolicy = DEFAULT_POLICY
-) -> TableStore:
-    """A temporary warehouse that has followed the change feeds through the yearly loads."""
-    store = TableStore.temporary(spark)
-    refresh(store, SourceFolder(spark, source_dir), YEARLY_LOAD_DAYS, policy)
-    return store
-
-
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the whole star in one run and return the control totals of its six tables."""
     warehouse_dir = scratch_folder(spark, "warehouse")

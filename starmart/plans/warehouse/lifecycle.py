@@ -22,8 +22,8 @@ from starmart.plans.warehouse.facts import FactBuilder, stage_facts, unloaded
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.statistics import gather_statistics
 from starmart.session import run_together
-from starmart.sources.store import TableStore
-from starmart.sources.tables import SourceFolder, Sources
+from starmart.sources.store import TableStore, open_sources
+from starmart.sources.tables import Sources
 
 
 class LoadOrderError(ValueError):
@@ -38,7 +38,7 @@ def build_warehouse(
     policy: LoadPolicy = DEFAULT_POLICY,
 ) -> TableStore:
     """Build the star afresh from the seven source tables and store its statistics."""
-    sources, store = SourceFolder(spark, source_dir), TableStore(spark, warehouse_dir)
+    sources, store = open_sources(spark, source_dir), TableStore(spark, warehouse_dir)
     require_primary_keys(SOURCE_TABLES, sources)
     drop_warehouse(store)
     load_dimensions(store, sources, day, policy)
@@ -53,10 +53,11 @@ def refresh_warehouse(
     warehouse_dir: str,
     day: date,
     policy: LoadPolicy = DEFAULT_POLICY,
+    use_feeds: bool = True,
 ) -> TableStore:
     """Bring a stored warehouse, or an empty folder, up to the start of ``day``."""
     store = TableStore(spark, warehouse_dir)
-    refresh(store, SourceFolder(spark, source_dir), [day], policy)
+    refresh(store, open_sources(spark, source_dir), [day], policy, use_feeds)
     return store
 
 

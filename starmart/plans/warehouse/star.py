@@ -130,7 +130,7 @@ class SourceStar(Star):
             DIM_DATE: lambda: calendar(spark, policy.calendar_start, policy.calendar_end),
             DIM_PAYMENT_METHOD: lambda: dimensions.payment_methods(spark),
             DIM_STORE: lambda: sources["stores"].where(dimensions.is_open()),
-            DIM_PRODUCT: lambda: dimensions.categorised_products(sources).drop("unit_price"),
+            DIM_PRODUCT: lambda: dimensions.with_category(self._products(), sources),
             DIM_CUSTOMER: self._customers,
         }
         return members[table]().withColumnsRenamed(_RENAMED[table.name])
@@ -151,6 +151,10 @@ class SourceStar(Star):
         counted = self._counted_lines(attributes)
         return counted.select("item_id", *attributes, "revenue", "fact_count")
 
+    def _products(self) -> DataFrame:
+        products = self._sources["products"].drop("unit_price")
+        return products.withColumnsRenamed(_RENAMED[DIM_PRODUCT.name])
+
     def _customers(self) -> DataFrame:
         admitted = dimensions.admitted_customers(self._sources, self._day)
         if self._history is not None:
@@ -184,7 +188,9 @@ class SourceStar(Star):
             orders = join_valid_at(orders, self._customers(), "customer_id", "order_date")
 
         lines = self._sources["order_items"].where(F.col("quantity") > 0)
-        lines = lookup(lookup(lines, self.dimension(DIM_PRODUCT), "product_id"), orders, "order_id")
+        # Products and categories are joined one by one, so that Spark knows the size of each.
+        lines = lookup(lines, self._products(), "product_id")
+        lines = lookup(dimensions.with_category(lines, self._sources), orders, "order_id")
         amounts = {name: money(amount) for name, amount in line_amounts().items()}
         return lines.withColumns({**calendar_columns(order_date, columns), **amounts})
 

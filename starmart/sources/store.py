@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField
 from starmart.model.schema import Table
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_folder
-from starmart.sources.tables import literal_table
+from starmart.sources.tables import SourceFolder, Sources
 
 _DESTINATION = "destination"
 _LOG_SCHEMA = (
@@ -223,6 +223,10 @@ class TableStore:
             for name, names in columns.items()
         ]
 
+    def unchanged(self, name: str) -> Change:
+        """A change that adds no rows, to carry marks or to log a load that found nothing to do."""
+        return Change(name, self.state(name).schema, append=True)
+
     def commit(self, *changes: Change, load_date: date | None = None) -> None:
         """Show all the changes to readers at the same instant."""
         tables, log = dict(self._tables), []
@@ -293,9 +297,15 @@ class TableStore:
         return [f"{self.root}/{segment.folder}" for segment in segments]
 
     def _scan(self, schema: str, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(segments))
+        rows = self.spark.read.schema(schema).parquet(*self._paths(segments))
+        # Saying that there are no rows lets the optimizer drop the joins of a first load.
+        return rows if segments else rows.where("false")
+
+
+def open_sources(spark: SparkSession, folder: str) -> Sources:
+    """The input tables in a folder of Parquet files, or in a store that records were ingested to."""
+    store = TableStore(spark, folder)
+    return {name: store.read(name) for name in store} or SourceFolder(spark, folder)
 
 
 def _commit_file(version: int) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
 
     Unlike ``createDataFrame`` it starts no Python workers, and the planner knows that it is small.
     """
-    records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    table = spark.range(0, 1, 1, 1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
-    return table if rows else table.limit(0)
+    columns = T.DataType.fromDDL(schema)
+    records = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(records), T.ArrayType(columns), {"mode": "FAILFAST"})
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

@@ -20,12 +20,16 @@ from starmart.plans.warehouse.policy import BUILD_DAY
 from starmart.plans.warehouse.star import StoredStar
 from starmart.sources.store import TableStore
 from starmart.sources.tables import SourceFolder, Sources
-from starmart.sources.upsert import UpsertTable
 from starmart.streaming.intake import screening_outcomes, start_screening
 from starmart.streaming.payments import ORDER_PAYMENTS, start_pairing
 from starmart.streaming.replay import replay
 from starmart.streaming.sales import LOCATION_REVENUE, start_fact_load, start_location_revenue
-from starmart.streaming.updates import start_customer_history, start_upsert, stored_history
+from starmart.streaming.updates import (
+    current_products,
+    start_customer_history,
+    start_upsert,
+    stored_history,
+)
 
 
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,17 +85,14 @@ def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_product_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep a current copy of the products from updates, where a late one never wins."""
     store, sources = TableStore.temporary(spark), SourceFolder(spark, source_dir)
-
-    def current_products() -> UpsertTable:
-        return UpsertTable(store.reopened(), "current_products", "product_id")
-
+    base = sources["products"]
     replay(
         spark,
         sources,
         {PRODUCT_UPDATES: F.col("update_id")},
-        lambda updates: start_upsert(updates, current_products(), sources["products"]),
+        lambda updates: start_upsert(updates, current_products(store.reopened()), base),
     )
-    return current_products().read()
+    return current_products(store.reopened()).read()
 
 
 def stream_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:

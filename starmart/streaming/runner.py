@@ -41,12 +41,9 @@ def start_stream(
     checkpoint = store.state(table).marks.get("checkpoint") or f"{table}-{uuid.uuid4().hex}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = store.state(table)
-        if batch_id > state.marks.get("batch_id", -1):
-            progress = Change(table, state.schema).appended()
-            store.commit(
-                progress.marked(checkpoint=checkpoint, batch_id=batch_id), *stage_batch(batch)
-            )
+        if batch_id > store.state(table).marks.get("batch_id", -1):
+            progress = store.unchanged(table).marked(checkpoint=checkpoint, batch_id=batch_id)
+            store.commit(progress, *stage_batch(batch))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -25,6 +25,11 @@ from starmart.streaming.runner import start_stream
 CUSTOMER_STATES = "customer_states"
 
 
+def current_products(store: TableStore) -> UpsertTable:
+    """Where a store keeps its up-to-date copy of the products."""
+    return UpsertTable(store, "current_products", "product_id")
+
+
 def start_upsert(
     updates: DataFrame, table: UpsertTable, base: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
