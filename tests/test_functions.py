@@ -14,6 +14,7 @@ from starmart.functions.parsing import json_members, misfit_reason, parse
 from starmart.model.schema import DATE, INT, QUANTITY, Field, text
 from starmart.operators.calendar import calendar
 from starmart.plans.warehouse.dimensions import age_group
+from starmart.plans.warehouse.facts import line_amounts
 from tests import support
 
 
@@ -43,6 +44,30 @@ def test_ratio_is_rounded_once(spark, pairs):
     assert found == [exact_ratio(*pair) for pair in pairs]
 
 
+def decimals(digits, places):
+    return st.integers(1 - 10**digits, 10**digits - 1).map(lambda n: Decimal(n).scaleb(-places))
+
+
+LINES = st.tuples(decimals(12, 3), decimals(14, 2), decimals(5, 2), decimals(14, 2))
+JUST_UNDER_HALF_A_CENT = tuple(map(Decimal, ("0.5", "0.01", "0.01", "0")))
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(LINES, min_size=30, max_size=60))
+def test_line_amounts_lose_no_digit_before_they_are_rounded(spark, lines):
+    lines = [JUST_UNDER_HALF_A_CENT, *lines]
+    rows = spark.createDataFrame(
+        lines,
+        "quantity decimal(12,3), unit_price decimal(14,2), "
+        "discount_pct decimal(5,2), unit_cost decimal(14,2)",
+    )
+    amounts = line_amounts()
+    for line, found in zip(lines, rows.select(amounts["revenue"], amounts["profit"]).collect()):
+        quantity, price, discount, cost = map(Fraction, line)
+        revenue = quantity * price * (1 - discount / 100)
+        assert tuple(map(Fraction, found)) == (revenue, revenue - quantity * cost)
+
+
 def test_money_overflow_fails_without_ansi_mode(spark):
     with support.settings(spark, {"spark.sql.ansi.enabled": "false"}):
         with pytest.raises(PySparkException, match="amount exceeds"):
