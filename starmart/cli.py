@@ -44,7 +44,7 @@ _SWITCH = {"action": "store_true"}
 _STREAMS = ("facts", "revenue", "intake", "customers", "products", "payments")
 
 _OPTIONS = {
-    "--source": {"required": True, "help": "folder of input tables, or a store they were ingested to"},
+    "--source": {"required": True, "help": "folder of input tables, or a store that holds them"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--output": {"required": True, "help": "folder of the store that takes the results"},
     "--day": {**_DAY, "default": date.today(), "help": "load day (default: today)"},

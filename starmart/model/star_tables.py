@@ -8,8 +8,10 @@ from starmart.model.schema import (
     ID,
     INT,
     MONEY,
+    MONEY_TOTAL,
     PERCENT,
     QUANTITY,
+    QUANTITY_TOTAL,
     TEXT,
     Field,
     Table,
@@ -153,16 +155,35 @@ DIMENSIONS = (DIM_DATE, DIM_PAYMENT_METHOD, DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER
 STAR_TABLES = (*DIMENSIONS, FACT_SALES)
 WAREHOUSE_TABLES = (*STAR_TABLES, FACT_SALES_PARTITIONED)
 
+# The ids of the lines that have facts, as one bit each in blocks of 64.
+LOADED_LINES = Table("loaded_lines", (identifier("block"), Field("present", ID)))
+
+# One row per month of the order date and store.
+MONTHLY_SUMMARY = Table(
+    "monthly_summary",
+    (
+        Field("year", INT),
+        Field("month_num", INT),
+        Field("store_id", ID),
+        Field("fact_count", ID),
+        Field("units", QUANTITY_TOTAL),
+        Field("revenue", MONEY_TOTAL),
+        Field("profit", MONEY_TOTAL),
+        Field("first_load_date", DATE),
+        Field("last_load_date", DATE),
+    ),
+)
+
 # Tables that jobs derive from the star and keep beside it.
 FACT_REJECTS = "fact_rejects"
 FACT_SALES_CLUSTERED = "fact_sales_clustered"
 FACT_SALES_SLICED = "fact_sales_sliced"
-MONTHLY_SUMMARY = "monthly_summary"
 TABLE_STATISTICS = "table_statistics"
 DERIVED_TABLES = (
+    LOADED_LINES.name,
     FACT_REJECTS,
     FACT_SALES_CLUSTERED,
     FACT_SALES_SLICED,
-    MONTHLY_SUMMARY,
+    MONTHLY_SUMMARY.name,
     TABLE_STATISTICS,
 )

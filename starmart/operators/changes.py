@@ -17,12 +17,12 @@ UPDATE_ORDER = ("changed_at", "update_id")
 
 def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str] = UPDATE_ORDER) -> DataFrame:
     """The last row of each group in ``order``, where null comes before any value."""
-    return _pick(rows, by, order, F.max_by)
+    return _pick(rows, by, order, "max_by")
 
 
 def earliest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each group in ``order``."""
-    return _pick(rows, by, order, F.min_by)
+    return _pick(rows, by, order, "min_by")
 
 
 def changed_before(updates: DataFrame, day: date) -> DataFrame:
@@ -32,8 +32,8 @@ def changed_before(updates: DataFrame, day: date) -> DataFrame:
 
 def current_rows(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Each key's newest update, or else its base row. Repeated deliveries make no difference."""
-    states = union_all([base, updates.select(*base.columns, *UPDATE_ORDER)])
-    return newest(states, [key]).select(*base.columns)
+    states = union_all([base, updates])
+    return newest(states, [key]).drop(*set(updates.columns) - set(base.columns))
 
 
 def patched_rows(base: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:
@@ -48,8 +48,9 @@ def patched_rows(base: DataFrame, updates: DataFrame, key: str, column: str) ->
     return joined.withColumn(column, value).select(*base.columns)
 
 
-def _pick(rows: DataFrame, by: Sequence[str], order: Sequence[str], choose) -> DataFrame:
+def _pick(rows: DataFrame, by: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
     """An aggregation and not a window, so every task passes on only one row per group."""
-    others = [column for column in rows.columns if column not in by]
-    picked = rows.groupBy(*by).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*by, "_row.*").select(*rows.columns)
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in by)
+    rank = ", ".join(f"`{name}`" for name in order)
+    picked = rows.groupBy(*by).agg(F.expr(f"{function}(struct({others}), struct({rank})) AS _row"))
+    return picked.selectExpr(*[f"`{c}`" if c in by else f"_row.`{c}`" for c in rows.columns])

@@ -131,8 +131,9 @@ def _uniqueness_rules(table: Table) -> list[tuple[str, str]]:
     return [(table.key, "primary_key"), *((f.name, "unique") for f in table.fields if f.unique)]
 
 
-def _label(table: Table, column: str, rule: str) -> list[Column]:
-    return [F.lit(v).alias(name) for name, v in zip(RULE_COLUMNS, (table.name, column, rule))]
+def _label(table: Table, column: str, rule: str) -> Column:
+    names = zip((table.name, column, rule), RULE_COLUMNS)
+    return F.expr("struct({})".format(", ".join(f"'{text}' AS {name}" for text, name in names)))
 
 
 def _row_id(table: Table) -> Column:
@@ -140,13 +141,14 @@ def _row_id(table: Table) -> Column:
 
 
 def _labelled(offenders: DataFrame, table: Table, column: str, rule: str) -> DataFrame:
-    return offenders.select(*_label(table, column, rule), _row_id(table))
+    labelled = offenders.select(_label(table, column, rule).alias("breach"), _row_id(table))
+    return labelled.select("breach.*", "row_id")
 
 
 def _row_violations(table: Table, rows: DataFrame) -> DataFrame:
     """All rules on single rows in one scan. Sound rows are dropped before anything is built."""
     rules = [
-        (broken, F.struct(*_label(table, field.name, rule)))
+        (broken, _label(table, field.name, rule))
         for field in table.fields
         for rule, broken in row_rules(F.col(field.name), field).items()
     ]

@@ -20,8 +20,8 @@ def root_paths(
 ) -> DataFrame:
     """Follow each node's links to the end.
 
-    ``outcome`` is ``rooted``, ``broken`` if a parent is missing, or ``loop``. Rooted nodes get their
-    ``root_id``, their ``depth`` in links, the ``path`` of labels from the root down, and
+    ``outcome`` is ``rooted``, ``broken`` if a parent is missing, or ``loop``. Rooted nodes get
+    their ``root_id``, their ``depth`` in links, the ``path`` of labels from the root down, and
     ``max_level``, the greatest ``level`` on it.
     """
     is_root = F.col(parent).isNull()
@@ -123,7 +123,7 @@ def _push_sums(state: DataFrame, sums: Sequence[str]) -> DataFrame:
 def _settle_loops(state: DataFrame, own: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Sums have circled the loops many times; replace them by the total of all that leads there."""
     on_loop = state.where("reached").select("node", F.col("least").alias("loop"))
-    members = lookup(state.select("node", "next"), on_loop.withColumnRenamed("node", "next"), "next")
+    members = lookup(state.select("node", "next"), on_loop.toDF("next", "loop"), "next")
     loop_totals = (
         members.join(own.drop("next"), "node")
         .groupBy("loop")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_index
 
 # Versions that last longer than this are few per key; shorter ones are looked up by month.
-BRIEF_VERSION_DAYS = 366
+BRIEF_VERSION_DAYS = 31
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,8 +49,8 @@ def join_valid_at(
     Both ends count, and the versions of a key must not overlap. ``how`` is ``inner`` or ``left``.
 
     A plain join would compare every row of a busy key with all of its versions. Here a row meets
-    only the key's lasting versions, of which there is at most about one a year, and the brief ones
-    that touch the row's month. Adaptive execution drops the second join if none is brief.
+    only the key's lasting versions, of which there is at most one per month, and the brief ones
+    that touch the row's own month. Adaptive execution drops the second join if none is brief.
     """
     carried = [column for column in versions.columns if column != on]
     length = F.datediff("valid_to", "valid_from")

@@ -65,7 +65,7 @@ def ranked(
     """Rank the rows of each group by a non-null ``measure``, greatest first.
 
     Adds ``rnk``, where ties leave gaps, ``dense_rnk``, where they do not, ``row_num``, where
-    ``tiebreak`` orders them, and ``cumulative``, the sum of all measures that are at least as great.
+    ``tiebreak`` orders them, and ``cumulative``, the sum of all measures at least as great.
     Ties are cut into slices like any other rows, so a third of the rows may share one value.
     """
     value = F.col(measure)

@@ -62,16 +62,16 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Like ``exact_profile`` with estimated distinct counts: one scan, and only sketches move."""
 
     def describe(column: str) -> Column:
-        value = F.col(column)
-        filled = F.count(value)
-        estimate = F.hll_sketch_estimate(distinct_sketch(value, SKETCH_BITS))
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - filled).alias("null_count"),
-            F.least(estimate, filled).alias("distinct_count"),
-            F.min(value).cast("string").alias("min_value"),
-            F.max(value).cast("string").alias("max_value"),
+        estimate = f"hll_sketch_estimate({distinct_sketch(column, SKETCH_BITS)})"
+        return F.expr(
+            f"""struct(
+                '{column}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count(`{column}`) AS null_count,
+                least({estimate}, count(`{column}`)) AS distinct_count,
+                string(min(`{column}`)) AS min_value,
+                string(max(`{column}`)) AS max_value
+            )"""
         )
 
     return union_all(
@@ -82,9 +82,9 @@ def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def distinct_sketch(value: Column, bits: int) -> Column:
-    """A mergeable sketch of the distinct non-null values, of any type and including empty text."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)
+def distinct_sketch(column: str, bits: int) -> str:
+    """Spark SQL for a mergeable sketch of the non-null values of any type, empty text included."""
+    return f"hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {bits})"
 
 
 def frequent_values(tables: Mapping[str, DataFrame], share: float) -> DataFrame:

@@ -50,8 +50,8 @@ def scd3(
     old, new = F.col("old"), F.col("new")
     moved = differs(new, old, [tracked])
     remembered = {
-        previous: F.when(moved, old[tracked]).otherwise(old[previous]),
-        changed_on: F.when(moved, day_literal(day)).otherwise(old[changed_on]),
+        previous: F.when(moved, old[tracked]).otherwise(F.col(previous)),
+        changed_on: F.when(moved, day_literal(day)).otherwise(F.col(changed_on)),
     }
     return _overwrite(dimension, source, on, remembered)
 
@@ -73,31 +73,29 @@ def scd2(
     ``history_start``, or only from ``day`` if that is None. A version that is replaced on its first
     day ends before it begins, so no date matches it.
     """
-    old, new = F.col("old"), F.col("new")
-    opens = new.isNotNull() & (old.isNull() | differs(new, old, tracked))
-    today, start = day_literal(day), day_literal(history_start or day)
+    old, new, opens, is_new = map(F.col, ("old", "new", "_opens", "_is_new"))
+    today, is_current = day_literal(day), F.col("is_current").eqNullSafe(1)
+    # Each key gives its stored version, the version being opened, or both.
+    versions = (
+        _paired(dimension.where(is_current), source, on)
+        .withColumn("_opens", new.isNotNull() & (old.isNull() | differs(new, old, tracked)))
+        .withColumn("_is_new", F.explode(F.lit([False, True])))
+        .where(F.when(is_new, opens).otherwise(old.isNotNull()))
+        .withColumn("_values", F.when(is_new, new).otherwise(old))
+        .select("*", "_values.*")
+    )
 
-    values = {name: new[name] for name in source.columns}
-    values |= {name: F.coalesce(new[name], F.lit(v)) for name, v in (fallbacks or {}).items()}
+    opened = {name: F.lit(None) for name in dimension.columns if name not in source.columns}
+    opened |= {name: F.coalesce(name, F.lit(value)) for name, value in (fallbacks or {}).items()}
+    opened["valid_from"] = F.when(old.isNull(), day_literal(history_start or day)).otherwise(today)
+    values = {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in opened.items()}
+    stored_end = F.when(opens, F.date_sub(today, 1)).otherwise(F.col("valid_to"))
     values |= {
-        "valid_from": F.when(old.isNull(), start).otherwise(today),
-        "valid_to": day_literal(OPEN_END),
-        "is_current": F.lit(1),
+        "valid_to": F.when(is_new, day_literal(OPEN_END)).otherwise(stored_end),
+        "is_current": (is_new | ~opens).cast("int"),
+        ROW_CHANGED: opens & ~is_new,
     }
-    opened = F.struct(
-        *[values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in dimension.schema],
-        F.lit(False).alias(ROW_CHANGED),
-    )
-    closed = old.withField("valid_to", F.date_sub(today, 1)).withField("is_current", F.lit(0))
-    stored = F.when(opens, closed).otherwise(old).withField(ROW_CHANGED, opens)
-
-    is_current = F.col("is_current").eqNullSafe(1)
-    merged = (
-        _paired(dimension.where(is_current), source, on)
-        .select(F.explode(F.array(stored, F.when(opens, opened))).alias("version"))
-        .where(F.col("version").isNotNull())
-        .select("version.*")
-    )
+    merged = versions.withColumns(values).select(*dimension.columns, ROW_CHANGED)
     return merged.unionByName(dimension.where(~is_current).withColumn(ROW_CHANGED, F.lit(False)))
 
 
@@ -149,21 +147,23 @@ def versions_from_states(
 
 
 def _paired(dimension: DataFrame, source: DataFrame, on: str) -> DataFrame:
-    """Each key's stored row as ``old`` and source row as ``new``; either can be null."""
-    old = dimension.select(on, F.struct("*").alias("old"))
-    new = source.select(on, F.struct("*").alias("new"))
-    return old.join(new, on, "full_outer")
+    """For each key, the source's columns as stored (``old``) and as offered (``new``).
+
+    Either struct can be null. The columns that only the dimension has stay beside them.
+    """
+    shared = F.struct(*source.columns)
+    old = dimension.withColumn("old", shared).drop(*set(source.columns) - {on})
+    return old.join(source.select(on, shared.alias("new")), on, "full_outer").drop(on)
 
 
 def _overwrite(
     dimension: DataFrame, source: DataFrame, on: str, derived: Mapping[str, Column]
 ) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    offered = new.isNotNull()
-    values = {name: F.when(offered, new[name]).otherwise(old[name]) for name in source.columns}
-    values |= derived
-    changed = old.isNotNull() & any_of(~v.eqNullSafe(old[name]) for name, v in values.items())
-    return _paired(dimension, source, on).select(
-        *[values.get(name, old[name]).alias(name) for name in dimension.columns],
-        changed.alias(ROW_CHANGED),
+    """Inside a struct one null equals another, so a single comparison finds every change."""
+    changed = any_of([F.col("new") != F.col("old")])
+    return (
+        _paired(dimension, source, on)
+        .withColumns({**derived, ROW_CHANGED: changed, "_values": F.coalesce("new", "old")})
+        .select("*", "_values.*")
+        .select(*dimension.columns, ROW_CHANGED)
     )

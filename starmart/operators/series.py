@@ -48,12 +48,13 @@ def seasonal_forecast(
     spread = len(MONTHS) * sum((2 * year - middle_twice) ** 2 for year in years)
 
     value, month = F.col(measure), F.col("month_num")
+    month_sums = [F.sum(F.when(month == number, value).otherwise(0)) for number in MONTHS]
     fitted = (
         series.where(F.col("year").between(years[0], years[-1]))
         .groupBy(*by)
         .agg(
             F.sum(value * (2 * F.col("year") - middle_twice)).cast("double").alias("_tilt"),
-            F.array(*[F.sum(F.when(month == m, value).otherwise(0)) for m in MONTHS]).alias("_sums"),
+            F.array(*month_sums).alias("_sums"),
         )
         .select(*by, "_tilt", F.posexplode("_sums").alias("_index", "_sum"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.star_tables import FACT_SALES
 from starmart.plans.audits import loads, orders
-from starmart.plans.warehouse.star import SourceStar
+from starmart.plans.warehouse.source_star import SourceStar
 from starmart.plans.warehouse.temporary import loaded_yearly
 from starmart.sources.tables import SourceFolder
 

@@ -8,7 +8,7 @@ from starmart.plans.learning.cancellations import cancellation_risk, order_trait
 from starmart.plans.learning.forecast import forecast_by_location
 from starmart.plans.learning.segments import HABITS, buying_habits, with_segments
 from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY
-from starmart.plans.warehouse.star import SourceStar
+from starmart.plans.warehouse.source_star import SourceStar
 from starmart.sources.tables import SourceFolder
 
 SEGMENT_COUNT = 5

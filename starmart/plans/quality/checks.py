@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import misfit_reason
+from starmart.functions.parsing import misfit_reason, parse
 from starmart.model.schema import Field, Table
 from starmart.model.source_tables import SOURCE_TABLES
 from starmart.operators.joins import lookup, narrowed, union_all
@@ -20,32 +21,28 @@ _KEY = ["target_table", "key_value"]
 
 def missing_values(intake: DataFrame) -> DataFrame:
     """Required columns without a value: ``omitted``, ``null_value`` or ``empty``."""
-
-    def problem(field: Field) -> list[Column]:
-        kind = F.when(records.is_omitted(field), "omitted")
-        kind = kind.when(records.given(field).isNull(), "null_value").otherwise("empty")
-        return [kind.alias("problem")]
-
-    return _findings(intake, records.lacks_value, problem)
+    problem = (
+        F.when(records.is_omitted(F.col("column_name")), "omitted")
+        .when(F.col("raw_value").isNull(), "null_value")
+        .otherwise("empty")
+    )
+    return _findings(intake, "required", problem.alias("problem"))
 
 
 def type_faults(intake: DataFrame) -> DataFrame:
     """Values that do not fit their column: ``too_long``, ``malformed`` or ``overflow``."""
-
-    def problem(field: Field) -> list[Column]:
-        return [misfit_reason(records.given(field), field).alias("problem"), *_raw_value(field)]
-
-    return _findings(intake, records.misfits, problem)
+    problem = records.by_type(F.col("column_type"), partial(misfit_reason, F.col("raw_value")))
+    return _findings(intake, "type", problem.alias("problem"), "raw_value")
 
 
 def range_faults(intake: DataFrame) -> DataFrame:
     """Values that lie outside their column's range once they are rounded to its scale."""
-    return _findings(intake, records.breaks_range, _raw_value)
+    return _findings(intake, "range", "raw_value")
 
 
 def domain_faults(intake: DataFrame) -> DataFrame:
     """Values that are not in their column's list, and flags other than 0 or 1."""
-    return _findings(intake, records.is_unlisted, _raw_value)
+    return _findings(intake, "domain", "raw_value")
 
 
 def primary_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
@@ -78,7 +75,7 @@ def foreign_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
                 F.struct(
                     F.lit(field.name).alias("column_name"),
                     F.lit(field.parent).alias("parent_table"),
-                    records.offered(field).alias("missing_id"),
+                    _offered_id(field).alias("missing_id"),
                 )
                 for field in table.foreign_keys
             ]
@@ -101,9 +98,8 @@ def foreign_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
 
 def shared_values(intake: DataFrame, stored: DataFrame, table: Table, column: str) -> DataFrame:
     """The values of a unique text column that two or more stored rows and records hold."""
-    field = next(field for field in table.fields if field.name == column)
     incoming = records.records(intake, [table]).select(
-        records.given(field).alias(column), "intake_id"
+        records.given(column).alias(column), "intake_id"
     )
     holders = union_all(
         [stored.select(column, table.key), incoming.where(F.col(column) != "").distinct()]
@@ -121,30 +117,18 @@ def shared_values(intake: DataFrame, stored: DataFrame, table: Table, column: st
     )
 
 
-def _findings(
-    intake: DataFrame,
-    fault: Callable[[Field], Column | None],
-    details: Callable[[Field], list[Column]],
-) -> DataFrame:
-    """One row per record and column with the ``fault``, for all tables in one scan."""
-
-    def inspect(table: Table) -> list[Column]:
-        return [
-            F.when(faulty, F.struct(F.lit(field.name).alias("column_name"), *details(field)))
-            for field in table.fields
-            if (faulty := fault(field)) is not None
-        ]
-
-    found = F.inline(records.findings(SOURCE_TABLES, inspect))
-    return records.records(intake).select("intake_id", "target_table", found).distinct()
+def _findings(intake: DataFrame, kind: str, *details: Column | str) -> DataFrame:
+    """One row per record and column with that ``kind`` of fault, for all tables in one scan."""
+    found = records.faults(intake, [kind])
+    return found.select("intake_id", "target_table", "column_name", *details).distinct()
 
 
-def _raw_value(field: Field) -> list[Column]:
-    return [records.given(field).alias("raw_value")]
+def _offered_id(field: Field) -> Column:
+    return parse(records.given(field.name), field)
 
 
 def _key_value() -> Column:
-    keys = ((table, records.offered(table.fields[0])) for table in SOURCE_TABLES)
+    keys = ((table, _offered_id(table.fields[0])) for table in SOURCE_TABLES)
     return records.by_target(keys).alias("key_value")
 
 

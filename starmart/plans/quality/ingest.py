@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.model.schema import TEXT, Field, Table
 from starmart.model.source_tables import INTAKE_ROWS, SOURCE_TABLES
 from starmart.operators.joins import lookup, narrowed, union_all
-from starmart.plans.quality.records import PASSED, screened, typed_columns
+from starmart.plans.quality.records import PASSED, screened, typed
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
@@ -55,33 +55,37 @@ def ingest(store: TableStore, intake: DataFrame) -> None:
     """Append the acceptable records to their tables and all other rows to the quarantine.
 
     A row is rejected for the first of: ``unreadable``, ``type``, ``required``, ``range``,
-    ``domain``, ``missing_parent``, ``duplicate_key``, ``duplicate_email``. Parents are judged before
-    their children, so a record may point to one accepted in the same run, though not to one of its
-    own table. Of records that compete for a key or an address, the one that arrived first wins.
+    ``domain``, ``missing_parent``, ``duplicate_key``, ``duplicate_email``. Parents are judged
+    before their children, so a record may point to one accepted in the same run, though not to one
+    of its own table. Of records that compete for a key or an address, the first to arrive wins.
     Everything is committed together, and a repeated run appends nothing.
     """
     store.create(*_INGESTED_TABLES)
     lane = F.when(F.col("outcome") == PASSED, F.col("target_table")).otherwise(_FAULTY)
     fresh = screened(unseen(intake, store.read(INTAKE_LOG.name))).withColumn("lane", lane)
     fresh = materialize(fresh, partition_by=["lane"])
+    faulty = fresh.where(F.col("lane") == _FAULTY)
 
-    judged: dict[str, DataFrame] = {}
+    def read(table: Table) -> DataFrame:
+        return materialize(typed(fresh.where(F.col("lane") == table.name), table, "target_table"))
 
     def judge(table: Table) -> tuple[str, DataFrame]:
-        passed = fresh.where(F.col("lane") == table.name)
-        candidates = passed.select(*INTAKE_ROWS.columns, *typed_columns(table))
-        return table.name, materialize(_judge(store, table, candidates, judged))
+        return table.name, materialize(_judge(store, table, candidates[table], judged))
 
+    candidates = dict(zip(SOURCE_TABLES, run_together(store.spark, read, SOURCE_TABLES)))
+    judged: dict[str, DataFrame] = {}
     for generation in _parents_first(SOURCE_TABLES):
         judged.update(run_together(store.spark, judge, generation))
 
     verdicts = union_all(
-        rows.select(*QUARANTINE.columns)
-        for rows in (fresh.where(F.col("lane") == _FAULTY), *judged.values())
+        rows.select(*INTAKE_LOG.columns, "column_name") for rows in judged.values()
+    )
+    refused = fresh.select(*INTAKE_ROWS.columns).join(
+        verdicts.where(F.col("outcome") != ACCEPTED), ["intake_id", "target_table"]
     )
     additions = {table: _accepted(judged[table.name]) for table in SOURCE_TABLES}
-    additions[QUARANTINE] = verdicts.where(F.col("outcome") != ACCEPTED)
-    additions[INTAKE_LOG] = verdicts
+    additions[QUARANTINE] = union_all([faulty, refused])
+    additions[INTAKE_LOG] = union_all([faulty, verdicts])
     changes = run_together(
         store.spark,
         lambda table: store.stage(table.name, conform(additions[table], table)).appended(),
@@ -110,7 +114,9 @@ def _judge(
     )
     for field in table.foreign_keys:
         stored = store.read(field.parent)
-        parents = [stored] if field.parent == table.name else [stored, _accepted(judged[field.parent])]
+        parents = [stored]
+        if field.parent != table.name:
+            parents.append(_accepted(judged[field.parent]))
         keys = union_all(parent.select(stored.columns[0]) for parent in parents).toDF(field.name)
         found = narrowed(keys, candidates, field.name).distinct().withColumn("_found", F.lit(True))
         orphaned = F.col(field.name).isNotNull() & F.col("_found").isNull()

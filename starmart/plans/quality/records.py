@@ -7,7 +7,9 @@ and empty text are null. Nothing is trimmed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,25 @@ from starmart.functions.logic import first_match
 from starmart.functions.parsing import json_members, parse
 from starmart.model.schema import Field, Table
 from starmart.model.source_tables import SOURCE_TABLES
-from starmart.operators.constraints import out_of_range
+from starmart.operators.changes import earliest
 
 UNREADABLE = "unreadable"
 PASSED = "passed"
 
+# The faults that need no other row, gravest first, each with the columns that can have it.
+FAULTS: dict[str, Callable[[Field], bool]] = {
+    UNREADABLE: lambda field: False,
+    "type": lambda field: True,
+    "required": lambda field: field.required,
+    "range": lambda field: field.has_range,
+    "domain": lambda field: bool(field.allowed),
+}
+
+_RULES_BY_TABLE = (
+    "map<string, array<struct<name string, type string, required boolean, `default` string, "
+    "max_bytes int, above int, at_least int, at_most int, allowed array<string>>>>"
+)
+
 
 def opened(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
     """The intake rows with their payloads parsed, ready for the column functions of this module.
@@ -34,113 +50,117 @@ def opened(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFr
 def records(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
     """Like ``opened``, but only the records.
 
-    Copies are still there. It is cheaper to drop them from a narrow result than to shuffle payloads.
+    Copies are still there. Dropping them from a narrow result is cheaper than shuffling payloads.
     """
     return opened(intake.where(_targets(tables)), tables).where(F.col("names").isNotNull())
 
 
-def is_omitted(field: Field) -> Column:
-    return ~F.array_contains("names", field.name)
-
-
-def given(field: Field) -> Column:
-    """The column's text exactly as the payload has it; null if it is omitted or a JSON null."""
-    return F.expr(f"get(texts, CAST(array_position(names, '{field.name}') AS int) - 1)")
-
-
-def offered(field: Field) -> Column:
-    """The typed value that the payload offers; null if there is none or if it does not fit."""
-    raw = given(field)
-    return F.when(raw != "", parse(raw, field))
-
+def is_omitted(name: Column | str) -> Column:
+    """Whether the payload has no member of that name."""
+    return ~F.array_contains("names", name)
 
-def value(field: Field) -> Column:
-    """The value to store: the default if the column is omitted, and otherwise what is offered."""
-    if field.default is None:
-        return offered(field)
-    default = F.lit(field.default).cast(field.type)
-    return F.when(is_omitted(field), default).otherwise(offered(field))
 
+def given(name: Column | str, default: Column | None = None) -> Column:
+    """A column's text exactly as the payload has it, or the ``default`` if it is omitted."""
+    text = F.get("texts", F.array_position("names", name).cast("int") - 1)
+    return text if default is None else F.coalesce(text, F.when(is_omitted(name), default))
 
-def misfits(field: Field) -> Column:
-    raw = given(field)
-    return (raw != "") & parse(raw, field).isNull()
 
-
-def lacks_value(field: Field) -> Column | None:
-    if not field.required:
-        return None
-    blank = F.coalesce(given(field), F.lit("")) == ""
-    return blank if field.default is None else blank & ~is_omitted(field)
+def by_target(choices: Iterable[tuple[Table, Column]]) -> Column:
+    """The expression that goes with a record's target table."""
+    return first_match((F.col("target_table") == table.name, chosen) for table, chosen in choices)
 
 
-def breaks_range(field: Field) -> Column | None:
-    return out_of_range(offered(field), field) if field.has_range else None
+def by_type(
+    type_name: Column, choose: Callable[[Field], Column], tables: Sequence[Table] = SOURCE_TABLES
+) -> Column:
+    """The expression that ``choose`` gives for a bare field of the named data type."""
+    kinds = {field.type.simpleString(): field.type for table in tables for field in table.fields}
+    return first_match((type_name == name, choose(Field(name, kinds[name]))) for name in kinds)
 
 
-def is_unlisted(field: Field) -> Column | None:
-    return ~offered(field).isin(*field.allowed) if field.allowed else None
+def faults(
+    intake: DataFrame,
+    kinds: Collection[str] = tuple(FAULTS),
+    tables: Sequence[Table] = SOURCE_TABLES,
+) -> DataFrame:
+    """The ``opened`` rows, once for each of their columns that has one of the ``kinds`` of fault.
 
+    Adds ``fault``, ``column_name``, ``column_type``, ``position`` and ``raw_value``. The rules
+    travel as a constant that one short expression reads, so the generated code stays small enough
+    for the JVM to compile, however many columns there are.
+    """
+    rule, raw, value = F.col("rule"), F.col("raw_value"), F.col("value")
+    number = value.try_cast("decimal(38,10)")
+    too_low = (rule["above"] >= number) | (rule["at_least"] > number)
+    fault = (
+        F.when(F.col("names").isNull(), UNREADABLE)
+        .when(raw.isNull() | (raw == ""), F.when(rule["required"], "required"))
+        .when(value.isNull() | (rule["max_bytes"] < F.octet_length(raw)), "type")
+        .when(too_low | (rule["at_most"] < number), "range")
+        .when(~F.array_contains(rule["allowed"], value), "domain")
+    )
+    rules = F.when(F.col("names").isNotNull(), _rules(tables, kinds)[F.col("target_table")])
+    return (
+        opened(intake, tables)
+        .select("*", F.posexplode_outer(rules).alias("position", "rule"))
+        .withColumns({"column_name": rule["name"], "column_type": rule["type"]})
+        .withColumn("raw_value", given(rule["name"], rule["default"]))
+        .withColumn("value", by_type(rule["type"], lambda f: parse(raw, f).cast("string"), tables))
+        # A filter cannot pass a generator, so it does not make Spark parse every value again.
+        .withColumn("fault", F.explode(F.array(fault)))
+        .where(F.col("fault").isin(*kinds))
+        .drop("rule", "value")
+    )
 
-# The faults that need no other row, in the order they are looked for. Each function gives the
-# condition for one column, or None if the column has no such rule.
-ROW_FAULTS: dict[str, Callable[[Field], Column | None]] = {
-    "type": misfits,
-    "required": lacks_value,
-    "range": breaks_range,
-    "domain": is_unlisted,
-}
 
+def screened(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
+    """The intake rows with their gravest fault as ``outcome`` and its first ``column_name``.
 
-def by_target(choices: Iterable[tuple[Table, Column]]) -> Column:
-    """The expression that goes with a record's target table."""
-    return first_match((F.col("target_table") == table.name, chosen) for table, chosen in choices)
+    The outcome is one of ``FAULTS``, or ``passed``.
+    """
+    gravity = F.array_position(F.lit(list(FAULTS)), F.col("fault")).alias("gravity")
+    found = faults(intake, tables=tables).select(
+        "intake_id", gravity, "position", F.col("fault").alias("outcome"), "column_name"
+    )
+    gravest = earliest(found, ["intake_id"], ["gravity", "position"]).drop("gravity", "position")
+    return intake.join(gravest, "intake_id", "left").fillna(PASSED, ["outcome"])
 
 
-def findings(tables: Sequence[Table], inspect: Callable[[Table], list[Column]]) -> Column:
-    """An array of those results of ``inspect`` for a record's table that are not null.
+def typed(intake: DataFrame, table: Table, *extras: Column | str) -> DataFrame:
+    """The ``intake_id`` and values of the records for one table, with null for what does not fit.
 
-    Spark interprets what ``array_compact`` holds, and only for the record's own table. Compiled,
-    the tests of all tables would make one method too long for the JVM to optimize.
+    A line counts as recorded when it was received.
     """
-    arrays = ((table, F.array(*results)) for table in tables if (results := inspect(table)))
-    return F.array_compact(by_target(arrays))
 
+    def text(field: Field) -> Column:
+        default = None if field.default is None else F.lit(str(field.default))
+        return F.nullif(given(field.name, default), F.lit("")).alias(field.name)
 
-def typed_columns(table: Table) -> list[Column]:
-    """A record's values under the table's schema. A line counts as recorded when it was received."""
     stamps = [F.col("received_at").alias(stamp.name) for stamp in table.stamps]
-    return [*(value(field).alias(field.name) for field in table.fields), *stamps]
+    texts = records(intake, [table]).select("intake_id", *map(text, table.fields), *stamps, *extras)
+    return texts.withColumns({f.name: parse(F.col(f.name), f) for f in table.fields})
 
 
 def typed_records(intake: DataFrame, table: Table) -> DataFrame:
     """Every record for one table, valid or not, with the number of defaults that it took."""
-    defaults = [is_omitted(f).cast("int") for f in table.fields if f.default is not None]
+    defaults = [is_omitted(f.name).cast("int") for f in table.fields if f.default is not None]
     used = sum(defaults, F.lit(0)).alias("defaults_used")
-    return records(intake, [table]).select("intake_id", *typed_columns(table), used).distinct()
+    return typed(intake, table, used).distinct()
 
 
-def screened(intake: DataFrame, tables: Sequence[Table] = SOURCE_TABLES) -> DataFrame:
-    """The ``opened`` rows with their first fault as ``outcome`` and ``column_name``.
-
-    The outcome is ``unreadable``, one of ``ROW_FAULTS``, or ``passed``.
-    """
+def _targets(tables: Sequence[Table]) -> Column:
+    return F.col("target_table").isin([table.name for table in tables])
 
-    def verdict(outcome: str, column: str | None = None) -> Column:
-        return F.struct(F.lit(outcome).alias("outcome"), F.lit(column).alias("column_name"))
 
-    def faults(table: Table) -> list[Column]:
-        return [
-            F.when(found, verdict(kind, field.name))
-            for kind, test in ROW_FAULTS.items()
+def _rules(tables: Sequence[Table], kinds: Collection[str]) -> Column:
+    """A constant map from each table to its columns that can have one of the ``kinds`` of fault."""
+    declared = {
+        table.name: [
+            asdict(field) | {"type": field.type.simpleString(), "allowed": field.allowed or None}
             for field in table.fields
-            if (found := test(field)) is not None
+            if any(FAULTS[kind](field) for kind in kinds)
         ]
-
-    first = F.coalesce(F.get(findings(tables, faults), 0), verdict(PASSED))
-    first = F.when(F.col("names").isNull(), verdict(UNREADABLE)).otherwise(first)
-    return opened(intake, tables).select("*", F.inline(F.array(first)))
-
-
-def _targets(tables: Sequence[Table]) -> Column:
-    return F.col("target_table").isin([table.name for table in tables])
+        for table in tables
+    }
+    return F.from_json(F.lit(json.dumps(declared)), _RULES_BY_TABLE)

@@ -26,11 +26,11 @@ def buyers_cube(star: Star) -> DataFrame:
     levels = list(CUBE_MARKERS)
     counted = {"buyer_estimate": "customer_id", "order_estimate": "order_id"}
     cells = (
-        star.sales(*levels, *counted.values())
+        star.parts([*levels, *counted.values()], "fact_count")
         .groupBy(*levels)
         .agg(
             F.sum("fact_count").alias("fact_count"),
-            *[distinct_sketch(F.col(c), CELL_SKETCH_BITS).alias(c) for c in counted.values()],
+            *[F.expr(distinct_sketch(c, CELL_SKETCH_BITS)).alias(c) for c in counted.values()],
         )
     )
     return cells.cube(*map(F.col, levels)).agg(

@@ -13,7 +13,10 @@ from starmart.session import run_together
 from starmart.sources.store import TableStore
 
 # Eight of the ten reports can be answered from these two, so the facts are scanned four times.
-SHARED_GRAINS = (("year", "quarter", "month_num"), ("year", "category_name", "product_name"))
+SHARED_GRAINS = {
+    ("year", "quarter", "month_num"): ("fact_count", "units", "revenue", "profit"),
+    ("year", "category_name", "product_name"): ("units", "revenue"),
+}
 
 
 def export_reports(star: Star, output: TableStore) -> None:

@@ -2,41 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import percentage, total
+from starmart.functions.money import percentage
 from starmart.plans.warehouse.star import Star
 
 
 def margin_by_currency(star: Star) -> DataFrame:
     """Revenue, cost, profit and margin per year for each price currency, kept apart for once."""
-    by = ["year", "currency"]
-    return (
-        star.sales(*by)
-        .groupBy(*by)
-        .agg(
-            F.sum("fact_count").alias("fact_count"),
-            _facts_where(F.col("profit") < 0).alias("loss_count"),
-            *[total(amount).alias(amount) for amount in ("revenue", "cost", "profit")],
-        )
-        .withColumn("margin_pct", percentage(F.col("profit"), F.col("revenue")))
-    )
+    measures = ("fact_count", "loss_count", "revenue", "cost", "profit")
+    totals = star.totals(["year", "currency"], *measures)
+    return totals.withColumn("margin_pct", percentage(F.col("profit"), F.col("revenue")))
 
 
 def surcharge_by_method(star: Star) -> DataFrame:
     """Revenue and the value of surcharges per year and payment method, with the method's risk."""
-    by = ["year", "method_code", "risk_level"]
-    return (
-        star.sales(*by)
-        .groupBy(*by)
-        .agg(
-            F.sum("fact_count").alias("fact_count"),
-            _facts_where(F.col("soul_equivalent_usd") != 0).alias("surcharged_count"),
-            *[total(amount).alias(amount) for amount in ("revenue", "soul_equivalent_usd")],
-        )
-    )
-
-
-def _facts_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("fact_count")).otherwise(0))
+    measures = ("fact_count", "surcharged_count", "revenue", "soul_equivalent_usd")
+    return star.totals(["year", "method_code", "risk_level"], *measures)

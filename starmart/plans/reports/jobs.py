@@ -8,7 +8,8 @@ from starmart.plans.history.versions import CHANGED_ON, customer_history
 from starmart.plans.reports import customers, estimates, finance, periods, products, standard
 from starmart.plans.reports.export import export_reports, pack_totals
 from starmart.plans.warehouse.policy import DEFAULT_POLICY
-from starmart.plans.warehouse.star import SourceStar, StoredStar
+from starmart.plans.warehouse.source_star import SourceStar
+from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.temporary import loaded_yearly
 from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore

@@ -42,7 +42,7 @@ def monthly_trend(star: Star) -> DataFrame:
 def unsold(star: Star, year: int) -> DataFrame:
     """The active products that have not sold since ``year`` began, with their last sale if any."""
     sold = (
-        star.sales("product_id", "order_date")
+        star.lines("product_id", "order_date")
         .groupBy("product_id")
         .agg(F.sum("fact_count").alias("fact_count"), F.max("order_date").alias("last_sold"))
     )
@@ -60,7 +60,7 @@ def reclassified_revenue(star: Star) -> DataFrame:
     categories = ["category_name", "prev_category_name"]
     before_move = F.when(F.col("order_date") < F.col("category_changed_at"), F.col("revenue"))
     return (
-        star.sales(*categories, "product_id", "order_date", "category_changed_at")
+        star.facts(*categories, "product_id", "order_date", "category_changed_at", "revenue")
         .groupBy(*categories)
         .agg(
             F.count_distinct("product_id").alias("product_count"),

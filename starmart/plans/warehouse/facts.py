@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,10 +13,10 @@ from starmart.functions.dates import date_key, day_literal
 from starmart.functions.logic import any_of
 from starmart.functions.money import discounted_value, try_money
 from starmart.model.schema import FRACTION, PERCENT
-from starmart.model.star_tables import FACT_REJECTS, FACT_SALES
+from starmart.model.star_tables import FACT_REJECTS, FACT_SALES, LOADED_LINES
 from starmart.operators.changes import earliest
 from starmart.operators.constraints import ConstraintError
-from starmart.operators.id_sets import without_ids
+from starmart.operators.id_sets import with_ids, without_ids
 from starmart.operators.joins import join_valid_at, lookup, union_all
 from starmart.operators.keys import with_unique_keys
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
@@ -104,9 +105,29 @@ def overflows() -> Column:
     return any_of(F.col(name).isNull() for name in AMOUNTS)
 
 
-def unloaded(lines: DataFrame, store: TableStore) -> DataFrame:
-    """The lines that have no fact yet. Testing ids, not times, finds a line however late it is."""
-    return without_ids(lines, "item_id", store.read(FACT_SALES.name))
+def catch_up(store: TableStore, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace table ``name`` by what ``merge`` makes of the facts added since the last call.
+
+    Sale keys only grow from load to load, and the table is committed together with the last key
+    that it covers. So a repeated call counts nothing twice, and a skipped one is made up for.
+    """
+    covered = store.state(name).marks.get("covered_key", 0)
+    newest = store.state(FACT_SALES.name).last_key
+    if covered < newest:
+        merged = merge(store.read_after(FACT_SALES.name, FACT_SALES.key, covered))
+        store.commit(store.stage(name, merged).marked(covered_key=newest))
+
+
+def pending_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Update the stored set of loaded lines, and return the ``lines`` that are not in it.
+
+    Testing ids, not times, finds a line however late it is. The set spares each load from reading
+    and shuffling the ids of all earlier facts.
+    """
+    name = LOADED_LINES.name
+    store.create(LOADED_LINES)
+    catch_up(store, name, lambda facts: with_ids(store.read(name), facts, "item_id"))
+    return without_ids(lines, "item_id", store.read(name))
 
 
 def stage_facts(
@@ -140,7 +161,7 @@ def load_whole_batches(
     so a refused one leaves nothing in it. Returns a row per batch: ``candidate_count``,
     ``bad_count`` and the ``outcome``, ``committed`` or ``refused``.
     """
-    pending = unloaded(lines, store)
+    pending = pending_lines(store, lines)
     kept = [name for name in _STORED_COLUMNS[1:] if name != "load_date"]
     candidates = materialize(builder.candidates(pending).select(batch, "fault", *kept))
 
@@ -177,9 +198,9 @@ def _paid_orders(store: TableStore, sources: Sources, policy: LoadPolicy) -> Dat
     days = store.read("dim_date").select("date_key", F.lit(True).alias("in_calendar"))
 
     orders = lookup(sources["sales_orders"].where(is_billable()), stores, "store_id")
-    paid = join_valid_at(lookup(payments, orders, "order_id"), versions, "customer_id", "order_date")
-    dated = lookup(paid.withColumn("date_key", date_key("order_date")), days, "date_key", "left")
-    return dated.select(
+    orders = join_valid_at(orders, versions, "customer_id", "order_date")
+    orders = lookup(orders.withColumn("date_key", date_key("order_date")), days, "date_key", "left")
+    return lookup(payments, orders, "order_id").select(
         "order_id",
         "payment_id",
         "date_key",

@@ -37,7 +37,6 @@ from starmart.plans.warehouse.key_registry import register_ids
 from starmart.plans.warehouse.lifecycle import (
     build_warehouse,
     load_dimensions,
-    load_facts,
     refresh,
     refresh_warehouse,
     reset_warehouse,
@@ -283,7 +282,7 @@ def monthly_summary_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     for day in YEARLY_LOAD_DAYS:
         refresh(store, sources, [day])
         update_monthly_summary(store)
-    return store.read(MONTHLY_SUMMARY)
+    return store.read(MONTHLY_SUMMARY.name)
 
 
 def fact_customer_rekey(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,45 +1,39 @@
 """The facts together with their dimension attributes, as reports see them.
 
 A report names the columns it needs and a star finds them. The same report therefore runs on a
-stored warehouse and straight on the source tables.
+stored warehouse and, through ``source_star``, straight on the source tables.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money
 from starmart.model.schema import ID, MONEY_TOTAL, QUANTITY_TOTAL, Table
-from starmart.model.source_tables import METHOD_CODES
-from starmart.model.star_tables import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PAYMENT_METHOD,
-    DIM_PRODUCT,
-    DIM_STORE,
-    DIMENSIONS,
-    FACT_SALES,
-)
-from starmart.operators.calendar import calendar, calendar_columns
-from starmart.operators.joins import join_valid_at, lookup
-from starmart.plans.warehouse import dimensions
-from starmart.plans.warehouse.facts import AMOUNTS, is_billable, line_amounts
-from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, LoadPolicy
+from starmart.model.star_tables import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_SALES
+from starmart.operators.joins import lookup
+from starmart.plans.warehouse.facts import AMOUNTS
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
-from starmart.sources.tables import SourceFolder, Sources
 
-# The measures that can be added up, with the types of their sums.
-MEASURES = {"fact_count": ID, "units": QUANTITY_TOTAL, **dict.fromkeys(AMOUNTS, MONEY_TOTAL)}
+# The measures that can be added up: what one fact gives to each, and the type of the sum.
+MEASURES = {
+    "fact_count": ("1", ID),
+    "loss_count": ("if(profit < 0, 1, 0)", ID),
+    "surcharged_count": ("if(soul_fraction != 0, 1, 0)", ID),
+    "units": ("quantity", QUANTITY_TOTAL),
+    **{amount: (amount, MONEY_TOTAL) for amount in AMOUNTS},
+}
+
+# The dimensions that grow with the business, and the attributes that tell their members apart.
+MEMBER_NAMES = {DIM_PRODUCT: {"product_id", "product_name"}, DIM_CUSTOMER: {"customer_id"}}
 
 # Dimension columns whose own names would be unclear or clash beside a fact.
-_RENAMED = {
+RENAMED = {
     "dim_date": {"full_date": "order_date"},
     "dim_payment_method": {"currency": "method_currency"},
     "dim_store": {"name": "store_name"},
@@ -48,9 +42,20 @@ _RENAMED = {
 }
 
 
-def attributes_of(dimension: Table) -> list[str]:
-    """The names under which a star offers a dimension's columns, other than its key."""
-    return [_RENAMED[dimension.name].get(name, name) for name in dimension.columns[1:]]
+def attributes_of(dimension: Table, wanted: Sequence[str]) -> list[str]:
+    """Those of the ``wanted`` columns that a star takes from a dimension."""
+    offered = [RENAMED[dimension.name].get(name, name) for name in dimension.columns[1:]]
+    return [name for name in offered if name in wanted]
+
+
+def per_fact(*measures: str) -> list[Column]:
+    """What one fact gives to each of some ``MEASURES``."""
+    return [F.expr(f"{MEASURES[name][0]} AS {name}") for name in measures]
+
+
+def sums(*measures: str) -> list[Column]:
+    """The sums of some ``MEASURES`` over rows that hold parts of them."""
+    return [F.sum(name).cast(MEASURES[name][1]).alias(name) for name in measures]
 
 
 class Star(ABC):
@@ -64,21 +69,22 @@ class Star(ABC):
     def facts(self, *columns: str) -> DataFrame:
         """One row per fact, with the named fact columns and dimension attributes."""
 
-    def sales(self, *attributes: str) -> DataFrame:
-        """The attributes and all ``MEASURES``, ready to sum. Equal facts may share a row."""
-        facts = self.facts(*attributes, "quantity", *AMOUNTS)
-        return facts.withColumnRenamed("quantity", "units").withColumn("fact_count", F.lit(1))
+    @abstractmethod
+    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
+        """Rows that add up to ``totals``, for reports that group or sketch them their own way.
+
+        Facts are already summed wherever that leaves fewer rows to join.
+        """
+
+    def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
+        """The sums of some ``MEASURES`` for each combination of attributes that has facts."""
+        return self.parts(by, *measures).groupBy(*by).agg(*sums(*measures))
 
     def lines(self, *attributes: str) -> DataFrame:
         """One row per order line: its attributes, ``fact_count`` and ``revenue`` counted once."""
         facts = self.facts("item_id", *attributes, "revenue")
         return facts.groupBy(*facts.columns).agg(F.count("*").alias("fact_count"))
 
-    def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
-        """The sums of some ``MEASURES`` for each combination of attributes that has facts."""
-        sums = [F.sum(name).cast(MEASURES[name]).alias(name) for name in measures]
-        return self.sales(*by).groupBy(*by).agg(*sums)
-
 
 class StoredStar(Star):
     """A committed warehouse. Only the dimensions that hold a requested column are joined.
@@ -91,117 +97,37 @@ class StoredStar(Star):
         self._facts = store.read(FACT_SALES.name) if facts is None else facts
 
     def dimension(self, table: Table) -> DataFrame:
-        return self._store.read(table.name).withColumnsRenamed(_RENAMED[table.name])
+        return self._store.read(table.name).withColumnsRenamed(RENAMED[table.name])
 
     def facts(self, *columns: str) -> DataFrame:
-        joined = self._facts
+        return self._described(self._facts, columns).select(*columns)
+
+    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
+        """A report on single products or customers is summed by their keys before it is joined."""
+        listed = [table for table, names in MEMBER_NAMES.items() if names & set(by)]
+        late = [name for table in listed for name in attributes_of(table, by)]
+        early = [*(name for name in by if name not in late), *(table.key for table in listed)]
+        rows = self._described(self._facts, early).select(*early, *per_fact(*measures))
+        if listed:
+            rows = self._described(rows.groupBy(*early).agg(*sums(*measures)), late)
+        return rows.select(*by, *measures)
+
+    def _described(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for table in DIMENSIONS:
-            if wanted := [name for name in attributes_of(table) if name in columns]:
-                joined = lookup(joined, self.dimension(table).select(table.key, *wanted), table.key)
-        return joined.select(*columns)
+            if wanted := attributes_of(table, columns):
+                rows = lookup(rows, self.dimension(table).select(table.key, *wanted), table.key)
+        return rows
 
 
-class SourceStar(Star):
-    """The star that a build on ``day`` would store, as a view: no surrogate keys and no writes.
-
-    With a customer ``history``, facts take the attributes of the version valid on the order date.
-    """
+class SummarizedStar(Star):
+    """A star with totals computed once for reports to share. ``grains`` maps to their measures."""
 
     def __init__(
-        self,
-        sources: Sources,
-        day: date = BUILD_DAY,
-        policy: LoadPolicy = DEFAULT_POLICY,
-        history: DataFrame | None = None,
+        self, spark: SparkSession, star: Star, grains: Mapping[Sequence[str], Sequence[str]]
     ) -> None:
-        if policy.first_payment_only or policy.history_start is None:
-            raise ValueError("this policy needs a stored warehouse")
-        self._sources, self._day, self._policy, self._history = sources, day, policy, history
-
-    @classmethod
-    def over(cls, spark: SparkSession, source_dir: str) -> SourceStar:
-        """The star over the source tables in a folder."""
-        return cls(SourceFolder(spark, source_dir))
-
-    def dimension(self, table: Table) -> DataFrame:
-        sources, policy = self._sources, self._policy
-        spark = sources["sales_orders"].sparkSession
-        members = {
-            DIM_DATE: lambda: calendar(spark, policy.calendar_start, policy.calendar_end),
-            DIM_PAYMENT_METHOD: lambda: dimensions.payment_methods(spark),
-            DIM_STORE: lambda: sources["stores"].where(dimensions.is_open()),
-            DIM_PRODUCT: lambda: dimensions.with_category(self._products(), sources),
-            DIM_CUSTOMER: self._customers,
-        }
-        return members[table]().withColumnsRenamed(_RENAMED[table.name])
-
-    def facts(self, *columns: str) -> DataFrame:
-        return self._sold_lines(self._payments(columns), columns).select(*columns)
-
-    def sales(self, *attributes: str) -> DataFrame:
-        count = F.col("fact_count")
-        return self._counted_lines(attributes).select(
-            *attributes,
-            count,
-            (F.col("quantity") * count).alias("units"),
-            *[(F.col(name) * count).alias(name) for name in AMOUNTS],
-        )
-
-    def lines(self, *attributes: str) -> DataFrame:
-        counted = self._counted_lines(attributes)
-        return counted.select("item_id", *attributes, "revenue", "fact_count")
-
-    def _products(self) -> DataFrame:
-        products = self._sources["products"].drop("unit_price")
-        return products.withColumnsRenamed(_RENAMED[DIM_PRODUCT.name])
-
-    def _customers(self) -> DataFrame:
-        admitted = dimensions.admitted_customers(self._sources, self._day)
-        if self._history is not None:
-            return self._history.join(admitted, "customer_id", "left_semi")
-        return admitted.fillna(dimensions.CUSTOMER_FALLBACKS).withColumn("is_current", F.lit(1))
-
-    def _payments(self, columns: Sequence[str]) -> DataFrame:
-        """The order of every payment by a listed method, and the wanted attributes of the method."""
-        listed = self._sources["payments"].where(F.col("method").isin(*METHOD_CODES))
-        wanted = [name for name in attributes_of(DIM_PAYMENT_METHOD) if name in columns]
-        if wanted:
-            coded = listed.select("order_id", F.col("method").alias("method_code"))
-            listed = lookup(coded, self.dimension(DIM_PAYMENT_METHOD), "method_code")
-        return listed.select("order_id", *wanted)
-
-    def _counted_lines(self, columns: Sequence[str]) -> DataFrame:
-        """Payments are counted before the join, so lines and payments never multiply."""
-        payments = self._payments(columns)
-        counted = payments.groupBy(*payments.columns).agg(F.count("*").alias("fact_count"))
-        return self._sold_lines(counted, columns)
-
-    def _sold_lines(self, payments: DataFrame, columns: Sequence[str]) -> DataFrame:
-        order_date = F.col("order_date")
-        orders = self._sources["sales_orders"].where(
-            is_billable() & self._policy.in_calendar(order_date)
-        )
-        orders = lookup(payments, lookup(orders, self.dimension(DIM_STORE), "store_id"), "order_id")
-        if self._history is None:
-            orders = lookup(orders, self._customers(), "customer_id")
-        else:
-            orders = join_valid_at(orders, self._customers(), "customer_id", "order_date")
-
-        lines = self._sources["order_items"].where(F.col("quantity") > 0)
-        # Products and categories are joined one by one, so that Spark knows the size of each.
-        lines = lookup(lines, self._products(), "product_id")
-        lines = lookup(dimensions.with_category(lines, self._sources), orders, "order_id")
-        amounts = {name: money(amount) for name, amount in line_amounts().items()}
-        return lines.withColumns({**calendar_columns(order_date, columns), **amounts})
-
-
-class SummarizedStar(Star):
-    """A star with totals computed once at some ``grains``, for several reports to share."""
-
-    def __init__(self, spark: SparkSession, star: Star, grains: Sequence[Sequence[str]]) -> None:
         self._star = star
         self._summaries = run_together(
-            spark, lambda grain: materialize(star.totals(grain, *MEASURES)), grains
+            spark, lambda grain: materialize(star.totals(grain, *grains[grain])), grains
         )
 
     def dimension(self, table: Table) -> DataFrame:
@@ -210,8 +136,8 @@ class SummarizedStar(Star):
     def facts(self, *columns: str) -> DataFrame:
         return self._star.facts(*columns)
 
-    def sales(self, *attributes: str) -> DataFrame:
+    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
         for summary in self._summaries:
-            if set(attributes) <= set(summary.columns):
-                return summary.select(*attributes, *MEASURES)
-        return self._star.sales(*attributes)
+            if {*by, *measures} <= set(summary.columns):
+                return summary.select(*by, *measures)
+        return self._star.parts(by, *measures)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model.star_tables import FACT_SALES, MONTHLY_SUMMARY
-from starmart.plans.warehouse.star import MEASURES, StoredStar
+from starmart.model.star_tables import MONTHLY_SUMMARY
+from starmart.plans.warehouse.facts import catch_up
+from starmart.plans.warehouse.star import StoredStar, sums
 from starmart.sources.store import TableStore
 
 GRAIN = ("year", "month_num", "store_id")
@@ -13,29 +15,21 @@ SUMMED = ("fact_count", "units", "revenue", "profit")
 
 
 def update_monthly_summary(store: TableStore) -> None:
-    """Merge the facts added since the last call into the stored summary.
-
-    Sale keys only grow from load to load, and the summary is committed together with the last key
-    that it covers. So a repeated call counts nothing twice, and a skipped one is made up for.
-    """
-    exists = MONTHLY_SUMMARY in store
-    covered = store.state(MONTHLY_SUMMARY).marks["covered_key"] if exists else 0
-    newest = store.state(FACT_SALES.name).last_key
-    if exists and covered == newest:
-        return
-
-    added = StoredStar(store, store.read_after(FACT_SALES.name, FACT_SALES.key, covered))
-    rows = added.sales(*GRAIN, "load_date").select(
-        *GRAIN,
-        *SUMMED,
-        F.col("load_date").alias("first_load_date"),
-        F.col("load_date").alias("last_load_date"),
-    )
-    if exists:
-        rows = store.read(MONTHLY_SUMMARY).unionByName(rows)
-    merged = rows.groupBy(*GRAIN).agg(
-        *[F.sum(name).cast(MEASURES[name]).alias(name) for name in SUMMED],
-        F.min("first_load_date").alias("first_load_date"),
-        F.max("last_load_date").alias("last_load_date"),
-    )
-    store.commit(store.stage(MONTHLY_SUMMARY, merged).marked(covered_key=newest))
+    """Merge the facts added since the last call into the stored summary, each exactly once."""
+
+    def merge(facts: DataFrame) -> DataFrame:
+        added = StoredStar(store, facts).parts([*GRAIN, "load_date"], *SUMMED)
+        loads = dict.fromkeys(("first_load_date", "last_load_date"), F.col("load_date"))
+        return (
+            store.read(MONTHLY_SUMMARY.name)
+            .unionByName(added.withColumns(loads).drop("load_date"))
+            .groupBy(*GRAIN)
+            .agg(
+                *sums(*SUMMED),
+                F.min("first_load_date").alias("first_load_date"),
+                F.max("last_load_date").alias("last_load_date"),
+            )
+        )
+
+    store.create(MONTHLY_SUMMARY)
+    catch_up(store, MONTHLY_SUMMARY.name, merge)

@@ -303,7 +303,7 @@ class TableStore:
 
 
 def open_sources(spark: SparkSession, folder: str) -> Sources:
-    """The input tables in a folder of Parquet files, or in a store that records were ingested to."""
+    """The input tables in a folder of Parquet files, or in a store that they were ingested to."""
     store = TableStore(spark, folder)
     return {name: store.read(name) for name in store} or SourceFolder(spark, folder)
 

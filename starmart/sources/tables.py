@@ -58,13 +58,9 @@ def reading_schema(table: Table) -> T.StructType:
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Bring rows of any origin to the table's columns and types, with defaults for omitted ones."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(f.name) if f.name in present else F.lit(f.default)).cast(f.type).alias(f.name)
-            for f in table.stored_fields
-        ]
-    )
+    fields, present = table.stored_fields, set(rows.columns)
+    filled = rows.withColumns({f.name: F.lit(f.default) for f in fields if f.name not in present})
+    return filled.selectExpr(*[f"CAST(`{f.name}` AS {f.type.simpleString()})" for f in fields])
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import money
-from starmart.model.schema import INT, TEXT, Field, Table
+from starmart.model.schema import ID, INT, MONEY_TOTAL, QUANTITY_TOTAL, TEXT, Field, Table
 from starmart.model.star_tables import FACT_SALES
 from starmart.plans.warehouse.facts import FactBuilder, has_quantity, stage_facts
-from starmart.plans.warehouse.star import MEASURES, StoredStar
+from starmart.plans.warehouse.star import StoredStar, sums
 from starmart.sources.store import Change, TableStore
 from starmart.streaming.runner import start_stream
 
 _GRAIN = {"year": INT, "month_num": INT, "dimension": TEXT}
-_SUMMED = {name: MEASURES[name] for name in ("fact_count", "units", "revenue")}
+_SUMMED = {"fact_count": ID, "units": QUANTITY_TOTAL, "revenue": MONEY_TOTAL}
 
 LOCATION_REVENUE = Table(
     "location_revenue", tuple(Field(*column) for column in (_GRAIN | _SUMMED).items())
@@ -50,12 +50,7 @@ def start_location_revenue(
     def stage_batch(batch: DataFrame) -> list[Change]:
         facts = builder.candidates(batch.where(has_quantity())).where("in_calendar")
         star = StoredStar(store, facts.withColumn("revenue", money(F.col("revenue"))))
-        totals = (
-            store.read(name)
-            .unionByName(star.sales(*_GRAIN).select(*LOCATION_REVENUE.columns))
-            .groupBy(*_GRAIN)
-            .agg(*[F.sum(column).cast(kind).alias(column) for column, kind in _SUMMED.items()])
-        )
-        return [store.stage(name, totals)]
+        parts = store.read(name).unionByName(star.parts(list(_GRAIN), *_SUMMED))
+        return [store.stage(name, parts.groupBy(*_GRAIN).agg(*sums(*_SUMMED)))]
 
     return start_stream(lines, store, name, stage_batch, interval)

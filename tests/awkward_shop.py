@@ -187,7 +187,9 @@ class _Shop:
 
     def feed(self, make, last_id, count):
         """Updates in which id 1 is by far the busiest."""
-        keys = [self.pick([1, self.id_up_to(last_id), self.id_up_to(last_id)]) for _ in range(count)]
+        keys = [
+            self.pick([1, self.id_up_to(last_id), self.id_up_to(last_id)]) for _ in range(count)
+        ]
         stamps = [self.moment(self.day(EDGE_DAYS[1:])) for _ in keys]
         return self.with_copies(
             [

@@ -1,4 +1,4 @@
-"""Row builders for tests that need a shop small enough to work out by hand. All values are made up."""
+"""Row builders for a shop that is small enough to work out by hand. All values are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,8 +16,8 @@ def category(key, name="Charms", **more):
 
 
 def product(key, cost="4", **more):
-    row = dict(name=f"Product {key}", category_id=1, unit_price=Decimal(10), unit_cost=Decimal(cost))
-    return row | dict(product_id=key, **more)
+    row = dict(name=f"Product {key}", category_id=1, unit_price=Decimal(10))
+    return row | dict(product_id=key, unit_cost=Decimal(cost)) | more
 
 
 def customer(key, **more):

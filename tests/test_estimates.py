@@ -46,7 +46,7 @@ def test_quantiles_are_real_values_near_their_rank(spark, source_dir):
 
 def test_all_frequent_keys_are_found_and_no_rare_one(spark, source_dir):
     found = rows_of(quality.approx_frequent_keys(spark, source_dir))
-    columns = {"product_id": "order_items", "customer_id": "sales_orders", "store_id": "sales_orders"}
+    columns = dict(product_id="order_items", customer_id="sales_orders", store_id="sales_orders")
     for column, table in columns.items():
         exact = dict(run_sql(f"SELECT {column}, count(*) FROM {table} GROUP BY 1", source_dir)[1])
         rows = sum(exact.values())
@@ -58,7 +58,10 @@ def test_all_frequent_keys_are_found_and_no_rare_one(spark, source_dir):
 
 
 def test_sketches_hold_when_values_far_outnumber_their_size(spark):
-    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 < 3 THEN -2 WHEN id % 300 = 4 THEN -3 ELSE id END"
+    key = (
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 < 3 THEN -2 WHEN id % 300 = 4 THEN -3 "
+        "ELSE id END"
+    )
     tables = {"t": spark.range(600_000).selectExpr(f"{key} AS key")}
     frequent = dict(rows_of(frequent_values(tables, 0.01), "key_value", "count_estimate"))
     assert set(frequent) == {-1, -2}

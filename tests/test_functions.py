@@ -129,7 +129,9 @@ def test_only_one_whole_json_object_is_read(spark):
 
 
 def test_members_keep_their_text_and_the_last_comes_first(spark):
-    document = r'{"a": "x\": 1", "n": 12345678901.10, "e": -1e2, "o": {"k":1}, "t": true, "a": null}'
+    document = (
+        r'{"a": "x\": 1", "n": 12345678901.10, "e": -1e2, "o": {"k":1}, "t": true, "a": null}'
+    )
     assert members_of(spark, [document])[0] == [
         ("a", None),
         ("t", "true"),

@@ -42,7 +42,7 @@ def parents(request):
 
 @pytest.fixture
 def nodes(spark, parents):
-    rows = [(node, parent, f"n{node}", level(node), node * node) for node, parent in parents.items()]
+    rows = [(node, parents[node], f"n{node}", level(node), node * node) for node in parents]
     return spark.createDataFrame(rows, "id long, parent long, name string, level int, worth long")
 
 

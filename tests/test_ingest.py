@@ -77,7 +77,11 @@ def test_records_are_judged_parents_first_and_only_once(spark, store):
 def test_the_audit_stores_each_offender_under_every_rule_it_breaks(spark, store):
     sources = small_sources(
         spark,
-        customers=[customer(1), customer(1, first_name=None), customer(None, loyalty_tier="x" * 31)],
+        customers=[
+            customer(1),
+            customer(1, first_name=None),
+            customer(None, loyalty_tier="x" * 31),
+        ],
         order_items=[line(1), line(2, order_id=9, discount="100.01")],
     )
     counts = audit_sources(sources, store)

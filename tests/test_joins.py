@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.id_sets import distinct_in_block, id_blocks, without_ids
+from starmart.operators.id_sets import distinct_in_block, id_blocks, with_ids, without_ids
 from starmart.operators.joins import join_valid_at, lookup
 from tests.support import in_order, rows_of, settings
 
@@ -60,7 +60,7 @@ def test_point_in_time_join_agrees_with_a_search_of_all_versions(spark, how):
     for key in range(6):
         first = date(2020, 1, 1)
         for _ in range(12):
-            last = first + timedelta(pick.choice([-1, 0, 1, 30, 365, 366, 367, 900]))
+            last = first + timedelta(pick.choice([-1, 0, 1, 30, 31, 32, 365, 366, 367, 900]))
             versions.append((key, first, last, pick.choice(["a", "b", None])))
             rows += [(key, end + timedelta(step)) for end in (first, last) for step in (-1, 0, 1)]
             first = last + timedelta(pick.choice([1, 1, 5]))
@@ -89,5 +89,7 @@ def test_id_sets_are_exact_at_block_edges_and_extremes(spark):
         spark.createDataFrame([(value,) for value in ids], "id long") for ids in (known, offered)
     )
     expected = [(value,) for value in offered if value is None or value not in known]
-    assert rows_of(without_ids(offered_ids, "id", known_ids)) == in_order(expected)
+    negative = id_blocks(known_ids.where("id < 0"), "id").drop("row_count")
+    for blocks in (id_blocks(known_ids, "id"), with_ids(negative, known_ids, "id")):
+        assert rows_of(without_ids(offered_ids, "id", blocks)) == in_order(expected)
     assert id_blocks(known_ids, "id").agg(F.sum(distinct_in_block())).first()[0] == 7

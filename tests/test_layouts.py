@@ -73,7 +73,8 @@ def test_each_method_has_a_folder_in_which_stores_lie_together(laid_out):
 )
 def test_a_plain_filter_prunes_folders(laid_out, name, column, capsys):
     laid_out.read(name).where(f"{column} = 2").explain("formatted")
-    [pruning] = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    plan = capsys.readouterr().out.splitlines()
+    [pruning] = [line for line in plan if "PartitionFilters" in line]
     assert column in pruning
 
 

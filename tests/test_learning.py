@@ -84,7 +84,9 @@ def test_risk_follows_the_past_and_ignores_the_scored_years_statuses(spark):
         for n in range(400)
     ]
     outcomes = [
-        risks(spark, past + [order(400 + n, "2025-05-05", customer_id=n, status=s) for n in range(4)])
+        risks(
+            spark, past + [order(400 + n, "2025-05-05", customer_id=n, status=s) for n in range(4)]
+        )
         for s in ("cancelled", None)
     ]
     assert outcomes[0] == pytest.approx(outcomes[1])

@@ -138,7 +138,8 @@ def test_an_overflow_refuses_only_its_own_batch(spark, store):
     lines = [line(1), line(2, quantity="2", price=TOO_DEAR), line(3, recorded="2021-01-01")]
     sources = small_sources(spark, order_items=lines)
     load_dimensions(store, sources, BUILD_DAY)
-    for expected in ([(1, 0, "committed"), (2, 1, "refused")], [(0, 0, "committed"), (2, 1, "refused")]):
+    refused = (2, 1, "refused")
+    for expected in ([(1, 0, "committed"), refused], [(0, 0, "committed"), refused]):
         verdicts = load_whole_batches(
             store, FactBuilder.of(store, sources), sources["order_items"], "recorded_at", BUILD_DAY
         )
@@ -160,7 +161,8 @@ def test_the_summary_counts_each_fact_once_however_often_it_is_updated(spark, st
         refresh(store, sources, [load_day])
         update_monthly_summary(store)
         update_monthly_summary(store)
-    assert rows_of(store.read("monthly_summary")) == [(2024, 3, 1, 2, 2, 20, 12, *YEARLY_LOAD_DAYS[1:])]
+    march = (2024, 3, 1, 2, 2, 20, 12, *YEARLY_LOAD_DAYS[1:])
+    assert rows_of(store.read("monthly_summary")) == [march]
 
 
 def test_rekeying_changes_only_customer_keys_and_keeps_uncovered_facts(spark, store):

@@ -8,7 +8,8 @@ from starmart.operators.outliers import score_groups, score_series
 from starmart.plans.audits.loads import payment_fanout
 from starmart.plans.reports import customers, finance, periods, products, standard
 from starmart.plans.reports.export import export_reports
-from starmart.plans.warehouse.star import SourceStar, StoredStar
+from starmart.plans.warehouse.source_star import SourceStar
+from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.temporary import loaded_once
 from starmart.sources.store import TableStore
 from tests.small_shop import category, line, order, payment, product, small_sources

@@ -72,7 +72,8 @@ def test_one_pass_can_fill_several_tables(spark, store):
     destination = F.when(F.col("id") < 2, "low").otherwise("high")
     columns = {"low": ["id"], "high": ["square"], "none": ["id"]}
     store.commit(*store.stage_routed(rows, destination, columns))
-    assert [rows_of(store.read(name)) for name in columns] == [[(0,), (1,)], [(4,), (9,), (16,)], []]
+    stored = [rows_of(store.read(name)) for name in columns]
+    assert stored == [[(0,), (1,)], [(4,), (9,), (16,)], []]
 
 
 def test_dropping_ignores_missing_tables_and_deletes_no_files(spark, store):
@@ -88,7 +89,11 @@ def test_small_upserts_leave_the_main_table_alone_until_they_add_up(spark, store
     expected = {key: ["base"] for key in range(100)}
     store.commit(store.stage("t", spark.range(100).withColumn("value", F.lit("base"))))
     table, untouched = UpsertTable(store, "t", "id"), store.folders("t")
-    batches = [{1: ["a", "b"], 2: [], 200: ["new"]}, {1: ["c"], 3: []}, {k: ["z"] for k in range(9)}]
+    batches = [
+        {1: ["a", "b"], 2: [], 200: ["new"]},
+        {1: ["c"], 3: []},
+        {k: ["z"] for k in range(9)},
+    ]
 
     for batch, rewritten in zip(batches, (False, False, True)):
         keys = spark.createDataFrame([(key,) for key in batch], "id long")

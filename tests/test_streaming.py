@@ -79,7 +79,8 @@ def test_a_late_update_does_not_overwrite_a_newer_one(spark, store, arrive):
     newest = update(5, "2025-03-01", product(1, name="newest", currency=None))
     late = [update(6, "2025-02-01", product(1)), update(4, "2025-03-01", product(1)), newest]
     for batch in ([newest], [*late, update(7, "2025-01-01", product(99))]):
-        start_upsert(arrive(PRODUCT_UPDATES, *batch), current_products(store), base).awaitTermination()
+        updates = arrive(PRODUCT_UPDATES, *batch)
+        start_upsert(updates, current_products(store), base).awaitTermination()
 
     current = current_products(store).read()
     updated = rows_of(current.dropna(subset="update_id"), "product_id", "update_id", "currency")
