@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.jobs import JOBS
 from starmart.model.source_tables import INPUT_TABLES, INTAKE_ROWS
 from starmart.operators.constraints import ConstraintError
-from starmart.plans.quality.audit import audit_sources
+from starmart.plans.quality.audit import audit_sources, audit_star
 from starmart.plans.quality.ingest import INTAKE_LOG, copy_sources, ingest, reset_sources
-from starmart.plans.reports.export import export_reports, pack_totals
-from starmart.plans.reports.standard import STANDARD_REPORTS
+from starmart.plans.reports.catalog import REPORTS
+from starmart.plans.reports.export import export_reports, pack_totals, refresh_and_export
 from starmart.plans.warehouse import layouts
+from starmart.plans.warehouse.extract import SourcesOn
 from starmart.plans.warehouse.facts import FactBuilder
 from starmart.plans.warehouse.lifecycle import (
     LoadOrderError,
@@ -27,18 +28,28 @@ from starmart.plans.warehouse.lifecycle import (
 )
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
+from starmart.plans.warehouse.reversals import net_sales, post_reversals
 from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.statistics import control_totals, gather_statistics
 from starmart.plans.warehouse.summary import update_monthly_summary
 from starmart.session import create_session
-from starmart.sources.layout import compact
+from starmart.sources.maintenance import compact, unused_folders
 from starmart.sources.store import ConcurrentWriteError, MissingTableError, TableStore, open_sources
 from starmart.sources.tables import read_table
 from starmart.streaming import intake, payments, sales, updates
-from starmart.streaming.runner import read_stream
+from starmart.streaming.runner import LostCheckpointError, read_stream
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# Errors that tell the user all there is to know in one line.
+_REFUSALS = (
+    ConcurrentWriteError,
+    ConstraintError,
+    LoadOrderError,
+    LostCheckpointError,
+    MissingTableError,
+)
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SWITCH = {"action": "store_true"}
 _STREAMS = ("facts", "revenue", "intake", "customers", "products", "payments")
@@ -63,7 +74,8 @@ _OPTIONS = {
     "--write-to": {"help": "write the whole result to this new Parquet folder"},
     "--explain": {**_SWITCH, "help": "show the plan instead of the result"},
     "--rows": {"type": int, "default": 100, "help": "rows of the result to show (default: 100)"},
-    "report": {"choices": list(STANDARD_REPORTS)},
+    "--keep": {"type": int, "default": 100, "help": "commits to keep readable (default: 100)"},
+    "report": {"choices": list(REPORTS), "metavar": "NAME", "help": f"one of {', '.join(REPORTS)}"},
     "job": {"choices": list(JOBS), "metavar": "JOB", "help": f"one of {', '.join(JOBS)}"},
     "stream": {"choices": _STREAMS},
     "table": {},
@@ -117,9 +129,15 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return counts.where("violations > 0")
 
 
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rules that the warehouse's own tables break, and store the offending ids."""
+    counts = audit_star(TableStore(spark, args.warehouse), TableStore(spark, args.output))
+    return counts.where("violations > 0")
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one standard report on the warehouse."""
-    return STANDARD_REPORTS[args.report](StoredStar(TableStore(spark, args.warehouse)))
+    """Run one report on the warehouse."""
+    return REPORTS[args.report](StoredStar(TableStore(spark, args.warehouse)))
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,6 +147,12 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return pack_totals(output)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh the warehouse and export the standard reports in one run."""
+    folders = args.source, args.warehouse, args.output
+    return pack_totals(refresh_and_export(spark, *folders, [args.day], _policy(args)))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement over the stored tables."""
     TableStore(spark, args.warehouse).register_views()
@@ -150,6 +174,14 @@ def _summarize(spark: SparkSession, args: Namespace) -> None:
     update_monthly_summary(TableStore(spark, args.warehouse))
 
 
+def _reverse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Post entries against the facts of cancelled and returned orders, and show the net sales."""
+    store, sources = TableStore(spark, args.warehouse), open_sources(spark, args.source)
+    seen = sources if args.no_feeds else SourcesOn(sources, args.day)
+    post_reversals(store, seen["sales_orders"], args.day)
+    return net_sales(store).orderBy("year", "month_num")
+
+
 def _partition(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill the fact table that is split by year range."""
     store = TableStore(spark, args.warehouse)
@@ -172,6 +204,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(TableStore(spark, args.warehouse), args.table)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that recent commits no longer need. Nothing is deleted."""
+    for folder in unused_folders(TableStore(spark, args.warehouse), args.keep):
+        print(folder)
+
+
 def _rekey(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the customer history day by day, and point the facts at it."""
     versions = rebuilt_customers(open_sources(spark, args.source), args.day)
@@ -217,16 +255,20 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "reset": (_reset, ("--warehouse", "--with-sources")),
     "ingest": (_ingest, ("--intake", "--warehouse", "--start-from", *_RESULT)),
     "audit": (_audit, ("--source", "--output", *_RESULT)),
+    "verify": (_verify, ("--warehouse", "--output", *_RESULT)),
     "report": (_report, ("report", "--warehouse", *_RESULT)),
     "export": (_export, ("--warehouse", "--output", *_RESULT)),
+    "publish": (_publish, (*_LOAD, *_POLICY, "--output", *_RESULT)),
     "sql": (_sql, ("statement", "--warehouse", *_RESULT)),
     "log": (_log, ("--warehouse", *_RESULT)),
     "statistics": (_statistics, ("--warehouse", "--exact", *_RESULT)),
     "summarize": (_summarize, ("--warehouse",)),
+    "reverse": (_reverse, (*_LOAD, "--no-feeds", *_RESULT)),
     "partition": (_partition, (*_LOAD, *_RESULT)),
     "cluster": (_cluster, ("--warehouse",)),
     "slice": (_slice, ("--warehouse",)),
     "compact": (_compact, ("table", "--warehouse")),
+    "unused": (_unused, ("--warehouse", "--keep")),
     "rekey": (_rekey, (*_LOAD, *_RESULT)),
     "stream": (_stream, ("stream", "--landing", *_LOAD, "--interval")),
     "job": (_job, ("job", "--source", *_RESULT)),
@@ -238,7 +280,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         result = args.run(spark or create_session(args.master), args)
-    except (ConcurrentWriteError, ConstraintError, LoadOrderError, MissingTableError) as error:
+    except _REFUSALS as error:
         print(f"starmart: {error.args[0]}", file=sys.stderr)
         return 1
     if result is not None:

@@ -42,7 +42,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its primary key.
+    """A table. If it has a primary key, that is its first field.
 
     ``stamps`` say when or from where a row came. They are stored beside the declared ``fields``
     but carry no rules and are left out of profiles.

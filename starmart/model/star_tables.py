@@ -158,6 +158,19 @@ WAREHOUSE_TABLES = (*STAR_TABLES, FACT_SALES_PARTITIONED)
 # The ids of the lines that have facts, as one bit each in blocks of 64.
 LOADED_LINES = Table("loaded_lines", (identifier("block"), Field("present", ID)))
 
+# Entries that take a fact back, with sign -1, or reinstate it, with sign 1.
+FACT_REVERSALS = Table(
+    "fact_reversals",
+    (
+        identifier("sale_key", parent="fact_sales"),
+        Field("date_key", INT),
+        Field("revenue", MONEY),
+        Field("profit", MONEY),
+        Field("sign", INT, allowed=(-1, 1)),
+        Field("load_date", DATE),
+    ),
+)
+
 # One row per month of the order date and store.
 MONTHLY_SUMMARY = Table(
     "monthly_summary",
@@ -181,6 +194,7 @@ FACT_SALES_SLICED = "fact_sales_sliced"
 TABLE_STATISTICS = "table_statistics"
 DERIVED_TABLES = (
     LOADED_LINES.name,
+    FACT_REVERSALS.name,
     FACT_REJECTS,
     FACT_SALES_CLUSTERED,
     FACT_SALES_SLICED,

@@ -13,6 +13,7 @@ from starmart.operators.joins import union_all
 
 # The newest update has the latest time and, among equal times, the greatest id.
 UPDATE_ORDER = ("changed_at", "update_id")
+CHANGED_ON = "changed_on"
 
 
 def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str] = UPDATE_ORDER) -> DataFrame:
@@ -25,6 +26,15 @@ def earliest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFr
     return _pick(rows, by, order, "min_by")
 
 
+def last_of_each_day(updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of each key's last update on each day ``changed_on``.
+
+    However busy a key is, this leaves it no more rows than there are days.
+    """
+    day = F.col("changed_at").cast("date").alias(CHANGED_ON)
+    return newest(updates.select(key, *columns, *UPDATE_ORDER, day), [key, CHANGED_ON])
+
+
 def changed_before(updates: DataFrame, day: date) -> DataFrame:
     """The updates made before ``day`` began."""
     return updates.where(F.col("changed_at") < day_literal(day))

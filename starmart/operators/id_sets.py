@@ -27,18 +27,11 @@ def distinct_in_block() -> Column:
     return F.coalesce(F.bit_count("present"), F.lit(0))
 
 
-def with_ids(blocks: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The set ``blocks``, which has the columns ``block`` and ``present``, plus some more ids."""
-    added = rows.select(_block(column).alias("block"), _bit(column).alias("present"))
-    return blocks.unionByName(added).groupBy("block").agg(F.bit_or("present").alias("present"))
-
-
 def without_ids(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
-    """The rows whose id is not in the set ``blocks``."""
+    """The rows whose id is in none of the ``blocks``, which may come from several ``id_blocks``."""
     known = blocks.selectExpr("block AS _block", "present AS _present")
-    joined = rows.join(known, _block(column) == F.col("_block"), "left")
-    is_known = F.col("_present").bitwiseAND(_bit(column)) != 0
-    return joined.where(~is_known.eqNullSafe(True)).drop("_block", "_present")
+    holds = [_block(column) == F.col("_block"), F.col("_present").bitwiseAND(_bit(column)) != 0]
+    return rows.join(known, holds, "left_anti")
 
 
 def _block(column: str) -> Column:

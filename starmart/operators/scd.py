@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
@@ -146,6 +146,19 @@ def versions_from_states(
     return histories.select(on, F.inline(F.transform("_opened", dated)))
 
 
+def history_faults(on: str) -> dict[str, Column]:
+    """What can be wrong with a version of a type 2 history, each with its condition."""
+    versions = Window.partitionBy(on).orderBy("valid_from", "valid_to")
+    step = F.datediff(F.lead("valid_from").over(versions), "valid_to")
+    is_open = F.col("valid_to").eqNullSafe(day_literal(OPEN_END))
+    return {
+        "gap_after": step > 1,
+        "overlaps_next": step < 1,
+        "last_is_closed": step.isNull() & ~is_open,
+        "wrong_current_flag": F.col("is_current").eqNullSafe(1) != is_open,
+    }
+
+
 def _paired(dimension: DataFrame, source: DataFrame, on: str) -> DataFrame:
     """For each key, the source's columns as stored (``old``) and as offered (``new``).
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model.star_tables import FACT_SALES
-from starmart.plans.audits import loads, orders
+from starmart.model.star_tables import DIM_CUSTOMER, FACT_SALES
+from starmart.plans.audits import costs, customers, loads, orders
+from starmart.plans.warehouse.dimensions import stage_customers
+from starmart.plans.warehouse.extract import SourcesOn
+from starmart.plans.warehouse.policy import BUILD_DAY
 from starmart.plans.warehouse.source_star import SourceStar
-from starmart.plans.warehouse.temporary import loaded_yearly
+from starmart.plans.warehouse.star import StoredStar
+from starmart.plans.warehouse.temporary import dimension_loaded_yearly, loaded_once, loaded_yearly
 from starmart.sources.tables import SourceFolder
 
 
@@ -40,3 +44,36 @@ def late_lines_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find lines priced far from what their product sold for that year, such as keying errors."""
     return orders.price_outliers(SourceFolder(spark, source_dir))
+
+
+def double_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find lines and payments that look keyed twice under different ids, and what they add."""
+    return orders.double_entries(SourceFolder(spark, source_dir))
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse and show that every source line is either stored or dropped for a reason."""
+    facts = loaded_once(spark, source_dir).read(FACT_SALES.name)
+    return loads.reconcile_load(facts, SourceFolder(spark, source_dir))
+
+
+def cost_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the costs that the yearly loads stored with those in force on each order date."""
+    star = StoredStar(loaded_yearly(spark, source_dir))
+    return costs.restated_costs(star, costs.cost_history(SourceFolder(spark, source_dir)))
+
+
+def customer_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count gaps, overlaps and wrong flags in the customer versions that the yearly loads store."""
+    return customers.history_fault_counts(_customer_versions(spark, source_dir))
+
+
+def customer_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the names, addresses, age groups and bans that the customer dimension has missed."""
+    present = SourcesOn(SourceFolder(spark, source_dir), BUILD_DAY)["customers"]
+    return customers.drifted_values(_customer_versions(spark, source_dir), present, BUILD_DAY)
+
+
+def _customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = dimension_loaded_yearly(spark, source_dir, DIM_CUSTOMER, stage_customers)
+    return store.read(DIM_CUSTOMER.name)

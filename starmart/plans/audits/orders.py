@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
-from starmart.functions.money import discounted_value, total
-from starmart.model.schema import MONEY_TOTAL
+from starmart.functions.money import total
+from starmart.model.schema import MONEY_TOTAL, Table
+from starmart.model.source_tables import ORDER_ITEMS, PAYMENTS
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.outliers import score_groups
+from starmart.plans.warehouse.facts import line_value
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Sources
 
@@ -21,11 +23,10 @@ def reconcile_payments(sources: Sources) -> DataFrame:
 
     The three tables are stacked and summed, which takes one shuffle and no join.
     """
-    worth = discounted_value(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
     entries = union_all(
         [
             sources["sales_orders"].select("order_id", "status", F.lit(True).alias("is_order")),
-            sources["order_items"].select("order_id", worth.cast(MONEY_TOTAL).alias("worth")),
+            sources["order_items"].select("order_id", line_value().alias("worth")),
             sources["payments"].select("order_id", "payment_id", "amount"),
         ]
     )
@@ -91,6 +92,31 @@ def price_outliers(sources: Sources) -> DataFrame:
     )
 
 
+def double_entries(sources: Sources) -> DataFrame:
+    """Groups of lines, and of payments, that are equal in all but their id and time of arrival.
+
+    These were probably keyed twice. ``excess`` is what all but one of a group are worth.
+    """
+
+    def repeats(table: Table, value: Column) -> DataFrame:
+        groups = sources[table.name].groupBy(*table.columns[1:])
+        counted = groups.agg(
+            F.min(table.key).alias("first_id"),
+            F.max(table.key).alias("last_id"),
+            F.count("*").alias("entry_count"),
+        )
+        return counted.where("entry_count > 1").select(
+            F.lit(table.name).alias("table_name"),
+            "order_id",
+            "first_id",
+            "last_id",
+            "entry_count",
+            (value * (F.col("entry_count") - 1)).cast(MONEY_TOTAL).alias("excess"),
+        )
+
+    return repeats(ORDER_ITEMS, line_value()).unionByName(repeats(PAYMENTS, F.col("amount")))
+
+
 def _dated_lines(sources: Sources) -> DataFrame:
     dates = sources["sales_orders"].select("order_id", "order_date")
     return lookup(sources["order_items"], dates, "order_id")

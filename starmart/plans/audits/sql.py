@@ -1,8 +1,9 @@
 """The results of the audits, stated in DuckDB SQL over the input tables."""
 
 from starmart.model.source_tables import METHOD_CODES
+from starmart.plans.audits.customers import FROZEN_COLUMNS
 from starmart.plans.reports.sql import outliers_of
-from starmart.plans.warehouse.sql import FACTS, LINE_VALUE, YEARLY_LOADS
+from starmart.plans.warehouse.sql import FACTS, LINE_VALUE, YEARLY_LOADS, age_group_on
 
 UNLOADED_LINES_AUDIT = f"""
 WITH {FACTS}
@@ -88,3 +89,90 @@ LINE_PRICE_OUTLIERS = f"""
 SELECT item_id, product_id, year, unit_price, mean AS mean_price, deviation AS std_price, z_score
 FROM ({outliers_of(_YEARLY_PRICES, "product_id, year", "unit_price")}) WHERE is_outlier
 """
+
+DOUBLE_ENTRY_AUDIT = f"""
+SELECT 'order_items' AS table_name, order_id, min(item_id) AS first_id, max(item_id) AS last_id,
+       count(*) AS entry_count, (sum(worth) - min(worth))::DECIMAL(24,2) AS excess
+FROM (SELECT *, round({LINE_VALUE}, 2) AS worth FROM order_items i)
+GROUP BY order_id, product_id, quantity, unit_price, discount_pct, soul_fraction
+HAVING count(*) > 1
+UNION ALL
+SELECT 'payments', order_id, min(payment_id), max(payment_id),
+       count(*), (sum(amount) - amount)::DECIMAL(24,2)
+FROM payments GROUP BY order_id, payment_date, amount, currency, method HAVING count(*) > 1
+"""
+
+LOAD_RECONCILIATION = f"""
+WITH {FACTS},
+stored AS (SELECT item_id, count(*) AS n, sum(revenue) AS revenue FROM facts GROUP BY item_id)
+SELECT coalesce(reason, 'loaded') AS outcome, count(*) AS line_count,
+       sum(round({LINE_VALUE}, 2))::DECIMAL(24,2) AS line_value,
+       coalesce(sum(n), 0)::BIGINT AS fact_count,
+       coalesce(sum(revenue), 0)::DECIMAL(24,2) AS stored_revenue
+FROM order_items i
+LEFT JOIN stored USING (item_id)
+LEFT JOIN ({UNLOADED_LINES_AUDIT}) USING (item_id)
+GROUP BY outcome
+"""
+
+COST_RESTATEMENT = f"""
+WITH RECURSIVE {YEARLY_LOADS},
+costs AS (
+    SELECT product_id, unit_cost, DATE '1900-01-01' AS since FROM products
+    UNION ALL
+    SELECT product_id, unit_cost, changed_at::DATE AS since FROM product_updates
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, since ORDER BY changed_at DESC, update_id DESC) = 1
+),
+first_costs AS (SELECT product_id, arg_min(unit_cost, since) AS first_cost FROM costs GROUP BY ALL),
+restated AS (
+    SELECT f.year, f.product_id, f.cost,
+           round(f.quantity::DECIMAL(38,3) * coalesce(c.unit_cost, first_cost), 2) AS restated
+    FROM loaded_facts f
+    JOIN first_costs USING (product_id)
+    ASOF LEFT JOIN costs c ON c.product_id = f.product_id AND f.order_date >= c.since
+)
+SELECT year, category_name, count(*) AS fact_count,
+       count(*) FILTER (restated <> cost) AS restated_count,
+       sum(cost)::DECIMAL(24,2) AS stored_cost, sum(restated)::DECIMAL(24,2) AS restated_cost
+FROM restated JOIN final_products USING (product_id) GROUP BY ALL
+"""
+
+CUSTOMER_HISTORY_AUDIT = f"""
+WITH RECURSIVE {YEARLY_LOADS},
+linked AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS next_from,
+           valid_to = DATE '9999-12-31' AS is_open
+    FROM versions
+)""" + "UNION ALL".join(
+    f"""
+SELECT '{fault}' AS fault, count(*) AS version_count, count(*) FILTER ({found}) AS violations,
+       min(customer_id) FILTER ({found}) AS first_customer_id FROM linked
+"""
+    for fault, found in {
+        "gap_after": "next_from > valid_to + 1",
+        "overlaps_next": "next_from <= valid_to",
+        "last_is_closed": "next_from IS NULL AND NOT is_open",
+        "wrong_current_flag": "(is_current = 1) <> is_open",
+    }.items()
+)
+
+CUSTOMER_DRIFT_AUDIT = f"""
+WITH RECURSIVE {YEARLY_LOADS},
+stored AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(how_found_us, 'forbidden_grimoire') AS how_found_us),
+           {age_group_on("day")} AS age_group
+    FROM versions WHERE is_current = 1
+),
+present AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(how_found_us, 'forbidden_grimoire') AS how_found_us),
+           {age_group_on("day")} AS age_group
+    FROM seen_customers WHERE day = DATE '2026-01-01'
+)""" + "UNION ALL".join(
+    f"""
+SELECT customer_id, '{name}' AS column_name,
+       s.{name}::VARCHAR AS stored_value, p.{name}::VARCHAR AS source_value
+FROM stored s JOIN present p USING (customer_id) WHERE s.{name} IS DISTINCT FROM p.{name}
+"""
+    for name in (*FROZEN_COLUMNS, "is_banned")
+)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.operators.changes import UPDATE_ORDER, newest
+from starmart.operators.changes import CHANGED_ON, UPDATE_ORDER, last_of_each_day
 from starmart.operators.joins import union_all
 from starmart.operators.scd import versions_from_states
 from starmart.plans.warehouse.dimensions import (
@@ -18,7 +17,6 @@ from starmart.plans.warehouse.dimensions import (
 from starmart.sources.tables import Sources
 
 CUSTOMER_HISTORY = "customer_history"
-CHANGED_ON = "changed_on"
 
 # The stored history keeps the city that a customer had when each version opened.
 HISTORY_EXTRAS = ("city",)
@@ -38,10 +36,9 @@ def state_columns(extras: Sequence[str]) -> list[str]:
 
 
 def daily_states(updates: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
-    """Each customer's last update of each day. This is what tames a very busy customer."""
-    day = F.col("changed_at").cast("date").alias(CHANGED_ON)
-    dated = updates.select(*state_columns(extras), *UPDATE_ORDER, day)
-    return newest(dated, ["customer_id", CHANGED_ON])
+    """Each customer's last update of each day."""
+    key, *columns = state_columns(extras)
+    return last_of_each_day(updates, key, columns)
 
 
 def history_of(states: DataFrame) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model.schema import MONEY_TOTAL
 from starmart.operators.joins import union_all
 from starmart.plans.reports.standard import STANDARD_REPORTS
-from starmart.plans.warehouse.star import Star, SummarizedStar
+from starmart.plans.warehouse.lifecycle import refresh
+from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
+from starmart.plans.warehouse.star import Star, StoredStar, SummarizedStar
 from starmart.session import run_together
-from starmart.sources.store import TableStore
+from starmart.sources.store import TableStore, open_sources
 
 # Eight of the ten reports can be answered from these two, so the facts are scanned four times.
 SHARED_GRAINS = {
@@ -19,6 +24,22 @@ SHARED_GRAINS = {
 }
 
 
+def refresh_and_export(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    output_dir: str,
+    days: Sequence[date],
+    policy: LoadPolicy = DEFAULT_POLICY,
+) -> TableStore:
+    """Refresh the warehouse for each of the ``days``, then write the reports from that state."""
+    warehouse = TableStore(spark, warehouse_dir)
+    refresh(warehouse, open_sources(spark, source_dir), days, policy)
+    output = TableStore(spark, output_dir)
+    export_reports(StoredStar(warehouse), output)
+    return output
+
+
 def export_reports(star: Star, output: TableStore) -> None:
     """Write each report to its own folder and publish them together, replacing an earlier pack.
 

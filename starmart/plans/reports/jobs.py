@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.history.versions import CHANGED_ON, customer_history
+from starmart.operators.changes import CHANGED_ON
+from starmart.plans.history.versions import customer_history
 from starmart.plans.reports import customers, estimates, finance, periods, products, standard
-from starmart.plans.reports.export import export_reports, pack_totals
-from starmart.plans.warehouse.policy import DEFAULT_POLICY
+from starmart.plans.reports.export import pack_totals, refresh_and_export
+from starmart.plans.warehouse.policy import DEFAULT_POLICY, YEARLY_LOAD_DAYS
 from starmart.plans.warehouse.source_star import SourceStar
 from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.temporary import loaded_yearly
-from starmart.sources.scratch import materialize
-from starmart.sources.store import TableStore
+from starmart.sources.scratch import materialize, scratch_folder
 from starmart.sources.tables import SourceFolder
 
 
@@ -68,9 +68,8 @@ def monthly_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame
 
 def report_pack_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a warehouse, write all ten standard reports, and total what was written."""
-    output = TableStore.temporary(spark)
-    export_reports(StoredStar(loaded_yearly(spark, source_dir)), output)
-    return pack_totals(output)
+    folders = scratch_folder(spark, "warehouse"), scratch_folder(spark, "reports")
+    return pack_totals(refresh_and_export(spark, source_dir, *folders, YEARLY_LOAD_DAYS))
 
 
 def revenue_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:

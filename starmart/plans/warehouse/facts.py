@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, day_literal
 from starmart.functions.logic import any_of
 from starmart.functions.money import discounted_value, try_money
-from starmart.model.schema import FRACTION, PERCENT
+from starmart.model.schema import FRACTION, MONEY_TOTAL, PERCENT
 from starmart.model.star_tables import FACT_REJECTS, FACT_SALES, LOADED_LINES
 from starmart.operators.changes import earliest
 from starmart.operators.constraints import ConstraintError
-from starmart.operators.id_sets import with_ids, without_ids
+from starmart.operators.id_sets import id_blocks, without_ids
 from starmart.operators.joins import join_valid_at, lookup, union_all
 from starmart.operators.keys import with_unique_keys
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
@@ -28,7 +28,7 @@ from starmart.sources.tables import Sources
 # The fixed rate at which a surcharge of one whole soul is valued.
 USD_PER_SOUL = 666000
 
-CANCELLED = "cancelled"
+CANCELLED, RETURNED = "cancelled", "returned"
 AMOUNTS = ("revenue", "cost", "profit", "soul_equivalent_usd")
 
 _STORED_COLUMNS = [field.name for field in FACT_SALES.stored_fields]
@@ -39,6 +39,16 @@ def is_billable() -> Column:
     return F.col("status") != CANCELLED
 
 
+def is_withdrawn() -> Column:
+    """Whether an order has turned out to be no sale."""
+    return F.col("status").isin(CANCELLED, RETURNED)
+
+
+def line_value() -> Column:
+    """What a line is worth after its discount, rounded to cents, however large that is."""
+    return line_amounts()["revenue"].cast(MONEY_TOTAL)
+
+
 def line_amounts() -> dict[str, Column]:
     """The exact, unrounded amounts of a line that has its product's ``unit_cost`` beside it.
 
@@ -105,8 +115,8 @@ def overflows() -> Column:
     return any_of(F.col(name).isNull() for name in AMOUNTS)
 
 
-def catch_up(store: TableStore, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace table ``name`` by what ``merge`` makes of the facts added since the last call.
+def catch_up(store: TableStore, name: str, stage: Callable[[DataFrame], Change]) -> None:
+    """Commit the change to table ``name`` that ``stage`` makes of the facts it has not seen yet.
 
     Sale keys only grow from load to load, and the table is committed together with the last key
     that it covers. So a repeated call counts nothing twice, and a skipped one is made up for.
@@ -114,20 +124,24 @@ def catch_up(store: TableStore, name: str, merge: Callable[[DataFrame], DataFram
     covered = store.state(name).marks.get("covered_key", 0)
     newest = store.state(FACT_SALES.name).last_key
     if covered < newest:
-        merged = merge(store.read_after(FACT_SALES.name, FACT_SALES.key, covered))
-        store.commit(store.stage(name, merged).marked(covered_key=newest))
+        change = stage(store.read_after(FACT_SALES.name, FACT_SALES.key, covered))
+        store.commit(change.marked(covered_key=newest))
 
 
-def pending_lines(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Update the stored set of loaded lines, and return the ``lines`` that are not in it.
+def loaded_lines(store: TableStore) -> DataFrame:
+    """Bring the stored ids of all lines that have facts up to date, and return them as blocks.
 
-    Testing ids, not times, finds a line however late it is. The set spares each load from reading
-    and shuffling the ids of all earlier facts.
+    Testing ids, not times, finds a new line however late it is. Storing them spares each load from
+    reading and shuffling the ids of all earlier facts.
     """
-    name = LOADED_LINES.name
+
+    def stage(facts: DataFrame) -> Change:
+        blocks = id_blocks(facts, "item_id")
+        return store.stage(LOADED_LINES.name, blocks, columns=LOADED_LINES.columns).appended()
+
     store.create(LOADED_LINES)
-    catch_up(store, name, lambda facts: with_ids(store.read(name), facts, "item_id"))
-    return without_ids(lines, "item_id", store.read(name))
+    catch_up(store, LOADED_LINES.name, stage)
+    return store.read(LOADED_LINES.name)
 
 
 def stage_facts(
@@ -161,7 +175,7 @@ def load_whole_batches(
     so a refused one leaves nothing in it. Returns a row per batch: ``candidate_count``,
     ``bad_count`` and the ``outcome``, ``committed`` or ``refused``.
     """
-    pending = pending_lines(store, lines)
+    pending = without_ids(lines, "item_id", loaded_lines(store))
     kept = [name for name in _STORED_COLUMNS[1:] if name != "load_date"]
     candidates = materialize(builder.candidates(pending).select(batch, "fault", *kept))
 

@@ -6,7 +6,6 @@ from there. To keep a warehouse, use ``lifecycle`` with a folder of your choice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +43,14 @@ from starmart.plans.warehouse.lifecycle import (
 from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, YEARLY_LOAD_DAYS, LoadPolicy
 from starmart.plans.warehouse.recovery import rehearse_restarts
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
+from starmart.plans.warehouse.reversals import net_sales, post_reversals
 from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.statistics import control_totals, gather_statistics
 from starmart.plans.warehouse.summary import update_monthly_summary
-from starmart.plans.warehouse.temporary import loaded_once, loaded_yearly
+from starmart.plans.warehouse.temporary import dimension_loaded_yearly, loaded_once, loaded_yearly
 from starmart.sources.scratch import scratch_folder
-from starmart.sources.store import Change, TableStore
-from starmart.sources.tables import SourceFolder, Sources
+from starmart.sources.store import TableStore
+from starmart.sources.tables import SourceFolder
 
 # A fact with the source's ids in place of its four surrogate keys.
 READABLE_FACT = (
@@ -178,7 +178,7 @@ def payment_method_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_scd1_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The store dimension after the yearly loads: open stores, overwritten without history."""
-    store = _dimension_loaded_yearly(
+    store = dimension_loaded_yearly(
         spark, source_dir, DIM_STORE, lambda store, seen, _: dimensions.stage_stores(store, seen)
     )
     return store.read(DIM_STORE.name)
@@ -186,13 +186,13 @@ def store_scd1_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_scd3_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after the yearly loads, with each product's previous category."""
-    store = _dimension_loaded_yearly(spark, source_dir, DIM_PRODUCT, dimensions.stage_products)
+    store = dimension_loaded_yearly(spark, source_dir, DIM_PRODUCT, dimensions.stage_products)
     return store.read(DIM_PRODUCT.name)
 
 
 def customer_scd2_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after the yearly loads, with a version per status and tier."""
-    store = _dimension_loaded_yearly(spark, source_dir, DIM_CUSTOMER, dimensions.stage_customers)
+    store = dimension_loaded_yearly(spark, source_dir, DIM_CUSTOMER, dimensions.stage_customers)
     return store.read(DIM_CUSTOMER.name)
 
 
@@ -202,7 +202,7 @@ def dimension_snapshot_publish(spark: SparkSession, source_dir: str) -> DataFram
     One more state is written but never committed. No reader sees it.
     """
     name = DIM_CUSTOMER.name
-    writer = _dimension_loaded_yearly(spark, source_dir, DIM_CUSTOMER, dimensions.stage_customers)
+    writer = dimension_loaded_yearly(spark, source_dir, DIM_CUSTOMER, dimensions.stage_customers)
     next_day = BUILD_DAY.replace(year=BUILD_DAY.year + 1)
     next_sources = SourcesOn(SourceFolder(spark, source_dir), next_day)
     dimensions.stage_customers(writer, next_sources, next_day)
@@ -285,6 +285,15 @@ def monthly_summary_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(MONTHLY_SUMMARY.name)
 
 
+def fact_reversal_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After each yearly load, take back cancelled and returned orders. Returns the net sales."""
+    store, sources = TableStore.temporary(spark), SourceFolder(spark, source_dir)
+    for day in YEARLY_LOAD_DAYS:
+        refresh(store, sources, [day])
+        post_reversals(store, SourcesOn(sources, day)["sales_orders"], day)
+    return net_sales(store)
+
+
 def fact_customer_rekey(spark: SparkSession, source_dir: str) -> DataFrame:
     """Move the facts from the yearly to the daily customer history, and show the shift in tiers."""
     versions = rebuilt_customers(SourceFolder(spark, source_dir), BUILD_DAY)
@@ -346,16 +355,3 @@ def source_order_layout(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count("payment_id").alias("payment_count"),
         )
     )
-
-
-def _dimension_loaded_yearly(
-    spark: SparkSession,
-    source_dir: str,
-    dimension: Table,
-    stage: Callable[[TableStore, Sources, date], Change],
-) -> TableStore:
-    store, sources = TableStore.temporary(spark), SourceFolder(spark, source_dir)
-    store.create(dimension)
-    for day in YEARLY_LOAD_DAYS:
-        store.commit(stage(store, SourcesOn(sources, day), day), load_date=day)
-    return store

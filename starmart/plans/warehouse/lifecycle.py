@@ -16,9 +16,10 @@ from starmart.model.star_tables import (
     WAREHOUSE_TABLES,
 )
 from starmart.operators.constraints import require_parents, require_primary_keys
+from starmart.operators.id_sets import without_ids
 from starmart.plans.warehouse import dimensions
 from starmart.plans.warehouse.extract import SourcesOn
-from starmart.plans.warehouse.facts import FactBuilder, pending_lines, stage_facts
+from starmart.plans.warehouse.facts import FactBuilder, loaded_lines, stage_facts
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.statistics import gather_statistics
 from starmart.session import run_together
@@ -112,7 +113,7 @@ def load_facts(
     The keys come from the committed dimensions; ``verify`` also tests the written files against
     them before the commit, at the cost of one more scan.
     """
-    lines = pending_lines(store, sources["order_items"])
+    lines = without_ids(sources["order_items"], "item_id", loaded_lines(store))
     candidates = FactBuilder.of(store, sources, policy).candidates(lines)
     facts, rejects = stage_facts(store, candidates, day, policy.strict)
     if verify:

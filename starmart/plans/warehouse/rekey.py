@@ -18,9 +18,10 @@ from starmart.model.star_tables import (
     FACT_SALES_PARTITIONED,
     FACT_SALES_SLICED,
 )
+from starmart.operators.changes import CHANGED_ON
 from starmart.operators.joins import join_valid_at, lookup
 from starmart.operators.keys import with_unique_keys
-from starmart.plans.history.versions import CHANGED_ON, customer_history
+from starmart.plans.history.versions import customer_history
 from starmart.plans.warehouse.dimensions import age_group
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import Sources

@@ -364,3 +364,20 @@ FROM sales_orders
 FULL JOIN (SELECT order_id, count(*) AS lines FROM order_items GROUP BY ALL) USING (order_id)
 FULL JOIN (SELECT order_id, count(*) AS paid FROM payments GROUP BY ALL) USING (order_id)
 """
+
+NET_SALES = f"""
+WITH RECURSIVE {YEARLY_LOADS},
+standing AS (
+    SELECT f.*, s.day, coalesce(s.status IN ('cancelled', 'returned'), false) AS withdrawn,
+           lag(withdrawn, 1, false) OVER (PARTITION BY item_id, payment_id ORDER BY s.day) AS was
+    FROM loaded_facts f
+    JOIN seen_sales_orders s ON s.order_id = f.order_id AND s.day >= f.load_date
+),
+remaining AS (SELECT *, day = DATE '2026-01-01' AND NOT withdrawn AS remains FROM standing)
+SELECT year, month_num, (sum(revenue) FILTER (day = load_date))::DECIMAL(24,2) AS gross_revenue,
+       count(*) FILTER (withdrawn AND NOT was) AS reversal_count,
+       count(*) FILTER (was AND NOT withdrawn) AS reinstatement_count,
+       sum(if(remains, revenue, 0))::DECIMAL(24,2) AS net_revenue,
+       sum(if(remains, profit, 0))::DECIMAL(24,2) AS net_profit
+FROM remaining GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.model.star_tables import MONTHLY_SUMMARY
 from starmart.plans.warehouse.facts import catch_up
 from starmart.plans.warehouse.star import StoredStar, sums
-from starmart.sources.store import TableStore
+from starmart.sources.store import Change, TableStore
 
 GRAIN = ("year", "month_num", "store_id")
 SUMMED = ("fact_count", "units", "revenue", "profit")
@@ -17,10 +17,10 @@ SUMMED = ("fact_count", "units", "revenue", "profit")
 def update_monthly_summary(store: TableStore) -> None:
     """Merge the facts added since the last call into the stored summary, each exactly once."""
 
-    def merge(facts: DataFrame) -> DataFrame:
+    def merge(facts: DataFrame) -> Change:
         added = StoredStar(store, facts).parts([*GRAIN, "load_date"], *SUMMED)
         loads = dict.fromkeys(("first_load_date", "last_load_date"), F.col("load_date"))
-        return (
+        merged = (
             store.read(MONTHLY_SUMMARY.name)
             .unionByName(added.withColumns(loads).drop("load_date"))
             .groupBy(*GRAIN)
@@ -30,6 +30,7 @@ def update_monthly_summary(store: TableStore) -> None:
                 F.max("last_load_date").alias("last_load_date"),
             )
         )
+        return store.stage(MONTHLY_SUMMARY.name, merged)
 
     store.create(MONTHLY_SUMMARY)
     catch_up(store, MONTHLY_SUMMARY.name, merge)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import SparkSession
 
+from starmart.model.schema import Table
+from starmart.plans.warehouse.extract import SourcesOn
 from starmart.plans.warehouse.lifecycle import refresh
 from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, YEARLY_LOAD_DAYS, LoadPolicy
-from starmart.sources.store import TableStore
-from starmart.sources.tables import SourceFolder
+from starmart.sources.store import Change, TableStore
+from starmart.sources.tables import SourceFolder, Sources
 
 
 def loaded_once(
@@ -26,3 +31,17 @@ def loaded_yearly(
     store = TableStore.temporary(spark)
     refresh(store, SourceFolder(spark, source_dir), YEARLY_LOAD_DAYS, policy)
     return store
+
+
+def dimension_loaded_yearly(
+    spark: SparkSession,
+    source_dir: str,
+    dimension: Table,
+    stage: Callable[[TableStore, Sources, date], Change],
+) -> TableStore:
+    """A store with a single dimension, which ``stage`` has taken through the yearly loads."""
+    store, sources = TableStore.temporary(spark), SourceFolder(spark, source_dir)
+    store.create(dimension)
+    for day in YEARLY_LOAD_DAYS:
+        store.commit(stage(store, SourcesOn(sources, day), day), load_date=day)
+    return store

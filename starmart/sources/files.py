@@ -18,6 +18,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def entries(self) -> list[str]:
+        """The paths of what the folder holds; none if it does not exist."""
+        found = self._fs.listStatus(self._entry("")) if self.exists("") else []
+        return [f"{self.path}/{entry.getPath().getName()}" for entry in found]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -46,12 +45,3 @@ def stage_clustered(
     return store.stage(
         name, ranged, key=new_key, partition_by=partition_by, sort_by=sort_by, options=options
     )
-
-
-def compact(store: TableStore, name: str) -> None:
-    """Rewrite a table that many small appends have scattered into one folder of even files."""
-    state = store.state(name)
-    if len(state.segments) > 1:
-        change = store.stage(name, store.read(name).hint("rebalance"))
-        segments = tuple(replace(segment, max_key=state.last_key) for segment in change.segments)
-        store.commit(replace(change, segments=segments))

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.schema import Table
+from starmart.sources.files import Folder
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import reading_schema
 
 
+class LostCheckpointError(RuntimeError):
+    """Without its checkpoint a stream counts batches from 0 again, and would skip new rows."""
+
+
 def read_stream(
     spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
@@ -38,7 +43,11 @@ def start_stream(
 
     Without an ``interval`` such as ``"1 minute"``, the query takes what has arrived and ends.
     """
-    checkpoint = store.state(table).marks.get("checkpoint") or f"{table}-{uuid.uuid4().hex}"
+    streams = Folder(store.spark, f"{store.root}/streams")
+    resumed = store.state(table).marks.get("checkpoint")
+    if resumed and not streams.exists(f"{resumed}/offsets"):
+        raise LostCheckpointError(f"{table} was written from {streams.path}/{resumed}, now missing")
+    checkpoint = resumed or f"{table}-{uuid.uuid4().hex}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.state(table).marks.get("batch_id", -1):
@@ -48,7 +57,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.root}/streams/{checkpoint}")
+        .option("checkpointLocation", f"{streams.path}/{checkpoint}")
         .trigger(**trigger)
         .start()
     )

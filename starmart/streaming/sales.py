@@ -1,4 +1,4 @@
-"""Facts and monthly revenue from arriving order lines. Each line must arrive only once."""
+"""Facts and monthly revenue from arriving order lines."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.money import money
 from starmart.model.schema import ID, INT, MONEY_TOTAL, QUANTITY_TOTAL, TEXT, Field, Table
 from starmart.model.star_tables import FACT_SALES
-from starmart.plans.warehouse.facts import FactBuilder, has_quantity, stage_facts
+from starmart.operators.id_sets import id_blocks, without_ids
+from starmart.operators.joins import narrowed
+from starmart.plans.warehouse.facts import FactBuilder, has_quantity, loaded_lines, stage_facts
 from starmart.plans.warehouse.star import StoredStar, sums
 from starmart.sources.store import Change, TableStore
 from starmart.streaming.runner import start_stream
@@ -31,10 +33,16 @@ def start_fact_load(
     day: date,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the facts of each batch of lines, and its rejects, to a warehouse."""
+    """Append the facts of each batch of lines, and its rejects, to a warehouse.
+
+    Lines that already have facts are skipped, whether an earlier batch or a refresh loaded them.
+    A line whose order ``builder`` does not know yet is left for the next refresh.
+    """
 
     def stage_batch(batch: DataFrame) -> list[Change]:
-        facts, rejects = stage_facts(store, builder.candidates(batch), day)
+        loaded = narrowed(loaded_lines(store), id_blocks(batch, "item_id"), "block")
+        candidates = builder.candidates(without_ids(batch, "item_id", loaded))
+        facts, rejects = stage_facts(store, candidates, day)
         return [facts, rejects.appended()]
 
     return start_stream(lines, store, FACT_SALES.name, stage_batch, interval)
@@ -43,7 +51,10 @@ def start_fact_load(
 def start_location_revenue(
     lines: DataFrame, store: TableStore, builder: FactBuilder, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to the stored totals by order month and store location, however late it is."""
+    """Add each batch to the stored totals by order month and store location, however late it is.
+
+    Only the totals are kept, so the source must deliver each line once.
+    """
     name = LOCATION_REVENUE.name
     store.create(LOCATION_REVENUE)
 

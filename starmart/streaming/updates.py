@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.schema import ID, TIMESTAMP
-from starmart.operators.changes import newest
+from starmart.operators.changes import CHANGED_ON, newest
 from starmart.operators.joins import narrowed
 from starmart.plans.history.versions import (
-    CHANGED_ON,
     CUSTOMER_HISTORY,
     HISTORY_COLUMNS,
     HISTORY_EXTRAS,

@@ -30,6 +30,7 @@ EXACT = [
     (warehouse.fact_load_first_payment, warehouse_sql.FACT_LOAD_FIRST_PAYMENT),
     (warehouse.fact_load_all_or_nothing, warehouse_sql.FACT_LOAD_ALL_OR_NOTHING),
     (warehouse.monthly_summary_upsert, warehouse_sql.MONTHLY_SUMMARY_UPSERT),
+    (warehouse.fact_reversal_load, warehouse_sql.NET_SALES),
     (warehouse.fact_customer_rekey, warehouse_sql.FACT_CUSTOMER_REKEY),
     (warehouse.surrogate_key_assign, warehouse_sql.SURROGATE_KEY_ASSIGN),
     (warehouse.fact_year_partitions, warehouse_sql.FACT_YEAR_PARTITIONS),
@@ -73,6 +74,11 @@ EXACT = [
     (audits.payment_reconciliation, audits_sql.PAYMENT_RECONCILIATION),
     (audits.late_lines_profile, audits_sql.LATE_LINES_PROFILE),
     (audits.line_price_outliers, audits_sql.LINE_PRICE_OUTLIERS),
+    (audits.double_entry_audit, audits_sql.DOUBLE_ENTRY_AUDIT),
+    (audits.load_reconciliation, audits_sql.LOAD_RECONCILIATION),
+    (audits.cost_restatement, audits_sql.COST_RESTATEMENT),
+    (audits.customer_history_audit, audits_sql.CUSTOMER_HISTORY_AUDIT),
+    (audits.customer_drift_audit, audits_sql.CUSTOMER_DRIFT_AUDIT),
     (quality.source_ingest, quality_sql.SOURCE_INGEST),
     (quality.intake_typed_customers, quality_sql.INTAKE_TYPED_CUSTOMERS),
     (quality.intake_typed_lines, quality_sql.INTAKE_TYPED_LINES),

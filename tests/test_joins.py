@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.id_sets import distinct_in_block, id_blocks, with_ids, without_ids
+from starmart.operators.id_sets import distinct_in_block, id_blocks, without_ids
 from starmart.operators.joins import join_valid_at, lookup
 from tests.support import in_order, rows_of, settings
 
@@ -89,7 +89,7 @@ def test_id_sets_are_exact_at_block_edges_and_extremes(spark):
         spark.createDataFrame([(value,) for value in ids], "id long") for ids in (known, offered)
     )
     expected = [(value,) for value in offered if value is None or value not in known]
-    negative = id_blocks(known_ids.where("id < 0"), "id").drop("row_count")
-    for blocks in (id_blocks(known_ids, "id"), with_ids(negative, known_ids, "id")):
+    in_halves = id_blocks(known_ids.withColumn("half", F.col("id") % 2), "id", ["half"])
+    for blocks in (id_blocks(known_ids, "id"), in_halves):
         assert rows_of(without_ids(offered_ids, "id", blocks)) == in_order(expected)
     assert id_blocks(known_ids, "id").agg(F.sum(distinct_in_block())).first()[0] == 7

@@ -15,6 +15,7 @@ from starmart.plans.warehouse.lifecycle import (
 from starmart.plans.warehouse.policy import BUILD_DAY, YEARLY_LOAD_DAYS, LoadPolicy
 from starmart.plans.warehouse.recovery import Interrupted, InterruptedStore
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
+from starmart.plans.warehouse.reversals import net_sales, post_reversals
 from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.statistics import control_totals
 from starmart.plans.warehouse.summary import update_monthly_summary
@@ -183,3 +184,14 @@ def test_rekeying_changes_only_customer_keys_and_keeps_uncovered_facts(spark, st
     tiers = rows_of(StoredStar(store).facts("item_id", "loyalty_tier"))
     assert tiers == [(1, "cursed_newcomer"), (2, "gold_apostate")]
     assert rows_of(shift, "new_tier") == [(None,), ("cursed_newcomer",), ("gold_apostate",)]
+
+
+def test_a_withdrawn_order_is_reversed_once_and_reinstated_once(spark, store):
+    refresh(store, small_sources(spark), [BUILD_DAY])
+    facts, seen = rows_of(store.read("fact_sales")), []
+    for status in ("cancelled", "returned", "completed", None):
+        orders = small_sources(spark, sales_orders=[order(1, status=status)])["sales_orders"]
+        post_reversals(store, orders, BUILD_DAY)
+        seen += rows_of(net_sales(store), "reversal_count", "reinstatement_count", "net_revenue")
+    assert seen == [(1, 0, 0), (1, 0, 0), (1, 1, 10), (1, 1, 10)]
+    assert rows_of(store.read("fact_sales")) == facts

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.model.source_tables import ORDER_ITEMS, STORES
-from starmart.sources.layout import compact
+from starmart.sources.maintenance import compact, unused_folders
 from starmart.sources.scratch import materialize
 from starmart.sources.store import ConcurrentWriteError, MissingTableError
 from starmart.sources.tables import conform, literal_table, read_table
@@ -76,6 +76,20 @@ def test_one_pass_can_fill_several_tables(spark, store):
     assert stored == [[(0,), (1,)], [(4,), (9,), (16,)], []]
 
 
+def test_only_folders_that_no_kept_version_needs_are_listed_as_unused(spark, store):
+    assert unused_folders(store) == []
+    store.commit(store.stage("t", spark.range(1)))
+    [replaced] = store.folders("t")
+    routed = store.stage_routed(spark.range(2), F.lit("u"), {"t": ["id"], "u": ["id"]})
+    store.commit(*routed)
+    [unfinished] = store.stage("u", spark.range(1)).segments
+    abandoned = f"{store.root}/{unfinished.folder}"
+
+    assert unused_folders(store, kept_versions=5) == [abandoned]
+    assert unused_folders(store) == [replaced, abandoned]
+    assert Path(replaced).is_dir()
+
+
 def test_dropping_ignores_missing_tables_and_deletes_no_files(spark, store):
     store.commit(store.stage("t", spark.range(1)))
     [folder] = store.folders("t")

@@ -16,12 +16,12 @@ from starmart.model.source_tables import (
     SALES_ORDERS,
 )
 from starmart.plans.warehouse.facts import FactBuilder
-from starmart.plans.warehouse.lifecycle import load_dimensions, reset_warehouse
+from starmart.plans.warehouse.lifecycle import load_dimensions, refresh, reset_warehouse
 from starmart.plans.warehouse.policy import BUILD_DAY
 from starmart.sources.store import TableStore
-from starmart.streaming.intake import screening_outcomes, start_screening
+from starmart.streaming.intake import STAGING, screening_outcomes, start_screening
 from starmart.streaming.payments import start_pairing
-from starmart.streaming.runner import read_stream
+from starmart.streaming.runner import LostCheckpointError, read_stream
 from starmart.streaming.sales import start_fact_load
 from starmart.streaming.updates import (
     current_products,
@@ -38,7 +38,8 @@ class DiesAfterCommit(TableStore):
 
     def commit(self, *changes, load_date=None):
         super().commit(*changes, load_date=load_date)
-        raise ConnectionError("lost")
+        if any(change.table == "fact_sales" for change in changes):
+            raise ConnectionError("lost")
 
 
 @pytest.fixture
@@ -66,6 +67,7 @@ def test_a_batch_delivered_again_adds_nothing_and_a_reset_starts_afresh(spark, s
     load_dimensions(store, sources, BUILD_DAY)
     with pytest.raises(StreamingQueryException):
         run(DiesAfterCommit(spark, store.root), line(1), line(2, quantity="0"))
+    assert rows_of(store.reopened().read("fact_sales"), "item_id") == [(1,)]
     assert run(store.reopened(), line(3)) == ([1, 3], [(2,)])
 
     store = store.reopened()
@@ -74,6 +76,23 @@ def test_a_batch_delivered_again_adds_nothing_and_a_reset_starts_afresh(spark, s
     assert run(store, line(4)) == ([1, 3, 4], [(2,)])
 
 
+def test_a_stream_and_a_refresh_never_load_the_same_line_twice(spark, store, arrive):
+    sources = small_sources(spark)
+    refresh(store, sources, [BUILD_DAY])
+    for lines in ([line(1), line(2)], [line(2), line(3)]):
+        stream, builder = arrive(ORDER_ITEMS, *lines), FactBuilder.of(store, sources)
+        start_fact_load(stream, store, builder, BUILD_DAY).awaitTermination()
+    refresh(store, small_sources(spark, order_items=[line(3), line(4)]), [BUILD_DAY])
+    assert rows_of(store.read("fact_sales"), "item_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(store, arrive):
+    store.create(STAGING)
+    store.commit(store.unchanged(STAGING.name).marked(checkpoint="vanished", batch_id=7))
+    with pytest.raises(LostCheckpointError):
+        start_screening(arrive(INTAKE_ROWS), store)
+
+
 def test_a_late_update_does_not_overwrite_a_newer_one(spark, store, arrive):
     base = frame(spark, PRODUCTS, [product(key) for key in range(50)])
     newest = update(5, "2025-03-01", product(1, name="newest", currency=None))
