@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NoReturn
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,28 +104,24 @@ def without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame
 
 def require_primary_keys(tables: Sequence[Table], data: Mapping[str, DataFrame]) -> None:
     """Raise if a primary key is null or repeated, which would make joins lose or double rows."""
-    ids = union_all(
-        data[table.name].selectExpr(f"{number} AS number", f"CAST({table.key} AS bigint) AS key")
-        for number, table in enumerate(tables)
-    )
-    crowded = id_blocks(ids, "key", ["number"]).where(F.col("row_count") > distinct_in_block())
-    if crowded.count():
-        keys = union_all(_keys(data[table.name], table.name, table.key) for table in tables)
-        counted = keys.groupBy("table_name", "key").agg(F.count("*").alias("_n"))
-        _refuse(counted.where("key IS NULL OR _n > 1"), "null or repeated primary keys")
+    keys = _numbered_keys([(data[table.name], table.key) for table in tables])
+    if id_blocks(keys, "key", ["number"]).where(F.col("row_count") > distinct_in_block()).count():
+        counted = keys.groupBy("number", "key").count().where("key IS NULL OR count > 1")
+        _refuse(counted, [table.name for table in tables], "null or repeated primary keys")
 
 
 def require_parents(table: Table, rows: DataFrame, data: Mapping[str, DataFrame]) -> None:
     """Raise unless every foreign key in ``rows`` is in its parent table. Reads ``rows`` once."""
-    links = [
-        F.struct(F.lit(f.parent).alias("table_name"), F.col(f.name).cast("bigint").alias("key"))
-        for f in table.foreign_keys
-    ]
-    wanted = rows.select(F.inline(F.array(*links))).where("key IS NOT NULL").distinct()
-    parents = {field.parent: data[field.parent] for field in table.foreign_keys}
-    present = union_all(_keys(parent, name, parent.columns[0]) for name, parent in parents.items())
-    missing = wanted.join(present, ["table_name", "key"], "left_anti")
-    _refuse(missing, f"{table.name} points to missing keys")
+    parents = [field.parent for field in table.foreign_keys]
+    links = F.array(*[F.col(field.name).cast("bigint") for field in table.foreign_keys])
+    wanted = rows.select(F.posexplode(links).alias("number", "key")).where("key IS NOT NULL")
+    held = _numbered_keys([(data[name], data[name].columns[0]) for name in parents])
+
+    held_blocks = id_blocks(held, "key", ["number"]).withColumnRenamed("present", "held")
+    blocks = id_blocks(wanted, "key", ["number"]).join(held_blocks, ["number", "block"], "left")
+    if blocks.where("present & ~coalesce(held, 0) != 0").count():
+        missing = wanted.distinct().join(held, ["number", "key"], "left_anti")
+        _refuse(missing, parents, f"{table.name} points to missing keys")
 
 
 def _uniqueness_rules(table: Table) -> list[tuple[str, str]]:
@@ -161,14 +158,16 @@ def _row_violations(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _keys(rows: DataFrame, table_name: str, column: str) -> DataFrame:
-    key = F.col(column).cast("bigint").alias("key")
-    return rows.select(F.lit(table_name).alias("table_name"), key)
+def _numbered_keys(columns: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+    """Every ``key`` in some key columns, with the ``number`` of the column that it comes from."""
+    return union_all(
+        rows.selectExpr(f"{number} AS number", f"CAST(`{column}` AS bigint) AS key")
+        for number, (rows, column) in enumerate(columns)
+    )
 
 
-def _refuse(bad_keys: DataFrame, problem: str) -> None:
-    """Raise if there are any. Only one line per table leaves the cluster."""
-    per_table = bad_keys.groupBy("table_name").agg(F.count("*"), F.min("key")).collect()
-    if per_table:
-        details = [f"{count} in {table} (such as {key})" for table, count, key in sorted(per_table)]
-        raise ConstraintError(f"{problem}: {', '.join(details)}")
+def _refuse(bad_keys: DataFrame, tables: Sequence[str], problem: str) -> NoReturn:
+    """Name the bad keys in an error. Only one line per table leaves the cluster."""
+    found = bad_keys.groupBy("number").agg(F.count("*"), F.min("key")).collect()
+    details = [f"{count} in {tables[n]} (such as {key})" for n, count, key in sorted(found)]
+    raise ConstraintError(f"{problem}: {', '.join(details)}")

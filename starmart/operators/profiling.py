@@ -20,38 +20,32 @@ _LABELS = ["table_name", "column_name"]
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and the least and greatest value of every column.
 
-    Each table is scanned once and turned into one cell per value. Equal cells are counted before
-    the shuffle, so columns with few values or one dominant value cost next to nothing. A cell has
-    one slot per data type, which keeps numbers and dates in their own order.
+    Every column is read once. Equal values are counted before the shuffle, so a column with few
+    values or one dominant value costs next to nothing. Columns of the same type share a shuffle.
     """
-    types = list(dict.fromkeys(kind for rows in tables.values() for _, kind in rows.dtypes))
-    slots = [f"slot_{index}" for index in range(len(types))]
     labels = [(name, column) for name, rows in tables.items() for column in rows.columns]
-
-    def cell(name: str, column: str, kind: str) -> str:
-        values = [f"`{column}`" if kind == other else f"CAST(NULL AS {other})" for other in types]
-        named = ", ".join(f"{value} AS {slot}" for value, slot in zip(values, slots))
-        return f"struct({labels.index((name, column))} AS label, {named})"
-
-    cells = union_all(
-        rows.select(F.inline(F.array(*[F.expr(cell(name, *typed)) for typed in rows.dtypes])))
-        for name, rows in tables.items()
-    )
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    found = (
-        cells.groupBy("label", *slots)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("label")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.coalesce(*[F.min(slot).cast("string") for slot in slots]).alias("min_value"),
-            F.coalesce(*[F.max(slot).cast("string") for slot in slots]).alias("max_value"),
+    cells: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    for name, rows in tables.items():
+        for column, kind in rows.dtypes:
+            label = labels.index((name, column))
+            cells[kind][name].append(f"struct({label} AS label, `{column}` AS value)")
+
+    def describe(alike: Mapping[str, list[str]]) -> DataFrame:
+        values = union_all(
+            tables[name].selectExpr(f"inline(array({', '.join(alike[name])}))") for name in alike
         )
-    )
+        counted = values.groupBy("label", "value").agg(F.count("*").alias("copies"))
+        return counted.groupBy("label").agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("string(min(value)) AS min_value"),
+            F.expr("string(max(value)) AS max_value"),
+        )
+
+    found = union_all(map(describe, cells.values()))
     columns = literal_table(
-        cells.sparkSession,
+        found.sparkSession,
         [(index, *label) for index, label in enumerate(labels)],
         "label int, table_name string, column_name string",
     )

@@ -15,6 +15,7 @@ from starmart.model.star_tables import (
     STAR_TABLES,
     TABLE_STATISTICS,
 )
+from starmart.operators.id_sets import id_count
 from starmart.operators.joins import union_all
 from starmart.operators.profiling import estimated_profile, exact_profile
 from starmart.sources.store import TableStore
@@ -51,12 +52,11 @@ def control_totals(store: TableStore) -> DataFrame:
     """Rows and distinct business keys of each table, and the revenue and profit of the facts."""
 
     def count(name: str, key: str) -> DataFrame:
-        amounts = ("revenue", "profit") if name == FACT_SALES.name else ()
-        return store.read(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("id_count"),
-            *[total(amount).alias(amount) for amount in amounts],
-        )
+        rows = store.read(name)
+        counts = F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+        if name != FACT_SALES.name:
+            return rows.agg(*counts, F.count_distinct(key).alias("id_count"))
+        amounts = [total(amount).alias(amount) for amount in ("revenue", "profit")]
+        return rows.agg(*counts, *amounts).withColumn("id_count", id_count(rows, key))
 
     return union_all(count(name, key) for name, key in BUSINESS_KEYS.items())
