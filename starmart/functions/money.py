@@ -13,11 +13,11 @@ from starmart.model.schema import MONEY, MONEY_TOTAL, PERCENT
 def discounted_value(quantity: Column, price: Column, discount_pct: Column) -> Column:
     """The unrounded value of a line. A null discount is no discount.
 
-    The zero has the discount's own type. A plain integer would widen the product past 38 digits,
-    and Spark would then round it to six places before it is rounded to cents.
+    The constants have the discount's own type. A plain integer would widen the product past 38
+    digits, and Spark would then round it to six places before it is rounded to cents.
     """
-    discount = F.coalesce(discount_pct, F.lit(0).cast(PERCENT))
-    return quantity * price * (1 - discount * Decimal("0.01"))
+    none, full = F.lit(0).cast(PERCENT), F.lit(100).cast(PERCENT)
+    return quantity * price * (full - F.coalesce(discount_pct, none)) * Decimal("0.01")
 
 
 def try_money(amount: Column) -> Column:

@@ -8,6 +8,7 @@ from typing import NoReturn
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import ConstraintError
 from starmart.functions.logic import any_of
 from starmart.model.schema import Field, Table
 from starmart.operators.id_sets import distinct_in_block, id_blocks
@@ -17,10 +18,6 @@ from starmart.sources.tables import literal_table
 RULE_COLUMNS = ("table_name", "column_name", "rule_name")
 
 
-class ConstraintError(ValueError):
-    """Rows break a rule that a load cannot work around."""
-
-
 def out_of_range(value: Column, field: Field) -> Column:
     """Whether a value lies outside the field's bounds. A null does not."""
     breaches = []
@@ -62,7 +59,7 @@ def violations(tables: Iterable[Table], data: Mapping[str, DataFrame]) -> DataFr
         rows = data[table.name]
         found.append(_row_violations(table, rows))
         for column, rule in _uniqueness_rules(table):
-            repeated = lookup(rows, repeated_values(rows, column), column, "left_semi")
+            repeated = lookup(rows, repeated_values(rows, column), column, "left_semi", origin=rows)
             found.append(_labelled(repeated, table, column, rule))
         for field in table.foreign_keys:
             orphans = without_parent(rows, field.name, data[field.parent])
@@ -99,7 +96,7 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 def without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The rows whose non-null ``column`` is not in the first column of ``parent``."""
     keys = parent.select(F.col(parent.columns[0]).alias(column))
-    return lookup(rows.where(F.col(column).isNotNull()), keys, column, "left_anti")
+    return lookup(rows.where(F.col(column).isNotNull()), keys, column, "left_anti", origin=rows)
 
 
 def require_primary_keys(tables: Sequence[Table], data: Mapping[str, DataFrame]) -> None:
@@ -115,7 +112,7 @@ def require_parents(table: Table, rows: DataFrame, data: Mapping[str, DataFrame]
     parents = [field.parent for field in table.foreign_keys]
     links = F.array(*[F.col(field.name).cast("bigint") for field in table.foreign_keys])
     wanted = rows.select(F.posexplode(links).alias("number", "key")).where("key IS NOT NULL")
-    held = _numbered_keys([(data[name], data[name].columns[0]) for name in parents])
+    held = _numbered_keys([(parent, parent.columns[0]) for parent in (data[n] for n in parents)])
 
     held_blocks = id_blocks(held, "key", ["number"]).withColumnRenamed("present", "held")
     blocks = id_blocks(wanted, "key", ["number"]).join(held_blocks, ["number", "block"], "left")

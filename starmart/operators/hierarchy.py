@@ -83,7 +83,7 @@ def _extend_walks(walks: DataFrame, separator: str) -> DataFrame:
     """Continue each unfinished walk with the walk of the node where it stopped."""
     finished, above = F.col("outcome").isNotNull(), F.col("above")
     continuations = walks.select(F.col("node").alias("next"), F.struct("*").alias("above"))
-    extended = lookup(walks.where(~finished), continuations, "next", "left").select(
+    extended = lookup(walks.where(~finished), continuations, "next", "left", origin=walks).select(
         "node",
         above["next"].alias("next"),
         F.when(above.isNull(), "broken").otherwise(above["outcome"]).alias("outcome"),
@@ -107,7 +107,7 @@ def _push_sums(state: DataFrame, sums: Sequence[str]) -> DataFrame:
     reached = F.col("pushed").isNotNull()
     least = F.least("least", "above.least")
     return (
-        lookup(state, onward, "next", "left")
+        lookup(state, onward, "next", "left", origin=state)
         .join(pushed, "node", "left")
         .select(
             "node",

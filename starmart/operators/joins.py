@@ -1,14 +1,21 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows.
+
+No broadcast is forced: Spark broadcasts a side only if its size allows. Beyond that, a join that is
+told the ``origin`` of its rows salts the keys that are hot there. The origin is the stored table in
+which the rows have their key, and they must still carry its first column, their id. Adaptive
+execution splits whatever unevenness is left.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
+from starmart.operators.skew import find_salt
 
 # Versions that last longer than this are few per key; shorter ones are looked up by month.
 BRIEF_VERSION_DAYS = 31
@@ -20,17 +27,34 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` where a single key may account for much of ``rows``.
+    """Join ``rows`` to ``table`` where one value of the first key may account for much of ``rows``.
 
-    No broadcast is forced: Spark broadcasts ``table`` only if its measured size allows. Otherwise
-    both sides are shuffled, and adaptive execution splits a hot key over many tasks.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if salt := find_salt(origin, keys[0], table):
+        salted = lookup(salt.split(rows), salt.repeat(table), [*keys, salt.column], how)
+        return salted.drop(salt.column)
     return _splittable(rows.join(_splittable(table, keys[0]), keys, how), keys[0])
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, on: str, *, left_origin: DataFrame, right_origin: DataFrame
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if salt := find_salt(right_origin, on, left):
+        salted = lookup(salt.repeat(left), salt.split(right), [on, salt.column], origin=left_origin)
+        return salted.drop(salt.column)
+    return lookup(left, right, on, origin=left_origin)
+
+
 def narrowed(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The part of a large ``table`` whose keys occur in ``rows``.
 
@@ -42,7 +66,13 @@ def narrowed(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> Data
 
 
 def join_valid_at(
-    rows: DataFrame, versions: DataFrame, on: str, at: str, how: str = "inner"
+    rows: DataFrame,
+    versions: DataFrame,
+    on: str,
+    at: str,
+    how: str = "inner",
+    *,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the version of its key whose ``valid_from`` and ``valid_to`` enclose ``at``.
 
@@ -52,24 +82,27 @@ def join_valid_at(
     only the key's lasting versions, of which there is at most one per month, and the brief ones
     that touch the row's own month. Adaptive execution drops the second join if none is brief.
     """
-    carried = [column for column in versions.columns if column != on]
-    length = F.datediff("valid_to", "valid_from")
+    kept, carried, keys = rows.columns, [name for name in versions.columns if name != on], [on]
+    if salt := find_salt(origin, on, versions):
+        rows, versions, keys = salt.split(rows), salt.repeat(versions), [on, salt.column]
+
+    length = "datediff(valid_to, valid_from)"
+    lasting = versions.where(f"{length} > {BRIEF_VERSION_DAYS}")
+    brief = versions.where(f"{length} BETWEEN 0 AND {BRIEF_VERSION_DAYS}")
     months = F.sequence(month_index("valid_from"), month_index("valid_to"))
-    lasting = versions.where(length > BRIEF_VERSION_DAYS)
-    brief = versions.where(length.between(0, BRIEF_VERSION_DAYS))
     brief = brief.withColumn("_month", F.explode(months))
 
-    def attach(left: DataFrame, right: DataFrame, prefix: str, *conditions) -> DataFrame:
-        right = _splittable(right, on).toDF(*[prefix + column for column in right.columns])
-        same_key = F.col(on) == F.col(prefix + on)
-        covers = F.col(at).between(F.col(f"{prefix}valid_from"), F.col(f"{prefix}valid_to"))
-        return left.join(right, [same_key, covers, *conditions], "left")
+    def attach(left: DataFrame, right: DataFrame, side: str, *conditions: Column) -> DataFrame:
+        right = _splittable(right, on).toDF(*[side + name for name in right.columns])
+        same_keys = [F.expr(f"`{key}` = `{side}{key}`") for key in keys]
+        covers = F.expr(f"`{at}` >= {side}valid_from AND `{at}` <= {side}valid_to")
+        return left.join(right, [*same_keys, covers, *conditions], "left")
 
     joined = attach(rows, lasting, "_lasting_")
     joined = attach(joined, brief, "_brief_", month_index(at) == F.col("_brief__month"))
-    found = [F.coalesce(f"_lasting_{name}", f"_brief_{name}").alias(name) for name in carried]
-    matched = _splittable(joined.select(*rows.columns, *found), on)
-    return matched if how == "left" else matched.where(F.col("valid_from").isNotNull())
+    found = [f"coalesce(`_lasting_{name}`, `_brief_{name}`) AS `{name}`" for name in carried]
+    matched = _splittable(joined.select(*kept, *map(F.expr, found)), on)
+    return matched if how == "left" else matched.where("valid_from IS NOT NULL")
 
 
 def _splittable(rows: DataFrame, key: str) -> DataFrame:

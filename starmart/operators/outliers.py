@@ -24,9 +24,13 @@ def score_series(rows: DataFrame, by: Sequence[str], measure: str, limit: int =
 
 
 def score_groups(rows: DataFrame, by: Sequence[str], measure: str, limit: int = 2) -> DataFrame:
-    """Score groups of any size, whose ``by`` columns are not null. Reads ``rows`` twice."""
+    """Score groups of any size, whose ``by`` columns are not null.
+
+    ``rows`` is read more than once, and its first column must identify a row.
+    """
     moments = [moment.alias(name) for name, moment in _moments(measure).items()]
-    return _scored(lookup(rows, rows.groupBy(*by).agg(*moments), by), rows.columns, measure, limit)
+    described = lookup(rows, rows.groupBy(*by).agg(*moments), by, origin=rows)
+    return _scored(described, rows.columns, measure, limit)
 
 
 def _moments(measure: str) -> dict[str, Column]:

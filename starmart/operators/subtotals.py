@@ -16,6 +16,11 @@ from starmart.functions.money import percentage
 from starmart.operators.joins import lookup
 
 
+def regroup(totals: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add up the rows that agree in ``levels``. The measures keep their types."""
+    return totals.groupBy(*levels).agg(*_sums(totals, levels))
+
+
 def rollup(totals: DataFrame, levels: Sequence[str]) -> DataFrame:
     """Add a subtotal for every prefix of ``levels``, down to the grand total."""
     return totals.rollup(*map(F.col, levels)).agg(*_sums(totals, levels))

@@ -28,10 +28,11 @@ def cost_history(sources: Sources) -> DataFrame:
 def restated_costs(star: Star, costs: DataFrame) -> DataFrame:
     """By year and category: the stored cost, and what it is at the ``costs`` of each order date."""
     by = ["year", "category_name"]
-    facts = star.facts(*by, "product_id", "order_date", "quantity", "cost")
+    facts = star.facts("item_id", *by, "product_id", "order_date", "quantity", "cost")
+    facts = materialize(facts)
     restated = (F.col("quantity") * F.col("unit_cost")).cast(MONEY_TOTAL)
     return (
-        join_valid_at(facts, materialize(costs), "product_id", "order_date")
+        join_valid_at(facts, materialize(costs), "product_id", "order_date", origin=facts)
         .groupBy(*by)
         .agg(
             F.count("*").alias("fact_count"),

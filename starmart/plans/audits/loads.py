@@ -68,9 +68,10 @@ def explained_lines(sources: Sources, policy: LoadPolicy = DEFAULT_POLICY) -> Da
     )
     stores = sources["stores"].select("store_id", verdict(is_open(), "open"))
     customers = sources["customers"].select("customer_id", verdict(is_admitted(), "admitted"))
-    orders = lookup(sources["sales_orders"], stores, "store_id", "left")
-    orders = lookup(orders.join(payments, "order_id", "left"), customers, "customer_id", "left")
-    orders = orders.select(
+    offered = sources["sales_orders"]
+    orders = lookup(offered, stores, "store_id", "left", origin=offered)
+    orders = lookup(orders, customers, "customer_id", "left", origin=offered)
+    orders = orders.join(payments, "order_id", "left").select(
         "order_id",
         is_billable().alias("billable"),
         verdict(policy.in_calendar(F.col("order_date")), "dated"),
@@ -100,9 +101,10 @@ def explained_lines(sources: Sources, policy: LoadPolicy = DEFAULT_POLICY) -> Da
             (~has_quantity(), "bad_quantity"),
         ]
     )
-    lines = lookup(sources["order_items"], products, "product_id", "left")
-    lines = lookup(lines, orders, "order_id", "left")
-    return lines.select(*sources["order_items"].columns, reason.alias("reason"))
+    lines = sources["order_items"]
+    judged = lookup(lines, products, "product_id", "left", origin=lines)
+    judged = lookup(judged, orders, "order_id", "left", origin=lines)
+    return judged.select(*lines.columns, reason.alias("reason"))
 
 
 def stale_orders(facts: DataFrame, sources: Sources) -> DataFrame:

@@ -118,5 +118,5 @@ def double_entries(sources: Sources) -> DataFrame:
 
 
 def _dated_lines(sources: Sources) -> DataFrame:
-    dates = sources["sales_orders"].select("order_id", "order_date")
-    return lookup(sources["order_items"], dates, "order_id")
+    lines, dates = sources["order_items"], sources["sales_orders"].select("order_id", "order_date")
+    return lookup(lines, dates, "order_id", origin=lines)

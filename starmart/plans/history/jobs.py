@@ -38,7 +38,7 @@ def orders_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_id", "valid_from", "valid_to", *TRACKED_CUSTOMER_COLUMNS
     )
     orders = sources["sales_orders"].select("order_id", "customer_id", "order_date")
-    return join_valid_at(orders, materialize(versions), "customer_id", "order_date")
+    return join_valid_at(orders, materialize(versions), "customer_id", "order_date", origin=orders)
 
 
 def customer_change_detection(spark: SparkSession, source_dir: str) -> DataFrame:

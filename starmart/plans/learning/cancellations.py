@@ -33,8 +33,9 @@ def order_traits(sources: Sources) -> DataFrame:
     """Every order with its ``TRAITS`` as text, where an unknown value is a level of its own."""
     customers = sources["customers"].select("customer_id", *CUSTOMER_TRAITS)
     stores = sources["stores"].select("store_id", *STORE_TRAITS)
-    orders = lookup(sources["sales_orders"], stores, "store_id", "left")
-    orders = lookup(orders, customers, "customer_id", "left")
+    offered = sources["sales_orders"]
+    orders = lookup(offered, stores, "store_id", "left", origin=offered)
+    orders = lookup(orders, customers, "customer_id", "left", origin=offered)
     orders = orders.withColumns({name: part("order_date") for name, part in DATE_TRAITS.items()})
     return orders.select(
         "order_id",

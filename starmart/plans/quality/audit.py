@@ -24,8 +24,7 @@ def audit_sources(sources: Sources, output: TableStore) -> DataFrame:
 
 def audit_star(warehouse: TableStore, output: TableStore) -> DataFrame:
     """The same for a stored star, whose Parquet files enforce no rules of their own."""
-    tables = {table.name: warehouse.read(table.name) for table in STAR_TABLES}
-    return _audit(STAR_TABLES, tables, output, STAR_VIOLATIONS)
+    return _audit(STAR_TABLES, warehouse, output, STAR_VIOLATIONS)
 
 
 def _audit(

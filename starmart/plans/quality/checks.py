@@ -60,7 +60,7 @@ def primary_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
         .when(F.col("holders") > F.col("record_count"), "exists")
         .when(F.col("record_count") > 1, "repeated")
     )
-    judged = lookup(keys, contested, _KEY, "left")
+    judged = lookup(keys, contested, ["key_value", "target_table"], "left", origin=keys)
     return judged.select(*keys.columns, problem.alias("problem"), "record_count").dropna(
         subset="problem"
     )
@@ -90,9 +90,9 @@ def foreign_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
 
     parent_names = {field.parent for table in SOURCE_TABLES for field in table.foreign_keys}
     stored = _stored_keys(sources, (t for t in SOURCE_TABLES if t.name in parent_names))
-    parent = ["parent_table", "missing_id"]
-    known = union_all([stored, parsed.select(*_KEY).distinct()]).toDF(*parent)
-    orphans = lookup(wanted, narrowed(known, wanted, parent), parent, "left_anti")
+    known = union_all([stored, parsed.select(*_KEY).distinct()]).toDF("parent_table", "missing_id")
+    parent = ["missing_id", "parent_table"]
+    orphans = lookup(wanted, narrowed(known, wanted, parent), parent, "left_anti", origin=wanted)
     return orphans.select(*wanted.columns).distinct()
 
 

@@ -120,8 +120,8 @@ def _judge(
         keys = union_all(parent.select(stored.columns[0]) for parent in parents).toDF(field.name)
         found = narrowed(keys, candidates, field.name).distinct().withColumn("_found", F.lit(True))
         orphaned = F.col(field.name).isNotNull() & F.col("_found").isNull()
-        rows = _reject(lookup(rows, found, field.name, "left"), orphaned, "missing_parent", field)
-        rows = rows.drop("_found")
+        rows = lookup(rows, found, field.name, "left", origin=candidates)
+        rows = _reject(rows, orphaned, "missing_parent", field).drop("_found")
 
     unique = {f: f"duplicate_{f.name}" for f in table.fields if f.unique}
     for field, outcome in {table.fields[0]: "duplicate_key", **unique}.items():
@@ -134,8 +134,8 @@ def _judge(
             .agg(F.when(F.count("*") == F.count(arrival), F.min(arrival)).alias("_winner"))
         )
         lost = ~arrival.eqNullSafe(F.col("_winner"))
-        rows = _reject(lookup(rows, winners, field.name, "left"), lost, outcome, field)
-        rows = rows.drop("_winner")
+        rows = lookup(rows, winners, field.name, "left", origin=candidates)
+        rows = _reject(rows, lost, outcome, field).drop("_winner")
     return rows
 
 

@@ -26,7 +26,7 @@ def buyers_cube(star: Star) -> DataFrame:
     levels = list(CUBE_MARKERS)
     counted = {"buyer_estimate": "customer_id", "order_estimate": "order_id"}
     cells = (
-        star.parts([*levels, *counted.values()], "fact_count")
+        star.weighted(*levels, *counted.values())
         .groupBy(*levels)
         .agg(
             F.sum("fact_count").alias("fact_count"),

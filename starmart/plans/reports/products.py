@@ -42,7 +42,7 @@ def monthly_trend(star: Star) -> DataFrame:
 def unsold(star: Star, year: int) -> DataFrame:
     """The active products that have not sold since ``year`` began, with their last sale if any."""
     sold = (
-        star.lines("product_id", "order_date")
+        star.weighted("product_id", "order_date")
         .groupBy("product_id")
         .agg(F.sum("fact_count").alias("fact_count"), F.max("order_date").alias("last_sold"))
     )

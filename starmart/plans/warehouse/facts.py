@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import ConstraintError, GrainError
 from starmart.functions.dates import date_key, day_literal
 from starmart.functions.logic import any_of
 from starmart.functions.money import discounted_value, try_money
 from starmart.model.schema import FRACTION, MONEY_TOTAL, PERCENT
-from starmart.model.star_tables import FACT_REJECTS, FACT_SALES, LOADED_LINES
+from starmart.model.star_tables import FACT_REJECTS, FACT_SALES
 from starmart.operators.changes import earliest
-from starmart.operators.constraints import ConstraintError
-from starmart.operators.id_sets import id_blocks, without_ids
-from starmart.operators.joins import join_valid_at, lookup, union_all
+from starmart.operators.id_sets import without_ids
+from starmart.operators.joins import join_many_to_many, join_valid_at, lookup, union_all
 from starmart.operators.keys import with_unique_keys
-from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
+from starmart.plans.warehouse.increments import loaded_lines
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Change, TableStore
@@ -33,6 +32,9 @@ AMOUNTS = ("revenue", "cost", "profit", "soul_equivalent_usd")
 
 _STORED_COLUMNS = [field.name for field in FACT_SALES.stored_fields]
 
+# Facts are ids and amounts that seldom repeat. Deltas are faster and smaller than dictionaries.
+_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 def is_billable() -> Column:
     """Whether an order counts as a sale. Pending and returned orders do; a null status does not."""
@@ -66,31 +68,37 @@ class FactBuilder:
     """All that a line needs to become facts, resolved per order and per product.
 
     Orders and products are far fewer than lines. Looking their keys up first leaves the lines with
-    two joins instead of seven.
+    two joins instead of seven. ``payments`` is kept only to find the orders that have very many.
     """
 
     paid_orders: DataFrame
     products: DataFrame
+    payments: DataFrame
 
     @classmethod
-    def of(
-        cls, store: TableStore, sources: Sources, policy: LoadPolicy = DEFAULT_POLICY
-    ) -> FactBuilder:
-        """Resolve the sources against the store's committed dimensions."""
-        return cls(_paid_orders(store, sources, policy), _costed_products(store, sources))
+    def of(cls, store: TableStore, sources: Sources) -> FactBuilder:
+        """Resolve the sources against the store's committed dimensions, at its grain."""
+        paid_orders = _paid_orders(store, sources)
+        return cls(paid_orders, _costed_products(store, sources), sources["payments"])
 
     def materialized(self) -> FactBuilder:
         """The same builder with its lookups computed once, for use on many batches of lines."""
         spark = self.products.sparkSession
-        return FactBuilder(*run_together(spark, materialize, (self.paid_orders, self.products)))
+        paid_orders, products = run_together(spark, materialize, (self.paid_orders, self.products))
+        return FactBuilder(paid_orders, products, payments=paid_orders)
 
-    def candidates(self, lines: DataFrame) -> DataFrame:
+    def candidates(self, lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
         """One row per line and payment whose dimension rows all exist.
 
+        Lines whose ids are in the blocks ``loaded`` are skipped.
         ``fault`` is null, or names the first rule of the fact table that the row breaks:
         ``outside_calendar``, ``bad_quantity`` or ``overflow``.
         """
-        joined = lookup(lookup(lines, self.products, "product_id"), self.paid_orders, "order_id")
+        pending = lines if loaded is None else without_ids(lines, "item_id", loaded)
+        costed = lookup(pending, self.products, "product_id", origin=lines)
+        joined = join_many_to_many(
+            costed, self.paid_orders, "order_id", left_origin=lines, right_origin=self.payments
+        )
         fault = (
             F.when(F.col("in_calendar").isNull(), "outside_calendar")
             .when(~has_quantity(), "bad_quantity")
@@ -115,33 +123,14 @@ def overflows() -> Column:
     return any_of(F.col(name).isNull() for name in AMOUNTS)
 
 
-def catch_up(store: TableStore, name: str, stage: Callable[[DataFrame], Change]) -> None:
-    """Commit the change to table ``name`` that ``stage`` makes of the facts it has not seen yet.
-
-    Sale keys only grow from load to load, and the table is committed together with the last key
-    that it covers. So a repeated call counts nothing twice, and a skipped one is made up for.
-    """
-    covered = store.state(name).marks.get("covered_key", 0)
-    newest = store.state(FACT_SALES.name).last_key
-    if covered < newest:
-        change = stage(store.read_after(FACT_SALES.name, FACT_SALES.key, covered))
-        store.commit(change.marked(covered_key=newest))
-
-
-def loaded_lines(store: TableStore) -> DataFrame:
-    """Bring the stored ids of all lines that have facts up to date, and return them as blocks.
-
-    Testing ids, not times, finds a new line however late it is. Storing them spares each load from
-    reading and shuffling the ids of all earlier facts.
-    """
-
-    def stage(facts: DataFrame) -> Change:
-        blocks = id_blocks(facts, "item_id")
-        return store.stage(LOADED_LINES.name, blocks, columns=LOADED_LINES.columns).appended()
-
-    store.create(LOADED_LINES)
-    catch_up(store, LOADED_LINES.name, stage)
-    return store.read(LOADED_LINES.name)
+def set_grain(store: TableStore, first_payment_only: bool) -> None:
+    """Record whether a line gets one fact or one per payment. Stored facts fix this for good."""
+    if first_payment_only == _takes_first_payment_only(store):
+        return
+    if store.state(FACT_SALES.name).rows:
+        stored = "line and payment" if first_payment_only else "line"
+        raise GrainError(f"{FACT_SALES.name} already holds one fact per {stored}")
+    store.commit(store.unchanged(FACT_SALES.name).marked(first_payment_only=first_payment_only))
 
 
 def stage_facts(
@@ -159,6 +148,7 @@ def stage_facts(
         {FACT_SALES.name: _STORED_COLUMNS, FACT_REJECTS: [*_STORED_COLUMNS[1:], "fault"]},
         key=FACT_SALES.key,
         counts={"fatal": fault.isNotNull() if strict else fault == "overflow"},
+        options=_ENCODING,
     )
     if facts.counts["fatal"]:
         problem = "break a rule of" if strict else "have an amount too large for"
@@ -175,9 +165,8 @@ def load_whole_batches(
     so a refused one leaves nothing in it. Returns a row per batch: ``candidate_count``,
     ``bad_count`` and the ``outcome``, ``committed`` or ``refused``.
     """
-    pending = without_ids(lines, "item_id", loaded_lines(store))
-    kept = [name for name in _STORED_COLUMNS[1:] if name != "load_date"]
-    candidates = materialize(builder.candidates(pending).select(batch, "fault", *kept))
+    kept = [batch, "fault", *(name for name in _STORED_COLUMNS[1:] if name != "load_date")]
+    candidates = materialize(builder.candidates(lines, loaded_lines(store)).select(*kept))
 
     is_bad = F.col("fault").isNotNull().alias("is_bad")
     verdicts = materialize(
@@ -187,14 +176,19 @@ def load_whole_batches(
         .withColumn("outcome", F.when(F.col("bad_count") > 0, "refused").otherwise("committed"))
     )
     sound = lookup(candidates, verdicts.where("bad_count = 0").select(batch), batch, "left_semi")
+    keyed = _keyed(store, sound, day)
     facts = store.stage(
-        FACT_SALES.name, _keyed(store, sound, day), columns=_STORED_COLUMNS, key=FACT_SALES.key
+        FACT_SALES.name, keyed, columns=_STORED_COLUMNS, key=FACT_SALES.key, options=_ENCODING
     )
     store.commit(facts.appended(), load_date=day)
     return verdicts
 
 
-def _paid_orders(store: TableStore, sources: Sources, policy: LoadPolicy) -> DataFrame:
+def _takes_first_payment_only(store: TableStore) -> bool:
+    return bool(store.state(FACT_SALES.name).marks.get("first_payment_only"))
+
+
+def _paid_orders(store: TableStore, sources: Sources) -> DataFrame:
     """One row per payment of a billable order, with the keys of four dimensions."""
     methods = store.read("dim_payment_method").select(
         F.col("method_code").alias("method"), "payment_method_key"
@@ -202,7 +196,7 @@ def _paid_orders(store: TableStore, sources: Sources, policy: LoadPolicy) -> Dat
     payments = lookup(sources["payments"], methods, "method").select(
         "order_id", "payment_id", "payment_date", "payment_method_key"
     )
-    if policy.first_payment_only:
+    if _takes_first_payment_only(store):
         payments = earliest(payments, ["order_id"], ["payment_date", "payment_id"])
 
     stores = store.read("dim_store").select("store_id", "store_key")
@@ -211,12 +205,13 @@ def _paid_orders(store: TableStore, sources: Sources, policy: LoadPolicy) -> Dat
     )
     days = store.read("dim_date").select("date_key", F.lit(True).alias("in_calendar"))
 
-    orders = lookup(sources["sales_orders"].where(is_billable()), stores, "store_id")
-    orders = join_valid_at(orders, versions, "customer_id", "order_date")
+    offered = sources["sales_orders"]
+    orders = lookup(offered.where(is_billable()), stores, "store_id", origin=offered)
+    orders = join_valid_at(orders, versions, "customer_id", "order_date", origin=offered)
     orders = lookup(orders.withColumn("date_key", date_key("order_date")), days, "date_key", "left")
-    return lookup(payments, orders, "order_id").select(
-        "order_id",
+    return lookup(payments, orders, "order_id", origin=sources["payments"]).select(
         "payment_id",
+        "order_id",
         "date_key",
         "in_calendar",
         "customer_key",

@@ -44,7 +44,7 @@ from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, YEARLY_LO
 from starmart.plans.warehouse.recovery import rehearse_restarts
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
 from starmart.plans.warehouse.reversals import net_sales, post_reversals
-from starmart.plans.warehouse.star import StoredStar
+from starmart.plans.warehouse.star import READABLE_FACT, StoredStar
 from starmart.plans.warehouse.statistics import control_totals, gather_statistics
 from starmart.plans.warehouse.summary import update_monthly_summary
 from starmart.plans.warehouse.temporary import dimension_loaded_yearly, loaded_once, loaded_yearly
@@ -52,17 +52,6 @@ from starmart.sources.scratch import scratch_folder
 from starmart.sources.store import TableStore
 from starmart.sources.tables import SourceFolder
 
-# A fact with the source's ids in place of its four surrogate keys.
-READABLE_FACT = (
-    "sale_key",
-    "date_key",
-    "customer_id",
-    "product_id",
-    "store_id",
-    "method_code",
-    *FACT_SALES.columns[6:],
-)
-
 # A fact with the load that added it and the customer version that it points to.
 _FACT_LINEAGE = (
     "sale_key",
@@ -319,7 +308,7 @@ def fact_year_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_clustered_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the facts for lookups by date, order, customer and product, and total them by day."""
     store = loaded_once(spark, source_dir)
-    layouts.cluster_facts(store)
+    layouts.update_fact_copy(store, FACT_SALES_CLUSTERED)
     # On any one day a customer has a single version, so keys count customers.
     return (
         store.read(FACT_SALES_CLUSTERED)
@@ -337,7 +326,7 @@ def fact_clustered_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_store_method_slices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the facts by payment method and store, and total each slice of the new copy."""
     store = loaded_once(spark, source_dir)
-    layouts.slice_facts(store)
+    layouts.update_fact_copy(store, FACT_SALES_SLICED)
     sliced = StoredStar(store, store.read(FACT_SALES_SLICED))
     return sliced.totals(["method_code", "store_id"], "fact_count", "revenue")
 
@@ -347,7 +336,7 @@ def source_order_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.temporary(spark)
     layouts.cluster_order_tables(store, SourceFolder(spark, source_dir))
     return (
-        union_all(store.read(table.name) for table in layouts.ORDER_TABLE_LOOKUPS)
+        union_all(map(store.read, layouts.ORDER_TABLES))
         .groupBy("order_id")
         .agg(
             F.max("order_date").alias("order_date"),

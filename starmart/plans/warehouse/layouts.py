@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
 from starmart.functions.money import money, total
-from starmart.model.schema import Table
-from starmart.model.source_tables import ORDER_ITEMS, PAYMENTS, SALES_ORDERS
 from starmart.model.star_tables import (
-    FACT_SALES,
     FACT_SALES_CLUSTERED,
     FACT_SALES_PARTITIONED,
     FACT_SALES_SLICED,
 )
+from starmart.operators.id_sets import id_blocks
 from starmart.operators.joins import union_all
 from starmart.plans.warehouse.facts import AMOUNTS, FactBuilder, has_quantity
+from starmart.plans.warehouse.increments import catch_up
 from starmart.session import run_together
-from starmart.sources.layout import range_label, stage_clustered
+from starmart.sources.layout import Layout, range_label, stage_laid_out
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import Sources, literal_table
 
@@ -28,41 +27,48 @@ from starmart.sources.tables import Sources, literal_table
 YEAR_RANGES = tuple((f"p{year}", year + 1) for year in range(2018, 2026))
 LAST_YEAR_RANGE = "p_future"
 
-# The order tables, each with the other columns by which its rows are looked up.
-ORDER_TABLE_LOOKUPS = {
-    SALES_ORDERS: ("customer_id", "store_id", "order_date"),
-    ORDER_ITEMS: ("product_id",),
-    PAYMENTS: (),
+# Each year is a folder inside its range, so a plain filter on the year reads only that.
+BY_YEAR = Layout(("date_key", "item_id", "payment_id"), partition_by=("range_name", "sale_year"))
+
+# One copy is for lookups by date, order, customer and product, one for slices by method and store.
+FACT_COPIES = {
+    FACT_SALES_CLUSTERED: Layout(
+        ("date_key", "order_id", "sale_key"),
+        bloom_filters=("order_id", "customer_key", "product_key"),
+    ),
+    FACT_SALES_SLICED: Layout(
+        ("store_key", "date_key", "sale_key"), partition_by=("payment_method_key",)
+    ),
 }
 
+# The order tables lie in the order of their join key, with filters for their other lookups.
+ORDER_TABLES = {
+    "sales_orders": Layout(("order_id",), bloom_filters=("customer_id", "store_id", "order_date")),
+    "order_items": Layout(("order_id", "item_id"), bloom_filters=("product_id",)),
+    "payments": Layout(("order_id", "payment_id")),
+}
 
-def partition_facts_by_year(store: TableStore, sources: Sources, day: date) -> None:
-    """Fill the year-partitioned fact table, which also takes orders from outside the calendar.
+LAYOUTS = {FACT_SALES_PARTITIONED.name: BY_YEAR, **FACT_COPIES, **ORDER_TABLES}
 
-    Each year is a folder inside its range, so a plain filter on ``sale_year`` reads only that.
-    """
+
+def partition_facts_by_year(store: TableStore, sources: Sources, day: date) -> None:
+    """Append the lines that the year-partitioned fact table lacks, whatever their order's date."""
     table = FACT_SALES_PARTITIONED
     store.create(table)
     lines = sources["order_items"].where(has_quantity())
+    loaded = id_blocks(store.read(table.name), "item_id")
     year = F.floor(F.col("date_key") / 10000).cast("int")
-    facts = FactBuilder.of(store, sources).candidates(lines)
-    facts = facts.withColumns(
+    candidates = FactBuilder.of(store, sources).candidates(lines, loaded)
+    facts = candidates.withColumns(
         {
             **{name: money(F.col(name)) for name in AMOUNTS},
             "load_date": day_literal(day),
             "sale_year": year,
             "range_name": range_label(year, YEAR_RANGES, LAST_YEAR_RANGE),
         }
-    )
-    change = stage_clustered(
-        store,
-        table.name,
-        facts.select(*table.schema.names[1:]),
-        ["date_key", "item_id", "payment_id"],
-        partition_by=["range_name", "sale_year"],
-        new_key=table.key,
-    )
-    store.commit(change, load_date=day)
+    ).select(*table.schema.names[1:])
+    change = stage_laid_out(store, table.name, facts, BY_YEAR, new_key=table.key)
+    store.commit(change.appended(), load_date=day)
 
 
 def year_range_totals(store: TableStore) -> DataFrame:
@@ -82,36 +88,22 @@ def year_range_totals(store: TableStore) -> DataFrame:
     )
 
 
-def cluster_facts(store: TableStore) -> None:
-    """Store the facts in date order, with Bloom filters for one order, customer or product."""
-    change = stage_clustered(
-        store,
-        FACT_SALES_CLUSTERED,
-        store.read(FACT_SALES.name),
-        ["date_key", "order_id", FACT_SALES.key],
-        bloom_filters=["order_id", "customer_key", "product_key"],
-    )
-    store.commit(change)
+def update_fact_copy(store: TableStore, name: str) -> None:
+    """Make one of the ``FACT_COPIES``, or append to it the facts that were loaded since.
 
+    Only the new facts are sorted, so keeping a copy costs in proportion to each load.
+    """
 
-def slice_facts(store: TableStore) -> None:
-    """Store the facts in one folder per payment method, with each store's facts together."""
-    change = stage_clustered(
-        store,
-        FACT_SALES_SLICED,
-        store.read(FACT_SALES.name),
-        ["store_key", "date_key", FACT_SALES.key],
-        partition_by=["payment_method_key"],
-    )
-    store.commit(change)
+    def stage(facts: DataFrame) -> Change:
+        return stage_laid_out(store, name, facts, FACT_COPIES[name]).appended()
+
+    catch_up(store, name, stage)
 
 
 def cluster_order_tables(store: TableStore, sources: Sources) -> None:
     """Store orders, lines and payments unchanged, sorted by order id, and commit them together."""
 
-    def stage(table: Table) -> Change:
-        order = list(dict.fromkeys(["order_id", table.key]))
-        lookups = ORDER_TABLE_LOOKUPS[table]
-        return stage_clustered(store, table.name, sources[table.name], order, bloom_filters=lookups)
+    def stage(name: str) -> Change:
+        return stage_laid_out(store, name, sources[name], ORDER_TABLES[name])
 
-    store.commit(*run_together(store.spark, stage, ORDER_TABLE_LOOKUPS))
+    store.commit(*run_together(store.spark, stage, ORDER_TABLES))

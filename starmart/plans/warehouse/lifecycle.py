@@ -7,30 +7,29 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from starmart.errors import LoadOrderError
 from starmart.model.source_tables import SOURCE_TABLES
 from starmart.model.star_tables import (
     DERIVED_TABLES,
-    DIMENSIONS,
     FACT_SALES,
+    MONTHLY_SUMMARY,
     STAR_TABLES,
     WAREHOUSE_TABLES,
 )
 from starmart.operators.constraints import require_parents, require_primary_keys
-from starmart.operators.id_sets import without_ids
 from starmart.plans.warehouse import dimensions
 from starmart.plans.warehouse.extract import SourcesOn
-from starmart.plans.warehouse.facts import FactBuilder, loaded_lines, stage_facts
+from starmart.plans.warehouse.facts import FactBuilder, set_grain, stage_facts
+from starmart.plans.warehouse.increments import loaded_lines
+from starmart.plans.warehouse.layouts import FACT_COPIES, update_fact_copy
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.statistics import gather_statistics
+from starmart.plans.warehouse.summary import update_monthly_summary
 from starmart.session import run_together
 from starmart.sources.store import TableStore, open_sources
 from starmart.sources.tables import Sources
 
 
-class LoadOrderError(ValueError):
-    """A load is dated before one that the warehouse has already taken."""
-
-
 def build_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -69,7 +68,7 @@ def refresh(
     policy: LoadPolicy = DEFAULT_POLICY,
     use_feeds: bool = True,
 ) -> None:
-    """Run all six loads for each day in turn.
+    """Run all six loads for each day in turn, and pass new facts on to their copies.
 
     Without ``use_feeds`` the source tables are taken as they stand. Repeating a day changes
     nothing, which is also how a refresh that stopped halfway is finished.
@@ -79,6 +78,7 @@ def refresh(
         seen = SourcesOn(sources, day) if use_feeds else sources
         load_dimensions(store, seen, day, policy)
         load_facts(store, seen, day, policy)
+        update_derived_tables(store)
 
 
 def load_dimensions(
@@ -89,6 +89,7 @@ def load_dimensions(
     if last_day and day < last_day:
         raise LoadOrderError(f"cannot load {day}: the warehouse was already loaded for {last_day}")
     store.create(*STAR_TABLES)
+    set_grain(store, policy.first_payment_only)
     loads = (
         lambda: dimensions.stage_calendar(store, policy.calendar_start, policy.calendar_end),
         lambda: dimensions.stage_payment_methods(store),
@@ -113,15 +114,23 @@ def load_facts(
     The keys come from the committed dimensions; ``verify`` also tests the written files against
     them before the commit, at the cost of one more scan.
     """
-    lines = without_ids(sources["order_items"], "item_id", loaded_lines(store))
-    candidates = FactBuilder.of(store, sources, policy).candidates(lines)
+    builder = FactBuilder.of(store, sources)
+    candidates = builder.candidates(sources["order_items"], loaded_lines(store))
     facts, rejects = stage_facts(store, candidates, day, policy.strict)
     if verify:
-        parents = {table.name: store.read(table.name) for table in DIMENSIONS}
-        require_parents(FACT_SALES, store.read_staged(facts), parents)
+        require_parents(FACT_SALES, store.read_staged(facts), store)
     store.commit(facts, rejects, load_date=day)
 
 
+def update_derived_tables(store: TableStore) -> None:
+    """Add new facts to the laid-out copies and the monthly summary, if the warehouse keeps them."""
+    for name in FACT_COPIES:
+        if name in store:
+            update_fact_copy(store, name)
+    if MONTHLY_SUMMARY.name in store:
+        update_monthly_summary(store)
+
+
 def last_load_day(store: TableStore) -> date | None:
     """The latest day for which any table of the star was loaded."""
     days = [store.state(table.name).load_date for table in STAR_TABLES if table.name in store]

@@ -23,6 +23,7 @@ from starmart.operators.joins import join_valid_at, lookup
 from starmart.operators.keys import with_unique_keys
 from starmart.plans.history.versions import customer_history
 from starmart.plans.warehouse.dimensions import age_group
+from starmart.plans.warehouse.increments import emptied
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import Sources
 
@@ -59,17 +60,26 @@ def rekey_customers(store: TableStore, versions: DataFrame) -> DataFrame:
     days = store.read(DIM_DATE.name).select("date_key", "full_date")
 
     facts = store.read(FACT_SALES.name)
-    owned = lookup(lookup(facts, days, "date_key", "left"), old, key, "left").drop(key)
-    moved = join_valid_at(owned, new, "customer_id", "full_date", "left")
+    owned = lookup(facts, old, key, "left", origin=facts)
+    dated = lookup(owned, days, "date_key", "left").drop(key)
+    owners = owned.select(FACT_SALES.key, "customer_id")
+    moved = join_valid_at(dated, new, "customer_id", "full_date", "left", origin=owners)
     # The two tiers ride along in the files, outside the table's schema, to spare a second join.
     written = store.stage(
         FACT_SALES.name, moved, columns=[*facts.columns, "old_tier", "new_tier"], key=FACT_SALES.key
     )
     rekeyed = Change(FACT_SALES.name, store.state(FACT_SALES.name).schema, written.segments)
-    emptied = [Change(name, store.state(name).schema) for name in _KEYED_COPIES if name in store]
-    store.commit(dimension, rekeyed, *emptied)
+    outdated = [emptied(store, name) for name in _KEYED_COPIES if name in store]
+    store.commit(_dated_by_newest_version(store, dimension), rekeyed, *outdated)
     return (
         store.read_staged(written)
         .groupBy("old_tier", "new_tier")
         .agg(F.count("*").alias("fact_count"), F.sum("revenue").alias("revenue"))
     )
+
+
+def _dated_by_newest_version(store: TableStore, dimension: Change) -> Change:
+    """A later load must not be dated before a version that it may have to close."""
+    newest = store.read_staged(dimension).agg(F.max("valid_from")).first()[0]
+    day = max(filter(None, [newest, store.state(dimension.table).load_date]), default=None)
+    return dimension.marked(load_date=day.isoformat()) if day else dimension

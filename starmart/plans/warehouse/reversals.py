@@ -30,7 +30,8 @@ def post_reversals(store: TableStore, orders: DataFrame, day: date) -> None:
     """
     store.create(FACT_REVERSALS)
     withdrawn = orders.where(is_withdrawn()).select("order_id")
-    due = lookup(store.read(FACT_SALES.name), withdrawn, "order_id", "left_semi")
+    facts = store.read(FACT_SALES.name)
+    due = lookup(facts, withdrawn, "order_id", "left_semi", origin=facts)
     posted = store.read(FACT_REVERSALS.name)
     entries = (
         due.selectExpr(*_FROM_FACT, "-1 AS sign")

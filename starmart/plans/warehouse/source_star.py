@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import money
-from starmart.model.schema import MONEY_TOTAL, Table
+from starmart.functions.money import money, try_money
+from starmart.model.schema import Table
 from starmart.model.source_tables import METHOD_CODES
 from starmart.model.star_tables import (
     DIM_CUSTOMER,
@@ -19,11 +19,12 @@ from starmart.model.star_tables import (
     DIM_STORE,
 )
 from starmart.operators.calendar import calendar, calendar_columns
-from starmart.operators.joins import join_valid_at, lookup
+from starmart.operators.joins import join_many_to_many, join_valid_at, lookup
 from starmart.plans.warehouse import dimensions
 from starmart.plans.warehouse.facts import is_billable, line_amounts
+from starmart.plans.warehouse.measures import merged_parts, parts_of, repeated_parts, totals_of
 from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, LoadPolicy
-from starmart.plans.warehouse.star import MEMBER_NAMES, RENAMED, Star, attributes_of, per_fact, sums
+from starmart.plans.warehouse.star import MEMBER_NAMES, RENAMED, Star, attributes_of
 from starmart.sources.tables import SourceFolder, Sources
 
 # These are rounded line by line from the product's cost, so lines cannot be summed before it.
@@ -66,43 +67,47 @@ class SourceStar(Star):
         return members[table]().withColumnsRenamed(RENAMED[table.name])
 
     def facts(self, *columns: str) -> DataFrame:
-        paid = lookup(self._payments(columns), self._orders(columns), "order_id")
-        return self._sold_lines(paid).select(*columns)
+        lines, payments = self._sources["order_items"], self._sources["payments"]
+        paid = lookup(self._payments(columns), self._orders(columns), "order_id", origin=payments)
+        sold = join_many_to_many(
+            self._lines(), paid, "order_id", left_origin=lines, right_origin=payments
+        )
+        return _with_amounts(self._with_products(sold)).select(*columns)
 
     def lines(self, *attributes: str) -> DataFrame:
-        sold = self._sold_lines(self._counted_orders(attributes))
-        return sold.select("item_id", *attributes, "revenue", F.col("payments").alias("fact_count"))
+        sold = self._with_orders(self._lines(), self._counted_orders(attributes))
+        return _with_amounts(self._with_products(sold)).select(
+            "item_id", *attributes, "revenue", F.col("payments").alias("fact_count")
+        )
 
-    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
+    def weighted(self, *attributes: str) -> DataFrame:
+        return self.lines(*attributes).select(*attributes, "fact_count")
+
+    def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         orders = self._counted_orders(by)
         of_order = [name for name in by if name in orders.columns]
         if len(of_order) == len(by):
-            rows = self._summed_by_order(orders, measures)
-        elif MEMBER_NAMES[DIM_PRODUCT] & set(by) and not _COSTED & set(measures):
-            rows = self._summed_by_product(orders, of_order, measures)
+            parts = self._parts_by_order(orders, measures)
+        elif _COSTED & set(measures):
+            sold = self._with_products(self._with_orders(self._lines(), orders))
+            parts = _per_payment(_line_parts(sold, [*by, "payments"], measures), measures)
         else:
-            sold = self._with_products(lookup(self._lines(), orders, "order_id"))
-            rows = _per_payment(_measured(sold, [*by, "payments"], measures), measures)
-        return rows.select(*by, *measures)
-
-    def _summed_by_order(self, orders: DataFrame, measures: Sequence[str]) -> DataFrame:
+            lines = _line_parts(self._lines(), ["item_id", "order_id", "product_id"], measures)
+            parts = _per_payment(self._with_orders(lines, orders), measures)
+            # Summed before they meet their product, lines never carry its names.
+            if MEMBER_NAMES[DIM_PRODUCT] & set(by):
+                parts = merged_parts(parts, ["product_id", *of_order], measures)
+            parts = self._with_products(parts)
+        return totals_of(parts, by, measures)
+
+    def _parts_by_order(self, orders: DataFrame, measures: Sequence[str]) -> DataFrame:
         """Lines are summed before they meet their order, so no order is large when it is joined."""
-        lines = _measured(self._with_products(self._lines()), ["order_id"], measures)
-        summed = lines.groupBy("order_id").agg(*sums(*measures))
+        lines = _line_parts(self._with_products(self._lines()), ["order_id"], measures)
+        summed = merged_parts(lines, ["order_id"], measures)
         return _per_payment(summed.join(orders, "order_id"), measures)
 
-    def _summed_by_product(
-        self, orders: DataFrame, of_order: Sequence[str], measures: Sequence[str]
-    ) -> DataFrame:
-        """Lines are summed before they meet their product, so they never carry its names."""
-        grain = ["product_id", *of_order]
-        sold = _measured(lookup(self._lines(), orders, "order_id"), [*grain, "payments"], measures)
-        summed = _per_payment(sold, measures).groupBy(*grain).agg(*sums(*measures))
-        return self._with_products(summed)
-
-    def _sold_lines(self, orders: DataFrame) -> DataFrame:
-        sold = self._with_products(lookup(self._lines(), orders, "order_id"))
-        return sold.withColumns({name: money(amount) for name, amount in line_amounts().items()})
+    def _with_orders(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        return lookup(lines, orders, "order_id", origin=self._sources["order_items"])
 
     def _lines(self) -> DataFrame:
         return self._sources["order_items"].where("quantity > 0")
@@ -113,7 +118,9 @@ class SourceStar(Star):
 
     def _with_products(self, rows: DataFrame) -> DataFrame:
         """Products and categories are joined one by one, so that Spark knows the size of each."""
-        return dimensions.with_category(lookup(rows, self._products(), "product_id"), self._sources)
+        origin = self._sources["order_items"] if "item_id" in rows.columns else None
+        described = lookup(rows, self._products(), "product_id", origin=origin)
+        return dimensions.with_category(described, self._sources)
 
     def _customers(self) -> DataFrame:
         admitted = dimensions.admitted_customers(self._sources, self._day)
@@ -123,41 +130,49 @@ class SourceStar(Star):
 
     def _orders(self, columns: Sequence[str]) -> DataFrame:
         """The orders that can give facts, with their store, customer and calendar attributes."""
+        offered, customers = self._sources["sales_orders"], self._customers()
+        needed = {"customer_id", "valid_from", "valid_to", *columns}
+        customers = customers.select(*[name for name in customers.columns if name in needed])
+
         day = F.col("order_date")
-        orders = self._sources["sales_orders"].where(is_billable() & self._policy.in_calendar(day))
-        orders = lookup(orders, self.dimension(DIM_STORE), "store_id")
+        orders = offered.where(is_billable() & self._policy.in_calendar(day))
+        orders = lookup(orders, self.dimension(DIM_STORE), "store_id", origin=offered)
         if self._history is None:
-            orders = lookup(orders, self._customers(), "customer_id")
+            orders = lookup(orders, customers, "customer_id", origin=offered)
         else:
-            orders = join_valid_at(orders, self._customers(), "customer_id", "order_date")
+            orders = join_valid_at(orders, customers, "customer_id", "order_date", origin=offered)
         return orders.withColumns(calendar_columns(day, columns))
 
     def _payments(self, columns: Sequence[str]) -> DataFrame:
-        """The order of every payment by a listed method, with the method's wanted attributes."""
+        """Every payment by a listed method, with its order and the method's wanted attributes."""
         listed = self._sources["payments"].where(F.col("method").isin(*METHOD_CODES))
         wanted = attributes_of(DIM_PAYMENT_METHOD, columns)
         if wanted:
-            coded = listed.select("order_id", F.col("method").alias("method_code"))
+            coded = listed.selectExpr("payment_id", "order_id", "method AS method_code")
             listed = lookup(coded, self.dimension(DIM_PAYMENT_METHOD), "method_code")
-        return listed.select("order_id", *wanted)
+        return listed.select("payment_id", "order_id", *wanted)
 
     def _counted_orders(self, columns: Sequence[str]) -> DataFrame:
         """Paid orders with their number of ``payments``, by method if that is wanted."""
-        payments = self._payments(columns)
+        payments = self._payments(columns).drop("payment_id")
         counted = payments.groupBy(*payments.columns).agg(F.count("*").alias("payments"))
         return self._orders(columns).join(counted, "order_id")
 
 
-def _measured(lines: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """What one fact of each line gives. Amounts stay wide, since the line may yet be dropped."""
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: money(amount) for name, amount in line_amounts().items()})
+
+
+def _line_parts(lines: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The parts of one fact of each line. The lines need a ``unit_cost`` only if a measure does."""
     costed = bool(_COSTED & set(measures))
     amounts = {
-        name: amount.cast(MONEY_TOTAL)
+        name: try_money(amount)
         for name, amount in line_amounts().items()
         if costed or name not in _COSTED
     }
-    return lines.withColumns(amounts).select(*kept, *per_fact(*measures))
+    return parts_of(lines.withColumns(amounts), kept, measures)
 
 
-def _per_payment(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.col(name) * F.col("payments") for name in measures})
+def _per_payment(parts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return repeated_parts(parts, "payments", measures)

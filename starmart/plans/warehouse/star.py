@@ -9,25 +9,28 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model.schema import ID, MONEY_TOTAL, QUANTITY_TOTAL, Table
+from starmart.model.schema import Table
 from starmart.model.star_tables import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_SALES
 from starmart.operators.joins import lookup
-from starmart.plans.warehouse.facts import AMOUNTS
+from starmart.operators.subtotals import regroup
+from starmart.plans.warehouse.measures import merged_parts, parts_of, totals_of
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
 
-# The measures that can be added up: what one fact gives to each, and the type of the sum.
-MEASURES = {
-    "fact_count": ("1", ID),
-    "loss_count": ("if(profit < 0, 1, 0)", ID),
-    "surcharged_count": ("if(soul_fraction != 0, 1, 0)", ID),
-    "units": ("quantity", QUANTITY_TOTAL),
-    **{amount: (amount, MONEY_TOTAL) for amount in AMOUNTS},
-}
+# A fact with the source's ids in place of its four surrogate keys.
+READABLE_FACT = (
+    "sale_key",
+    "date_key",
+    "customer_id",
+    "product_id",
+    "store_id",
+    "method_code",
+    *FACT_SALES.columns[6:],
+)
 
 # The dimensions that grow with the business, and the attributes that tell their members apart.
 MEMBER_NAMES = {DIM_PRODUCT: {"product_id", "product_name"}, DIM_CUSTOMER: {"customer_id"}}
@@ -48,16 +51,6 @@ def attributes_of(dimension: Table, wanted: Sequence[str]) -> list[str]:
     return [name for name in offered if name in wanted]
 
 
-def per_fact(*measures: str) -> list[Column]:
-    """What one fact gives to each of some ``MEASURES``."""
-    return [F.expr(f"{MEASURES[name][0]} AS {name}") for name in measures]
-
-
-def sums(*measures: str) -> list[Column]:
-    """The sums of some ``MEASURES`` over rows that hold parts of them."""
-    return [F.sum(name).cast(MEASURES[name][1]).alias(name) for name in measures]
-
-
 class Star(ABC):
     """Sales facts and their five dimensions. Amounts in different currencies are added as is."""
 
@@ -70,15 +63,12 @@ class Star(ABC):
         """One row per fact, with the named fact columns and dimension attributes."""
 
     @abstractmethod
-    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
-        """Rows that add up to ``totals``, for reports that group or sketch them their own way.
-
-        Facts are already summed wherever that leaves fewer rows to join.
-        """
-
     def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
-        """The sums of some ``MEASURES`` for each combination of attributes that has facts."""
-        return self.parts(by, *measures).groupBy(*by).agg(*sums(*measures))
+        """The totals of some ``measures`` for each combination of attributes that has facts."""
+
+    def weighted(self, *attributes: str) -> DataFrame:
+        """Rows that each stand for ``fact_count`` facts, for reports that group their own way."""
+        return self.facts(*attributes).withColumn("fact_count", F.lit(1))
 
     def lines(self, *attributes: str) -> DataFrame:
         """One row per order line: its attributes, ``fact_count`` and ``revenue`` counted once."""
@@ -100,22 +90,26 @@ class StoredStar(Star):
         return self._store.read(table.name).withColumnsRenamed(RENAMED[table.name])
 
     def facts(self, *columns: str) -> DataFrame:
-        return self._described(self._facts, columns).select(*columns)
+        return self._described(self._facts, columns, origin=self._facts).select(*columns)
 
-    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
+    def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         """A report on single products or customers is summed by their keys before it is joined."""
         listed = [table for table, names in MEMBER_NAMES.items() if names & set(by)]
         late = [name for table in listed for name in attributes_of(table, by)]
         early = [*(name for name in by if name not in late), *(table.key for table in listed)]
-        rows = self._described(self._facts, early).select(*early, *per_fact(*measures))
+        parts = parts_of(self._described(self._facts, early, origin=self._facts), early, measures)
         if listed:
-            rows = self._described(rows.groupBy(*early).agg(*sums(*measures)), late)
-        return rows.select(*by, *measures)
+            parts = self._described(merged_parts(parts, early, measures), late)
+        return totals_of(parts, by, measures)
 
-    def _described(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _described(
+        self, rows: DataFrame, columns: Sequence[str], origin: DataFrame | None = None
+    ) -> DataFrame:
         for table in DIMENSIONS:
             if wanted := attributes_of(table, columns):
-                rows = lookup(rows, self.dimension(table).select(table.key, *wanted), table.key)
+                members = self.dimension(table).select(table.key, *wanted)
+                growing = table in MEMBER_NAMES
+                rows = lookup(rows, members, table.key, origin=origin if growing else None)
         return rows
 
 
@@ -136,8 +130,8 @@ class SummarizedStar(Star):
     def facts(self, *columns: str) -> DataFrame:
         return self._star.facts(*columns)
 
-    def parts(self, by: Sequence[str], *measures: str) -> DataFrame:
+    def totals(self, by: Sequence[str], *measures: str) -> DataFrame:
         for summary in self._summaries:
             if {*by, *measures} <= set(summary.columns):
-                return summary.select(*by, *measures)
-        return self._star.parts(by, *measures)
+                return regroup(summary.select(*by, *measures), by)
+        return self._star.totals(by, *measures)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.star_tables import MONTHLY_SUMMARY
-from starmart.plans.warehouse.facts import catch_up
-from starmart.plans.warehouse.star import StoredStar, sums
+from starmart.plans.warehouse.increments import catch_up
+from starmart.plans.warehouse.star import StoredStar
 from starmart.sources.store import Change, TableStore
+from starmart.sources.tables import conform
 
 GRAIN = ("year", "month_num", "store_id")
 SUMMED = ("fact_count", "units", "revenue", "profit")
@@ -18,19 +19,19 @@ def update_monthly_summary(store: TableStore) -> None:
     """Merge the facts added since the last call into the stored summary, each exactly once."""
 
     def merge(facts: DataFrame) -> Change:
-        added = StoredStar(store, facts).parts([*GRAIN, "load_date"], *SUMMED)
+        added = StoredStar(store, facts).totals([*GRAIN, "load_date"], *SUMMED)
         loads = dict.fromkeys(("first_load_date", "last_load_date"), F.col("load_date"))
         merged = (
             store.read(MONTHLY_SUMMARY.name)
             .unionByName(added.withColumns(loads).drop("load_date"))
             .groupBy(*GRAIN)
             .agg(
-                *sums(*SUMMED),
+                *[F.sum(name).alias(name) for name in SUMMED],
                 F.min("first_load_date").alias("first_load_date"),
                 F.max("last_load_date").alias("last_load_date"),
             )
         )
-        return store.stage(MONTHLY_SUMMARY.name, merged)
+        return store.stage(MONTHLY_SUMMARY.name, conform(merged, MONTHLY_SUMMARY))
 
     store.create(MONTHLY_SUMMARY)
     catch_up(store, MONTHLY_SUMMARY.name, merge)

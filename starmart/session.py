@@ -18,8 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The rows of a hot key compress well, so its partition looks less skewed than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2000 partitions Spark otherwise averages the sizes in which it looks for skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Join by hashing, not sorting, wherever every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write facts and rejects to their folders as they come, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A refresh runs several hundred generated classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
@@ -11,37 +12,46 @@ from starmart.operators.keys import with_unique_keys
 from starmart.sources.store import Change, TableStore
 
 
+@dataclass(frozen=True)
+class Layout:
+    """An order of rows across files that allows three kinds of skipping.
+
+    Attributes:
+        sort_by: A filter on the leading columns skips row groups by their least and greatest
+            values. End with a unique column: a value that holds much of the table is then spread
+            over many tasks and files.
+        partition_by: A filter on these columns skips folders.
+        bloom_filters: An equality on one of these skips the row groups that lack the value.
+    """
+
+    sort_by: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
+    bloom_filters: tuple[str, ...] = ()
+
+    @property
+    def writer_options(self) -> dict[str, str]:
+        enabled = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.bloom_filters}
+        return {**enabled, "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def range_label(value: Column, ranges: Sequence[tuple[str, int]], rest: str) -> Column:
     """The name of the first range whose exclusive upper bound lies above ``value``."""
     return first_match(((value < bound, name) for name, bound in ranges), otherwise=rest)
 
 
-def stage_clustered(
-    store: TableStore,
-    name: str,
-    rows: DataFrame,
-    sort_by: Sequence[str],
-    *,
-    partition_by: Sequence[str] = (),
-    bloom_filters: Sequence[str] = (),
-    new_key: str | None = None,
+def stage_laid_out(
+    store: TableStore, name: str, rows: DataFrame, layout: Layout, new_key: str | None = None
 ) -> Change:
-    """Stage a table, sorted across all of its files, for three kinds of skipping.
-
-    A filter on ``partition_by`` skips folders, one on the leading ``sort_by`` columns skips row
-    groups by their least and greatest values, and an equality on a column in ``bloom_filters``
-    skips the row groups that do not hold the value.
-
-    End ``sort_by`` with a unique column: a value that holds much of the table is then spread over
-    many tasks and files. Rows that have no surrogate key yet get one in the column ``new_key``.
-    """
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters}
-    if bloom_filters:
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    ranged = rows.repartitionByRange(*partition_by, *sort_by)
+    """Stage rows in a layout. Rows without a surrogate key get one in the column ``new_key``."""
+    ranged = rows.repartitionByRange(*layout.partition_by, *layout.sort_by)
     if new_key:
         keyed = with_unique_keys(ranged, new_key, store.state(name).last_key)
         ranged = keyed.select(new_key, *rows.columns)
     return store.stage(
-        name, ranged, key=new_key, partition_by=partition_by, sort_by=sort_by, options=options
+        name,
+        ranged,
+        key=new_key,
+        partition_by=layout.partition_by,
+        sort_by=layout.sort_by,
+        options=layout.writer_options,
     )

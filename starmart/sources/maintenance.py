@@ -5,16 +5,24 @@ from __future__ import annotations
 from dataclasses import replace
 
 from starmart.sources.files import Folder
+from starmart.sources.layout import Layout, stage_laid_out
 from starmart.sources.store import TableStore
 
 
-def compact(store: TableStore, name: str) -> None:
-    """Rewrite a table that many small appends have scattered into one folder of even files."""
+def compact(store: TableStore, name: str, layout: Layout | None = None) -> None:
+    """Rewrite a table that many appends have scattered into one folder of even files.
+
+    With a ``layout``, the separately sorted appends become one sorted whole.
+    """
     state = store.state(name)
-    if len(state.segments) > 1:
+    if len(state.segments) < 2:
+        return
+    if layout:
+        change = stage_laid_out(store, name, store.read(name), layout)
+    else:
         change = store.stage(name, store.read(name).hint("rebalance"))
-        segments = tuple(replace(segment, max_key=state.last_key) for segment in change.segments)
-        store.commit(replace(change, segments=segments))
+    segments = tuple(replace(segment, max_key=state.last_key) for segment in change.segments)
+    store.commit(replace(change, schema=state.schema, segments=segments))
 
 
 def unused_folders(store: TableStore, kept_versions: int = 1) -> list[str]:

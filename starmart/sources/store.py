@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from starmart.errors import ConcurrentWriteError, MissingTableError
 from starmart.model.schema import Table
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_folder
@@ -36,14 +37,6 @@ _LOG_SCHEMA = (
 Marks = Mapping[str, int | str]
 
 
-class MissingTableError(KeyError):
-    """The store holds no table of that name."""
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer has committed since this store was opened."""
-
-
 @dataclass(frozen=True)
 class Segment:
     """The folder that one write produced, relative to the store's root."""
@@ -95,7 +88,7 @@ class Change:
         return replace(self, marks={**self.marks, **marks})
 
 
-class TableStore:
+class TableStore(Mapping[str, DataFrame]):
     """The tables under one root, as of the moment it was opened or of its own last commit."""
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
@@ -114,12 +107,18 @@ class TableStore:
         """The same store as of its newest commit, or of an earlier ``version``."""
         return TableStore(self.spark, self.root, version)
 
-    def __contains__(self, name: str) -> bool:
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def __contains__(self, name: object) -> bool:
         return name in self._tables
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
+    def __len__(self) -> int:
+        return len(self._tables)
+
     def state(self, name: str) -> TableState:
         if name not in self._tables:
             raise MissingTableError(f"{self.root} has no table {name}")
@@ -178,8 +177,8 @@ class TableStore:
         """Write the ``columns`` of ``rows`` for a table without showing them to anyone.
 
         The same pass finds the greatest surrogate ``key`` and ``counts`` the rows that meet each
-        named condition. Each task orders its rows by ``sort_by``. A table written with
-        ``partition_by`` is replaced, not appended to.
+        named condition. Each task orders its rows by ``sort_by``. All appends to a table must have
+        the same ``partition_by``.
         """
         folder = _new_folder(name)
         watched, seen = _watch(rows, key, {"rows": F.lit(True), **(counts or {})})
@@ -200,6 +199,7 @@ class TableStore:
         *,
         key: str | None = None,
         counts: Mapping[str, Column] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> list[Change]:
         """Stage several tables in one pass: each row goes to the table that ``destination`` names.
 
@@ -211,7 +211,7 @@ class TableStore:
         watched, seen = _watch(routed, key, {**tallies, **(counts or {})})
         needed = dict.fromkeys(column for names in columns.values() for column in names)
         writer = watched.select(*needed, _DESTINATION).write.partitionBy(_DESTINATION)
-        writer.parquet(f"{self.root}/{folder}")
+        writer.options(**(options or {})).parquet(f"{self.root}/{folder}")
         found, schema = seen.get, rows.schema
         return [
             Change(
@@ -297,7 +297,9 @@ class TableStore:
         return [f"{self.root}/{segment.folder}" for segment in segments]
 
     def _scan(self, schema: str, segments: Sequence[Segment]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*self._paths(segments))
+        # Each folder of a partitioned table has partitions of its own, under no common root.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*self._paths(segments))
         # Saying that there are no rows lets the optimizer drop the joins of a first load.
         return rows if segments else rows.where("false")
 
@@ -305,7 +307,7 @@ class TableStore:
 def open_sources(spark: SparkSession, folder: str) -> Sources:
     """The input tables in a folder of Parquet files, or in a store that they were ingested to."""
     store = TableStore(spark, folder)
-    return {name: store.read(name) for name in store} or SourceFolder(spark, folder)
+    return store if store.version else SourceFolder(spark, folder)
 
 
 def _commit_file(version: int) -> str:

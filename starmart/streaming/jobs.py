@@ -14,10 +14,9 @@ from starmart.model.source_tables import (
     SALES_ORDERS,
 )
 from starmart.plans.warehouse.facts import FactBuilder
-from starmart.plans.warehouse.jobs import READABLE_FACT
 from starmart.plans.warehouse.lifecycle import load_dimensions
 from starmart.plans.warehouse.policy import BUILD_DAY
-from starmart.plans.warehouse.star import StoredStar
+from starmart.plans.warehouse.star import READABLE_FACT, StoredStar
 from starmart.sources.store import TableStore
 from starmart.sources.tables import SourceFolder, Sources
 from starmart.streaming.intake import screening_outcomes, start_screening

@@ -51,7 +51,8 @@ def start_pairing(
 
         has_order = F.col("has_order").isNotNull()
         owners = narrowed(known, unpaired, "order_id").withColumn("has_order", F.lit(True))
-        matched = lookup(unpaired, owners, "order_id", "left").where(~has_order | is_billable())
+        matched = lookup(unpaired, owners, "order_id", "left", origin=unpaired)
+        matched = matched.where(~has_order | is_billable())
         pairs, waiting = store.stage_routed(
             matched.withColumn("days_to_pay", F.datediff("payment_date", "order_date")),
             F.when(has_order, ORDER_PAYMENTS.name).otherwise(WAITING_PAYMENTS.name),

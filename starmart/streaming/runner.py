@@ -8,16 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.errors import LostCheckpointError
 from starmart.model.schema import Table
 from starmart.sources.files import Folder
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import reading_schema
 
 
-class LostCheckpointError(RuntimeError):
-    """Without its checkpoint a stream counts batches from 0 again, and would skip new rows."""
-
-
 def read_stream(
     spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.money import money
 from starmart.model.schema import ID, INT, MONEY_TOTAL, QUANTITY_TOTAL, TEXT, Field, Table
 from starmart.model.star_tables import FACT_SALES
-from starmart.operators.id_sets import id_blocks, without_ids
+from starmart.operators.id_sets import id_blocks
 from starmart.operators.joins import narrowed
-from starmart.plans.warehouse.facts import FactBuilder, has_quantity, loaded_lines, stage_facts
-from starmart.plans.warehouse.star import StoredStar, sums
+from starmart.operators.subtotals import regroup
+from starmart.plans.warehouse.facts import FactBuilder, has_quantity, stage_facts
+from starmart.plans.warehouse.increments import loaded_lines
+from starmart.plans.warehouse.star import StoredStar
 from starmart.sources.store import Change, TableStore
 from starmart.streaming.runner import start_stream
 
@@ -41,8 +41,7 @@ def start_fact_load(
 
     def stage_batch(batch: DataFrame) -> list[Change]:
         loaded = narrowed(loaded_lines(store), id_blocks(batch, "item_id"), "block")
-        candidates = builder.candidates(without_ids(batch, "item_id", loaded))
-        facts, rejects = stage_facts(store, candidates, day)
+        facts, rejects = stage_facts(store, builder.candidates(batch, loaded), day)
         return [facts, rejects.appended()]
 
     return start_stream(lines, store, FACT_SALES.name, stage_batch, interval)
@@ -60,8 +59,7 @@ def start_location_revenue(
 
     def stage_batch(batch: DataFrame) -> list[Change]:
         facts = builder.candidates(batch.where(has_quantity())).where("in_calendar")
-        star = StoredStar(store, facts.withColumn("revenue", money(F.col("revenue"))))
-        parts = store.read(name).unionByName(star.parts(list(_GRAIN), *_SUMMED))
-        return [store.stage(name, parts.groupBy(*_GRAIN).agg(*sums(*_SUMMED)))]
+        added = StoredStar(store, facts).totals(list(_GRAIN), *_SUMMED)
+        return [store.stage(name, regroup(store.read(name).unionByName(added), list(_GRAIN)))]
 
     return start_stream(lines, store, name, stage_batch, interval)

@@ -245,3 +245,17 @@ def awkward_shop(seed=7):
         order_updates=shop.feed(shop.sales_orders, 505, 300),
         intake_rows=shop.with_copies([shop.intake_row(n, last_ids) for n in range(2500)]),
     )
+
+
+def lopsided_shop():
+    """The awkward shop, in which one sound order holds a third of the lines and of the payments."""
+    tables = awkward_shop()
+    sound = dict(customer_id=1, store_id=1, order_date=date(2024, 5, 5), status="completed")
+    for name, values in dict(customers=dict(is_banned=0), stores=dict(is_open=1)).items():
+        tables[name][2].update(values)
+    tables["sales_orders"][2].update(sound)
+    for row in tables["order_items"][::3]:
+        row["order_id"] = 1
+    for number, row in enumerate(tables["payments"][::3]):
+        row.update(order_id=1, method=row["method"] if number < 8 else None)
+    return tables

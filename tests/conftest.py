@@ -4,13 +4,15 @@ import pytest
 
 from starmart.session import create_session
 from starmart.sources.store import TableStore
-from tests.awkward_shop import awkward_shop
+from tests.awkward_shop import awkward_shop, lopsided_shop
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    """A session that, like a cluster, runs a failed task again."""
+    limits = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = create_session("local[*,2]", limits)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -25,6 +27,19 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_shop())
 
 
+@pytest.fixture(scope="session")
+def lopsided_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("lopsided"), lopsided_shop())
+
+
+@pytest.fixture(scope="session")
+def unbroadcast(spark):
+    """A session that plans every table as if it were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def source_dir(request):
     return request.getfixturevalue(request.param)

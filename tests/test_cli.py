@@ -2,9 +2,10 @@ import pytest
 
 from starmart.cli import main
 from starmart.model.source_tables import PRODUCT_UPDATES
+from starmart.plans.audits.catalog import AUDITS
 from starmart.sources.store import TableStore
 from starmart.streaming.updates import current_products
-from tests.small_shop import line, payment, product, small_shop, update
+from tests.small_shop import line, order, payment, product, small_shop, update
 from tests.support import frame, rows_of, write_tables
 
 
@@ -41,10 +42,43 @@ def test_from_raw_records_to_a_report(spark, tmp_path, run):
 
     status, message = run(f"refresh {load} --no-feeds --day 2025-01-01")
     assert status == 1 and "already loaded for 2026-01-01" in message
+    status, message = run(f"refresh {load} --day 2026-01-01")
+    assert status == 1 and "has no table store_updates" in message
     assert run("reset --warehouse {0}/star")[0] == 0
     assert TableStore(spark, f"{tmp_path}/star").state("fact_sales").rows == 0
 
 
+def test_a_warehouse_is_kept_up_looked_into_and_inspected(spark, tmp_path, run):
+    shop = small_shop(
+        sales_orders=[order(1), order(2, "2025-03-01")],
+        order_items=[line(1), line(2, 2, price="77.70", recorded="2025-03-01")],
+        payments=[payment(1), payment(2, 2)],
+        order_updates=[update(1, "2025-07-01", dict(order_id=1, status="returned"))],
+    )
+    write_tables(tmp_path / "in", shop)
+    star, load = "--warehouse {0}/star", "--source {0}/in --warehouse {0}/star"
+    for command in (
+        f"refresh {load} --day 2025-01-01",
+        *(f"{upkeep} {star}" for upkeep in ("cluster", "slice", "summarize")),
+        f"refresh {load} --day 2026-01-01",
+        f"compact fact_sales_clustered {star}",
+    ):
+        assert run(command)[0] == 0
+
+    assert "87.70" in run(f"sql {star}", "SELECT sum(revenue) FROM monthly_summary")[1]
+    assert "77.70" in run(f"facts {star} --order-id 2")[1]
+    assert "77.70" not in run(f"report yearly_summary {star} --last-day 2024-12-31")[1]
+    assert "77.70" in run(f"forecast {star} --year 2025 --store-id 1")[1]
+    assert "87.70" in run(f"segment {star} --day 2026-01-01")[1]
+    assert "risk" in run("score --source {0}/in --year 2025")[1]
+    found = {name: run(f"inspect {name} {load} --day 2026-01-01")[1] for name in AUDITS}
+    assert "returned" in found["stale_facts_audit"] and "87.70" in found["load_reconciliation"]
+
+    spark.sql(f"CREATE DATABASE listed_star LOCATION '{tmp_path}/database'")
+    assert run(f"catalog {star} --database listed_star --analyze")[0] == 0
+    assert spark.table("listed_star.fact_sales").count() == 2
+
+
 def test_a_stream_takes_what_has_landed(spark, tmp_path, run):
     write_tables(tmp_path / "in", small_shop())
     renamed = frame(spark, PRODUCT_UPDATES, [update(1, "2025-01-01", product(1, name="Renamed"))])

@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
+from starmart.functions.minor_units import sum_minor_units, to_minor_units
 from starmart.functions.money import money, ratio
 from starmart.functions.parsing import json_members, misfit_reason, parse
-from starmart.model.schema import DATE, INT, QUANTITY, Field, text
+from starmart.model.schema import DATE, INT, MONEY, MONEY_TOTAL, QUANTITY, Field, text
 from starmart.operators.calendar import calendar
 from starmart.plans.warehouse.dimensions import age_group
 from starmart.plans.warehouse.facts import line_amounts
@@ -68,6 +69,24 @@ def test_line_amounts_lose_no_digit_before_they_are_rounded(spark, lines):
         assert tuple(map(Fraction, found)) == (revenue, revenue - quantity * cost)
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(decimals(14, 2), min_size=100, max_size=200))
+def test_amounts_become_cents_exactly(spark, amounts):
+    amounts = [*amounts, Decimal("999999999999.99"), Decimal("-0.29"), Decimal("1.15")]
+    rows = spark.createDataFrame([(amount,) for amount in amounts], "amount decimal(14,2)")
+    found = rows.select(to_minor_units(F.col("amount"), MONEY)).collect()
+    assert [cents for (cents,) in found] == [amount * 100 for amount in amounts]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_of_cents_may_outgrow_a_long(spark, ansi):
+    cents = [2**63 - 1] * 5 + [-(2**63), -1, 12_345]
+    rows = spark.createDataFrame([(value,) for value in cents], "cents long")
+    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = rows.agg(sum_minor_units(F.col("cents"), MONEY_TOTAL)).first()[0]
+    assert found == Decimal(sum(cents)).scaleb(-2)
+
+
 def test_money_overflow_fails_without_ansi_mode(spark):
     with support.settings(spark, {"spark.sql.ansi.enabled": "false"}):
         with pytest.raises(PySparkException, match="amount exceeds"):

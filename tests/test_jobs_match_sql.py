@@ -1,5 +1,7 @@
 """Every job with an exact result against its SQL statement, on sample and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmart.plans.audits import jobs as audits
@@ -113,11 +115,54 @@ KEYED = [
 ]
 
 
-@pytest.mark.parametrize(("job", "sql"), EXACT, ids=[job.__name__ for job, _ in EXACT])
-def test_job_matches_its_sql(spark, source_dir, job, sql):
-    assert_matches_sql(job(spark, source_dir), sql, source_dir)
+# Between them, these go through every join that salts its hot keys.
+SALTING = {
+    warehouse.fact_sales_load,
+    warehouse.fact_reversal_load,
+    warehouse.fact_customer_rekey,
+    reports.yearly_summary,
+    reports.rollup_product,
+    reports.grouping_sets_revenue,
+    reports.margin_by_currency,
+    history.orders_point_in_time,
+    audits.unloaded_lines_audit,
+    audits.payment_fanout_audit,
+    audits.line_price_outliers,
+    audits.cost_restatement,
+    quality.source_ingest,
+    quality.source_constraint_audit,
+    streaming.stream_monthly_revenue,
+    streaming.stream_order_payments,
+}
+
+CASES = [
+    pytest.param((job, sql, key, session, tables), id=f"{job.__name__}-{tables}")
+    for job, sql, key in [*((job, sql, None) for job, sql in EXACT), *KEYED]
+    for session, tables in [
+        ("spark", "sample_dir"),
+        ("spark", "awkward_dir"),
+        *([("unbroadcast", "lopsided_dir")] if job in SALTING else []),
+    ]
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected cases, started side by side since one job on small tables leaves cores idle."""
+
+    def compare(job, sql, key, session, tables):
+        assert_matches_sql(job(session, tables), sql, tables, free_key=key)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            case: pool.submit(compare, *case[:3], *map(request.getfixturevalue, case[3:]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql", "key"), KEYED, ids=[job.__name__ for job, *_ in KEYED])
-def test_job_matches_its_sql_apart_from_the_key(spark, source_dir, job, sql, key):
-    assert_matches_sql(job(spark, source_dir), sql, source_dir, free_key=key)
+@pytest.mark.parametrize("case", CASES)
+def test_job_matches_its_sql(comparisons, case):
+    comparisons[case].result()

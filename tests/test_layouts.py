@@ -10,7 +10,7 @@ import pytest
 from starmart.plans.warehouse import layouts
 from starmart.plans.warehouse.policy import BUILD_DAY
 from starmart.plans.warehouse.temporary import loaded_once
-from starmart.sources.layout import stage_clustered
+from starmart.sources.layout import Layout, stage_laid_out
 from starmart.sources.tables import SourceFolder
 from tests.support import rows_of, settings
 
@@ -22,8 +22,8 @@ def laid_out(spark, sample_dir):
     store, sources = loaded_once(spark, sample_dir), SourceFolder(spark, sample_dir)
     with settings(spark, SEVERAL_FILES):
         layouts.partition_facts_by_year(store, sources, BUILD_DAY)
-        layouts.cluster_facts(store)
-        layouts.slice_facts(store)
+        for name in layouts.FACT_COPIES:
+            layouts.update_fact_copy(store, name)
         layouts.cluster_order_tables(store, sources)
     return store
 
@@ -86,7 +86,8 @@ def test_partitioned_facts_have_unique_keys(laid_out):
 def test_a_bloom_filter_rules_out_the_files_without_a_value(spark, store):
     rows = spark.range(40_000).selectExpr("id", "id * 7919 % 40000 AS scattered")
     with settings(spark, SEVERAL_FILES):
-        store.commit(stage_clustered(store, "t", rows, ["id"], bloom_filters=["scattered"]))
+        layout = Layout(("id",), bloom_filters=("scattered",))
+        store.commit(stage_laid_out(store, "t", rows, layout))
     probe = f"parquet_bloom_probe('{folder_of(store, 't')}/*.parquet', 'scattered', 20000::BIGINT)"
     excluded = duckdb.sql(f"SELECT bloom_filter_excludes FROM {probe}").fetchall()
     assert sorted(excluded) == [(False,)] + [(True,)] * 7

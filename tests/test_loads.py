@@ -2,11 +2,11 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.errors import ConstraintError, GrainError, LoadOrderError
 from starmart.model.star_tables import FACT_SALES, STAR_TABLES, WAREHOUSE_TABLES
-from starmart.operators.constraints import ConstraintError, require_parents
+from starmart.operators.constraints import require_parents
 from starmart.plans.warehouse.facts import FactBuilder, load_whole_batches
 from starmart.plans.warehouse.lifecycle import (
-    LoadOrderError,
     build_warehouse,
     load_dimensions,
     refresh,
@@ -135,6 +135,18 @@ def test_a_fatal_fault_stores_no_fact(spark, store, faulty, policy):
     assert store.reopened().read("fact_sales").count() == 0
 
 
+def test_a_warehouse_keeps_its_grain_until_it_is_reset(spark, store):
+    sources = small_sources(spark, payments=[payment(1), payment(2)])
+    refresh(store, sources, [BUILD_DAY], LoadPolicy(first_payment_only=True))
+    assert FactBuilder.of(store.reopened(), sources).candidates(sources["order_items"]).count() == 1
+    with pytest.raises(GrainError, match="one fact per line$"):
+        refresh(store, sources, [BUILD_DAY])
+
+    reset_warehouse(store)
+    refresh(store, sources, [BUILD_DAY])
+    assert store.state("fact_sales").rows == 2
+
+
 def test_an_overflow_refuses_only_its_own_batch(spark, store):
     lines = [line(1), line(2, quantity="2", price=TOO_DEAR), line(3, recorded="2021-01-01")]
     sources = small_sources(spark, order_items=lines)
@@ -184,6 +196,8 @@ def test_rekeying_changes_only_customer_keys_and_keeps_uncovered_facts(spark, st
     tiers = rows_of(StoredStar(store).facts("item_id", "loyalty_tier"))
     assert tiers == [(1, "cursed_newcomer"), (2, "gold_apostate")]
     assert rows_of(shift, "new_tier") == [(None,), ("cursed_newcomer",), ("gold_apostate",)]
+    with pytest.raises(LoadOrderError, match="2024-06-10"):
+        refresh(store, sources, [day("2024-06-01")])
 
 
 def test_a_withdrawn_order_is_reversed_once_and_reinstated_once(spark, store):

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from starmart.operators.outliers import score_groups, score_series
 from starmart.plans.audits.loads import payment_fanout
@@ -104,6 +105,22 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, awkward_dir,
     assert "Python" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("by", ["year", "category_name", "product_name"])
+def test_an_amount_too_large_fails_a_report_only_if_its_line_is_a_sale(spark, by):
+    def revenue(second_order):
+        sources = small_sources(
+            spark,
+            sales_orders=[order(1), second_order],
+            order_items=[line(1), line(2, 2), line(3, 2, "999999999", "999999999999")],
+            payments=[payment(1), payment(2, 2)],
+        )
+        return rows_of(SourceStar(sources).totals([by], "revenue"), "revenue")
+
+    assert revenue(order(2, status="cancelled")) == [(10,)]
+    with pytest.raises(PySparkException, match="revenue exceeds"):
+        revenue(order(2))
+
+
 def test_growth_skips_empty_months_and_is_null_after_zero(spark):
     star = monthly_star(spark, {"2023-01": "0", "2023-03": "10", "2024-01": "15", "2025-03": "5"})
     growth = standard.revenue_month_growth(star).collect()

@@ -3,13 +3,15 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.errors import ConcurrentWriteError, MissingTableError
 from starmart.model.source_tables import ORDER_ITEMS, STORES
+from starmart.operators.keys import with_unique_keys
 from starmart.sources.maintenance import compact, unused_folders
 from starmart.sources.scratch import materialize
-from starmart.sources.store import ConcurrentWriteError, MissingTableError
 from starmart.sources.tables import conform, literal_table, read_table
 from starmart.sources.upsert import UpsertTable
 from tests.support import rows_of
@@ -38,6 +40,20 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, store):
     assert ids(store.reopened()) == [0, 1]
 
 
+def test_tasks_that_die_while_writing_leave_no_trace_once_they_are_run_again(spark, store):
+    def dies_once_halfway(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = spark.range(0, 1000, numPartitions=2).mapInArrow(dies_once_halfway, "id long")
+    store.commit(store.stage("t", with_unique_keys(rows, "key", after=0), key="key"))
+
+    keys = [key for (key,) in rows_of(store.read("t"), "key")]
+    assert ids(store) == list(range(1000)) and len(set(keys)) == 1000
+    assert (store.state("t").rows, store.state("t").last_key) == (1000, max(keys))
+
+
 def test_a_second_writer_is_refused(spark, store):
     other = store.reopened()
     store.commit(store.stage("t", spark.range(1)))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.errors import LostCheckpointError
 from starmart.model.source_tables import (
     CUSTOMER_UPDATES,
     CUSTOMERS,
@@ -21,7 +22,7 @@ from starmart.plans.warehouse.policy import BUILD_DAY
 from starmart.sources.store import TableStore
 from starmart.streaming.intake import STAGING, screening_outcomes, start_screening
 from starmart.streaming.payments import start_pairing
-from starmart.streaming.runner import LostCheckpointError, read_stream
+from starmart.streaming.runner import read_stream
 from starmart.streaming.sales import start_fact_load
 from starmart.streaming.updates import (
     current_products,
