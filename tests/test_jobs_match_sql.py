@@ -10,6 +10,8 @@ from starmart.plans.history import jobs as history
 from starmart.plans.history import sql as history_sql
 from starmart.plans.learning import jobs as learning
 from starmart.plans.learning import sql as learning_sql
+from starmart.plans.payments import jobs as payments
+from starmart.plans.payments import sql as payments_sql
 from starmart.plans.quality import jobs as quality
 from starmart.plans.quality import sql as quality_sql
 from starmart.plans.reports import jobs as reports
@@ -81,6 +83,9 @@ EXACT = [
     (audits.cost_restatement, audits_sql.COST_RESTATEMENT),
     (audits.customer_history_audit, audits_sql.CUSTOMER_HISTORY_AUDIT),
     (audits.customer_drift_audit, audits_sql.CUSTOMER_DRIFT_AUDIT),
+    (payments.allocated_revenue_by_method, payments_sql.ALLOCATED_REVENUE_BY_METHOD),
+    (payments.order_settlement, payments_sql.ORDER_SETTLEMENT),
+    (payments.receivables_aging, payments_sql.RECEIVABLES_AGING),
     (quality.source_ingest, quality_sql.SOURCE_INGEST),
     (quality.intake_typed_customers, quality_sql.INTAKE_TYPED_CUSTOMERS),
     (quality.intake_typed_lines, quality_sql.INTAKE_TYPED_LINES),
