@@ -36,6 +36,13 @@ def _statistics(spark: SparkSession, args: Namespace) -> DataFrame:
     return gather_statistics(TableStore(spark, args.warehouse), args.exact)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """List the stored tables with their rows, and the Parquet folders that other tools can read."""
+    store = TableStore(spark, args.warehouse)
+    for name in sorted(store):
+        print(f"{name}: {store.state(name).rows} rows", *store.folders(name), sep="\n  ")
+
+
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what each commit did, newest first."""
     return TableStore(spark, args.warehouse).log().orderBy("version", ascending=False)
@@ -46,5 +53,6 @@ COMMANDS: dict[str, Command] = {
     "verify": (_verify, ("--warehouse", "--output", *RESULT)),
     "inspect": (_inspect, ("audit", *LOAD, "--no-feeds", *RESULT)),
     "statistics": (_statistics, ("--warehouse", "--exact", *RESULT)),
+    "tables": (_tables, ("--warehouse",)),
     "log": (_log, ("--warehouse", *RESULT)),
 }

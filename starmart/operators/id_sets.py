@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def id_blocks(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def id_blocks(
+    rows: DataFrame, column: str, by: Sequence[str] = (), aggregates: Sequence[Column] = ()
+) -> DataFrame:
     """One row per ``block`` of 64 ids, with a bit in ``present`` for each id that occurs.
 
-    ``row_count`` counts the block's rows. Null ids form a null block.
+    ``row_count`` counts the block's rows, beside any other ``aggregates``. Null ids form a null
+    block.
     """
     return rows.groupBy(*by, _block(column).alias("block")).agg(
-        F.bit_or(_bit(column)).alias("present"), F.count("*").alias("row_count")
+        F.bit_or(_bit(column)).alias("present"), F.count("*").alias("row_count"), *aggregates
     )
 
 

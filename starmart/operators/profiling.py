@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.id_sets import distinct_in_block, id_blocks
 from starmart.operators.joins import union_all
 from starmart.sources.tables import literal_table
 
@@ -16,6 +17,13 @@ from starmart.sources.tables import literal_table
 SKETCH_BITS = 14
 
 _LABELS = ["table_name", "column_name"]
+_PROFILE_OF_TALLIES = (
+    "sum(row_count) AS row_count",
+    "sum(row_count) FILTER (WHERE low IS NULL) AS null_count",
+    "sum(distinct_count) AS distinct_count",
+    "string(min(low)) AS min_value",
+    "string(max(high)) AS max_value",
+)
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -31,20 +39,13 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             label = labels.index((name, column))
             cells[kind][name].append(f"struct({label} AS label, `{column}` AS value)")
 
-    def describe(alike: Mapping[str, list[str]]) -> DataFrame:
+    def describe(kind: str, alike: Mapping[str, list[str]]) -> DataFrame:
         values = union_all(
             tables[name].selectExpr(f"inline(array({', '.join(alike[name])}))") for name in alike
         )
-        counted = values.groupBy("label", "value").agg(F.count("*").alias("copies"))
-        return counted.groupBy("label").agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("string(min(value)) AS min_value"),
-            F.expr("string(max(value)) AS max_value"),
-        )
+        return _tallied(values, kind).groupBy("label").agg(*map(F.expr, _PROFILE_OF_TALLIES))
 
-    found = union_all(map(describe, cells.values()))
+    found = union_all(describe(kind, alike) for kind, alike in cells.items())
     columns = literal_table(
         found.sparkSession,
         [(index, *label) for index, label in enumerate(labels)],
@@ -53,21 +54,23 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.join(found, "label", "left").drop("label").fillna(0)
 
 
-def estimated_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Like ``exact_profile`` with estimated distinct counts: one scan, and only sketches move."""
+def estimated_profile(tables: Mapping[str, DataFrame], value_range: bool = True) -> DataFrame:
+    """Like ``exact_profile`` with estimated distinct counts: one scan, and only sketches move.
+
+    Without ``value_range`` there is no least and greatest value, which halves the work.
+    """
 
     def describe(column: str) -> Column:
         estimate = f"hll_sketch_estimate({distinct_sketch(column, SKETCH_BITS)})"
-        return F.expr(
-            f"""struct(
-                '{column}' AS column_name,
-                count(*) AS row_count,
-                count(*) - count(`{column}`) AS null_count,
-                least({estimate}, count(`{column}`)) AS distinct_count,
-                string(min(`{column}`)) AS min_value,
-                string(max(`{column}`)) AS max_value
-            )"""
-        )
+        figures = [
+            f"'{column}' AS column_name",
+            "count(*) AS row_count",
+            f"count(*) - count(`{column}`) AS null_count",
+            f"least({estimate}, count(`{column}`)) AS distinct_count",
+        ]
+        if value_range:
+            figures += [f"string({end}(`{column}`)) AS {end}_value" for end in ("min", "max")]
+        return F.expr(f"struct({', '.join(figures)})")
 
     return union_all(
         rows.agg(F.array(*map(describe, rows.columns)).alias("columns")).select(
@@ -102,3 +105,15 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float) -> DataFrame:
         for name, rows in tables.items()
     )
     return candidates.where(F.col("count_estimate") >= F.col("row_count") * (0.75 * share))
+
+
+def _tallied(values: DataFrame, kind: str) -> DataFrame:
+    """Disjoint sets of each label's values. Ids go 64 to a set, since few of them are equal."""
+    if kind == "bigint":
+        ends = F.min("value").alias("low"), F.max("value").alias("high")
+        blocks = id_blocks(values, "value", ["label"], ends)
+        return blocks.withColumn("distinct_count", distinct_in_block())
+    counted = values.groupBy("label", "value").agg(F.count("*").alias("row_count"))
+    return counted.selectExpr(
+        "*", "value AS low", "value AS high", "nvl2(value, 1, 0) AS distinct_count"
+    )

@@ -6,7 +6,9 @@ for each piece. A sample decides only which keys are treated so; the join's resu
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +62,18 @@ def find_salt(origin: DataFrame | None, key: str, partners: DataFrame) -> Salt |
     """
     if origin is None:
         return None
-    spark, keys = origin.sparkSession, origin.select(key)
-    size, limit = _planned_bytes(keys), _broadcast_limit(spark)
+    spark = origin.sparkSession
+    size, limit = _planned_bytes(origin.select(key)), _broadcast_limit(spark)
     if size <= min(limit, SMALL_KEYS_BYTES) or _planned_bytes(partners) <= limit:
         return None
-    tasks = _shuffle_partitions(spark)
-    sample = keys.sample(max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, SAMPLE_BYTES)), seed=0)
-    hot_values = _values_above(sample, share=1 / tasks)
+    return _sampled_salt(origin, key, size, _shuffle_partitions(spark))
+
+
+@lru_cache(maxsize=8)
+def _sampled_salt(origin: DataFrame, key: str, size: int, tasks: int) -> Salt | None:
+    """Salt the keys with more than one task's share. Joins on the same column share the scan."""
+    fraction = max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, SAMPLE_BYTES))
+    hot_values = _values_above(origin.select(key).sample(fraction, seed=0), share=1 / tasks)
     # Several pieces per task even out the tasks to which they happen to be hashed.
     return Salt(key, hot_values, origin.columns[0], 4 * tasks) if hot_values else None
 
@@ -81,12 +88,16 @@ def _values_above(sample: DataFrame, share: float) -> tuple[int | str, ...]:
 
 
 def _planned_bytes(rows: DataFrame) -> int:
+    """The size by which Spark decides on a broadcast, as ``explain("cost")`` shows it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp])?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jconf.numShufflePartitions()
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

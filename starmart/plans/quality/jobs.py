@@ -94,8 +94,7 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_column_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every source column, in one scan per table."""
     sources = SourceFolder(spark, source_dir)
-    profile = estimated_profile({table.name: sources[table.name] for table in SOURCE_TABLES})
-    counts = profile.drop("min_value", "max_value")
+    counts = estimated_profile({t.name: sources[t.name] for t in SOURCE_TABLES}, value_range=False)
     return counts.withColumnRenamed("distinct_count", "distinct_estimate")
 
 

@@ -30,8 +30,20 @@ class SourcesOn(Mapping[str, DataFrame]):
 
     def __init__(self, sources: Sources, day: date) -> None:
         self._sources, self._day = sources, day
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._as_seen(name)
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return (table.name for table in SOURCE_TABLES)
+
+    def __len__(self) -> int:
+        return len(SOURCE_TABLES)
+
+    def _as_seen(self, name: str) -> DataFrame:
         base = self._sources[name]
         if name in _WHOLE_ROW_FEEDS:
             return current_rows(base, self._updates(_WHOLE_ROW_FEEDS[name]), INPUT_TABLES[name].key)
@@ -41,11 +53,5 @@ class SourcesOn(Mapping[str, DataFrame]):
             return base.where(F.col(_ARRIVAL_COLUMNS[name]) < day_literal(self._day))
         return base
 
-    def __iter__(self) -> Iterator[str]:
-        return (table.name for table in SOURCE_TABLES)
-
-    def __len__(self) -> int:
-        return len(SOURCE_TABLES)
-
     def _updates(self, feed: str) -> DataFrame:
         return changed_before(self._sources[feed], self._day)

@@ -114,8 +114,9 @@ def load_facts(
     The keys come from the committed dimensions; ``verify`` also tests the written files against
     them before the commit, at the cost of one more scan.
     """
-    builder = FactBuilder.of(store, sources)
-    candidates = builder.candidates(sources["order_items"], loaded_lines(store))
+    preparations = lambda: FactBuilder.of(store, sources), lambda: loaded_lines(store)
+    builder, loaded = run_together(store.spark, lambda prepare: prepare(), preparations)
+    candidates = builder.candidates(sources["order_items"], loaded)
     facts, rejects = stage_facts(store, candidates, day, policy.strict)
     if verify:
         require_parents(FACT_SALES, store.read_staged(facts), store)

@@ -65,6 +65,7 @@ def test_a_warehouse_is_kept_up_looked_into_and_inspected(spark, tmp_path, run):
     ):
         assert run(command)[0] == 0
 
+    assert "fact_sales_sliced: 2 rows" in run(f"tables {star}")[1]
     assert "87.70" in run(f"sql {star}", "SELECT sum(revenue) FROM monthly_summary")[1]
     assert "77.70" in run(f"facts {star} --order-id 2")[1]
     assert "77.70" not in run(f"report yearly_summary {star} --last-day 2024-12-31")[1]
