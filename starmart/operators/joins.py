@@ -2,8 +2,8 @@
 
 No broadcast is forced: Spark broadcasts a side only if its size allows. Beyond that, a join that is
 told the ``origin`` of its rows salts the keys that are hot there. The origin is the stored table in
-which the rows have their key, and they must still carry its first column, their id. Adaptive
-execution splits whatever unevenness is left.
+which the rows have their key, and they must still carry its first column, their id. A join without
+an origin is shaped so that adaptive execution can split it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
-from starmart.operators.skew import find_salt
+from starmart.operators.skew import Salt, find_salt
 
 # Versions that last longer than this are few per key; shorter ones are looked up by month.
 BRIEF_VERSION_DAYS = 31
@@ -39,17 +39,19 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if salt := find_salt(origin, keys[0], table):
-        salted = lookup(salt.split(rows), salt.repeat(table), [*keys, salt.column], how)
+    if origin is None:
+        return _splittable(rows.join(_splittable(table, keys[0]), keys, how), keys[0])
+    if salt := _salt(rows, origin, keys[0], table):
+        salted = salt.split(rows).join(salt.repeat(table), [*keys, salt.column], how)
         return salted.drop(salt.column)
-    return _splittable(rows.join(_splittable(table, keys[0]), keys, how), keys[0])
+    return rows.join(table, keys, how)
 
 
 def join_many_to_many(
     left: DataFrame, right: DataFrame, on: str, *, left_origin: DataFrame, right_origin: DataFrame
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
-    if salt := find_salt(right_origin, on, left):
+    if salt := _salt(right, right_origin, on, left):
         salted = lookup(salt.repeat(left), salt.split(right), [on, salt.column], origin=left_origin)
         return salted.drop(salt.column)
     return lookup(left, right, on, origin=left_origin)
@@ -83,7 +85,7 @@ def join_valid_at(
     that touch the row's own month. Adaptive execution drops the second join if none is brief.
     """
     kept, carried, keys = rows.columns, [name for name in versions.columns if name != on], [on]
-    if salt := find_salt(origin, on, versions):
+    if origin is not None and (salt := _salt(rows, origin, on, versions)):
         rows, versions, keys = salt.split(rows), salt.repeat(versions), [on, salt.column]
 
     length = "datediff(valid_to, valid_from)"
@@ -105,6 +107,13 @@ def join_valid_at(
     return matched if how == "left" else matched.where("valid_from IS NOT NULL")
 
 
+def _salt(rows: DataFrame, origin: DataFrame, key: str, partners: DataFrame) -> Salt | None:
+    """A missing id fails at any size, and not only on the day that a key turns hot."""
+    if origin.columns[0] not in rows.columns:
+        raise ValueError(f"the rows lack {origin.columns[0]}, the first column of their origin")
+    return find_salt(origin, key, partners)
+
+
 def _splittable(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, but the planner no longer knows them to be partitioned by ``key``.
 

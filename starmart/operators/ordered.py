@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize_counting
 
 _SLICE = "_slice"
 
@@ -32,9 +32,9 @@ def running(
     to and including each row, the latter the value in the row before.
     """
     sums, previous = sums or {}, previous or {}
-    sliced = _sliced(rows, [*by, *order])
+    sliced, to_carry = _sliced(rows, [*by, *order])
 
-    summary = sliced.groupBy(_SLICE, *by).agg(
+    summary = to_carry.groupBy(_SLICE, *by).agg(
         F.count("*").alias("_rows"),
         *[F.sum(column).alias(name) for name, column in sums.items()],
         *[F.max_by(column, F.struct(*order)).alias(name) for name, column in previous.items()],
@@ -69,7 +69,7 @@ def ranked(
     Ties are cut into slices like any other rows, so a third of the rows may share one value.
     """
     value = F.col(measure)
-    sliced = _sliced(rows, [*by, value.desc(), *tiebreak])
+    sliced, to_carry = _sliced(rows, [*by, value.desc(), *tiebreak])
 
     inside = Window.partitionBy(_SLICE, *by).orderBy(value.desc())
     in_full_order = Window.partitionBy(_SLICE, *by).orderBy(value.desc(), *tiebreak)
@@ -82,7 +82,7 @@ def ranked(
         "row_num": _plus(carried["rows"], F.row_number().over(in_full_order)),
         "cumulative": _plus(carried["total"], F.sum(value).over(inside)) + value * tied_after,
     }
-    carries = _rank_carries(sliced, by, measure)
+    carries = _rank_carries(to_carry, by, measure)
     return _with_carry(sliced, carries, by).withColumns(added).select(*rows.columns, *added)
 
 
@@ -97,9 +97,14 @@ def top_ranked(rows: DataFrame, by: Sequence[str], measure: str, places: int) ->
     return best.withColumn("rnk", F.col("rnk").cast("bigint"))
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut points come from a sample, so the slices are written once for all readers to agree."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their slice, and those to work out carries from: none if there is one slice.
+
+    Cut points come from a sample, so the slices are written once for all readers to agree.
+    """
+    numbered = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, counts = materialize_counting(numbered, beyond_first=F.col(_SLICE) > 0)
+    return sliced, sliced if counts["beyond_first"] else sliced.where("false")
 
 
 def _rank_carries(sliced: DataFrame, by: Sequence[str], measure: str) -> DataFrame:

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 
+# Far more than the relative error of a few steps in doubles.
+_DOUBLE_ERROR = 1e-9
+
 
 def score_series(rows: DataFrame, by: Sequence[str], measure: str, limit: int = 2) -> DataFrame:
     """Score groups whose size the calendar bounds, such as the days of a store's year."""
     group = Window.partitionBy(*by)
     moments = {name: moment.over(group) for name, moment in _moments(measure).items()}
-    return _scored(rows.withColumns(moments), rows.columns, measure, limit)
+    return _scored(_with_deviation(rows.withColumns(moments)), rows.columns, measure, limit)
 
 
 def score_groups(rows: DataFrame, by: Sequence[str], measure: str, limit: int = 2) -> DataFrame:
@@ -29,8 +32,8 @@ def score_groups(rows: DataFrame, by: Sequence[str], measure: str, limit: int =
     ``rows`` is read more than once, and its first column must identify a row.
     """
     moments = [moment.alias(name) for name, moment in _moments(measure).items()]
-    described = lookup(rows, rows.groupBy(*by).agg(*moments), by, origin=rows)
-    return _scored(described, rows.columns, measure, limit)
+    groups = _with_deviation(rows.groupBy(*by).agg(*moments))
+    return _scored(lookup(rows, groups, by, origin=rows), rows.columns, measure, limit)
 
 
 def _moments(measure: str) -> dict[str, Column]:
@@ -45,34 +48,39 @@ def _moments(measure: str) -> dict[str, Column]:
     }
 
 
-def _scored(rows: DataFrame, kept: Sequence[str], measure: str, limit: int) -> DataFrame:
-    """Decide in exact decimals, since small groups do land right on the limit.
-
-    Doubles take over only where the products outgrow 38 digits.
-    """
+def _with_deviation(moments: DataFrame) -> DataFrame:
+    """Add ``mean``, ``deviation`` and ``_spread``, which is the exact variance times n(n - 1)."""
     size, whole = F.col("group_size"), F.col("group_sum")
     squares = F.when(F.col("_squared") == size, F.col("_squares"))
-    # The distance from the mean times n, and the variance times n(n - 1).
-    exact = rows.withColumns(
+    spread = F.try_subtract(_product(size, squares), _product(whole, whole))
+    n = size.cast("double")
+    variance = F.try_divide(F.col("_spread").cast("double"), n * (n - 1))
+    return moments.withColumn("_spread", spread).withColumns(
         {
-            "_distance": F.abs(size * F.col(measure) - whole),
-            "_spread": F.try_subtract(_product(size, squares), _product(whole, whole)),
+            "mean": F.try_divide(whole.cast("double"), n),
+            "deviation": F.sqrt(F.coalesce(variance, "_variance", F.lit(0.0))),
         }
     )
-    distance, spread, n = F.col("_distance"), F.col("_spread"), size.cast("double")
-    variance = F.coalesce(F.try_divide(spread.cast("double"), n * (n - 1)), "_variance", F.lit(0.0))
-    deviation = F.sqrt(variance)
-    z_score = F.try_divide(distance.cast("double"), n * deviation)
-    beyond = _product(distance, distance, size - 1) > _product(spread, size, F.lit(limit**2))
-    return exact.select(
-        *kept,
-        size,
-        whole,
-        F.try_divide(whole.cast("double"), n).alias("mean"),
-        deviation.alias("deviation"),
-        z_score.alias("z_score"),
-        F.coalesce(beyond, z_score > limit, F.lit(False)).alias("is_outlier"),
-    )
+
+
+def _scored(rows: DataFrame, kept: Sequence[str], measure: str, limit: int) -> DataFrame:
+    """Small groups do land right on the limit, so exact decimals decide what is an outlier.
+
+    Doubles clear the many values well inside it, and take over where products outgrow 38 digits.
+    """
+    size, whole = F.col("group_size"), F.col("group_sum")
+    # The distance from the mean, times n.
+    distance = F.abs(size * F.col(measure) - whole)
+    z_score = F.try_divide(distance.cast("double"), size * F.col("deviation"))
+    allowed = _product(F.col("_spread"), size, F.lit(limit**2))
+    beyond = _product(distance, distance, size - 1) > allowed
+
+    mean, reach = F.col("mean"), limit * F.col("deviation")
+    margin = reach - F.abs(F.col(measure).cast("double") - mean)
+    clearly_inside = margin > _DOUBLE_ERROR * (F.abs(mean) + reach)
+    is_outlier = F.coalesce(F.when(clearly_inside, False), beyond, z_score > limit, F.lit(False))
+    scored = rows.withColumns({"z_score": z_score, "is_outlier": is_outlier})
+    return scored.select(*kept, size, whole, mean, "deviation", "z_score", "is_outlier")
 
 
 def _product(*factors: Column) -> Column:

@@ -32,7 +32,7 @@ class Salt:
     """How the rows of the ``hot_values`` of a ``key`` are spread over ``pieces``."""
 
     key: str
-    hot_values: tuple[int | str, ...]
+    hot_values: tuple[int | str | None, ...]
     row_id: str
     pieces: int
 
@@ -42,8 +42,12 @@ class Salt:
         return f"_salt_{self.row_id}"
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one piece. That depends on its id alone, so retried tasks agree."""
-        return rows.withColumn(self.column, F.pmod(F.hash(self.row_id), self._piece_count()))
+        """Put each row into one piece. That depends on its id alone, so retried tasks agree.
+
+        Rows without a key have no partners, so they can be spread at no cost.
+        """
+        count = F.when(F.isnull(self.key), self.pieces).otherwise(self._piece_count())
+        return rows.withColumn(self.column, F.pmod(F.hash(self.row_id), count))
 
     def repeat(self, partners: DataFrame) -> DataFrame:
         """Put each row into every piece of its key."""
@@ -54,14 +58,12 @@ class Salt:
         return F.when(F.col(self.key).isin(*self.hot_values), self.pieces).otherwise(1)
 
 
-def find_salt(origin: DataFrame | None, key: str, partners: DataFrame) -> Salt | None:
+def find_salt(origin: DataFrame, key: str, partners: DataFrame) -> Salt | None:
     """The salt for joining rows of ``origin`` to ``partners``, or None if they need none.
 
     The first column of ``origin`` must identify its rows. Nothing is read if ``origin`` is small,
     or if ``partners`` is small enough for Spark to broadcast. Otherwise this scans the key column.
     """
-    if origin is None:
-        return None
     spark = origin.sparkSession
     size, limit = _planned_bytes(origin.select(key)), _broadcast_limit(spark)
     if size <= min(limit, SMALL_KEYS_BYTES) or _planned_bytes(partners) <= limit:
@@ -78,13 +80,12 @@ def _sampled_salt(origin: DataFrame, key: str, size: int, tasks: int) -> Salt |
     return Salt(key, hot_values, origin.columns[0], 4 * tasks) if hot_values else None
 
 
-def _values_above(sample: DataFrame, share: float) -> tuple[int | str, ...]:
+def _values_above(sample: DataFrame, share: float) -> tuple[int | str | None, ...]:
     """The values that hold more than ``share`` of a single column. The rollup adds the total."""
-    counted = sample.toDF("value").dropna().rollup("value").count()
-    frequent = counted.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    counts = dict(frequent.take(MAX_HOT_KEYS + 1))
-    sample_size = counts.pop(None, 0)
-    return tuple(value for value, count in counts.items() if count > share * sample_size)
+    counted = sample.toDF("value").rollup("value").agg(F.grouping("value"), F.count("*").alias("n"))
+    top = counted.where(F.col("n") >= MIN_SAMPLED_ROWS).orderBy(F.desc("n")).take(MAX_HOT_KEYS + 1)
+    least = share * sum(count for _, is_total, count in top if is_total)
+    return tuple(value for value, is_total, count in top if count > least and not is_total)
 
 
 def _planned_bytes(rows: DataFrame) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from starmart.plans.audits.costs import cost_history, restated_costs
 from starmart.plans.audits.customers import drifted_values, history_fault_counts
 from starmart.plans.audits.loads import payment_fanout, reconcile_load, stale_orders
+from starmart.plans.warehouse.policy import LoadPolicy
 from starmart.plans.warehouse.star import StoredStar
 from starmart.sources.store import TableStore
 from starmart.sources.tables import Sources
@@ -18,16 +19,17 @@ from starmart.sources.tables import Sources
 
 @dataclass(frozen=True)
 class Audited:
-    """A warehouse, its sources with their change feeds, and what a load on ``day`` has ``seen``."""
+    """A warehouse, its sources and feeds, and its last load: what it saw, when, by which rules."""
 
     store: TableStore
     sources: Sources
     seen: Sources
     day: date
+    policy: LoadPolicy
 
 
 AUDITS: dict[str, Callable[[Audited], DataFrame]] = {
-    "load_reconciliation": lambda it: reconcile_load(it.store["fact_sales"], it.seen),
+    "load_reconciliation": lambda it: reconcile_load(it.store["fact_sales"], it.seen, it.policy),
     "stale_facts_audit": lambda it: stale_orders(it.store["fact_sales"], it.sources),
     "payment_fanout_audit": lambda it: payment_fanout(StoredStar(it.store)),
     "cost_restatement": lambda it: restated_costs(StoredStar(it.store), cost_history(it.sources)),

@@ -85,7 +85,7 @@ def foreign_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
     parsed = records.records(intake).select(
         "intake_id", "target_table", _key_value(), linked.alias("links")
     )
-    parsed = materialize(parsed)
+    parsed = materialize(parsed.distinct())
     wanted = parsed.select("intake_id", "target_table", F.inline("links")).dropna()
 
     parent_names = {field.parent for table in SOURCE_TABLES for field in table.foreign_keys}
@@ -93,7 +93,7 @@ def foreign_key_faults(intake: DataFrame, sources: Sources) -> DataFrame:
     known = union_all([stored, parsed.select(*_KEY).distinct()]).toDF("parent_table", "missing_id")
     parent = ["missing_id", "parent_table"]
     orphans = lookup(wanted, narrowed(known, wanted, parent), parent, "left_anti", origin=wanted)
-    return orphans.select(*wanted.columns).distinct()
+    return orphans.select(*wanted.columns)
 
 
 def shared_values(intake: DataFrame, stored: DataFrame, table: Table, column: str) -> DataFrame:

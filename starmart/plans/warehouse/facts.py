@@ -90,9 +90,8 @@ class FactBuilder:
     def candidates(self, lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
         """One row per line and payment whose dimension rows all exist.
 
-        Lines whose ids are in the blocks ``loaded`` are skipped.
-        ``fault`` is null, or names the first rule of the fact table that the row breaks:
-        ``outside_calendar``, ``bad_quantity`` or ``overflow``.
+        Lines whose ids are in the blocks ``loaded`` are skipped. ``fault`` is null, or names the
+        first rule that the row breaks: ``outside_calendar``, ``bad_quantity`` or ``overflow``.
         """
         pending = lines if loaded is None else without_ids(lines, "item_id", loaded)
         costed = lookup(pending, self.products, "product_id", origin=lines)

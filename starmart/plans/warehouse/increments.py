@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from starmart.model.star_tables import FACT_SALES, LOADED_LINES
 from starmart.operators.id_sets import id_blocks
+from starmart.sources.maintenance import merge_small_appends
 from starmart.sources.store import Change, TableStore
 
 
@@ -45,6 +46,7 @@ def loaded_lines(store: TableStore) -> DataFrame:
 
     store.create(LOADED_LINES)
     catch_up(store, LOADED_LINES.name, stage)
+    merge_small_appends(store, LOADED_LINES.name)
     return store.read(LOADED_LINES.name)
 
 

@@ -69,10 +69,9 @@ class SourceStar(Star):
     def facts(self, *columns: str) -> DataFrame:
         lines, payments = self._sources["order_items"], self._sources["payments"]
         paid = lookup(self._payments(columns), self._orders(columns), "order_id", origin=payments)
-        sold = join_many_to_many(
-            self._lines(), paid, "order_id", left_origin=lines, right_origin=payments
-        )
-        return _with_amounts(self._with_products(sold)).select(*columns)
+        costed = self._with_products(self._lines())
+        sold = join_many_to_many(costed, paid, "order_id", left_origin=lines, right_origin=payments)
+        return _with_amounts(sold).select(*columns)
 
     def lines(self, *attributes: str) -> DataFrame:
         sold = self._with_orders(self._lines(), self._counted_orders(attributes))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from starmart.sources.files import Folder
 from starmart.sources.layout import Layout, stage_laid_out
-from starmart.sources.store import TableStore
+from starmart.sources.store import Change, Segment, TableStore
+
+# Folders with fewer rows than this are merged once a table has more than this many of them.
+SMALL_FOLDER_ROWS = 10_000_000
+MAX_SMALL_FOLDERS = 50
 
 
 def compact(store: TableStore, name: str, layout: Layout | None = None) -> None:
@@ -14,15 +19,16 @@ def compact(store: TableStore, name: str, layout: Layout | None = None) -> None:
 
     With a ``layout``, the separately sorted appends become one sorted whole.
     """
-    state = store.state(name)
-    if len(state.segments) < 2:
-        return
-    if layout:
-        change = stage_laid_out(store, name, store.read(name), layout)
-    else:
-        change = store.stage(name, store.read(name).hint("rebalance"))
-    segments = tuple(replace(segment, max_key=state.last_key) for segment in change.segments)
-    store.commit(replace(change, schema=state.schema, segments=segments))
+    segments = store.state(name).segments
+    if len(segments) > 1:
+        _merge(store, name, segments, layout)
+
+
+def merge_small_appends(store: TableStore, name: str) -> None:
+    """Keep a table that gains a folder every minute quick to open. Large folders stay as is."""
+    small = [segment for segment in store.state(name).segments if segment.rows < SMALL_FOLDER_ROWS]
+    if len(small) > MAX_SMALL_FOLDERS:
+        _merge(store, name, small)
 
 
 def unused_folders(store: TableStore, kept_versions: int = 1) -> list[str]:
@@ -43,3 +49,18 @@ def unused_folders(store: TableStore, kept_versions: int = 1) -> list[str]:
     tables = Folder(store.spark, f"{store.root}/tables").entries()
     written = [folder for table in tables for folder in Folder(store.spark, table).entries()]
     return sorted(set(written) - needed)
+
+
+def _merge(
+    store: TableStore, name: str, segments: Sequence[Segment], layout: Layout | None = None
+) -> None:
+    state = store.state(name)
+    rows = store.read_staged(Change(name, state.schema, tuple(segments)))
+    if layout:
+        written = stage_laid_out(store, name, rows, layout)
+    else:
+        written = store.stage(name, rows.hint("rebalance"))
+    max_key = max(segment.max_key for segment in segments)
+    merged = [replace(segment, max_key=max_key) for segment in written.segments]
+    kept = [segment for segment in state.segments if segment not in segments]
+    store.commit(Change(name, state.schema, (*kept, *merged)))

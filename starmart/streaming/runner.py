@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.errors import LostCheckpointError
 from starmart.model.schema import Table
 from starmart.sources.files import Folder
+from starmart.sources.maintenance import merge_small_appends
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import reading_schema
 
@@ -49,7 +50,10 @@ def start_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.state(table).marks.get("batch_id", -1):
             progress = store.unchanged(table).marked(checkpoint=checkpoint, batch_id=batch_id)
-            store.commit(progress, *stage_batch(batch))
+            changes = stage_batch(batch)
+            store.commit(progress, *changes)
+            for change in changes:
+                merge_small_appends(store, change.table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -27,19 +27,32 @@ def test_only_hot_keys_are_salted_and_only_if_neither_side_is_small(spark, unbro
     assert find_salt(many, "key", partners=few) is None
     assert find_salt(few, "key", partners=many) is None
 
-    even, empty = keyed(unbroadcast, "line", 9_000, hot="NULL"), keyed(unbroadcast, "line", 0, 7)
+    even, empty = keyed(unbroadcast, "line", 9_000, hot="id"), keyed(unbroadcast, "line", 0, 7)
     assert find_salt(even, "key", partners=even) is None
     assert find_salt(empty, "key", partners=even) is None
 
 
-def test_no_task_gets_all_rows_of_a_hot_key(unbroadcast):
-    lines, table = keyed(unbroadcast, "line", 30_000, hot=7), unbroadcast.range(100).toDF("key")
+@pytest.mark.parametrize(("hot", "how"), [(7, "inner"), ("NULL", "left")])
+def test_no_task_gets_all_rows_of_a_hot_key(unbroadcast, hot, how):
+    lines, table = keyed(unbroadcast, "line", 30_000, hot), unbroadcast.range(100).toDF("key")
     with settings(unbroadcast, WITHOUT_ADAPTIVE_HELP):
-        assert largest_share(lookup(lines, table, "key")) > 1 / 3
-        assert largest_share(lookup(lines, table, "key", origin=lines)) < 1 / 5
+        assert largest_share(lookup(lines, table, "key", how)) > 1 / 3
+        assert largest_share(lookup(lines, table, "key", how, origin=lines)) < 1 / 5
 
 
-@pytest.mark.parametrize("hot", [7, 99], ids=["with partners", "without"])
+def test_a_join_without_hot_keys_keeps_the_partitioning_it_finds(unbroadcast, capsys):
+    lines = keyed(unbroadcast, "line", 9_000, hot="id")
+    lookup(lines, lines.groupBy("key").count(), "key", origin=lines).groupBy("key").sum().explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_rows_without_their_id_are_refused_even_if_they_are_few(spark):
+    lines = keyed(spark, "line", 9, hot=7)
+    with pytest.raises(ValueError, match="lack line"):
+        lookup(lines.drop("line"), lines, "key", origin=lines)
+
+
+@pytest.mark.parametrize("hot", [7, 99, "NULL"], ids=["with partners", "without", "null"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(unbroadcast, how, hot):
     lines = keyed(unbroadcast, "line", 600, hot)

@@ -19,6 +19,7 @@ from starmart.model.source_tables import (
 from starmart.plans.warehouse.facts import FactBuilder
 from starmart.plans.warehouse.lifecycle import load_dimensions, refresh, reset_warehouse
 from starmart.plans.warehouse.policy import BUILD_DAY
+from starmart.sources import maintenance
 from starmart.sources.store import TableStore
 from starmart.streaming.intake import STAGING, screening_outcomes, start_screening
 from starmart.streaming.payments import start_pairing
@@ -87,6 +88,20 @@ def test_a_stream_and_a_refresh_never_load_the_same_line_twice(spark, store, arr
     assert rows_of(store.read("fact_sales"), "item_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_stream_merges_its_small_folders_and_leaves_large_ones(spark, store, arrive, monkeypatch):
+    monkeypatch.setattr(maintenance, "SMALL_FOLDER_ROWS", 4)
+    monkeypatch.setattr(maintenance, "MAX_SMALL_FOLDERS", 1)
+    sources = small_sources(spark, order_items=[line(key) for key in range(4)])
+    refresh(store, sources, [BUILD_DAY])
+    [large], builder = store.folders("fact_sales"), FactBuilder.of(store, sources)
+    for key in (4, 5, 6):
+        lines = arrive(ORDER_ITEMS, line(key - 1), line(key))
+        start_fact_load(lines, store, builder, BUILD_DAY).awaitTermination()
+
+    assert rows_of(store.read("fact_sales"), "item_id") == [(key,) for key in range(7)]
+    assert store.folders("fact_sales")[:-1] == [large]
+
+
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(store, arrive):
     store.create(STAGING)
     store.commit(store.unchanged(STAGING.name).marked(checkpoint="vanished", batch_id=7))
