@@ -6,9 +6,10 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.cli.options import LOAD, POLICY, RESULT, Command, policy_of, sources_seen
+from starmart.cli.options import CALENDAR, LOAD, RESULT, Command, sources_seen
 from starmart.plans.audits.catalog import AUDITS, Audited
 from starmart.plans.quality.audit import audit_sources, audit_star
+from starmart.plans.warehouse.policy import LoadPolicy
 from starmart.plans.warehouse.statistics import gather_statistics
 from starmart.sources.store import TableStore, open_sources
 
@@ -28,8 +29,8 @@ def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find out where a stored warehouse has gone stale or strayed from its sources."""
     store, sources = TableStore(spark, args.warehouse), open_sources(spark, args.source)
-    audited = Audited(store, sources, sources_seen(spark, args), args.day, policy_of(args))
-    return AUDITS[args.audit](audited)
+    policy = LoadPolicy(args.calendar_start, args.calendar_end)
+    return AUDITS[args.audit](Audited(store, sources, sources_seen(spark, args), args.day, policy))
 
 
 def _statistics(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -52,7 +53,7 @@ def _log(spark: SparkSession, args: Namespace) -> DataFrame:
 COMMANDS: dict[str, Command] = {
     "audit": (_audit, ("--source", "--output", *RESULT)),
     "verify": (_verify, ("--warehouse", "--output", *RESULT)),
-    "inspect": (_inspect, ("audit", *LOAD, *POLICY, "--no-feeds", *RESULT)),
+    "inspect": (_inspect, ("audit", *LOAD, *CALENDAR, "--no-feeds", *RESULT)),
     "statistics": (_statistics, ("--warehouse", "--exact", *RESULT)),
     "tables": (_tables, ("--warehouse",)),
     "log": (_log, ("--warehouse", *RESULT)),

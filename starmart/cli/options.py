@@ -35,9 +35,12 @@ LOAD = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--day": {**_DAY, "default": date.today(), "help": "load day (default: today)"},
 }
-POLICY = {
+CALENDAR = {
     "--calendar-start": {**_DAY, "default": DEFAULT_POLICY.calendar_start},
     "--calendar-end": {**_DAY, "default": DEFAULT_POLICY.calendar_end},
+}
+POLICY = {
+    **CALENDAR,
     "--no-backdating": {**_SWITCH, "help": "start a customer's history on their first load day"},
     "--first-payment-only": {**_SWITCH, "help": "one fact per line, not per line and payment"},
     "--strict": {**_SWITCH, "help": "fail the load instead of setting faulty facts aside"},

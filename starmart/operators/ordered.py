@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize_counting
+from starmart.sources.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -98,13 +98,15 @@ def top_ranked(rows: DataFrame, by: Sequence[str], measure: str, places: int) ->
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with their slice, and those to work out carries from: none if there is one slice.
+    """The rows with one slice per task, and those to work out carries from: none for one slice.
 
     Cut points come from a sample, so the slices are written once for all readers to agree.
     """
     numbered = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    sliced, counts = materialize_counting(numbered, beyond_first=F.col(_SLICE) > 0)
-    return sliced, sliced if counts["beyond_first"] else sliced.where("false")
+    seen = Observation()
+    sliced = materialize(numbered.observe(seen, F.max(_SLICE).alias("last")))
+    count = (seen.get["last"] or 0) + 1
+    return sliced.repartitionById(count, _SLICE), sliced if count > 1 else sliced.where("false")
 
 
 def _rank_carries(sliced: DataFrame, by: Sequence[str], measure: str) -> DataFrame:

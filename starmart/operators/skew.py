@@ -6,13 +6,20 @@ for each piece. A sample decides only which keys are treated so; the join's resu
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.logic import first_match
+
+KeyValue = int | str | None
+
 # The sample takes this share of a key column, or this many bytes of it if that is more.
 SAMPLE_SHARE = 0.01
 SAMPLE_BYTES = 16 * 1024
@@ -26,15 +33,17 @@ MIN_SAMPLED_ROWS = 10
 # One task copes with all rows of a key column that is smaller than this.
 SMALL_KEYS_BYTES = 2 * 1024**2
 
+# Pieces this much smaller than a task's share even out the tasks to which they are hashed.
+PIECES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Salt:
-    """How the rows of the ``hot_values`` of a ``key`` are spread over ``pieces``."""
+    """Into how many ``pieces`` the rows of each hot value of a ``key`` are split."""
 
     key: str
-    hot_values: tuple[int | str | None, ...]
     row_id: str
-    pieces: int
+    pieces: Mapping[KeyValue, int]
 
     @property
     def column(self) -> str:
@@ -46,7 +55,7 @@ class Salt:
 
         Rows without a key have no partners, so they can be spread at no cost.
         """
-        count = F.when(F.isnull(self.key), self.pieces).otherwise(self._piece_count())
+        count = F.when(F.isnull(self.key), self.pieces.get(None, 1)).otherwise(self._piece_count())
         return rows.withColumn(self.column, F.pmod(F.hash(self.row_id), count))
 
     def repeat(self, partners: DataFrame) -> DataFrame:
@@ -55,7 +64,11 @@ class Salt:
         return partners.withColumn(self.column, F.explode(every_piece))
 
     def _piece_count(self) -> Column:
-        return F.when(F.col(self.key).isin(*self.hot_values), self.pieces).otherwise(1)
+        values = defaultdict(list)
+        for value, count in self.pieces.items():
+            values[count].append(value)
+        cases = [(F.col(self.key).isin(values[count]), F.lit(count)) for count in values]
+        return first_match(cases, otherwise=F.lit(1))
 
 
 def find_salt(origin: DataFrame, key: str, partners: DataFrame) -> Salt | None:
@@ -73,19 +86,26 @@ def find_salt(origin: DataFrame, key: str, partners: DataFrame) -> Salt | None:
 
 @lru_cache(maxsize=8)
 def _sampled_salt(origin: DataFrame, key: str, size: int, tasks: int) -> Salt | None:
-    """Salt the keys with more than one task's share. Joins on the same column share the scan."""
+    """Split each key with more than one task's share in proportion to its rows.
+
+    All keys together then have a few pieces per task, which bounds the repeated partners. Powers of
+    two keep the expression short. Joins on the same column share the scan.
+    """
     fraction = max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, SAMPLE_BYTES))
-    hot_values = _values_above(origin.select(key).sample(fraction, seed=0), share=1 / tasks)
-    # Several pieces per task even out the tasks to which they happen to be hashed.
-    return Salt(key, hot_values, origin.columns[0], 4 * tasks) if hot_values else None
+    pieces = {
+        value: 2 ** math.ceil(math.log2(share * tasks * PIECES_PER_TASK))
+        for value, share in _largest_shares(origin.select(key).sample(fraction, seed=0)).items()
+        if share * tasks > 1
+    }
+    return Salt(key, origin.columns[0], pieces) if pieces else None
 
 
-def _values_above(sample: DataFrame, share: float) -> tuple[int | str | None, ...]:
-    """The values that hold more than ``share`` of a single column. The rollup adds the total."""
+def _largest_shares(sample: DataFrame) -> dict[KeyValue, float]:
+    """The commonest values of a single column with their shares. The rollup adds the total."""
     counted = sample.toDF("value").rollup("value").agg(F.grouping("value"), F.count("*").alias("n"))
     top = counted.where(F.col("n") >= MIN_SAMPLED_ROWS).orderBy(F.desc("n")).take(MAX_HOT_KEYS + 1)
-    least = share * sum(count for _, is_total, count in top if is_total)
-    return tuple(value for value, is_total, count in top if count > least and not is_total)
+    size = sum(count for _, is_total, count in top if is_total)
+    return {value: count / size for value, is_total, count in top if not is_total}
 
 
 def _planned_bytes(rows: DataFrame) -> int:

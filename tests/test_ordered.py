@@ -74,3 +74,9 @@ def test_unique_keys_are_new_and_leave_stored_ones_alone(rows):
     assert all(key == n + 1 if n < 100 else key > 100 for n, key in keys.items())
     with pytest.raises(OverflowError):
         with_unique_keys(rows, "key", 2**63 - 2)
+
+
+def test_every_slice_of_one_large_group_gets_a_task_of_its_own(spark):
+    numbered = running(spark.range(5_000), [], ["id"], position="place")
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.max("place")).collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,7 +23,7 @@ def largest_share(rows):
 
 def test_only_hot_keys_are_salted_and_only_if_neither_side_is_small(spark, unbroadcast):
     many, few = keyed(spark, "line", 900_000, hot=7), keyed(spark, "line", 900, hot=7)
-    assert find_salt(many, "key", partners=many).hot_values == (7,)
+    assert list(find_salt(many, "key", partners=many).pieces) == [7]
     assert find_salt(many, "key", partners=few) is None
     assert find_salt(few, "key", partners=many) is None
 
@@ -32,6 +32,16 @@ def test_only_hot_keys_are_salted_and_only_if_neither_side_is_small(spark, unbro
     assert find_salt(empty, "key", partners=even) is None
 
 
+def test_keys_are_split_in_proportion_to_their_rows(unbroadcast):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE id END AS key"
+    lines = unbroadcast.range(300_000).selectExpr("id AS line", key)
+    with settings(unbroadcast, {"spark.sql.shuffle.partitions": "150"}):
+        salt = find_salt(lines, "key", partners=lines)
+    assert salt.pieces == {-1: 512, -2: 64}
+    repeated = salt.repeat(unbroadcast.range(-2, 1).toDF("key"))
+    assert rows_of(repeated.groupBy("key").count()) == [(-2, 64), (-1, 512), (0, 1)]
+
+
 @pytest.mark.parametrize(("hot", "how"), [(7, "inner"), ("NULL", "left")])
 def test_no_task_gets_all_rows_of_a_hot_key(unbroadcast, hot, how):
     lines, table = keyed(unbroadcast, "line", 30_000, hot), unbroadcast.range(100).toDF("key")
