@@ -74,6 +74,7 @@ class FactBuilder:
     paid_orders: DataFrame
     products: DataFrame
     payments: DataFrame
+    for_batches: bool = False
 
     @classmethod
     def of(cls, store: TableStore, sources: Sources) -> FactBuilder:
@@ -85,7 +86,7 @@ class FactBuilder:
         """The same builder with its lookups computed once, for use on many batches of lines."""
         spark = self.products.sparkSession
         paid_orders, products = run_together(spark, materialize, (self.paid_orders, self.products))
-        return FactBuilder(paid_orders, products, payments=paid_orders)
+        return FactBuilder(paid_orders, products, payments=paid_orders, for_batches=True)
 
     def candidates(self, lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
         """One row per line and payment whose dimension rows all exist.
@@ -95,8 +96,10 @@ class FactBuilder:
         """
         pending = lines if loaded is None else without_ids(lines, "item_id", loaded)
         costed = lookup(pending, self.products, "product_id", origin=lines)
+        # A small batch may be broadcast. The lines of a whole load stay spread over the writers.
+        paid_orders = self.paid_orders if self.for_batches else self.paid_orders.hint("merge")
         joined = join_many_to_many(
-            costed, self.paid_orders, "order_id", left_origin=lines, right_origin=self.payments
+            costed, paid_orders, "order_id", left_origin=lines, right_origin=self.payments
         )
         fault = (
             F.when(F.col("in_calendar").isNull(), "outside_calendar")
