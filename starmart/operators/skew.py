@@ -78,10 +78,10 @@ def find_salt(origin: DataFrame, key: str, partners: DataFrame) -> Salt | None:
     or if ``partners`` is small enough for Spark to broadcast. Otherwise this scans the key column.
     """
     spark = origin.sparkSession
-    size, limit = _planned_bytes(origin.select(key)), _broadcast_limit(spark)
-    if size <= min(limit, SMALL_KEYS_BYTES) or _planned_bytes(partners) <= limit:
+    size, limit = planned_bytes(origin.select(key)), _broadcast_limit(spark)
+    if size <= min(limit, SMALL_KEYS_BYTES) or planned_bytes(partners) <= limit:
         return None
-    return _sampled_salt(origin, key, size, _shuffle_partitions(spark))
+    return _sampled_salt(origin, key, size, shuffle_partitions(spark))
 
 
 @lru_cache(maxsize=8)
@@ -108,7 +108,7 @@ def _largest_shares(sample: DataFrame) -> dict[KeyValue, float]:
     return {value: count / size for value, is_total, count in top if not is_total}
 
 
-def _planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> int:
     """The size by which Spark decides on a broadcast, as ``explain("cost")`` shows it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -119,6 +119,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
