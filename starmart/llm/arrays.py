@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of spans in order of start: the first of each run that overlaps or touches, and its end."""
+    reach = np.maximum.accumulate(ends)
+    firsts = np.flatnonzero(starts > np.append(-1, reach[:-1])[: len(starts)])
+    return firsts, np.maximum.reduceat(ends, firsts)
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``. A heavier element is a slice by itself."""
     totals, start = offsets_of(weights), 0
@@ -71,6 +78,15 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to polynomial hashes, equal for spans of equal values."""
+    powers = np.cumprod(np.full(len(values) + 1, GOLDEN))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    powers *= np.uint64(pow(int(GOLDEN), -len(values), 2**64))
+    return lambda starts, ends: (sums[ends] - sums[starts]) * powers[::-1][starts]
+
+
 def eight_byte_words(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """A view of the eight bytes that start at each position, as one number."""
     return np.ndarray(max(len(data) - 7, 0), f"{byte_order}u8", data, strides=(1,))

@@ -5,13 +5,12 @@ The functions that are passed in return a dict of columns, which are cast to the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -63,14 +62,27 @@ def map_chunks(
     return map_tasks(rows, lambda batches: map(function, chunks(batches, size)), schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Call ``function`` on every group as one batch. The caller must bound the groups' sizes."""
+    make = batch_maker(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.table(make(function(group.combine_chunks().to_batches()[0])))
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
 def text_function(
-    function: Callable[[pa.Array], Columns], schema: str, size: int = CHUNK_BYTES
-) -> Callable[[Column], Column]:
-    """A column function from a text without nulls to a struct. Other columns stay in the JVM."""
+    function: Callable[..., Columns], schema: str, size: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """A column function from a text without nulls, and any further arguments, to a struct."""
     make = batch_maker(schema)
 
-    def apply(texts):
-        parts = chunks([pa.record_batch({"text": texts})], size)
-        return pa.concat_arrays([make(function(part["text"])).to_struct_array() for part in parts])
+    def apply(*arguments: pa.Array) -> pa.Array:
+        parts = slices_by_weight(pc.binary_length(arguments[0]).to_numpy(), size)
+        results = (function(*[values[part] for values in arguments]) for part in parts)
+        return pa.concat_arrays([make(result).to_struct_array() for result in results])
 
-    return F.arrow_udf(apply, DataType.fromDDL(schema), ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, DataType.fromDDL(schema))

@@ -16,8 +16,8 @@ BROADCAST_KEYS = 100_000
 # A key with fewer rows than this burdens no task.
 MIN_HOT_ROWS = 100
 
-# A set of at most this many ids, 32 MB of them, is broadcast.
-BROADCAST_IDS = 4_000_000
+# A table of at most this many numbers, 32 MB of them, is broadcast.
+BROADCAST_NUMBERS = 4_000_000
 
 # Spark's estimate for a plan without statistics, or with joins, can be any size above this.
 _UNKNOWN_BYTES = 2**50
@@ -61,10 +61,11 @@ def attach(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataF
     return rows.join(hot, key).unionByName(others)
 
 
-def id_set(ids: DataFrame) -> DataFrame:
-    """One column of ids for a semi or anti join, broadcast if they are counted to be few."""
-    stored, counts = materialize_counting(ids, rows=F.lit(True))
-    return F.broadcast(stored) if counts["rows"] <= BROADCAST_IDS else stored
+def join_side(numbers: DataFrame) -> DataFrame:
+    """A table of numbers, broadcast if it is counted to be small and shuffled otherwise."""
+    stored, counts = materialize_counting(numbers, total=F.lit(True))
+    is_small = counts["total"] * len(numbers.columns) <= BROADCAST_NUMBERS
+    return F.broadcast(stored) if is_small else stored
 
 
 def sample_texts(rows: DataFrame, limit: int, total: int) -> DataFrame:

@@ -8,11 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import pieces, sharding, url_filter
+from starmart.llm.decontamination.leaks import find_leaks
+from starmart.llm.frames import is_held_out
+from starmart.llm.language_model.scoring import score_texts, train_mixing_model
+from starmart.llm.language_model.unigrams import count_words, score_words
+from starmart.llm.near_copies.join import similarity_classes
+from starmart.llm.neighbours.search import nearest_neighbours
+from starmart.llm.repeats.removal import find_repeats
+from starmart.llm.toxicity.detector import score_toxicity, train_toxicity, with_labels
 from starmart.llm.url_filter import ALLOW, BLOCK, Rule
 from starmart.llm.warc import archives
 from starmart.sources.scratch import materialize, scratch_folder
 
+NEIGHBOURS = 20
+QUERY_SPACING = 20
 SHARDS = 16
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
 PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     Rule(ALLOW, "org"),
@@ -32,6 +44,18 @@ def piece_model_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return similarity_classes(read_corpus_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inner products found for every twentieth vector, among all the others."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return nearest_neighbours(vectors, queries, NEIGHBOURS)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and, as ``slot``, its place there. Shards have near-equal bytes.
 
@@ -63,6 +87,36 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under both models, which learn from nine in ten."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = is_held_out("doc_id", LANGUAGE_MODEL_FOLDS)
+    training = docs.where(~held_out)
+    baseline = score_words(docs, count_words(training))
+    return baseline.join(score_texts(docs, train_mixing_model(training)), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"],
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether and where it holds a passage of the benchmark."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    return find_leaks(read_corpus_table(spark, folder, "documents"), benchmark)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to earlier copies of 100-byte strings, and a digest of the rest."""
+    return find_repeats(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, and describe each record as it is read back from the files."""
     pages = read_corpus_table(spark, folder, "pages")
@@ -88,6 +142,20 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and offending spans, learned from the labels of four in five."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = is_held_out("doc_id", TOXICITY_FOLDS)
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
+    return score_toxicity(docs, train_toxicity(with_labels(docs, labels))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict: its rule's, or else that of models learned from the ruled pages."""
     return url_filter.judge_urls(read_corpus_table(spark, folder, "pages"), URL_RULES)
