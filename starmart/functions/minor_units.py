@@ -24,11 +24,12 @@ def to_minor_units(value: Column, kind: DecimalType) -> Column:
     return F.rint(value.try_cast(kind).cast("double") * 10**kind.scale).cast("bigint")
 
 
-def sum_minor_units(units: Column, kind: DecimalType) -> Column:
-    """The exact sum as a decimal of ``kind``.
-
-    The high and the low bits are added up apart, so the sum may outgrow a 64-bit integer.
-    """
-    high = F.sum(F.shiftright(units, _LOW_BITS)).cast(DecimalType(19, 0))
-    low = F.sum(units.bitwiseAND(2**_LOW_BITS - 1))
-    return ((high * 2**_LOW_BITS + low) * Decimal(1).scaleb(-kind.scale)).cast(kind)
+def halves(units: Column) -> tuple[Column, Column]:
+    """The high and the low bits. Added or multiplied apart, they may outgrow a 64-bit integer."""
+    return F.shiftright(units, _LOW_BITS), units.bitwiseAND(2**_LOW_BITS - 1)
+
+
+def sum_halves(high: Column, low: Column, kind: DecimalType) -> Column:
+    """The exact sum of some minor units, given as ``halves``, as a decimal of ``kind``."""
+    units = F.sum(high).cast(DecimalType(19, 0)) * 2**_LOW_BITS + F.sum(low)
+    return (units * Decimal(1).scaleb(-kind.scale)).cast(kind)

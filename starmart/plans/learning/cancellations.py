@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +22,9 @@ TRAITS = (*CUSTOMER_TRAITS, *STORE_TRAITS, *DATE_TRAITS)
 # The model always uses this trait. The others have to earn their place.
 BASE_TRAIT = "loyalty_tier"
 
-# The most frequent levels get a weight of their own. Any other counts as average, like a new one.
-WEIGHTED_LEVELS = 256
+# Each base level's rate moves this far towards the overall one. That keeps the levels in order,
+# and every risk strictly between 0 and 1.
+SHRINKAGE = 0.02
 
 
 def order_traits(sources: Sources) -> DataFrame:
@@ -48,54 +46,65 @@ def order_traits(sources: Sources) -> DataFrame:
 def cancellation_risk(orders: DataFrame, first: date, last: date) -> DataFrame:
     """Score the orders from ``first`` to ``last`` with a model of all earlier ones.
 
-    Orders with equal traits are counted into one weighted row, so the logistic regression runs over
-    a table that does not grow with the orders, and fits exactly as if it saw each of them.
+    The model adds up one effect per trait on the log-odds scale. It starts from the rate of each
+    level of ``BASE_TRAIT``, and takes in further traits, the most telling first, to explain what is
+    left. Orders with equal traits are counted into one row, and effects are tables that are
+    joined, so a trait may have any number of levels. A level never seen before has no effect.
     """
     day = F.col("order_date")
     known = orders.where((day < day_literal(first)) & F.col("is_cancelled").isNotNull())
-    cells = materialize(known.groupBy(*TRAITS, "is_cancelled").agg(F.count("*").alias("orders")))
+    counts = F.count("*").alias("orders"), F.sum("is_cancelled").alias("cancelled")
+    cells = materialize(known.groupBy(*TRAITS).agg(*counts))
     scored = orders.where(day.between(day_literal(first), day_literal(last)))
 
-    count, cancelled = cells.agg(F.sum("orders"), F.sum(_cancelled())).fillna(0).first()
+    count, cancelled = cells.agg(F.sum("orders"), F.sum("cancelled")).fillna(0).first()
+    rate = F.lit(cancelled / count if count else 0.0)
     if cancelled in (0, count):
-        risk = F.lit(cancelled / count if count else 0.0)
-    else:
-        risk = _fitted_risk(cells, _telling_traits(cells, count, cancelled / count), count)
-    return scored.select("order_id", "is_cancelled", risk.alias("risk"))
+        return scored.select("order_id", "is_cancelled", rate.alias("risk"))
 
+    own_rate = F.sum("cancelled") / F.sum("orders")
+    shift = _logit(own_rate + SHRINKAGE * (rate - own_rate)) - _logit(rate)
+    trait, effects = BASE_TRAIT, cells.groupBy(BASE_TRAIT).agg(shift.alias("effect"))
+    cells, scored = (rows.withColumn("logit", _logit(rate)) for rows in (cells, scored))
+    unused = list(TRAITS)
+    while trait:
+        unused.remove(trait)
+        scored = _with_effects(scored, effects, trait)
+        cells = materialize(_with_effects(cells, effects, trait))
+        trait, effects = _most_telling(cells, unused, count) if unused else (None, None)
+    return scored.select("order_id", "is_cancelled", _risk().alias("risk"))
 
-def _cancelled() -> Column:
-    return F.col("orders") * F.col("is_cancelled")
 
+def _most_telling(cells: DataFrame, traits: list[str], count: int) -> tuple[str | None, DataFrame]:
+    """The trait whose chi-squared most outweighs its levels by the Bayesian information criterion.
 
-def _telling_traits(cells: DataFrame, count: int, rate: float) -> list[str]:
-    """The traits whose chi-squared outweighs their levels by the Bayesian information criterion."""
+    Its effects are one Newton step under a unit normal prior, which holds back only rare levels.
+    """
+    expected = F.col("orders") * _risk()
     levels = (
-        cells.unpivot(["orders", "is_cancelled"], list(TRAITS), "trait", "level")
+        cells.unpivot(["orders", "cancelled", "logit"], traits, "trait", "level")
         .groupBy("trait", "level")
-        .agg(F.sum("orders").alias("orders"), F.sum(_cancelled()).alias("cancelled"))
+        .agg(
+            F.sum(F.col("cancelled") - expected).alias("excess"),
+            (F.sum(expected * (1 - _risk())) + 1).alias("variance"),
+        )
+        .withColumn("effect", F.col("excess") / F.col("variance"))
     )
-    expected = F.col("orders") * rate
-    chi_squared = F.sum((F.col("cancelled") - expected) ** 2 / (expected * (1 - rate)))
-    gain = chi_squared - (F.count("*") - 1) * math.log(count)
-    gains = dict(levels.groupBy("trait").agg(gain).collect())
-    return [trait for trait in TRAITS if trait == BASE_TRAIT or gains[trait] > 0]
+    gain = F.sum(F.col("excess") * F.col("effect")) - (F.count("*") - 1) * math.log(count)
+    gains = levels.groupBy("trait").agg(F.when(F.count("*") > 1, gain).otherwise(0.0)).collect()
+    best, trait = max((gain, trait) for trait, gain in gains)
+    effects = levels.where(F.col("trait") == trait).select(F.col("level").alias(trait), "effect")
+    return trait if best > 0 else None, effects
 
 
-def _fitted_risk(cells: DataFrame, traits: Sequence[str], count: int) -> Column:
-    """Fit the regression and return it as a plain expression over the traits.
+def _with_effects(rows: DataFrame, effects: DataFrame, trait: str) -> DataFrame:
+    shifted = F.col("logit") + F.coalesce("effect", F.lit(0.0))
+    return lookup(rows, effects, trait, "left").withColumn("logit", shifted).drop("effect")
 
-    The penalty is a unit normal prior on each weight, so it only holds back rare levels.
-    """
-    examples = cells.groupBy(F.array(*traits).alias("levels"), "is_cancelled").agg(
-        F.sum("orders").alias("orders")
-    )
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=WEIGHTED_LEVELS)
-    encoding = encoder.fit(examples)
-    model = LogisticRegression(
-        labelCol="is_cancelled", weightCol="orders", regParam=1 / count, standardization=False
-    ).fit(encoding.transform(examples))
-
-    weights = F.map_from_arrays(F.lit(encoding.vocabulary), F.lit(model.coefficients.tolist()))
-    effects = [F.coalesce(F.try_element_at(weights, F.col(name)), F.lit(0.0)) for name in traits]
-    return 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))
+
+def _logit(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
+
+
+def _risk() -> Column:
+    return 1 / (1 + F.exp(-F.col("logit")))

@@ -1,7 +1,8 @@
 """The measures of a fact that can be added up, and the ways to add them.
 
 What a fact gives to a measure is a whole number, its *part*: cents, thousandths of a unit, or a
-count. A null part stands for an amount that is too large. Parts become decimals in ``totals_of``.
+count. A null part stands for an amount that is too large. The part of many facts takes two columns,
+for its high and low bits. Parts become decimals in ``totals_of``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.minor_units import sum_minor_units, to_minor_units
+from starmart.functions.minor_units import halves, sum_halves, to_minor_units
 from starmart.model.schema import MONEY, MONEY_TOTAL, QUANTITY, QUANTITY_TOTAL
 from starmart.plans.warehouse.facts import AMOUNTS
 
@@ -43,13 +44,15 @@ def parts_of(facts: DataFrame, kept: Sequence[str], measures: Sequence[str]) ->
 
 def merged_parts(parts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row of parts per group, for a join that may still drop the group."""
-    merged = [f"if(count({name}) = count(*), try_sum({name}), NULL) AS {name}" for name in measures]
+    parts, names = _widened(parts, measures)
+    merged = [f"if(count({name}) = count(*), try_sum({name}), NULL) AS {name}" for name in names]
     return parts.groupBy(*by).agg(*map(F.expr, merged))
 
 
 def repeated_parts(parts: DataFrame, times: str, measures: Sequence[str]) -> DataFrame:
     """The parts of rows that each stand for as many equal rows as the column ``times`` says."""
-    return parts.withColumns({name: F.try_multiply(name, times) for name in measures})
+    parts, names = _widened(parts, measures)
+    return parts.withColumns({name: F.try_multiply(name, times) for name in names})
 
 
 def totals_of(parts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -59,7 +62,22 @@ def totals_of(parts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> D
         if measure in COUNTS:
             return F.sum(measure)
         _, kind, total_kind = SUMS[measure]
-        too_large = F.raise_error(f"{measure} exceeds {kind.simpleString()}")
-        return sum_minor_units(F.coalesce(measure, too_large), total_kind)
+        limits = f"{kind.simpleString()}, or its total {total_kind.simpleString()}"
+        too_large = F.raise_error(f"{measure} exceeds {limits}")
+        high, low = (F.coalesce(name, too_large) for name in (_high(measure), measure))
+        return sum_halves(high, low, total_kind)
 
-    return parts.groupBy(*by).agg(*[total(name).alias(name) for name in measures])
+    return _widened(parts, measures)[0].groupBy(*by).agg(*[total(m).alias(m) for m in measures])
+
+
+def _widened(parts: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The parts with every sum in two columns, if it is not yet, and the names of all columns."""
+    sums, split = [name for name in measures if name in SUMS], {}
+    for name in sums:
+        if _high(name) not in parts.columns:
+            split[_high(name)], split[name] = halves(F.col(name))
+    return parts.withColumns(split), [*measures, *map(_high, sums)]
+
+
+def _high(measure: str) -> str:
+    return f"_{measure}_high"

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
-from starmart.functions.minor_units import sum_minor_units, to_minor_units
+from starmart.functions.minor_units import halves, sum_halves, to_minor_units
 from starmart.functions.money import money, ratio
 from starmart.functions.parsing import json_members, misfit_reason, parse
 from starmart.model.schema import DATE, INT, MONEY, MONEY_TOTAL, QUANTITY, Field, text
@@ -83,7 +83,7 @@ def test_a_sum_of_cents_may_outgrow_a_long(spark, ansi):
     cents = [2**63 - 1] * 5 + [-(2**63), -1, 12_345]
     rows = spark.createDataFrame([(value,) for value in cents], "cents long")
     with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        found = rows.agg(sum_minor_units(F.col("cents"), MONEY_TOTAL)).first()[0]
+        found = rows.agg(sum_halves(*halves(F.col("cents")), MONEY_TOTAL)).first()[0]
     assert found == Decimal(sum(cents)).scaleb(-2)
 
 

@@ -97,3 +97,24 @@ def test_risk_without_both_labels_is_the_plain_rate(spark):
     scored = order(9, "2025-05-05")
     assert risks(spark, [scored]) == [0.0]
     assert risks(spark, [order(1, status="cancelled"), scored]) == [1.0]
+
+
+def test_each_of_six_hundred_tiers_keeps_its_place_in_the_order_of_risks(spark):
+    pick, tiers = random.Random(2), range(600)
+    past = {tier: [pick.random() < tier % 7 / 8 for _ in range(3 + tier % 20)] for tier in tiers}
+    cases = [(tier, cancelled) for tier in tiers for cancelled in past[tier]]
+    sources = small_sources(
+        spark,
+        customers=[customer(tier, loyalty_tier=f"tier {tier}") for tier in tiers],
+        sales_orders=[
+            *(order(tier, "2025-05-05", customer_id=tier) for tier in tiers),
+            *(
+                order(1000 + n, customer_id=tier, status="cancelled" if cancelled else "done")
+                for n, (tier, cancelled) in enumerate(cases)
+            ),
+        ],
+    )
+    scored = cancellation_risk(order_traits(sources), day("2025-01-01"), day("2025-12-31"))
+    found, rates = [row[2] for row in rows_of(scored)], [np.mean(past[tier]) for tier in tiers]
+    ranks = [np.unique(values, return_inverse=True)[1].tolist() for values in (found, rates)]
+    assert ranks[0] == ranks[1]

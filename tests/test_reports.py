@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starmart.operators.outliers import score_groups, score_series
 from starmart.plans.audits.loads import payment_fanout
@@ -167,3 +168,22 @@ def test_outliers_are_exact_on_the_limit_and_survive_huge_values(spark, score):
         ("just beyond", Decimal("0.20")),
         ("just beyond", Decimal("0.40")),
     ]
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        standard.STANDARD_REPORTS["rollup_product"],
+        standard.STANDARD_REPORTS["product_ranks_by_year"],
+        standard.STANDARD_REPORTS["product_revenue_shares"],
+        standard.yearly_summary,
+        products.best_sellers,
+        products.monthly_trend,
+    ],
+)
+def test_the_total_of_one_product_and_order_may_outgrow_64_bits(spark, report):
+    price = Decimal("999999999999.99")
+    sources = small_sources(spark, order_items=[line(1, price=price)])
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(100_000)))
+    sources["order_items"] = sources["order_items"].withColumn("item_id", copies)
+    assert set(rows_of(report(SourceStar(sources)), "revenue")) == {(100_000 * price,)}
