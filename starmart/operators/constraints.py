@@ -58,8 +58,11 @@ def violations(tables: Iterable[Table], data: Mapping[str, DataFrame]) -> DataFr
     for table in tables:
         rows = data[table.name]
         found.append(_row_violations(table, rows))
+        # The primary key is under test, so it cannot be what tells the rows of a hot value apart.
+        hashed = rows.select(F.xxhash64(*rows.columns).alias("_row_hash"), "*")
         for column, rule in _uniqueness_rules(table):
-            repeated = lookup(rows, repeated_values(rows, column), column, "left_semi", origin=rows)
+            values = repeated_values(rows, column)
+            repeated = lookup(hashed, values, column, "left_semi", origin=hashed)
             found.append(_labelled(repeated, table, column, rule))
         for field in table.foreign_keys:
             orphans = without_parent(rows, field.name, data[field.parent])

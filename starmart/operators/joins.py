@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-No broadcast is forced: Spark broadcasts a side only if its size allows. Beyond that, a join that is
+Spark broadcasts a side of these joins only if its size allows. Beyond that, a join that is
 told the ``origin`` of its rows salts the keys that are hot there. The origin is the stored table in
 which the rows have their key, and they must still carry its first column, their id. A join without
 an origin is shaped so that adaptive execution can split it.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
-from starmart.operators.skew import Salt, find_salt
+from starmart.operators.skew import Salt, find_salt, pair_grids, shuffle_partitions
 
 # Versions that last longer than this are few per key; shorter ones are looked up by month.
 BRIEF_VERSION_DAYS = 31
@@ -50,11 +50,25 @@ def lookup(
 def join_many_to_many(
     left: DataFrame, right: DataFrame, on: str, *, left_origin: DataFrame, right_origin: DataFrame
 ) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
-    if salt := _salt(right, right_origin, on, left):
-        salted = lookup(salt.repeat(left), salt.split(right), [on, salt.column], origin=left_origin)
-        return salted.drop(salt.column)
-    return lookup(left, right, on, origin=left_origin)
+    """An inner join in which a key may be hot on either side, or only in the product of both."""
+    grids = pair_grids(left_origin, right_origin, on)
+    if grids is None:
+        return left.join(right, on)
+    keys = [on, "_left_piece", "_right_piece"]
+
+    def dealt(rows: DataFrame, origin: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(F.broadcast(grids), on, "left").fillna(1, grids.columns[1:])
+        cells = sized.select(
+            *rows.columns,
+            F.pmod(F.hash(origin.columns[0]), f"_{own}_pieces").alias(f"_{own}_piece"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1)).alias(f"_{other}_piece"),
+        )
+        # A fixed count keeps adaptive execution from merging small inputs with large outputs.
+        return cells.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+    left = dealt(left, left_origin, "left", "right")
+    right = dealt(right, right_origin, "right", "left")
+    return left.join(right, keys).drop(*keys[1:])
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -13,10 +13,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.logic import first_match
+from starmart.sources.scratch import materialize
 
 KeyValue = int | str | None
 
@@ -24,9 +25,6 @@ KeyValue = int | str | None
 SAMPLE_SHARE = 0.01
 SAMPLE_BYTES = 16 * 1024
 
-# Keys beyond the most frequent this many are joined as they are.
-MAX_HOT_KEYS = 1000
-
 # A key that the sample holds fewer times than this is too rare to matter.
 MIN_SAMPLED_ROWS = 10
 
@@ -36,6 +34,9 @@ SMALL_KEYS_BYTES = 2 * 1024**2
 # Pieces this much smaller than a task's share even out the tasks to which they are hashed.
 PIECES_PER_TASK = 8
 
+# A key that joins into fewer rows than this is too small to matter.
+MIN_HOT_PAIRS = 100
+
 
 @dataclass(frozen=True)
 class Salt:
@@ -84,26 +85,55 @@ def find_salt(origin: DataFrame, key: str, partners: DataFrame) -> Salt | None:
     return _sampled_salt(origin, key, size, shuffle_partitions(spark))
 
 
+def pair_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """For each key that would overload a task of their join: ``_left_pieces``, ``_right_pieces``.
+
+    A key's work is the product of its rows on the two sides, which can be most of the result while
+    neither side looks skewed. So all keys are counted. Those with over half a task's share, of
+    which there are under two per task, are cut into a grid that repeats the fewest rows.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False))).toDF(key, "_left")
+    on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    work = ((on_left + 1.0) * (on_right + 1) - 1).alias("work")
+    counted = sides.dropna().groupBy(key).agg(work, (on_left / (on_right + 1e-9)).alias("shape"))
+
+    seen = Observation()
+    watched = counted.observe(seen, F.sum("work").alias("total"), F.max("work").alias("most"))
+    busiest = materialize(watched.orderBy(F.desc("work")).limit(2 * tasks))
+    share = (seen.get.get("total") or 0) / tasks
+    limit = max(share / 2, MIN_HOT_PAIRS)
+    if (seen.get.get("most") or 0) <= limit:
+        return None
+    cells = F.ceil(F.col("work") / share * PIECES_PER_TASK)
+    across = F.least(cells, F.greatest(F.ceil(F.sqrt(cells * F.col("shape"))), F.lit(1)))
+    return busiest.where(F.col("work") > limit).select(
+        key, across.alias("_left_pieces"), F.ceil(cells / across).alias("_right_pieces")
+    )
+
+
 @lru_cache(maxsize=8)
 def _sampled_salt(origin: DataFrame, key: str, size: int, tasks: int) -> Salt | None:
     """Split each key with more than one task's share in proportion to its rows.
 
     All keys together then have a few pieces per task, which bounds the repeated partners. Powers of
-    two keep the expression short. Joins on the same column share the scan.
+    two keep the expression short. Joins on the same column share the scan. Fewer keys than there
+    are tasks can have such a share, so that many of the commonest hold them all.
     """
     fraction = max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, SAMPLE_BYTES))
+    shares = _largest_shares(origin.select(key).sample(fraction, seed=0), tasks)
     pieces = {
         value: 2 ** math.ceil(math.log2(share * tasks * PIECES_PER_TASK))
-        for value, share in _largest_shares(origin.select(key).sample(fraction, seed=0)).items()
+        for value, share in shares.items()
         if share * tasks > 1
     }
     return Salt(key, origin.columns[0], pieces) if pieces else None
 
 
-def _largest_shares(sample: DataFrame) -> dict[KeyValue, float]:
+def _largest_shares(sample: DataFrame, limit: int) -> dict[KeyValue, float]:
     """The commonest values of a single column with their shares. The rollup adds the total."""
     counted = sample.toDF("value").rollup("value").agg(F.grouping("value"), F.count("*").alias("n"))
-    top = counted.where(F.col("n") >= MIN_SAMPLED_ROWS).orderBy(F.desc("n")).take(MAX_HOT_KEYS + 1)
+    top = counted.where(F.col("n") >= MIN_SAMPLED_ROWS).orderBy(F.desc("n")).take(limit + 1)
     size = sum(count for _, is_total, count in top if is_total)
     return {value: count / size for value, is_total, count in top if not is_total}
 
@@ -120,5 +150,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

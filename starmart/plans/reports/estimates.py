@@ -1,10 +1,12 @@
-"""Figures that cannot be added up from smaller groups, estimated with mergeable sketches."""
+"""Figures that cannot be added up from smaller groups: distinct counts and quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
+from starmart.operators.ordered import running
 from starmart.operators.profiling import distinct_sketch
 from starmart.plans.reports.standard import CUBE_MARKERS
 from starmart.plans.warehouse.star import Star
@@ -12,10 +14,7 @@ from starmart.plans.warehouse.star import Star
 # A standard error of 1.2%, for at most 4 kB per sketch.
 CELL_SKETCH_BITS = 13
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# The rank of an estimated quantile is off by at most one in this many.
-QUANTILE_ACCURACY = 2000
+PERCENTILES = (50, 90, 99)
 
 
 def buyers_cube(star: Star) -> DataFrame:
@@ -40,12 +39,18 @@ def buyers_cube(star: Star) -> DataFrame:
 
 
 def revenue_quantiles(star: Star) -> DataFrame:
-    """The median and upper quantiles of a fact's revenue, by year and store location."""
+    """The median and upper quantiles of a fact's revenue, by year and store location.
+
+    A line weighs as much as it has facts, so lines are never paired with payments. A quantile is
+    the least revenue at which the running weight reaches its share.
+    """
     by = ["year", "dimension"]
-    found = F.percentile_approx("revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        star.facts(*by, "revenue")
-        .groupBy(*by)
-        .agg(F.count("*").alias("fact_count"), found.alias("found"))
-        .select(*by, "fact_count", *[F.col("found")[i].alias(q) for i, q in enumerate(QUANTILES)])
-    )
+    weights = star.lines(*by).groupBy(*by, "revenue").agg(F.sum("fact_count").alias("weight"))
+    summed = running(weights, by, ["revenue"], position="place", sums={"so_far": "weight"})
+    totals = summed.groupBy(*by).agg(F.sum("weight").alias("fact_count"))
+
+    def percentile(percent: int) -> Column:
+        reached = 100 * F.col("so_far") >= percent * F.col("fact_count")
+        return F.min(F.when(reached, F.col("revenue"))).alias(f"p{percent}")
+
+    return lookup(summed, totals, by).groupBy(*by, "fact_count").agg(*map(percentile, PERCENTILES))

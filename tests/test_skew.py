@@ -79,3 +79,19 @@ def test_keys_may_be_hot_on_both_sides(unbroadcast, hot_payments):
         pairs = join_many_to_many(lines, payments, "key", left_origin=lines, right_origin=payments)
         assert rows_of(pairs) == rows_of(lines.join(payments, "key"))
         assert largest_share(pairs) < 1 / 4
+
+
+def test_a_key_that_is_hot_only_in_the_product_of_both_sides_is_split(unbroadcast):
+    key = "if(id % 100 = 0, -1, id) AS key"
+    lines, payments = (unbroadcast.range(50_000).selectExpr(f"id AS {n}", key) for n in "ab")
+    with settings(unbroadcast, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = join_many_to_many(lines, payments, "key", left_origin=lines, right_origin=payments)
+        checksum = F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b"))
+        assert pairs.agg(*checksum).first() == lines.join(payments, "key").agg(*checksum).first()
+        assert largest_share(pairs) < 1 / 4
+
+
+def test_any_number_of_hot_keys_is_salted(unbroadcast):
+    lines = unbroadcast.range(6_000_000).selectExpr("id AS line", "id % 1200 AS key")
+    with settings(unbroadcast, {"spark.sql.shuffle.partitions": "5000"}):
+        assert len(find_salt(lines, "key", partners=lines).pieces) == 1200
