@@ -23,6 +23,6 @@ def order_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What uncancelled orders owed at each month's end in the calendar, by age of the debt."""
+    """What orders owed at each month's end while neither cancelled nor returned, by age of debt."""
     owed = balances(SourceFolder(spark, source_dir))
     return aging(owed, DEFAULT_POLICY.calendar_start, DEFAULT_POLICY.calendar_end)

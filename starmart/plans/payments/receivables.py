@@ -11,8 +11,9 @@ from starmart.functions.dates import day_literal, month_index
 from starmart.functions.logic import first_match
 from starmart.functions.money import total
 from starmart.model.schema import MONEY_TOTAL
+from starmart.operators.changes import CHANGED_ON, last_of_each_day
 from starmart.operators.joins import union_all
-from starmart.plans.warehouse.facts import is_billable, line_value
+from starmart.plans.warehouse.facts import is_billable, is_withdrawn, line_value
 from starmart.sources.tables import Sources
 
 # The age of a debt in calendar months: the age that each band stays under, and its label.
@@ -21,41 +22,55 @@ OLDEST_DEBT = "12+ months"
 
 
 def balances(sources: Sources) -> DataFrame:
-    """What each billable order owes from the end of ``day`` until ``next_day``, or for good.
+    """Each order's ``status`` and ``balance`` from the end of ``day`` to ``next_day``, or for good.
 
-    The three tables are stacked and summed by order and day, so the window that follows meets no
-    more rows per order than there are days, however many lines and payments it has.
+    An order is due while it is billable and not returned. From the day that a status update
+    withdraws it, its value is credited: it then owes nothing, and what was paid is a negative
+    balance until it is refunded. The order's own status holds until its first update.
+
+    The tables are stacked and summed by order and day, so the window meets no more rows
+    per order than there are days, however many lines, payments and updates it has.
     """
-    orders = sources["sales_orders"].where(is_billable())
+    orders = sources["sales_orders"]
+    updates = last_of_each_day(sources["order_updates"], "order_id", ["status"])
     entries = union_all(
         [
-            orders.selectExpr("order_id", "order_date AS day", "order_date"),
-            sources["order_items"].select("order_id", line_value().alias("owed")),
-            sources["payments"].selectExpr("order_id", "payment_date AS day", "-amount AS owed"),
+            orders.selectExpr("*", "order_date AS day", "struct(status) AS state"),
+            updates.selectExpr("order_id", f"{CHANGED_ON} AS day", "struct(status) AS update"),
+            sources["order_items"].select("order_id", line_value().alias("value")),
+            sources["payments"].selectExpr("order_id", "payment_date AS day", "amount"),
         ]
     )
     days = entries.groupBy("order_id", "day").agg(
-        F.max("order_date").alias("order_date"), total("owed").alias("owed")
+        *[F.max(name).alias(name) for name in ("order_date", "state", "update")],
+        *[total(name).alias(name) for name in ("value", "amount")],
     )
     # Lines and prepayments come before the order's own day, and only add to its first balance.
     so_far = Window.partitionBy("order_id").orderBy("day")
-    return days.select(
+    latest = [F.last(name, ignorenulls=True).over(so_far) for name in ("update", "state")]
+    standing = days.select(
         "order_id",
         F.max("order_date").over(so_far).alias("order_date"),
         "day",
         F.lead("day").over(so_far).alias("next_day"),
-        F.sum("owed").over(so_far).cast(MONEY_TOTAL).alias("balance"),
+        F.coalesce(*latest)["status"].alias("status"),
+        *[F.sum(name).over(so_far).alias(name) for name in ("value", "amount")],
     ).where("order_date IS NOT NULL")
+    due = F.when(is_billable() & ~is_withdrawn(), F.col("value") - F.col("amount"))
+    balance = due.otherwise(F.least(-F.col("amount"), F.lit(0))).cast(MONEY_TOTAL)
+    return standing.withColumn("balance", balance).drop("value", "amount")
 
 
 def settlements(owed: DataFrame) -> DataFrame:
-    """Each order's first and last of its ``balances``, and the day since which it owes nothing."""
+    """For each order that is billable now: its first and last balance, and when it was settled."""
     cleared_on = F.max(F.when(F.col("balance") > 0, F.col("next_day")))
     orders = owed.groupBy("order_id", "order_date").agg(
         F.min_by("balance", "day").alias("opening_balance"),
         F.max_by("balance", "day").alias("balance"),
         cleared_on.alias("settled_on"),
+        F.max_by("status", "day").alias("status"),
     )
+    orders = orders.where(is_billable()).drop("status")
     settled_on = F.when(F.col("balance") <= 0, F.coalesce("settled_on", "order_date"))
     return orders.withColumns(
         {"settled_on": settled_on, "days_to_settle": F.datediff(settled_on, "order_date")}

@@ -29,9 +29,23 @@ GROUP BY ALL
 
 _BILLED = f"""
 billed AS (
-    SELECT o.order_id, order_date, coalesce(sum(round({LINE_VALUE}, 2)), 0) AS due
-    FROM sales_orders o LEFT JOIN order_items i USING (order_id)
-    WHERE status <> 'cancelled' GROUP BY ALL
+    SELECT o.order_id, order_date, status, coalesce(sum(round({LINE_VALUE}, 2)), 0) AS due
+    FROM sales_orders o LEFT JOIN order_items i USING (order_id) GROUP BY ALL
+)"""
+
+# The status and balance of billed orders at the end of some ``days``.
+_OWED = """
+paid AS (
+    SELECT d.*, coalesce(sum(amount), 0) AS amount
+    FROM days d LEFT JOIN payments p ON p.order_id = d.order_id AND payment_date <= day GROUP BY ALL
+),
+owed AS (
+    SELECT p.order_id, order_date, day, if(update_id IS NULL, p.status, u.status) AS standing,
+           if(standing NOT IN ('cancelled', 'returned'), due - amount, least(-amount, 0))
+               ::DECIMAL(24,2) AS balance
+    FROM paid p LEFT JOIN order_updates u ON u.order_id = p.order_id AND changed_at::DATE <= day
+    QUALIFY row_number() OVER (
+        PARTITION BY p.order_id, day ORDER BY changed_at DESC, update_id DESC) = 1
 )"""
 
 ORDER_SETTLEMENT = f"""
@@ -40,35 +54,29 @@ days AS (
     SELECT *, order_date AS day FROM billed
     UNION
     SELECT b.*, greatest(order_date, payment_date) FROM billed b JOIN payments USING (order_id)
-),
-owed AS (
-    SELECT d.order_id, order_date, day, (due - coalesce(sum(amount), 0))::DECIMAL(24,2) AS balance
-    FROM days d LEFT JOIN payments p ON p.order_id = d.order_id AND payment_date <= day
-    GROUP BY d.order_id, order_date, day, due
-)
+    UNION
+    SELECT b.*, greatest(order_date, changed_at::DATE)
+    FROM billed b JOIN order_updates USING (order_id)
+),{_OWED}
 SELECT order_id, order_date, arg_min(balance, day) AS opening_balance,
        arg_max(balance, day) AS balance, min(day) FILTER (worst <= 0) AS settled_on,
        (settled_on - order_date)::INT AS days_to_settle
 FROM (SELECT *, max(balance) OVER (PARTITION BY order_id ORDER BY day DESC) AS worst FROM owed)
-GROUP BY order_id, order_date
+GROUP BY order_id, order_date HAVING arg_max_null(standing, day) <> 'cancelled'
 """
 
 RECEIVABLES_AGING = f"""
 WITH {_BILLED},
-month_ends AS (
-    SELECT last_day(moment::DATE) AS month_end
-    FROM generate_series(DATE '2018-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) months(moment)
-),
-owed AS (
-    SELECT month_end, date_diff('month', order_date, month_end) AS months,
-           due - coalesce(sum(amount), 0) AS balance
-    FROM billed b JOIN month_ends ON month_end >= order_date
-    LEFT JOIN payments p ON p.order_id = b.order_id AND payment_date <= month_end
-    GROUP BY month_end, b.order_id, order_date, due
-)
+days AS (
+    SELECT b.*, last_day(moment::DATE) AS day
+    FROM billed b
+    JOIN generate_series(DATE '2018-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) months(moment)
+        ON last_day(moment::DATE) >= order_date
+),{_OWED},
+aged AS (SELECT day AS month_end, date_diff('month', order_date, day) AS months, balance FROM owed)
 SELECT month_end,
        CASE WHEN months = 0 THEN 'current' WHEN months <= 2 THEN '1-2 months'
             WHEN months <= 11 THEN '3-11 months' ELSE '12+ months' END AS age,
        count(*) AS order_count, sum(balance)::DECIMAL(24,2) AS outstanding
-FROM owed WHERE balance > 0 GROUP BY ALL
+FROM aged WHERE balance > 0 GROUP BY ALL
 """

@@ -5,7 +5,7 @@ import pytest
 from starmart.model.source_tables import PAYMENTS
 from starmart.plans.payments.allocation import allocate
 from starmart.plans.payments.receivables import aging, balances, settlements
-from tests.small_shop import day, line, order, payment, small_sources
+from tests.small_shop import day, line, order, payment, small_sources, update
 from tests.support import frame, rows_of
 
 METHODS = ("blik", "dark_card", "wish_token")
@@ -42,3 +42,31 @@ def test_a_refund_puts_a_settled_order_back_into_debt(spark):
         (day("2024-01-31"), "current", 1, 80),
         (day("2024-04-30"), "3-11 months", 1, 30),
     ]
+
+
+def test_a_withdrawn_order_owes_nothing_from_that_day_on(spark):
+    paid = [(1, "2024-01-20", 10), (1, "2024-03-09", -10)]
+    paid += [(3, "2024-01-25", 6), (3, "2024-02-02", -6)]
+    changes = [
+        (1, "2024-03-05T12:00", "returned"),
+        (2, "2024-03-31T23:59", "cancelled"),
+        (4, "2024-02-01", "cancelled"),
+        (4, "2024-04-01", "pending"),
+    ]
+    statuses = {1: "completed", 2: "pending", 3: "returned", 4: "pending"}
+    sources = small_sources(
+        spark,
+        sales_orders=[order(key, "2024-01-20", status=status) for key, status in statuses.items()],
+        order_items=[line(key, key) for key in statuses],
+        payments=[payment(n, key, on, amount=Decimal(x)) for n, (key, on, x) in enumerate(paid)],
+        order_updates=[
+            update(n, at, dict(order_id=key, status=s)) for n, (key, at, s) in enumerate(changes)
+        ],
+    )
+    owed = balances(sources)
+    assert rows_of(settlements(owed), "order_id", "balance") == [(1, 0), (3, 0), (4, 10)]
+    assert rows_of(aging(owed, day("2024-01-01"), day("2024-04-30"))) == [
+        (day("2024-01-31"), "current", 2, 20),
+        (day("2024-02-29"), "1-2 months", 1, 10),
+        (day("2024-04-30"), "3-11 months", 1, 10),
+    ]
