@@ -19,6 +19,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: Column) -> Column:
+    """The day that a ``date_key`` stands for."""
+    return F.make_date(F.floor(key / 10000), F.floor(key / 100) % 100, key % 100)
+
+
 def month_index(day: Column | str) -> Column:
     """A number that grows by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
-from starmart.operators.joins import union_all
 
 # The newest update has the latest time and, among equal times, the greatest id.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -40,10 +39,16 @@ def changed_before(updates: DataFrame, day: date) -> DataFrame:
     return updates.where(F.col("changed_at") < day_literal(day))
 
 
+def last_changed(updates: DataFrame, key: str, count: int) -> list[int]:
+    """The ``count`` keys whose last update is the latest, ties to the smaller key."""
+    latest = updates.groupBy(key).agg(F.max("changed_at").alias("changed_at"))
+    return [row[key] for row in latest.orderBy(F.desc("changed_at"), key).take(count)]
+
+
 def current_rows(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Each key's newest update, or else its base row. Repeated deliveries make no difference."""
-    states = union_all([base, updates])
-    return newest(states, [key]).drop(*set(updates.columns) - set(base.columns))
+    unchanged = base.join(updates.select(key).distinct(), key, "left_anti")
+    return newest(updates, [key]).select(*base.columns).unionByName(unchanged)
 
 
 def patched_rows(base: DataFrame, updates: DataFrame, key: str, column: str) -> DataFrame:

@@ -30,12 +30,6 @@ def distinct_in_block() -> Column:
     return F.coalesce(F.bit_count("present"), F.lit(0))
 
 
-def id_count(rows: DataFrame, column: str) -> Column:
-    """The number of different non-null ids, as a scalar subquery."""
-    counted = id_blocks(rows, column).agg(F.coalesce(F.sum(distinct_in_block()), F.lit(0)))
-    return counted.scalar()
-
-
 def without_ids(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
     """The rows whose id is in none of the ``blocks``, which may come from several ``id_blocks``."""
     known = blocks.selectExpr("block AS _block", "present AS _present")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from datetime import date
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_literal
 from starmart.model.source_tables import INPUT_TABLES, SOURCE_TABLES
 from starmart.operators.changes import changed_before, current_rows, patched_rows
+from starmart.operators.key_ranges import KeySet
+from starmart.session import run_together
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Sources
 
 _WHOLE_ROW_FEEDS = {
@@ -43,6 +47,11 @@ class SourcesOn(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SOURCE_TABLES)
 
+    def of_orders(self, orders: KeySet) -> SourcesOn:
+        """The same day, with the status updates narrowed as well as the orders and payments."""
+        updates = {"order_updates": orders.rows_in(self._sources["order_updates"])}
+        return SourcesOn(ChainMap(updates, of_orders(self._sources, orders)), self._day)
+
     def _as_seen(self, name: str) -> DataFrame:
         base = self._sources[name]
         if name in _WHOLE_ROW_FEEDS:
@@ -55,3 +64,15 @@ class SourcesOn(Mapping[str, DataFrame]):
 
     def _updates(self, feed: str) -> DataFrame:
         return changed_before(self._sources[feed], self._day)
+
+
+def of_orders(sources: Sources, orders: KeySet) -> Sources:
+    """The sources with only these orders and their payments, which are fetched once."""
+    if isinstance(sources, SourcesOn):
+        return sources.of_orders(orders)
+
+    def fetch(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(orders.rows_in(sources[name], with_hot_keys=name == "payments"))
+
+    fetched = run_together(orders.values.sparkSession, fetch, ("sales_orders", "payments"))
+    return ChainMap(dict(fetched), sources)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from starmart.model.star_tables import FACT_REJECTS, FACT_SALES
 from starmart.operators.changes import earliest
 from starmart.operators.id_sets import without_ids
 from starmart.operators.joins import join_many_to_many, join_valid_at, lookup, union_all
+from starmart.operators.key_ranges import KeySet
 from starmart.operators.keys import with_unique_keys
+from starmart.plans.warehouse.extract import of_orders
 from starmart.plans.warehouse.increments import loaded_lines
 from starmart.session import run_together
 from starmart.sources.scratch import materialize
@@ -74,7 +77,6 @@ class FactBuilder:
     paid_orders: DataFrame
     products: DataFrame
     payments: DataFrame
-    for_batches: bool = False
 
     @classmethod
     def of(cls, store: TableStore, sources: Sources) -> FactBuilder:
@@ -83,10 +85,22 @@ class FactBuilder:
         return cls(paid_orders, _costed_products(store, sources), sources["payments"])
 
     def materialized(self) -> FactBuilder:
-        """The same builder with its lookups computed once, for use on many batches of lines."""
-        spark = self.products.sparkSession
-        paid_orders, products = run_together(spark, materialize, (self.paid_orders, self.products))
-        return FactBuilder(paid_orders, products, payments=paid_orders, for_batches=True)
+        """The same builder with its lookups stored in key order, for many batches to read from."""
+
+        def stored(lookups: tuple[DataFrame, list[str]]) -> DataFrame:
+            rows, order = lookups
+            return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+        both = (self.paid_orders, ["order_id", "payment_id"]), (self.products, ["product_id"])
+        paid_orders, products = run_together(self.products.sparkSession, stored, both)
+        return FactBuilder(paid_orders, products, payments=paid_orders)
+
+    def for_batch(self, lines: DataFrame) -> FactBuilder:
+        """Of a ``materialized`` builder, the part that these lines need. The rest is not read."""
+        keys = "order_id", "product_id"
+        orders, products = run_together(lines.sparkSession, partial(KeySet, lines), keys)
+        paid_orders = orders.rows_in(self.paid_orders, with_hot_keys=True)
+        return FactBuilder(paid_orders, products.rows_in(self.products), payments=paid_orders)
 
     def candidates(self, lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
         """One row per line and payment whose dimension rows all exist.
@@ -96,10 +110,8 @@ class FactBuilder:
         """
         pending = lines if loaded is None else without_ids(lines, "item_id", loaded)
         costed = lookup(pending, self.products, "product_id", origin=lines)
-        # A small batch may be broadcast. The lines of a whole load stay spread over the writers.
-        paid_orders = self.paid_orders if self.for_batches else self.paid_orders.hint("merge")
         joined = join_many_to_many(
-            costed, paid_orders, "order_id", left_origin=lines, right_origin=self.payments
+            costed, self.paid_orders, "order_id", left_origin=lines, right_origin=self.payments
         )
         fault = (
             F.when(F.col("in_calendar").isNull(), "outside_calendar")
@@ -115,6 +127,19 @@ class FactBuilder:
         ).withColumn("fault", fault)
 
 
+def pending_candidates(store: TableStore, sources: Sources, loaded: DataFrame | None) -> DataFrame:
+    """The candidates of all lines that are not in the blocks ``loaded``; of every line if None.
+
+    The pending lines are found first, whatever their age. Only their orders and payments go on to
+    meet the dimensions, so an order whose lines all have facts costs no more than its scan.
+    """
+    lines = sources["order_items"]
+    if loaded is not None:
+        lines = materialize(without_ids(lines, "item_id", loaded))
+        sources = of_orders(sources, KeySet(lines, "order_id"))
+    return FactBuilder.of(store, sources).candidates(lines)
+
+
 def has_quantity() -> Column:
     """Whether a line's quantity is above 0. Never null."""
     return any_of([F.col("quantity") > 0])
@@ -127,7 +152,7 @@ def overflows() -> Column:
 
 def set_grain(store: TableStore, first_payment_only: bool) -> None:
     """Record whether a line gets one fact or one per payment. Stored facts fix this for good."""
-    if first_payment_only == _takes_first_payment_only(store):
+    if first_payment_only == takes_first_payment_only(store):
         return
     if store.state(FACT_SALES.name).rows:
         stored = "line and payment" if first_payment_only else "line"
@@ -186,7 +211,8 @@ def load_whole_batches(
     return verdicts
 
 
-def _takes_first_payment_only(store: TableStore) -> bool:
+def takes_first_payment_only(store: TableStore) -> bool:
+    """Whether the store's grain is one fact per line."""
     return bool(store.state(FACT_SALES.name).marks.get("first_payment_only"))
 
 
@@ -198,7 +224,7 @@ def _paid_orders(store: TableStore, sources: Sources) -> DataFrame:
     payments = lookup(sources["payments"], methods, "method").select(
         "order_id", "payment_id", "payment_date", "payment_method_key"
     )
-    if _takes_first_payment_only(store):
+    if takes_first_payment_only(store):
         payments = earliest(payments, ["order_id"], ["payment_date", "payment_id"])
 
     stores = store.read("dim_store").select("store_id", "store_key")

@@ -41,8 +41,9 @@ def loaded_lines(store: TableStore) -> DataFrame:
     """
 
     def stage(facts: DataFrame) -> Change:
-        blocks = id_blocks(facts, "item_id")
-        return store.stage(LOADED_LINES.name, blocks, columns=LOADED_LINES.columns).appended()
+        blocks = id_blocks(facts, "item_id").select(*LOADED_LINES.columns)
+        change = store.stage(LOADED_LINES.name, blocks, sort_by=["block"])
+        return change.appended().marked(sorted_by="block")
 
     store.create(LOADED_LINES)
     catch_up(store, LOADED_LINES.name, stage)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
 from starmart.functions.money import money, total
+from starmart.model.source_tables import INPUT_TABLES, INTAKE_ROWS
 from starmart.model.star_tables import (
     FACT_SALES_CLUSTERED,
     FACT_SALES_PARTITIONED,
@@ -16,7 +18,7 @@ from starmart.model.star_tables import (
 )
 from starmart.operators.id_sets import id_blocks
 from starmart.operators.joins import union_all
-from starmart.plans.warehouse.facts import AMOUNTS, FactBuilder, has_quantity
+from starmart.plans.warehouse.facts import AMOUNTS, has_quantity, pending_candidates
 from starmart.plans.warehouse.increments import catch_up
 from starmart.session import run_together
 from starmart.sources.layout import Layout, range_label, stage_laid_out
@@ -52,23 +54,36 @@ LAYOUTS = {FACT_SALES_PARTITIONED.name: BY_YEAR, **FACT_COPIES, **ORDER_TABLES}
 
 
 def partition_facts_by_year(store: TableStore, sources: Sources, day: date) -> None:
-    """Append the lines that the year-partitioned fact table lacks, whatever their order's date."""
-    table = FACT_SALES_PARTITIONED
-    store.create(table)
-    lines = sources["order_items"].where(has_quantity())
-    loaded = id_blocks(store.read(table.name), "item_id")
-    year = F.floor(F.col("date_key") / 10000).cast("int")
-    candidates = FactBuilder.of(store, sources).candidates(lines, loaded)
-    facts = candidates.withColumns(
+    """Append the lines that the year-partitioned fact table lacks, whatever their order's date.
+
+    From the first call on, every refresh does this too.
+    """
+    name = FACT_SALES_PARTITIONED.name
+    store.create(FACT_SALES_PARTITIONED)
+    loaded = id_blocks(store.read(name), "item_id") if store.state(name).rows else None
+    candidates = pending_candidates(store, sources, loaded)
+    store.commit(stage_by_year(store, candidates, day), load_date=day)
+
+
+def keeps_year_ranges(store: TableStore) -> bool:
+    """Whether the year-partitioned table has ever been loaded. A reset only creates it."""
+    name = FACT_SALES_PARTITIONED.name
+    return name in store and store.state(name).load_date is not None
+
+
+def stage_by_year(store: TableStore, candidates: DataFrame, day: date) -> Change:
+    """Stage the candidates with a positive quantity as new rows of the year-partitioned table."""
+    table, year = FACT_SALES_PARTITIONED, F.floor(F.col("date_key") / 10000).cast("int")
+    facts = candidates.where(has_quantity()).withColumns(
         {
             **{name: money(F.col(name)) for name in AMOUNTS},
             "load_date": day_literal(day),
             "sale_year": year,
             "range_name": range_label(year, YEAR_RANGES, LAST_YEAR_RANGE),
         }
-    ).select(*table.schema.names[1:])
-    change = stage_laid_out(store, table.name, facts, BY_YEAR, new_key=table.key)
-    store.commit(change.appended(), load_date=day)
+    )
+    rows = facts.select(*table.schema.names[1:])
+    return stage_laid_out(store, table.name, rows, BY_YEAR, new_key=table.key).appended()
 
 
 def year_range_totals(store: TableStore) -> DataFrame:
@@ -100,10 +115,21 @@ def update_fact_copy(store: TableStore, name: str) -> None:
     catch_up(store, name, stage)
 
 
-def cluster_order_tables(store: TableStore, sources: Sources) -> None:
-    """Store orders, lines and payments unchanged, sorted by order id, and commit them together."""
+def cluster_order_tables(store: TableStore, sources: Sources, others: Sequence[str] = ()) -> None:
+    """Store orders, lines and payments unchanged, sorted by order id, and commit them together.
+
+    The tables named in ``others`` are copied along as they are.
+    """
 
     def stage(name: str) -> Change:
-        return stage_laid_out(store, name, sources[name], ORDER_TABLES[name])
+        if name in ORDER_TABLES:
+            return stage_laid_out(store, name, sources[name], ORDER_TABLES[name])
+        return store.stage(name, sources[name])
+
+    store.commit(*run_together(store.spark, stage, [*ORDER_TABLES, *others]))
+
 
-    store.commit(*run_together(store.spark, stage, ORDER_TABLES))
+def arrange_sources(store: TableStore, sources: Sources) -> None:
+    """Make a store for loads to take as their source, in which they read only their orders."""
+    rest = [name for name in INPUT_TABLES if name not in (*ORDER_TABLES, INTAKE_ROWS.name)]
+    cluster_order_tables(store, sources, [name for name in rest if name in sources])

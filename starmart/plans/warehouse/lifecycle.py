@@ -17,11 +17,10 @@ from starmart.model.star_tables import (
     WAREHOUSE_TABLES,
 )
 from starmart.operators.constraints import require_parents, require_primary_keys
-from starmart.plans.warehouse import dimensions
+from starmart.plans.warehouse import dimensions, layouts
 from starmart.plans.warehouse.extract import SourcesOn
-from starmart.plans.warehouse.facts import FactBuilder, set_grain, stage_facts
+from starmart.plans.warehouse.facts import pending_candidates, set_grain, stage_facts
 from starmart.plans.warehouse.increments import loaded_lines
-from starmart.plans.warehouse.layouts import FACT_COPIES, update_fact_copy
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.statistics import gather_statistics
 from starmart.plans.warehouse.summary import update_monthly_summary
@@ -78,6 +77,8 @@ def refresh(
         seen = SourcesOn(sources, day) if use_feeds else sources
         load_dimensions(store, seen, day, policy)
         load_facts(store, seen, day, policy)
+        if layouts.keeps_year_ranges(store):
+            layouts.partition_facts_by_year(store, seen, day)
         update_derived_tables(store)
 
 
@@ -85,9 +86,7 @@ def load_dimensions(
     store: TableStore, sources: Sources, day: date, policy: LoadPolicy = DEFAULT_POLICY
 ) -> None:
     """Merge the five dimensions side by side, and commit each as a whole."""
-    last_day = last_load_day(store)
-    if last_day and day < last_day:
-        raise LoadOrderError(f"cannot load {day}: the warehouse was already loaded for {last_day}")
+    require_load_order(store, day)
     store.create(*STAR_TABLES)
     set_grain(store, policy.first_payment_only)
     loads = (
@@ -114,9 +113,8 @@ def load_facts(
     The keys come from the committed dimensions; ``verify`` also tests the written files against
     them before the commit, at the cost of one more scan.
     """
-    preparations = lambda: FactBuilder.of(store, sources), lambda: loaded_lines(store)
-    builder, loaded = run_together(store.spark, lambda prepare: prepare(), preparations)
-    candidates = builder.candidates(sources["order_items"], loaded)
+    loaded = loaded_lines(store) if store.state(FACT_SALES.name).rows else None
+    candidates = pending_candidates(store, sources, loaded)
     facts, rejects = stage_facts(store, candidates, day, policy.strict)
     if verify:
         require_parents(FACT_SALES, store.read_staged(facts), store)
@@ -125,9 +123,9 @@ def load_facts(
 
 def update_derived_tables(store: TableStore) -> None:
     """Add new facts to the laid-out copies and the monthly summary, if the warehouse keeps them."""
-    for name in FACT_COPIES:
+    for name in layouts.FACT_COPIES:
         if name in store:
-            update_fact_copy(store, name)
+            layouts.update_fact_copy(store, name)
     if MONTHLY_SUMMARY.name in store:
         update_monthly_summary(store)
 
@@ -138,6 +136,13 @@ def last_load_day(store: TableStore) -> date | None:
     return max(filter(None, days), default=None)
 
 
+def require_load_order(store: TableStore, day: date) -> None:
+    """Raise if the warehouse has already taken a load that is dated after ``day``."""
+    last_day = last_load_day(store)
+    if last_day and day < last_day:
+        raise LoadOrderError(f"cannot load {day}: the warehouse was already loaded for {last_day}")
+
+
 def drop_warehouse(store: TableStore) -> None:
     """Drop the star and all that was derived from it. Missing tables are no error."""
     store.drop(*(table.name for table in WAREHOUSE_TABLES), *DERIVED_TABLES)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.plans.warehouse.lifecycle import refresh
 from starmart.sources.store import Change, TableStore
@@ -18,14 +18,23 @@ class Interrupted(RuntimeError):
 
 
 class InterruptedStore(TableStore):
-    """A store that stops its writer once the files of one table are written but not committed."""
+    """A store whose writer gets about half of one table's rows into files, and then stops."""
 
     def __init__(self, spark: SparkSession, root: str, stop_at: str) -> None:
         super().__init__(spark, root)
         self._stop_at = stop_at
 
+    def stage(self, name: str, rows: DataFrame, **options) -> Change:
+        return super().stage(name, _half(rows) if name == self._stop_at else rows, **options)
+
+    def stage_routed(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]], **options
+    ) -> list[Change]:
+        written = _half(rows) if self._stop_at in columns else rows
+        return super().stage_routed(written, destination, columns, **options)
+
     def commit(self, *changes: Change, load_date: date | None = None) -> None:
-        if any(change.table == self._stop_at and change.segments for change in changes):
+        if load_date and any(change.table == self._stop_at for change in changes):
             raise Interrupted(f"stopped while writing {self._stop_at}")
         super().commit(*changes, load_date=load_date)
 
@@ -45,5 +54,10 @@ def rehearse_restarts(
         if day in stops:
             with suppress(Interrupted):
                 refresh(InterruptedStore(spark, warehouse_dir, stops[day]), sources, [day])
+                raise ValueError(f"a refresh never stops at {stops[day]}, which it does not load")
         refresh(TableStore(spark, warehouse_dir), sources, [day])
     return TableStore(spark, warehouse_dir)
+
+
+def _half(rows: DataFrame) -> DataFrame:
+    return rows.sample(0.5, seed=0)

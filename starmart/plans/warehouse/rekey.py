@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_literal
+from starmart.functions.dates import day_literal, day_of_key
 from starmart.model.source_tables import CUSTOMERS
 from starmart.model.star_tables import (
     DIM_CUSTOMER,
-    DIM_DATE,
     FACT_REJECTS,
     FACT_SALES,
     FACT_SALES_CLUSTERED,
@@ -24,11 +24,14 @@ from starmart.operators.keys import with_unique_keys
 from starmart.plans.history.versions import customer_history
 from starmart.plans.warehouse.dimensions import age_group
 from starmart.plans.warehouse.increments import emptied
+from starmart.plans.warehouse.layouts import BY_YEAR, keeps_year_ranges
+from starmart.sources.layout import stage_laid_out
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import Sources
 
-# These hold customer keys too. They are emptied, and the jobs that made them fill them again.
-_KEYED_COPIES = (FACT_REJECTS, FACT_SALES_CLUSTERED, FACT_SALES_SLICED, FACT_SALES_PARTITIONED.name)
+# These hold customer keys too. They are emptied, and the next refresh fills them again.
+_KEYED_COPIES = (FACT_REJECTS, FACT_SALES_CLUSTERED, FACT_SALES_SLICED)
 
 
 def rebuilt_customers(sources: Sources, day: date) -> DataFrame:
@@ -44,33 +47,43 @@ def rebuilt_customers(sources: Sources, day: date) -> DataFrame:
 def rekey_customers(store: TableStore, versions: DataFrame) -> DataFrame:
     """Store ``versions`` as the customer dimension and point every fact at the one of its date.
 
-    The new versions get keys that the old dimension never used, and both tables are committed
-    together. A fact that no version covers stays, with a null key. Returns how many facts and how
-    much revenue went from each ``old_tier`` to each ``new_tier``.
+    The new versions get keys that the old dimension never used. They are committed together with
+    the facts and their year-partitioned table, where nothing else changes. A fact that no version
+    covers stays, with a null key. Returns how many facts and how much revenue went from each
+    ``old_tier`` to each ``new_tier``.
     """
     key = DIM_CUSTOMER.key
     keyed = with_unique_keys(versions, key, store.state(DIM_CUSTOMER.name).last_key)
     dimension = store.stage(DIM_CUSTOMER.name, keyed, columns=DIM_CUSTOMER.columns, key=key)
 
-    tier = F.col("loyalty_tier")
-    old = store.read(DIM_CUSTOMER.name).select(key, "customer_id", tier.alias("old_tier"))
-    new = store.read_staged(dimension).select(
-        "customer_id", key, tier.alias("new_tier"), "valid_from", "valid_to"
+    # New versions are listed under each old key of their customer, so facts need only that key.
+    old = store.read(DIM_CUSTOMER.name).selectExpr(key, "customer_id", "loyalty_tier AS old_tier")
+    new = store.read_staged(dimension).selectExpr(
+        "customer_id", f"{key} AS new_key", "loyalty_tier AS new_tier", "valid_from", "valid_to"
     )
-    days = store.read(DIM_DATE.name).select("date_key", "full_date")
+    successors = materialize(old.join(new, "customer_id").drop("customer_id", "old_tier"))
+
+    def moved(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        dated = rows.withColumn("order_date", day_of_key(F.col("date_key")))
+        found = join_valid_at(dated, successors, key, "order_date", "left", origin=stored)
+        return found.withColumn(key, F.col("new_key"))
 
     facts = store.read(FACT_SALES.name)
-    owned = lookup(facts, old, key, "left", origin=facts)
-    dated = lookup(owned, days, "date_key", "left").drop(key)
-    owners = owned.select(FACT_SALES.key, "customer_id")
-    moved = join_valid_at(dated, new, "customer_id", "full_date", "left", origin=owners)
     # The two tiers ride along in the files, outside the table's schema, to spare a second join.
     written = store.stage(
-        FACT_SALES.name, moved, columns=[*facts.columns, "old_tier", "new_tier"], key=FACT_SALES.key
+        FACT_SALES.name,
+        moved(lookup(facts, old.select(key, "old_tier"), key, "left", origin=facts), facts),
+        columns=[*facts.columns, "old_tier", "new_tier"],
+        key=FACT_SALES.key,
     )
-    rekeyed = Change(FACT_SALES.name, store.state(FACT_SALES.name).schema, written.segments)
+    rewritten = [written]
+    if keeps_year_ranges(store):
+        name = FACT_SALES_PARTITIONED.name
+        by_year = moved(store.read(name), store.read(name)).select(*store.read(name).columns)
+        rewritten.append(stage_laid_out(store, name, by_year, BY_YEAR))
+    rekeyed = [replace(change, schema=store.state(change.table).schema) for change in rewritten]
     outdated = [emptied(store, name) for name in _KEYED_COPIES if name in store]
-    store.commit(_dated_by_newest_version(store, dimension), rekeyed, *outdated)
+    store.commit(_dated_by_newest_version(store, dimension), *rekeyed, *outdated)
     return (
         store.read_staged(written)
         .groupBy("old_tier", "new_tier")

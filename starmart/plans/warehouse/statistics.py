@@ -15,7 +15,7 @@ from starmart.model.star_tables import (
     STAR_TABLES,
     TABLE_STATISTICS,
 )
-from starmart.operators.id_sets import id_count
+from starmart.operators.id_sets import distinct_in_block, id_blocks
 from starmart.operators.joins import union_all
 from starmart.operators.profiling import estimated_profile, exact_profile
 from starmart.sources.store import TableStore
@@ -53,10 +53,12 @@ def control_totals(store: TableStore) -> DataFrame:
 
     def count(name: str, key: str) -> DataFrame:
         rows = store.read(name)
-        counts = F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+        label = F.lit(name).alias("table_name")
         if name != FACT_SALES.name:
-            return rows.agg(*counts, F.count_distinct(key).alias("id_count"))
+            counts = F.count("*").alias("row_count"), F.count_distinct(key).alias("id_count")
+            return rows.agg(label, *counts)
         amounts = [total(amount).alias(amount) for amount in ("revenue", "profit")]
-        return rows.agg(*counts, *amounts).withColumn("id_count", id_count(rows, key))
+        counts = F.sum("row_count").alias("row_count"), F.sum(distinct_in_block()).alias("id_count")
+        return id_blocks(rows, key, aggregates=amounts).agg(label, *counts, *amounts).fillna(0)
 
     return union_all(count(name, key) for name, key in BUSINESS_KEYS.items())

@@ -39,6 +39,11 @@ def range_label(value: Column, ranges: Sequence[tuple[str, int]], rest: str) ->
     return first_match(((value < bound, name) for name, bound in ranges), otherwise=rest)
 
 
+def stage_in_key_order(store: TableStore, name: str, rows: DataFrame, key: str) -> Change:
+    """Stage rows for a ``KeySet`` to read from. Merging the table's folders keeps the order."""
+    return stage_laid_out(store, name, rows, Layout((key,))).marked(sorted_by=key)
+
+
 def stage_laid_out(
     store: TableStore, name: str, rows: DataFrame, layout: Layout, new_key: str | None = None
 ) -> Change:

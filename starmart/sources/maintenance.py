@@ -56,6 +56,8 @@ def _merge(
 ) -> None:
     state = store.state(name)
     rows = store.read_staged(Change(name, state.schema, tuple(segments)))
+    if layout is None and "sorted_by" in state.marks:
+        layout = Layout((state.marks["sorted_by"],))
     if layout:
         written = stage_laid_out(store, name, rows, layout)
     else:

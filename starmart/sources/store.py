@@ -199,6 +199,7 @@ class TableStore(Mapping[str, DataFrame]):
         *,
         key: str | None = None,
         counts: Mapping[str, Column] | None = None,
+        sort_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> list[Change]:
         """Stage several tables in one pass: each row goes to the table that ``destination`` names.
@@ -210,7 +211,10 @@ class TableStore(Mapping[str, DataFrame]):
         routed = rows.withColumn(_DESTINATION, destination)
         watched, seen = _watch(routed, key, {**tallies, **(counts or {})})
         needed = dict.fromkeys(column for names in columns.values() for column in names)
-        writer = watched.select(*needed, _DESTINATION).write.partitionBy(_DESTINATION)
+        written = watched.select(*needed, _DESTINATION)
+        if sort_by:
+            written = written.sortWithinPartitions(_DESTINATION, *sort_by)
+        writer = written.write.partitionBy(_DESTINATION)
         writer.options(**(options or {})).parquet(f"{self.root}/{folder}")
         found, schema = seen.get, rows.schema
         return [

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import narrowed
+from starmart.operators.key_ranges import KeySet
+from starmart.sources.layout import stage_in_key_order
 from starmart.sources.store import Change, TableStore
 
 # The main table is rewritten once this share of it has been replaced.
@@ -20,7 +21,7 @@ class UpsertTable:
     """A stored table, and beside it a small table ``<name>_recent`` whose keys take precedence.
 
     Small batches rewrite only the small table, so the cost of writing follows the batch and not
-    the size of the whole.
+    the size of the whole. The large one is kept in key order, so reading a batch's keys does too.
     """
 
     def __init__(self, store: TableStore, name: str, key: str) -> None:
@@ -29,21 +30,26 @@ class UpsertTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The present rows, either all of them or those whose key occurs in ``keys``."""
+        wanted = None if keys is None else KeySet(keys, self.key)
 
         def stored(name: str) -> DataFrame:
             rows = self.store.read(name)
-            return rows if keys is None else narrowed(rows, keys, self.key)
+            return wanted.rows_in(rows) if wanted else rows
 
         if not self._recent_rows():
             return stored(self.name)
         recent = stored(self._recent)
         return self._replaced(stored(self.name), recent, recent.where(_PRESENT).drop(_PRESENT))
 
+    def stage_whole(self, rows: DataFrame) -> Change:
+        """Stage the large table, as when it is first filled."""
+        return stage_in_key_order(self.store, self.name, rows, self.key)
+
     def stage(self, keys: DataFrame, rows: DataFrame) -> list[Change]:
         """Stage ``rows`` in place of all stored rows of ``keys``. A key may be left with none."""
         store, keys = self.store, keys.select(self.key).distinct()
         if self._recent_rows() + keys.count() > REWRITE_SHARE * store.state(self.name).rows:
-            rewritten = store.stage(self.name, self._replaced(self.read(), keys, rows))
+            rewritten = self.stage_whole(self._replaced(self.read(), keys, rows))
             return [rewritten, replace(rewritten, table=self._recent, segments=())]
 
         recent = keys.join(rows.withColumn(_PRESENT, F.lit(True)), self.key, "left")

@@ -67,6 +67,14 @@ def assert_matches_sql(result, sql, source_dir, free_key=None):
         assert row == tuple(_loosely(value) for value in wanted)
 
 
+def scanned_rows(collected):
+    """The rows that Parquet scans handed over for a result collected without adaptive execution."""
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    metrics = [scan.metrics() for scan in scans if "parquet" in scan.nodeName()]
+    return sum(metric.apply("numOutputRows").value() for metric in metrics)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -1,10 +1,12 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from starmart.errors import ConstraintError, GrainError, LoadOrderError
 from starmart.model.star_tables import FACT_SALES, STAR_TABLES, WAREHOUSE_TABLES
 from starmart.operators.constraints import require_parents
+from starmart.plans.warehouse import facts as fact_load
 from starmart.plans.warehouse.facts import FactBuilder, load_whole_batches
 from starmart.plans.warehouse.lifecycle import (
     build_warehouse,
@@ -13,7 +15,7 @@ from starmart.plans.warehouse.lifecycle import (
     reset_warehouse,
 )
 from starmart.plans.warehouse.policy import BUILD_DAY, YEARLY_LOAD_DAYS, LoadPolicy
-from starmart.plans.warehouse.recovery import Interrupted, InterruptedStore
+from starmart.plans.warehouse.recovery import Interrupted, InterruptedStore, rehearse_restarts
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
 from starmart.plans.warehouse.reversals import net_sales, post_reversals
 from starmart.plans.warehouse.star import StoredStar
@@ -81,6 +83,41 @@ def test_an_interrupted_refresh_shows_only_whole_tables_and_can_be_finished(spar
     assert [len(seen[-1][name]) for name in ("dim_customer", "fact_sales")] == [2, 2]
 
 
+def test_a_restart_ignores_a_half_written_folder(spark, store):
+    sources = small_sources(spark, customers=list(map(customer, range(1, 201))))
+    with pytest.raises(Interrupted):
+        refresh(InterruptedStore(spark, store.root, "dim_customer"), sources, [BUILD_DAY])
+    [unfinished] = Path(store.root, "tables", "dim_customer").iterdir()
+    assert 0 < spark.read.parquet(str(unfinished)).count() < 200
+    # A file that is cut off on purpose, as a writer that dies would leave it.
+    (unfinished / "part-99999.parquet").write_bytes(b"PAR1\x15\x04")
+
+    refresh(store.reopened(), sources, [BUILD_DAY])
+    finished = contents(store.reopened())
+    assert [len(finished[name]) for name in ("dim_customer", "fact_sales")] == [200, 1]
+    with pytest.raises(ValueError, match="never stops"):
+        rehearse_restarts(spark, sources, store.root, [BUILD_DAY], {BUILD_DAY: "dim_misspelt"})
+
+
+def test_fully_loaded_orders_never_reach_the_dimensions_again(spark, store, monkeypatch):
+    sources = small_sources(
+        spark,
+        sales_orders=[order(1), order(2), order(3)],
+        order_items=[line(1), line(2, 2), line(3, 2, recorded="2025-06-01"), line(4, 3)],
+        payments=[payment(1), payment(2, 2), payment(3, 3, on="2025-06-01")],
+    )
+    joined, join = [], fact_load.join_valid_at
+
+    def watched(orders, *arguments, **options):
+        joined.append([key for (key,) in rows_of(orders, "order_id")])
+        return join(orders, *arguments, **options)
+
+    monkeypatch.setattr(fact_load, "join_valid_at", watched)
+    refresh(store, sources, [day("2025-01-01"), BUILD_DAY, BUILD_DAY])
+    assert joined == [[1, 2, 3], [2, 3], []]
+    assert rows_of(store.read("fact_sales"), "item_id") == [(1,), (2,), (3,), (4,)]
+
+
 @pytest.mark.parametrize("second_id", [1, None])
 def test_a_bad_primary_key_stops_a_build_before_any_write(spark, tmp_path, second_id):
     source = write_tables(tmp_path / "in", small_shop(products=[product(1), product(second_id)]))
