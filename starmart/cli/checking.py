@@ -30,7 +30,8 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find out where a stored warehouse has gone stale or strayed from its sources."""
     store, sources = TableStore(spark, args.warehouse), open_sources(spark, args.source)
     policy = LoadPolicy(args.calendar_start, args.calendar_end)
-    return AUDITS[args.audit](Audited(store, sources, sources_seen(spark, args), args.day, policy))
+    seen = sources if args.no_feeds else sources_seen(spark, args)
+    return AUDITS[args.audit](Audited(store, sources, seen, args.day, policy))
 
 
 def _statistics(spark: SparkSession, args: Namespace) -> DataFrame:

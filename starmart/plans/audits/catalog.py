@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from starmart.plans.audits.costs import cost_history, restated_costs
 from starmart.plans.audits.customers import drifted_values, history_fault_counts
-from starmart.plans.audits.loads import payment_fanout, reconcile_load, stale_orders
+from starmart.plans.audits.loads import payment_fanout, stale_orders
+from starmart.plans.audits.reconciliation import reconcile_load
+from starmart.plans.warehouse.facts import takes_first_payment_only
 from starmart.plans.warehouse.policy import LoadPolicy
 from starmart.plans.warehouse.star import StoredStar
 from starmart.sources.store import TableStore
@@ -28,8 +30,14 @@ class Audited:
     policy: LoadPolicy
 
 
+def _reconciled(it: Audited) -> DataFrame:
+    policy = replace(it.policy, first_payment_only=takes_first_payment_only(it.store))
+    costs = None if it.seen is it.sources else cost_history(it.sources)
+    return reconcile_load(it.store["fact_sales"], it.seen, policy, costs)
+
+
 AUDITS: dict[str, Callable[[Audited], DataFrame]] = {
-    "load_reconciliation": lambda it: reconcile_load(it.store["fact_sales"], it.seen, it.policy),
+    "load_reconciliation": _reconciled,
     "stale_facts_audit": lambda it: stale_orders(it.store["fact_sales"], it.sources),
     "payment_fanout_audit": lambda it: payment_fanout(StoredStar(it.store)),
     "cost_restatement": lambda it: restated_costs(StoredStar(it.store), cost_history(it.sources)),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.star_tables import DIM_CUSTOMER, FACT_SALES
 from starmart.plans.audits import costs, customers, loads, orders
+from starmart.plans.audits.reconciliation import reconcile_load
 from starmart.plans.warehouse.dimensions import stage_customers
 from starmart.plans.warehouse.extract import SourcesOn
 from starmart.plans.warehouse.policy import BUILD_DAY
@@ -54,7 +55,7 @@ def double_entry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a warehouse and show that every source line is either stored or dropped for a reason."""
     facts = loaded_once(spark, source_dir).read(FACT_SALES.name)
-    return loads.reconcile_load(facts, SourceFolder(spark, source_dir))
+    return reconcile_load(facts, SourceFolder(spark, source_dir))
 
 
 def cost_restatement(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.model.source_tables import METHOD_CODES
 from starmart.operators.changes import newest
 from starmart.operators.joins import lookup, union_all
 from starmart.plans.warehouse.dimensions import is_admitted, is_open
-from starmart.plans.warehouse.facts import has_quantity, is_billable, is_withdrawn, line_value
+from starmart.plans.warehouse.facts import has_quantity, is_billable, is_withdrawn
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.star import Star
 from starmart.sources.tables import Sources
@@ -24,36 +24,6 @@ def unloaded_lines(sources: Sources, policy: LoadPolicy = DEFAULT_POLICY) -> Dat
     return dropped.select("item_id", "order_id", "product_id", "reason")
 
 
-def reconcile_load(
-    facts: DataFrame, sources: Sources, policy: LoadPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Account for every source line and every stored fact, by ``outcome``.
-
-    That is ``loaded`` or the reason why a line is dropped. Four more outcomes mean that the facts
-    do not follow from the sources: ``missing``, ``unexpected``, ``no_line`` and ``wrong_revenue``.
-    """
-    lines = explained_lines(sources, policy).withColumn("worth", line_value())
-    stored = facts.groupBy("item_id").agg(F.count("*").alias("n"), total("revenue").alias("stored"))
-    worth, count, reason = F.col("worth"), F.col("n"), F.col("reason")
-    outcome = (
-        F.when(worth.isNull(), "no_line")
-        .when(count.isNull(), F.coalesce(reason, F.lit("missing")))
-        .when(reason.isNotNull(), "unexpected")
-        .when(F.col("stored") != worth * count, "wrong_revenue")
-        .otherwise("loaded")
-    )
-    return (
-        lines.join(stored, "item_id", "full_outer")
-        .groupBy(outcome.alias("outcome"))
-        .agg(
-            F.count(worth).alias("line_count"),
-            total(worth).alias("line_value"),
-            F.coalesce(F.sum(count), F.lit(0)).alias("fact_count"),
-            total("stored").alias("stored_revenue"),
-        )
-    )
-
-
 def explained_lines(sources: Sources, policy: LoadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The order lines with the first ``reason`` why a load drops them, or null if it takes them."""
 
@@ -109,9 +79,9 @@ def explained_lines(sources: Sources, policy: LoadPolicy = DEFAULT_POLICY) -> Da
 
 def stale_orders(facts: DataFrame, sources: Sources) -> DataFrame:
     """The orders that are now cancelled or returned but whose stored facts still count."""
-    statuses = union_all(
-        [sources["sales_orders"].select("order_id", "status"), sources["order_updates"]]
-    )
+    # An order without updates matters only if it was withdrawn from the start.
+    at_first = sources["sales_orders"].where(is_withdrawn()).select("order_id", "status")
+    statuses = union_all([at_first, sources["order_updates"]])
     withdrawn = newest(statuses, ["order_id"]).where(is_withdrawn())
     booked = facts.groupBy("order_id").agg(
         F.min("load_date").alias("first_load_date"),

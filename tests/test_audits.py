@@ -3,31 +3,88 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from starmart.model.star_tables import FACT_SALES
 from starmart.plans.audits.costs import cost_history, restated_costs
 from starmart.plans.audits.customers import drifted_values, history_fault_counts
-from starmart.plans.audits.loads import reconcile_load
 from starmart.plans.audits.orders import double_entries
+from starmart.plans.audits.reconciliation import reconcile_load
+from starmart.plans.warehouse.extract import SourcesOn
 from starmart.plans.warehouse.lifecycle import refresh
-from starmart.plans.warehouse.policy import BUILD_DAY
+from starmart.plans.warehouse.policy import BUILD_DAY, LoadPolicy
 from starmart.plans.warehouse.star import StoredStar
 from tests.small_shop import customer, day, line, order, payment, product, small_sources, update
-from tests.support import rows_of
+from tests.support import frame, rows_of
+
+
+def stored_facts(spark, *facts):
+    """Facts of order 1, each given as a line, a payment, and any amounts that are off."""
+    rows = [
+        dict(sale_key=key, order_id=1, item_id=item, payment_id=paid, load_date=BUILD_DAY)
+        | {c: Decimal(x) for c, x in (dict(revenue=10, cost=4, profit=6) | dict(*off)).items()}
+        for key, (item, paid, *off) in enumerate(facts)
+    ]
+    return frame(spark, FACT_SALES, rows)
 
 
 def test_every_way_that_facts_can_stray_from_their_lines_has_an_outcome(spark):
-    lines = [line(1), line(2), line(3, quantity="0"), line(4), line(5, order_id=9)]
-    stored = [(1, 10), (1, 10), (3, 0), (4, 11), (6, 7)]
-    facts = spark.createDataFrame(stored, "item_id long, revenue long")
-    assert rows_of(reconcile_load(facts, small_sources(spark, order_items=lines))) == [
+    lines = [line(3, quantity="0"), line(5, order_id=9), *map(line, (1, 2, 4, 7, 8, 9, 10, 11, 12))]
+    facts = stored_facts(
+        spark,
+        *[(1, 1), (1, 2), (3, 1, dict(revenue=0)), (6, 1, dict(revenue=7))],
+        *[(4, 1, dict(revenue=11)), (4, 2, dict(revenue=9))],
+        *[(7, 1), (7, 2), (7, 1), (7, 2), (8, 2), (9, 1), (9, 3), (12, 1), (12, 1)],
+        *[(10, paid, dict(cost=36, profit=-26)) for paid in (1, 2)],
+        *[(11, 1), (11, 2, dict(profit=7))],
+    )
+    payments = [payment(1), payment(2), payment(3, order_id=2)]
+    sources = small_sources(spark, order_items=lines, payments=payments)
+    assert rows_of(reconcile_load(facts, sources)) == [
+        ("doubled", 2, 20, 6, 60),
         ("loaded", 1, 10, 2, 20),
         ("missing", 1, 10, 0, 0),
         ("no_line", 0, 0, 1, 7),
         ("no_order", 1, 10, 0, 0),
+        ("partly_missing", 1, 10, 1, 10),
         ("unexpected", 1, 0, 1, 0),
-        ("wrong_revenue", 1, 10, 1, 11),
+        ("wrong_cost", 2, 20, 4, 40),
+        ("wrong_payment", 1, 10, 2, 20),
+        ("wrong_revenue", 1, 10, 2, 20),
     ]
 
 
+def test_at_one_fact_per_line_only_the_first_payment_is_expected(spark):
+    lines, payments = list(map(line, range(1, 6))), [payment(1), payment(2)]
+    facts = stored_facts(spark, (1, 1), (2, 1), (2, 1), (3, 1), (3, 2), (4, 2))
+    sources = small_sources(spark, order_items=lines, payments=payments)
+    found = reconcile_load(facts, sources, LoadPolicy(first_payment_only=True))
+    expected = [("doubled", 1), ("loaded", 1), ("missing", 1), ("wrong_payment", 2)]
+    assert rows_of(found, "outcome", "line_count") == expected
+
+
+@pytest.mark.parametrize("first_payment_only", [False, True])
+def test_a_refreshed_line_owes_only_what_its_own_load_could_see(spark, store, first_payment_only):
+    sources = small_sources(
+        spark,
+        order_items=[line(1), line(2, recorded="2025-06-01")],
+        payments=[payment(1), payment(2, on="2024-12-31"), payment(3, on="2025-01-01")],
+        product_updates=[update(1, "2025-01-01", product(1, cost="7"))],
+    )
+    policy = LoadPolicy(first_payment_only=first_payment_only)
+    refresh(store, sources, [day("2025-01-01"), BUILD_DAY], policy)
+
+    def outcomes(facts):
+        found = reconcile_load(facts, SourcesOn(sources, BUILD_DAY), policy, cost_history(sources))
+        return rows_of(found, "outcome", "line_count")
+
+    facts = store.read("fact_sales")
+    assert outcomes(facts) == [("loaded", 2)]
+    lost = "missing" if first_payment_only else "partly_missing"
+    assert outcomes(facts.where(F.col("payment_id") != 1)) == [(lost, 2)]
+
+
 def test_each_fault_of_a_history_is_found_but_not_a_version_replaced_on_its_first_day(spark):
     start, change = date(1900, 1, 1), day("2024-06-10")
     versions = spark.createDataFrame(
