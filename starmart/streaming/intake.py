@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.model.schema import Table
 from starmart.model.source_tables import INTAKE_ROWS
 from starmart.operators.joins import union_all
+from starmart.operators.key_ranges import KeySet
 from starmart.plans.quality.ingest import QUARANTINE, unseen
 from starmart.plans.quality.records import PASSED, screened
 from starmart.sources.store import Change, TableStore
@@ -28,12 +29,14 @@ def start_screening(
     store.create(STAGING, QUARANTINE)
 
     def stage_batch(batch: DataFrame) -> list[Change]:
+        seen = KeySet(batch, "intake_id").rows_in(screening_outcomes(store))
         changes = store.stage_routed(
-            screened(unseen(batch, screening_outcomes(store))),
+            screened(unseen(batch, seen)),
             F.when(F.col("outcome") == PASSED, STAGING.name).otherwise(QUARANTINE.name),
             {table.name: table.columns for table in (STAGING, QUARANTINE)},
+            sort_by=["intake_id"],
         )
-        return [change.appended() for change in changes]
+        return [change.appended().marked(sorted_by="intake_id") for change in changes]
 
     return start_stream(intake, store, STAGING.name, stage_batch, interval)
 

@@ -52,7 +52,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         sources,
         {ORDER_ITEMS: _day_number("recorded_at")},
-        lambda lines: start_location_revenue(lines, store.reopened(), builder),
+        lambda lines: start_location_revenue(lines, store.reopened(), lambda: builder),
     )
     return store.reopened().read(LOCATION_REVENUE.name)
 

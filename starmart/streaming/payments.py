@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.schema import DATE, INT, MONEY, TEXT, Field, Table, identifier
 from starmart.model.source_tables import PAYMENTS, SALES_ORDERS
-from starmart.operators.joins import lookup, narrowed, union_all
+from starmart.operators.joins import lookup, union_all
+from starmart.operators.key_ranges import KeySet
 from starmart.plans.warehouse.facts import is_billable
+from starmart.sources.layout import stage_in_key_order
 from starmart.sources.store import Change, TableStore
 from starmart.streaming.runner import start_stream
 
@@ -45,12 +47,13 @@ def start_pairing(
 
     def stage_batch(batch: DataFrame) -> list[Change]:
         new = {side: batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in sides}
-        arrived = store.stage(ARRIVED_ORDERS.name, new["order"])
-        known = store.read(ARRIVED_ORDERS.name).unionByName(store.read_staged(arrived))
+        arrived = stage_in_key_order(store, ARRIVED_ORDERS.name, new["order"], "order_id")
+        # A waiting payment can only belong to a new order, so old ones are read for new payments.
+        earlier = KeySet(new["payment"], "order_id").rows_in(store.read(ARRIVED_ORDERS.name))
         unpaired = store.read(WAITING_PAYMENTS.name).unionByName(new["payment"])
 
         has_order = F.col("has_order").isNotNull()
-        owners = narrowed(known, unpaired, "order_id").withColumn("has_order", F.lit(True))
+        owners = earlier.union(store.read_staged(arrived)).withColumn("has_order", F.lit(True))
         matched = lookup(unpaired, owners, "order_id", "left", origin=unpaired)
         matched = matched.where(~has_order | is_billable())
         pairs, waiting = store.stage_routed(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.model.schema import Table
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import Sources
-from starmart.streaming.runner import read_stream
+from starmart.streaming.runner import BATCH_BYTES, read_stream
 
 DELIVERIES = 3
 
@@ -23,18 +23,20 @@ def replay(
     arrival: Mapping[Table, Column],
     start: Callable[..., StreamingQuery],
     deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Deliver every row of some tables to a job, unchanged and in order of a numeric ``arrival``.
 
     ``start`` takes one stream per table. The job runs after each delivery and stops when it has
-    caught up, as it would on a schedule, so each later run resumes from saved progress.
+    caught up, as it would on a schedule, so each later run resumes from saved progress. A large
+    delivery takes many batches.
     """
     landing = {table: scratch_folder(spark, table.name) for table in arrival}
     parts = {t: _cut(sources[t.name], moment, deliveries) for t, moment in arrival.items()}
     for delivery in range(deliveries):
         for table, folder in landing.items():
             parts[table][delivery].write.mode("append").parquet(folder)
-        streams = [read_stream(spark, folder, table) for table, folder in landing.items()]
+        streams = [read_stream(spark, landing[table], table, batch_bytes) for table in landing]
         start(*streams).awaitTermination()
 
 

@@ -15,15 +15,16 @@ from starmart.sources.maintenance import merge_small_appends
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import reading_schema
 
+# A backlog is worked off in batches of about this many bytes of files. None is dropped.
+BATCH_BYTES = 4 * 1024**3
+
 
 def read_stream(
-    spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, under the table's declared schema."""
     reader = spark.readStream.schema(reading_schema(table))
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(str(folder))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(str(folder))
 
 
 def start_stream(

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.schema import ID, INT, MONEY_TOTAL, QUANTITY_TOTAL, TEXT, Field, Table
+from starmart.model.source_tables import ORDER_ITEMS
 from starmart.model.star_tables import FACT_SALES
 from starmart.operators.id_sets import id_blocks
-from starmart.operators.joins import narrowed
+from starmart.operators.key_ranges import KeySet
 from starmart.operators.subtotals import regroup
 from starmart.plans.warehouse.facts import FactBuilder, has_quantity, stage_facts
 from starmart.plans.warehouse.increments import loaded_lines
 from starmart.plans.warehouse.star import StoredStar
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Change, TableStore
 from starmart.streaming.runner import start_stream
 
@@ -25,6 +30,9 @@ LOCATION_REVENUE = Table(
     "location_revenue", tuple(Field(*column) for column in (_GRAIN | _SUMMED).items())
 )
 
+# The lines that count for nothing so far, as when their order is not yet known or paid.
+UNMATCHED_LINES = Table("unmatched_lines", ORDER_ITEMS.stored_fields)
+
 
 def start_fact_load(
     lines: DataFrame,
@@ -40,26 +48,54 @@ def start_fact_load(
     """
 
     def stage_batch(batch: DataFrame) -> list[Change]:
-        loaded = narrowed(loaded_lines(store), id_blocks(batch, "item_id"), "block")
-        facts, rejects = stage_facts(store, builder.candidates(batch, loaded), day)
+        loaded = KeySet(id_blocks(batch, "item_id"), "block").rows_in(loaded_lines(store))
+        facts, rejects = stage_facts(store, builder.for_batch(batch).candidates(batch, loaded), day)
         return [facts, rejects.appended()]
 
     return start_stream(lines, store, FACT_SALES.name, stage_batch, interval)
 
 
 def start_location_revenue(
-    lines: DataFrame, store: TableStore, builder: FactBuilder, interval: str | None = None
+    lines: DataFrame,
+    store: TableStore,
+    lookups: Callable[[], FactBuilder],
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Add each batch to the stored totals by order month and store location, however late it is.
 
-    Only the totals are kept, so the source must deliver each line once.
+    A line that gives no fact is kept, and is tried again when the stream starts and whenever
+    ``lookups`` returns a new builder. Counted lines are not kept, so the source must deliver each
+    line once.
     """
-    name = LOCATION_REVENUE.name
-    store.create(LOCATION_REVENUE)
+    name, builder = LOCATION_REVENUE.name, None
+    store.create(LOCATION_REVENUE, UNMATCHED_LINES)
 
-    def stage_batch(batch: DataFrame) -> list[Change]:
-        facts = builder.candidates(batch.where(has_quantity())).where("in_calendar")
+    def count(offered: DataFrame) -> tuple[Change, Change]:
+        sold = offered.where(has_quantity())
+        found = builder.for_batch(sold).candidates(sold).where("in_calendar")
+        facts = materialize(found.select("item_id", "date_key", "store_key", "quantity", "revenue"))
         added = StoredStar(store, facts).totals(list(_GRAIN), *_SUMMED)
-        return [store.stage(name, regroup(store.read(name).unionByName(added), list(_GRAIN)))]
+        return (
+            store.stage(name, regroup(store.read(name).unionByName(added), list(_GRAIN))),
+            store.stage(UNMATCHED_LINES.name, sold.join(facts, "item_id", "left_anti")),
+        )
 
+    def renew_lookups() -> None:
+        nonlocal builder
+        earlier, builder = builder, lookups()
+        if builder is not earlier and store.state(UNMATCHED_LINES.name).rows:
+            store.commit(*count(store.read(UNMATCHED_LINES.name)))
+
+    def stage_batch(batch: DataFrame) -> list[Change]:
+        renew_lookups()
+        totals, unmatched = count(batch)
+        return [totals, unmatched.appended()]
+
+    renew_lookups()
     return start_stream(lines, store, name, stage_batch, interval)
+
+
+def renewed(make: Callable[[], FactBuilder], seconds: float) -> Callable[[], FactBuilder]:
+    """Lookups for a long-running stream, which are made anew in each period of so many seconds."""
+    started, of_period = time.monotonic(), lru_cache(maxsize=1)(lambda period: make())
+    return lambda: of_period((time.monotonic() - started) // seconds)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.schema import ID, TIMESTAMP
 from starmart.operators.changes import CHANGED_ON, newest
-from starmart.operators.joins import narrowed
+from starmart.operators.key_ranges import KeySet
 from starmart.plans.history.versions import (
     CUSTOMER_HISTORY,
     HISTORY_COLUMNS,
@@ -16,6 +16,7 @@ from starmart.plans.history.versions import (
     daily_states,
     history_of,
 )
+from starmart.sources.layout import stage_in_key_order
 from starmart.sources.store import Change, TableStore
 from starmart.sources.upsert import UpsertTable
 from starmart.streaming.runner import start_stream
@@ -38,7 +39,7 @@ def start_upsert(
     """
     store = table.store
     if table.name not in store:
-        store.commit(store.stage(table.name, _as_oldest_updates(base)))
+        store.commit(table.stage_whole(_as_oldest_updates(base)))
 
     def stage_batch(batch: DataFrame) -> list[Change]:
         return table.stage(batch, newest(table.read(batch).unionByName(batch), [table.key]))
@@ -62,19 +63,20 @@ def start_customer_history(
     history = stored_history(store)
 
     def stage_states(rows: DataFrame) -> Change:
-        return store.stage(CUSTOMER_STATES, daily_states(rows, HISTORY_EXTRAS).drop(CHANGED_ON))
+        states = daily_states(rows, HISTORY_EXTRAS).drop(CHANGED_ON)
+        return stage_in_key_order(store, CUSTOMER_STATES, states, history.key)
 
     def versions(states: DataFrame) -> DataFrame:
         return history_of(daily_states(states, HISTORY_EXTRAS)).select(*HISTORY_COLUMNS)
 
     if history.name not in store:
         base = stage_states(_as_oldest_updates(customers))
-        store.commit(base, store.stage(history.name, versions(store.read_staged(base))))
+        store.commit(base, history.stage_whole(versions(store.read_staged(base))))
 
     def stage_batch(batch: DataFrame) -> list[Change]:
         added = stage_states(batch)
         arrived = store.read_staged(added)
-        earlier = narrowed(store.read(CUSTOMER_STATES), arrived, history.key)
+        earlier = KeySet(arrived, history.key).rows_in(store.read(CUSTOMER_STATES))
         return [added.appended(), *history.stage(arrived, versions(earlier.unionByName(arrived)))]
 
     return start_stream(updates, store, history.name, stage_batch, interval)

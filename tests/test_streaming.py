@@ -1,6 +1,7 @@
 """Streams fed by hand, so that the order of arrival is the test's choice."""
 
 from datetime import datetime
+from itertools import chain, repeat
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +25,7 @@ from starmart.sources.store import TableStore
 from starmart.streaming.intake import STAGING, screening_outcomes, start_screening
 from starmart.streaming.payments import start_pairing
 from starmart.streaming.runner import read_stream
-from starmart.streaming.sales import start_fact_load
+from starmart.streaming.sales import renewed, start_fact_load, start_location_revenue
 from starmart.streaming.updates import (
     current_products,
     start_customer_history,
@@ -48,10 +49,10 @@ class DiesAfterCommit(TableStore):
 def arrive(spark, tmp_path):
     """Land some rows of a table, and return the stream of all that has landed for it."""
 
-    def land(table, *rows):
+    def land(table, *rows, **options):
         folder = str(tmp_path / table.name)
         frame(spark, table, rows).write.mode("append").parquet(folder)
-        return read_stream(spark, folder, table)
+        return read_stream(spark, folder, table, **options)
 
     return land
 
@@ -102,6 +103,33 @@ def test_a_stream_merges_its_small_folders_and_leaves_large_ones(spark, store, a
     assert store.folders("fact_sales")[:-1] == [large]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, arrive):
+    load_dimensions(store, small_sources(spark), BUILD_DAY)
+    builder = FactBuilder.of(store, small_sources(spark)).materialized()
+    backlog = [arrive(ORDER_ITEMS, line(key), batch_bytes=1) for key in range(3)][-1]
+    start_location_revenue(backlog, store, lambda: builder).awaitTermination()
+    assert store.state("location_revenue").marks["batch_id"] >= 2
+    assert rows_of(store.read("location_revenue")) == [(2024, 3, "Upper", 3, 3, 30)]
+
+
+def test_a_line_that_precedes_its_order_counts_once_the_order_is_known(spark, store, arrive):
+    def lookups(*keys):
+        known = dict(sales_orders=list(map(order, keys)), payments=[payment(n, n) for n in keys])
+        return FactBuilder.of(store, small_sources(spark, **known))
+
+    def run(lines, *builders):
+        renewals = renewed(chain(builders, repeat(builders[-1])).__next__, seconds=1e-6)
+        start_location_revenue(lines, store, renewals).awaitTermination()
+        waiting = rows_of(store.read("unmatched_lines"), "item_id")
+        return rows_of(store.read("location_revenue"), "fact_count"), waiting
+
+    load_dimensions(store, small_sources(spark), BUILD_DAY)
+    lines = arrive(ORDER_ITEMS, line(1), line(2, 2), line(3, 3))
+    assert run(lines, lookups(1)) == ([(1,)], [(2,), (3,)])
+    assert run(lines, lookups(1, 2)) == ([(2,)], [(3,)])
+    assert run(arrive(ORDER_ITEMS, line(4)), lookups(1, 2), lookups(1, 2, 3)) == ([(4,)], [])
+
+
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(store, arrive):
     store.create(STAGING)
     store.commit(store.unchanged(STAGING.name).marked(checkpoint="vanished", batch_id=7))
