@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cli.options import LOAD, POLICY, RESULT, Command, policy_of, sources_seen
 from starmart.model.source_tables import INPUT_TABLES, INTAKE_ROWS
+from starmart.model.star_tables import FACT_SALES
 from starmart.plans.quality.ingest import INTAKE_LOG, copy_sources, ingest
+from starmart.plans.warehouse.checked import merge_checked
 from starmart.plans.warehouse.facts import FactBuilder
 from starmart.plans.warehouse.lifecycle import build_warehouse, refresh_warehouse
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
+from starmart.plans.warehouse.reload import order_changes, reload_orders, touched_orders
 from starmart.plans.warehouse.reversals import net_sales, post_reversals
 from starmart.plans.warehouse.statistics import control_totals
 from starmart.sources.store import TableStore, open_sources
@@ -49,15 +52,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     every = args.interval
 
     def landed(name: str) -> DataFrame:
-        return read_stream(spark, f"{args.landing}/{name}", INPUT_TABLES[name])
+        return read_stream(spark, f"{args.landing}/{name}", INPUT_TABLES[name], args.batch_bytes)
+
+    def lookups() -> FactBuilder:
+        return FactBuilder.of(store, open_sources(spark, args.source)).materialized()
 
     match args.stream:
         case "facts":
-            builder = FactBuilder.of(store, sources).materialized()
-            query = sales.start_fact_load(landed("order_items"), store, builder, args.day, every)
+            query = sales.start_fact_load(landed("order_items"), store, lookups(), args.day, every)
         case "revenue":
-            builder = FactBuilder.of(store, sources).materialized()
-            query = sales.start_location_revenue(landed("order_items"), store, builder, every)
+            hourly = sales.renewed(lookups, seconds=3600)
+            query = sales.start_location_revenue(landed("order_items"), store, hourly, every)
         case "intake":
             query = intake.start_screening(landed("intake_rows"), store, every)
         case "customers":
@@ -78,6 +83,22 @@ def _reverse(spark: SparkSession, args: Namespace) -> DataFrame:
     return net_sales(store).orderBy("year", "month_num")
 
 
+def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the facts of recently touched orders anew, and show what that changed."""
+    store, sources = TableStore(spark, args.warehouse), open_sources(spark, args.source)
+    before, touched = store.read(FACT_SALES.name), touched_orders(sources, args.since_day)
+    reload_orders(store, sources, touched)
+    return order_changes(before, store.read(FACT_SALES.name), touched).where("touched")
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge raw stores, products and customers into the dimensions, and quarantine faulty ones."""
+    records, sources = read_table(spark, args.intake, INTAKE_ROWS), open_sources(spark, args.source)
+    store = TableStore(spark, args.warehouse)
+    judged = merge_checked(store, records, sources["categories"], args.day)
+    return judged.groupBy("target_table", "outcome").count().orderBy("target_table", "outcome")
+
+
 def _rekey(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the customer history day by day, and point the facts at it."""
     versions = rebuilt_customers(open_sources(spark, args.source), args.day)
@@ -88,7 +109,9 @@ COMMANDS: dict[str, Command] = {
     "ingest": (_ingest, ("--intake", "--warehouse", "--start-from", *RESULT)),
     "build": (_build, (*LOAD, *POLICY, *RESULT)),
     "refresh": (_refresh, (*LOAD, *POLICY, "--no-feeds", *RESULT)),
-    "stream": (_stream, ("stream", "--landing", *LOAD, "--interval")),
+    "stream": (_stream, ("stream", "--landing", *LOAD, "--interval", "--batch-bytes")),
+    "reload": (_reload, ("--source", "--warehouse", "--since-day", *RESULT)),
+    "merge": (_merge, ("--intake", *LOAD, *RESULT)),
     "reverse": (_reverse, (*LOAD, "--no-feeds", *RESULT)),
     "rekey": (_rekey, (*LOAD, *RESULT)),
 }

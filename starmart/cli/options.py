@@ -18,6 +18,7 @@ from starmart.plans.warehouse.policy import DEFAULT_POLICY, LoadPolicy
 from starmart.plans.warehouse.selection import Selection
 from starmart.sources.store import open_sources
 from starmart.sources.tables import Sources
+from starmart.streaming.runner import BATCH_BYTES
 
 # What a command does, and the names of its arguments.
 Command = tuple[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[str]]
@@ -72,6 +73,8 @@ OPTIONS = {
     "--start-from": {"help": "folder of source tables to copy on the first run"},
     "--landing": {"required": True, "help": "folder with a subfolder per arriving table"},
     "--interval": {"help": "keep running, with this much time between batches, e.g. '1 minute'"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most bytes of files per batch"},
+    "--since-day": {**_DAY, "required": True, "help": "take the orders touched from this day on"},
     "--keep": {"type": int, "default": 100, "help": "commits to keep readable (default: 100)"},
     "--database": {"required": True, "help": "existing database of Spark's catalog"},
     "--analyze": {**_SWITCH, "help": "also gather statistics for Spark's optimizer"},

@@ -14,7 +14,7 @@ from starmart.plans.warehouse.lifecycle import reset_warehouse
 from starmart.plans.warehouse.summary import update_monthly_summary
 from starmart.sources.catalog import publish_table
 from starmart.sources.maintenance import compact, unused_folders
-from starmart.sources.store import TableStore
+from starmart.sources.store import TableStore, open_sources
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
@@ -33,12 +33,17 @@ def _summarize(spark: SparkSession, args: Namespace) -> None:
 
 
 def _partition(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append new lines to the fact table that is split by year range."""
+    """Keep a fact table that is split by year range from now on."""
     store = TableStore(spark, args.warehouse)
     layouts.partition_facts_by_year(store, sources_seen(spark, args), args.day)
     return layouts.year_range_totals(store).orderBy("range_name")
 
 
+def _arrange(spark: SparkSession, args: Namespace) -> None:
+    """Copy the sources and feeds to a store, with the order tables laid out by order id."""
+    layouts.arrange_sources(TableStore(spark, args.output), open_sources(spark, args.source))
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """List the present state of the star's six tables in a database of Spark's catalog."""
     store = TableStore(spark, args.warehouse)
@@ -70,6 +75,7 @@ COMMANDS: dict[str, Command] = {
     "slice": (_slice, ("--warehouse",)),
     "summarize": (_summarize, ("--warehouse",)),
     "partition": (_partition, (*LOAD, "--no-feeds", *RESULT)),
+    "arrange": (_arrange, ("--source", "--output")),
     "catalog": (_catalog, ("--warehouse", "--database", "--analyze")),
     "compact": (_compact, ("table", "--warehouse")),
     "unused": (_unused, ("--warehouse", "--keep")),

@@ -192,6 +192,7 @@ FACT_REJECTS = "fact_rejects"
 FACT_SALES_CLUSTERED = "fact_sales_clustered"
 FACT_SALES_SLICED = "fact_sales_sliced"
 TABLE_STATISTICS = "table_statistics"
+DIMENSION_QUARANTINE = "dimension_quarantine"
 DERIVED_TABLES = (
     LOADED_LINES.name,
     FACT_REVERSALS.name,
@@ -200,4 +201,5 @@ DERIVED_TABLES = (
     FACT_SALES_SLICED,
     MONTHLY_SUMMARY.name,
     TABLE_STATISTICS,
+    DIMENSION_QUARANTINE,
 )

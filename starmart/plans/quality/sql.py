@@ -92,7 +92,9 @@ def _cell(table: Table, position: int, field: Field) -> str:
     WHERE target_table = '{table.name}'"""
 
 
-def _typed_columns(table: Table) -> str:
+def typed_columns(table: Table) -> str:
+    """SQL for a table's typed columns, as aggregates over one record's ``cells``."""
+
     def column(field: Field) -> str:
         default = "NULL" if field.default is None else f"'{field.default}'"
         raw = f"max(if(omitted, {default}, raw_value)) FILTER (column_name = '{field.name}')"
@@ -143,7 +145,7 @@ _ALL_CELLS = "\n    UNION ALL".join(
 )
 _ALL_KEYS = " UNION ALL ".join(f"SELECT '{t.name}', {t.key} FROM {t.name}" for t in SOURCE_TABLES)
 
-_INTAKE = f"""
+INTAKE = f"""
 arrivals AS (SELECT DISTINCT * FROM intake_rows),
 records AS MATERIALIZED (
     FROM arrivals
@@ -181,10 +183,10 @@ screened AS (
     FROM arrivals LEFT JOIN first_faults USING (intake_id)
 )"""
 
-SCREENED_INTAKE = f"WITH {_INTAKE} FROM screened"
+SCREENED_INTAKE = f"WITH {INTAKE} FROM screened"
 
 SOURCE_INGEST = f"""
-WITH {_INTAKE},{",".join(map(_judged, SOURCE_TABLES))}
+WITH {INTAKE},{",".join(map(_judged, SOURCE_TABLES))}
 SELECT intake_id, target_table, outcome FROM screened WHERE outcome <> 'passed'
 """ + "".join(
     f"UNION ALL SELECT intake_id, target_table, outcome FROM {table.name}_judged\n"
@@ -192,8 +194,8 @@ SELECT intake_id, target_table, outcome FROM screened WHERE outcome <> 'passed'
 )
 
 INTAKE_TYPED_CUSTOMERS = f"""
-WITH {_INTAKE}
-SELECT intake_id, {_typed_columns(CUSTOMERS)},
+WITH {INTAKE}
+SELECT intake_id, {typed_columns(CUSTOMERS)},
        (count(*) FILTER (omitted AND column_name IN (
            'country', 'soul_status', 'loyalty_tier', 'how_found_us', 'is_banned'
        )))::INT AS defaults_used
@@ -201,37 +203,37 @@ FROM cells WHERE target_table = 'customers' GROUP BY intake_id
 """
 
 INTAKE_TYPED_LINES = f"""
-WITH {_INTAKE}
-SELECT intake_id, {_typed_columns(ORDER_ITEMS)}, received_at AS recorded_at
+WITH {INTAKE}
+SELECT intake_id, {typed_columns(ORDER_ITEMS)}, received_at AS recorded_at
 FROM cells JOIN records USING (intake_id, target_table)
 WHERE target_table = 'order_items' GROUP BY intake_id, received_at
 """
 
 CHECK_REQUIRED = f"""
-WITH {_INTAKE}
+WITH {INTAKE}
 SELECT intake_id, target_table, column_name,
        if(omitted, 'omitted', if(raw_value IS NULL, 'null_value', 'empty')) AS problem
 FROM cells WHERE lacking
 """
 
 CHECK_TYPES = f"""
-WITH {_INTAKE}
+WITH {INTAKE}
 SELECT intake_id, target_table, column_name, misfit AS problem, raw_value
 FROM cells WHERE misfit IS NOT NULL
 """
 
 CHECK_RANGES = f"""
-WITH {_INTAKE}
+WITH {INTAKE}
 SELECT intake_id, target_table, column_name, raw_value FROM cells WHERE out_of_range
 """
 
 CHECK_DOMAINS = f"""
-WITH {_INTAKE}
+WITH {INTAKE}
 SELECT intake_id, target_table, column_name, raw_value FROM cells WHERE unlisted
 """
 
 CHECK_PRIMARY_KEYS = f"""
-WITH {_INTAKE},
+WITH {INTAKE},
 counted AS (
     SELECT *, if(key_value IS NULL, NULL, count(*) OVER same_key) AS record_count
     FROM offered_keys WINDOW same_key AS (PARTITION BY target_table, key_value)
@@ -246,7 +248,7 @@ WHERE problem IS NOT NULL
 """
 
 CHECK_UNIQUE_EMAIL = f"""
-WITH {_INTAKE}
+WITH {INTAKE}
 SELECT email, count(customer_id) AS stored_count, count(intake_id) AS intake_count,
        min(customer_id) AS first_customer_id, min(intake_id) AS first_intake_id
 FROM (SELECT email, customer_id FROM customers UNION ALL BY NAME FROM addresses)
@@ -254,7 +256,7 @@ GROUP BY email HAVING count(*) > 1
 """
 
 CHECK_FOREIGN_KEYS = f"""
-WITH {_INTAKE}
+WITH {INTAKE}
 FROM links l
 ANTI JOIN (FROM stored_keys UNION ALL BY NAME FROM offered_keys) k
     ON k.target_table = l.parent_table AND k.key_value = l.missing_id

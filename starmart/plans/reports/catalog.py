@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starmart.plans.reports import customers, estimates, finance, periods, products
+from starmart.plans.reports import baskets, customers, estimates, finance, periods, products
 from starmart.plans.reports.standard import STANDARD_REPORTS
 from starmart.plans.warehouse.star import Star
 
@@ -18,6 +18,8 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "top_products_per_category": products.best_sellers,
     "product_monthly_trend": products.monthly_trend,
     "revenue_by_previous_category": products.reclassified_revenue,
+    "product_basket_affinity": baskets.product_affinity,
+    "customer_cohort_retention": customers.cohort_retention,
     "customer_revenue_ranks": customers.revenue_ranks,
     "customer_running_revenue": customers.order_histories,
     "revenue_by_age_and_region": customers.revenue_by_age_and_region,

@@ -2,18 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import total
-from starmart.model.schema import MONEY_TOTAL
+from starmart.functions.dates import day_literal, month_index
+from starmart.functions.money import percentage, total
+from starmart.model.schema import MONEY_TOTAL, PERCENT
 from starmart.model.star_tables import DIM_CUSTOMER
 from starmart.operators import subtotals
 from starmart.operators.ordered import ranked, running
+from starmart.plans.warehouse.policy import DEFAULT_POLICY
 from starmart.plans.warehouse.star import Star
 from starmart.sources.scratch import materialize
 
 
+def cohort_retention(star: Star, last: date = DEFAULT_POLICY.calendar_end) -> DataFrame:
+    """Customers by the month of their first purchase, and what they buy in each until ``last``.
+
+    Facts are summed by customer and month first, so no window has more rows than there are months.
+    """
+    month, start = F.make_date("year", "month_num", F.lit(1)), F.col("cohort_month")
+    bought = (
+        star.totals(["customer_id", "year", "month_num"], "revenue")
+        .withColumn("cohort_month", F.min(month).over(Window.partitionBy("customer_id")))
+        .groupBy(start, (month_index(month) - month_index(start)).alias("bought_after"))
+        .agg(F.count("*").alias("buyers"), total("revenue").alias("takings"))
+    )
+    # Each month with sales also stands for the empty ones that follow it.
+    so_far, after = Window.partitionBy(start).orderBy("bought_after"), F.col("bought_after")
+    months_left = month_index(day_literal(last)) - month_index(start)
+    end = F.least(F.lead(after).over(so_far) - 1, months_left)
+    spans = bought.withColumns(
+        {
+            "until": end,
+            "cohort_size": F.first("buyers").over(so_far),
+            "cumulative_revenue": F.sum("takings").over(so_far).cast(MONEY_TOTAL),
+        }
+    ).where(after <= F.col("until"))
+    has_sales = F.col("months_since") == after
+    active = F.when(has_sales, F.col("buyers")).otherwise(0)
+    return spans.withColumn("months_since", F.explode(F.sequence(after, "until"))).select(
+        start,
+        "months_since",
+        "cohort_size",
+        active.alias("active_customers"),
+        percentage(active, F.col("cohort_size")).cast(PERCENT).alias("retention_pct"),
+        F.when(has_sales, F.col("takings")).otherwise(0).cast(MONEY_TOTAL).alias("revenue"),
+        "cumulative_revenue",
+    )
+
+
 def revenue_ranks(star: Star) -> DataFrame:
     """All customers ranked by lifetime revenue, with the share that they and all above bring."""
     revenue = materialize(star.totals(["customer_id"], "revenue"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.changes import CHANGED_ON
 from starmart.plans.history.versions import customer_history
 from starmart.plans.reports import customers, estimates, finance, periods, products, standard
+from starmart.plans.reports.baskets import product_affinity
 from starmart.plans.reports.export import pack_totals, refresh_and_export
 from starmart.plans.warehouse.policy import DEFAULT_POLICY, YEARLY_LOAD_DAYS
 from starmart.plans.warehouse.source_star import SourceStar
@@ -155,10 +156,20 @@ def approx_buyers_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated median and upper quantiles of line revenue by year and store location."""
+    """The median and upper quantiles of line revenue by year and store location."""
     return estimates.revenue_quantiles(SourceStar.over(spark, source_dir))
 
 
+def product_basket_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support, confidence and lift of every two products that at least two orders share."""
+    return product_affinity(SourceStar.over(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each month's new customers, how many buy again and what they bring in every later one."""
+    return customers.cohort_retention(SourceStar.over(spark, source_dir))
+
+
 def _star_with_history(spark: SparkSession, source_dir: str) -> SourceStar:
     sources = SourceFolder(spark, source_dir)
     return SourceStar(sources, history=materialize(customer_history(sources).drop(CHANGED_ON)))

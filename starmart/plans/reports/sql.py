@@ -280,3 +280,44 @@ SORTED_LINE_REVENUES = f"""
 WITH {FACTS}
 SELECT year, dimension, list(revenue ORDER BY revenue) AS revenues FROM facts GROUP BY ALL
 """
+
+PRODUCT_BASKET_AFFINITY = f"""
+WITH {FACTS},
+baskets AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders,
+           count(DISTINCT order_id) OVER () AS all_orders
+    FROM (SELECT DISTINCT order_id, product_id FROM facts)
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
+       a.orders AS orders_a, b.orders AS orders_b, pair_orders / a.all_orders AS support,
+       pair_orders / orders_a AS confidence_ab, pair_orders / orders_b AS confidence_ba,
+       pair_orders * a.all_orders / (orders_a * orders_b) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY product_a, product_b, orders_a, orders_b, a.all_orders HAVING pair_orders >= 2
+"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH {FACTS},
+bought AS (
+    SELECT customer_id, revenue, date_trunc('month', order_date)::DATE AS month,
+           min(month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM facts
+),
+months AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
+           unnest(generate_series(cohort_month, DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM bought GROUP BY cohort_month
+),
+active AS (
+    SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size,
+           count(DISTINCT customer_id) AS active_customers, coalesce(sum(revenue), 0) AS takings
+    FROM months LEFT JOIN bought USING (cohort_month, month) GROUP BY ALL
+)
+SELECT * EXCLUDE (takings),
+       ((20000 * active_customers + cohort_size) // (2 * cohort_size) * 0.01)::DECIMAL(5,2)
+           AS retention_pct,
+       takings::DECIMAL(24,2) AS revenue,
+       (sum(takings) OVER (PARTITION BY cohort_month ORDER BY months_since))::DECIMAL(24,2)
+           AS cumulative_revenue
+FROM active
+"""

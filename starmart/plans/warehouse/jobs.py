@@ -6,6 +6,7 @@ from there. To keep a warehouse, use ``lifecycle`` with a folder of your choice.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,10 @@ from starmart.model.star_tables import (
     STAR_TABLES,
     WAREHOUSE_TABLES,
 )
+from starmart.operators.changes import last_changed
 from starmart.operators.joins import lookup, union_all
 from starmart.plans.warehouse import dimensions, layouts
+from starmart.plans.warehouse.checked import merge_checked
 from starmart.plans.warehouse.extract import SourcesOn
 from starmart.plans.warehouse.facts import FactBuilder, load_whole_batches
 from starmart.plans.warehouse.key_registry import register_ids
@@ -43,7 +46,9 @@ from starmart.plans.warehouse.lifecycle import (
 from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, YEARLY_LOAD_DAYS, LoadPolicy
 from starmart.plans.warehouse.recovery import rehearse_restarts
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
+from starmart.plans.warehouse.reload import order_changes, reload_orders, touched_orders
 from starmart.plans.warehouse.reversals import net_sales, post_reversals
+from starmart.plans.warehouse.selection import look_up_facts
 from starmart.plans.warehouse.star import READABLE_FACT, StoredStar
 from starmart.plans.warehouse.statistics import control_totals, gather_statistics
 from starmart.plans.warehouse.summary import update_monthly_summary
@@ -70,6 +75,9 @@ _FACT_LINEAGE = (
 
 _ANY_ORDER_DATE = LoadPolicy(history_start=date.min)
 
+_INTAKE_DAY = date(2026, 2, 1)
+_IDS_PER_LOOKUP = 10
+
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the whole star in one run and return the control totals of its six tables."""
@@ -344,3 +352,31 @@ def source_order_layout(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count("payment_id").alias("payment_count"),
         )
     )
+
+
+def changed_orders_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make the facts of orders touched since the last yearly load anew, and compare by order."""
+    store, folder = loaded_yearly(spark, source_dir), SourceFolder(spark, source_dir)
+    layouts.cluster_order_tables(store, folder)
+    sources = ChainMap({name: store.read(name) for name in layouts.ORDER_TABLES}, folder)
+    before, touched = store.read(FACT_SALES.name), touched_orders(sources, BUILD_DAY)
+    reload_orders(store, sources, touched)
+    return order_changes(before, store.read(FACT_SALES.name), touched)
+
+
+def dimension_checked_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offer raw stores, products and customers to the dimensions, which refuse the faulty ones."""
+    store, sources = TableStore.temporary(spark), SourceFolder(spark, source_dir)
+    load_dimensions(store, sources, BUILD_DAY)
+    return merge_checked(store, sources["intake_rows"], sources["categories"], _INTAKE_DAY)
+
+
+def fact_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the clustered copy, all facts of the ten orders, customers and products changed last."""
+    store, sources = loaded_once(spark, source_dir), SourceFolder(spark, source_dir)
+    layouts.update_fact_copy(store, FACT_SALES_CLUSTERED)
+    sought = {
+        kind: last_changed(sources[f"{kind}_updates"], f"{kind}_id", _IDS_PER_LOOKUP)
+        for kind in ("order", "customer", "product")
+    }
+    return look_up_facts(store, **sought)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, day_literal
+from starmart.functions.logic import first_match
 from starmart.model.star_tables import (
     DIM_CUSTOMER,
     DIM_PAYMENT_METHOD,
@@ -18,7 +20,10 @@ from starmart.model.star_tables import (
     FACT_SALES_CLUSTERED,
     FACT_SALES_SLICED,
 )
+from starmart.operators.joins import union_all
 from starmart.plans.warehouse.increments import uncovered_facts
+from starmart.plans.warehouse.star import StoredStar
+from starmart.session import run_together
 from starmart.sources.store import TableStore
 
 _MEMBER_IDS = {
@@ -27,6 +32,18 @@ _MEMBER_IDS = {
     "store_id": DIM_STORE,
     "method_code": DIM_PAYMENT_METHOD,
 }
+_LOOKED_UP = (
+    "order_id",
+    "item_id",
+    "order_date",
+    "customer_id",
+    "product_id",
+    "product_name",
+    "store_name",
+    "method_code",
+    "quantity",
+    "revenue",
+)
 
 
 @dataclass(frozen=True)
@@ -55,16 +72,38 @@ def select_facts(store: TableStore, selection: Selection) -> DataFrame:
         facts = facts.where(F.col("date_key") >= date_key(day_literal(selection.first_day)))
     if selection.last_day:
         facts = facts.where(F.col("date_key") <= date_key(day_literal(selection.last_day)))
-    if selection.order_id is not None:
-        facts = facts.where(F.col("order_id") == selection.order_id)
-    for id_column, dimension in _MEMBER_IDS.items():
+    for id_column in ("order_id", *_MEMBER_IDS):
         if (wanted := getattr(selection, id_column)) is not None:
-            versions = store.read(dimension.name).where(F.col(id_column) == wanted)
-            keys = [key for (key,) in versions.select(dimension.key).collect()]
-            facts = facts.where(F.col(dimension.key).isin(keys))
+            facts = facts.where(_points_to(store, id_column, [wanted]))
     return facts
 
 
+def look_up_facts(store: TableStore, **ids: Collection[int]) -> DataFrame:
+    """Every fact of some ids, given as ``order``, ``customer`` or ``product``, in readable form.
+
+    ``lookup_by`` and ``lookup_id`` tell what found a row; a fact that several find comes under
+    each. Every kind of id is a filter of its own, which the clustered copy answers by skipping.
+    """
+    facts = _facts_through(store, FACT_SALES_CLUSTERED)
+
+    def found(kind: str) -> DataFrame:
+        chosen = _points_to(store, f"{kind}_id", list(ids[kind]))
+        return facts.where(chosen).withColumn("lookup_by", F.lit(kind))
+
+    rows = union_all(run_together(store.spark, found, ids))
+    sought = first_match((F.col("lookup_by") == kind, F.col(f"{kind}_id")) for kind in ids)
+    described = StoredStar(store, rows).facts("lookup_by", *_LOOKED_UP)
+    return described.select("lookup_by", sought.alias("lookup_id"), *_LOOKED_UP)
+
+
+def _points_to(store: TableStore, id_column: str, ids: list) -> Column:
+    if id_column not in _MEMBER_IDS:
+        return F.col(id_column).isin(ids)
+    dimension = _MEMBER_IDS[id_column]
+    versions = store.read(dimension.name).where(F.col(id_column).isin(ids))
+    return F.col(dimension.key).isin([key for (key,) in versions.select(dimension.key).collect()])
+
+
 def _best_copy(selection: Selection) -> str:
     singles = selection.order_id, selection.customer_id, selection.product_id
     is_lookup = any(value is not None for value in singles)

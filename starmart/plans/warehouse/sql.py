@@ -3,11 +3,14 @@
 A surrogate key may be any unique number, so the statements leave such columns out.
 """
 
-from starmart.model.source_tables import METHOD_CODES
+from dataclasses import replace
+
+from starmart.model.schema import Table
+from starmart.model.source_tables import CUSTOMERS, METHOD_CODES, PRODUCTS, STORES
 from starmart.model.star_tables import PAYMENT_METHODS, STAR_TABLES
 from starmart.operators.calendar import DAY_NAMES, MONTH_NAMES
 from starmart.plans.history.sql import DAILY_HISTORY, versions_of
-from starmart.plans.quality.sql import audit_of, profile_of
+from starmart.plans.quality.sql import INTAKE, audit_of, profile_of, typed_columns
 from starmart.plans.warehouse.statistics import PROFILED_TABLES
 
 
@@ -41,6 +44,21 @@ seen_{table} AS (
 )"""
 
 
+def _offered(table: Table) -> str:
+    fields = tuple(replace(f, max_bytes=f.max_bytes and 2**31) for f in table.fields)
+    return f"""
+offered_{table.name} AS (
+    SELECT intake_id, target_table, {typed_columns(replace(table, fields=fields))}
+    FROM cells WHERE target_table = '{table.name}' GROUP BY intake_id, target_table
+)"""
+
+
+def _last_changed(kind: str) -> str:
+    return f"""
+    (SELECT '{kind}' AS lookup_by, {kind}_id AS lookup_id FROM {kind}_updates
+     GROUP BY {kind}_id ORDER BY max(changed_at) DESC, {kind}_id LIMIT 10)"""
+
+
 _STANDARD_DAYS = "FROM generate_series(DATE '2018-01-01', DATE '2025-12-31', INTERVAL 1 DAY)"
 
 _METHODS = f"""(VALUES {", ".join(map(str, PAYMENT_METHODS))})
@@ -381,3 +399,94 @@ SELECT year, month_num, (sum(revenue) FILTER (day = load_date))::DECIMAL(24,2) A
        sum(if(remains, profit, 0))::DECIMAL(24,2) AS net_profit
 FROM remaining GROUP BY ALL
 """
+
+CHANGED_ORDERS_RELOAD = f"""
+WITH RECURSIVE {YEARLY_LOADS},
+touched AS (
+    SELECT DISTINCT order_id
+    FROM (SELECT order_id, recorded_at AS moment FROM order_items
+          UNION ALL SELECT order_id, payment_date FROM payments
+          UNION ALL SELECT order_id, changed_at FROM order_updates)
+    WHERE moment >= DATE '2026-01-01'
+),
+statuses AS (
+    FROM (FROM sales_orders UNION ALL BY NAME FROM order_updates)
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
+),
+remade AS (
+    SELECT {_FACT_COLUMNS}
+    FROM order_items i
+    JOIN touched t ON t.order_id = i.order_id
+    JOIN sales_orders o ON o.order_id = i.order_id
+    JOIN statuses s ON s.order_id = i.order_id AND s.status <> 'cancelled'
+    JOIN payments y ON y.order_id = i.order_id AND y.method IN {METHOD_CODES}
+    JOIN seen_products p ON p.product_id = i.product_id AND p.day = DATE '2026-01-01'
+    JOIN final_products dp ON dp.product_id = i.product_id
+    JOIN final_stores ds ON ds.store_id = o.store_id
+    JOIN versions v
+        ON v.customer_id = o.customer_id AND o.order_date BETWEEN v.valid_from AND v.valid_to
+    WHERE i.quantity > 0 AND year(o.order_date) BETWEEN 2018 AND 2025
+),
+states(order_id, was, stays, revenue, profit) AS (
+    SELECT order_id, true, order_id NOT IN (FROM touched), revenue, profit FROM loaded_facts
+    UNION ALL SELECT order_id, false, true, revenue, profit FROM remade
+    UNION ALL SELECT order_id, false, false, 0, 0 FROM touched
+)
+SELECT order_id, order_id IN (FROM touched) AS touched,
+       count(*) FILTER (was) AS facts_before, count(*) FILTER (stays) AS facts_after,
+       sum(if(was, revenue, 0))::DECIMAL(24,2) AS revenue_before,
+       sum(if(stays, revenue, 0))::DECIMAL(24,2) AS revenue_after,
+       sum(if(was, profit, 0))::DECIMAL(24,2) AS profit_before,
+       sum(if(stays, profit, 0))::DECIMAL(24,2) AS profit_after
+FROM states GROUP BY order_id
+"""
+
+DIMENSION_CHECKED_LOAD = f"""
+WITH {_BUILT_STAR}, {INTAKE},{",".join(map(_offered, (STORES, PRODUCTS, CUSTOMERS)))},
+offers(intake_id, target_table, id, name, old_name, wanted, settled, complete, excess) AS (
+    SELECT intake_id, target_table, store_id, o.name, d.name, o.is_open = 1, false,
+           store_id || o.name || o.dimension IS NOT NULL,
+           greatest(strlen(o.name) - 100, strlen(o.dimension) - 80, strlen(o.access_method) - 80,
+                    strlen(o.store_type) - 30, strlen(o.manager_name) - 100,
+                    strlen(o.manager_species) - 50)
+    FROM offered_stores o LEFT JOIN dim_store d USING (store_id)
+    UNION ALL
+    SELECT intake_id, target_table, product_id, o.name, d.name, g.name IS NOT NULL, false,
+           product_id || o.name IS NOT NULL,
+           greatest(strlen(o.name) - 150, strlen(g.name) - 100, strlen(o.origin_realm) - 50,
+                    strlen(o.currency) - 10)
+    FROM offered_products o
+    LEFT JOIN categories g USING (category_id) LEFT JOIN dim_product d USING (product_id)
+    UNION ALL
+    SELECT intake_id, target_table, customer_id, o.last_name, d.last_name, o.is_banned = 0,
+           coalesce(o.soul_status, d.soul_status) = d.soul_status
+               AND coalesce(o.loyalty_tier, d.loyalty_tier) = d.loyalty_tier,
+           customer_id || o.first_name || o.last_name || o.email IS NOT NULL,
+           greatest(strlen(o.first_name) - 50, strlen(o.last_name) - 50, strlen(o.email) - 100,
+                    strlen(o.city) - 50, strlen(o.region) - 50, strlen(o.soul_status) - 20,
+                    strlen(o.loyalty_tier) - 30, strlen(o.how_found_us) - 50)
+    FROM offered_customers o LEFT JOIN dim_customer d USING (customer_id)
+),
+outcomes AS (
+    SELECT *, CASE WHEN id IS NOT NULL AND intake_id < max(intake_id) OVER same THEN 'superseded'
+                   WHEN wanted IS NOT TRUE THEN 'skipped' WHEN settled THEN 'kept'
+                   WHEN NOT complete THEN 'required' WHEN excess > 0 THEN 'length'
+                   WHEN old_name IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
+    FROM offers WINDOW same AS (PARTITION BY target_table, id)
+)
+SELECT intake_id, target_table, outcome,
+       coalesce(max(name) FILTER (outcome IN ('inserted', 'updated')) OVER same, old_name)
+           AS stored_name
+FROM outcomes WINDOW same AS (PARTITION BY target_table, id)
+"""
+
+FACT_LOOKUP = f"""
+WITH {FACTS},
+sought AS ({" UNION ALL".join(map(_last_changed, ("order", "customer", "product")))})
+SELECT lookup_by, lookup_id, order_id, item_id, order_date, customer_id, product_id, product_name,
+       stores.name AS store_name, method_code, quantity, revenue::DECIMAL(14,2) AS revenue
+FROM facts JOIN stores USING (store_id)
+JOIN sought ON lookup_id = CASE lookup_by WHEN 'order' THEN order_id
+                                          WHEN 'customer' THEN customer_id ELSE product_id END
+"""

@@ -75,6 +75,10 @@ def test_a_warehouse_is_kept_up_looked_into_and_inspected(spark, tmp_path, run):
     found = {name: run(f"inspect {name} {load} --day 2026-01-01")[1] for name in AUDITS}
     assert "returned" in found["stale_facts_audit"] and "87.70" in found["load_reconciliation"]
 
+    assert run("arrange --source {0}/in --output {0}/arranged")[0] == 0
+    assert "77.70" in run(f"reload --source {{0}}/arranged {star} --since-day 2025-02-01")[1]
+    assert run(f"merge {load} --intake {{0}}/in/intake_rows.parquet --day 2026-02-01")[0] == 0
+
     spark.sql(f"CREATE DATABASE listed_star LOCATION '{tmp_path}/database'")
     assert run(f"catalog {star} --database listed_star --analyze")[0] == 0
     assert spark.table("listed_star.fact_sales").count() == 2

@@ -41,6 +41,9 @@ EXACT = [
     (warehouse.fact_clustered_layout, warehouse_sql.FACT_CLUSTERED_LAYOUT),
     (warehouse.fact_store_method_slices, warehouse_sql.FACT_STORE_METHOD_SLICES),
     (warehouse.source_order_layout, warehouse_sql.SOURCE_ORDER_LAYOUT),
+    (warehouse.changed_orders_reload, warehouse_sql.CHANGED_ORDERS_RELOAD),
+    (warehouse.dimension_checked_load, warehouse_sql.DIMENSION_CHECKED_LOAD),
+    (warehouse.fact_lookup, warehouse_sql.FACT_LOOKUP),
     (reports.yearly_summary, reports_sql.YEARLY_SUMMARY),
     (reports.rollup_time, reports_sql.ROLLUP_TIME),
     (reports.rollup_product, reports_sql.ROLLUP_PRODUCT),
@@ -67,6 +70,8 @@ EXACT = [
     (reports.revenue_status_then_and_now, reports_sql.REVENUE_STATUS_THEN_AND_NOW),
     (reports.margin_by_currency, reports_sql.MARGIN_BY_CURRENCY),
     (reports.payment_risk_surcharge, reports_sql.PAYMENT_RISK_SURCHARGE),
+    (reports.product_basket_affinity, reports_sql.PRODUCT_BASKET_AFFINITY),
+    (reports.customer_cohort_retention, reports_sql.CUSTOMER_COHORT_RETENTION),
     (history.customer_history_backfill, history_sql.CUSTOMER_HISTORY),
     (history.orders_point_in_time, history_sql.ORDERS_POINT_IN_TIME),
     (history.customer_change_detection, history_sql.CUSTOMER_CHANGE_DETECTION),
@@ -125,6 +130,9 @@ SALTING = {
     warehouse.fact_sales_load,
     warehouse.fact_reversal_load,
     warehouse.fact_customer_rekey,
+    warehouse.changed_orders_reload,
+    warehouse.dimension_checked_load,
+    reports.product_basket_affinity,
     reports.yearly_summary,
     reports.rollup_product,
     reports.grouping_sets_revenue,

@@ -9,10 +9,12 @@ import pytest
 
 from starmart.plans.warehouse import layouts
 from starmart.plans.warehouse.policy import BUILD_DAY
+from starmart.plans.warehouse.selection import Selection, look_up_facts, select_facts
+from starmart.plans.warehouse.star import StoredStar
 from starmart.plans.warehouse.temporary import loaded_once
 from starmart.sources.layout import Layout, stage_laid_out
 from starmart.sources.tables import SourceFolder
-from tests.support import rows_of, settings
+from tests.support import rows_of, scanned_rows, settings
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -91,3 +93,20 @@ def test_a_bloom_filter_rules_out_the_files_without_a_value(spark, store):
     probe = f"parquet_bloom_probe('{folder_of(store, 't')}/*.parquet', 'scattered', 20000::BIGINT)"
     excluded = duckdb.sql(f"SELECT bloom_filter_excludes FROM {probe}").fetchall()
     assert sorted(excluded) == [(False,)] + [(True,)] * 7
+
+
+@pytest.mark.parametrize("column", ["order_id", "customer_key", "product_key"])
+def test_a_lookup_in_the_clustered_facts_skips_most_rows(spark, laid_out, column):
+    facts, kind = laid_out.read("fact_sales"), column.partition("_")[0]
+    rarest = facts.groupBy(column).count().orderBy("count", column).first()
+    star = StoredStar(laid_out, facts.where(f"{column} = {rarest[0]}"))
+    [sought] = star.facts(f"{kind}_id").first()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = select_facts(laid_out, Selection(**{f"{kind}_id": sought}))
+        assert len(found.collect()) == rarest["count"]
+        assert 0 < scanned_rows(found) < facts.count() / 2
+    assert look_up_facts(laid_out, **{kind: [sought, -1]}).count() == rarest["count"]
+
+    files = f"{folder_of(laid_out, 'fact_sales_clustered')}/*.parquet"
+    probe = f"parquet_bloom_probe('{files}', '{column}', {rarest[0]}::BIGINT)"
+    assert len(duckdb.sql(f"FROM {probe} WHERE bloom_filter_excludes").fetchall()) >= 4
