@@ -47,7 +47,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number and their ``decoded`` text. Null is empty."""
     encoded = encode_texts(docs, piece_model_file())
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
+    count = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", count, "ids", "decoded")
 
 
 STAGES = [

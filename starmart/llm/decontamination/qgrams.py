@@ -186,8 +186,10 @@ class WindowIndex:
             below = np.minimum.accumulate(below - insertions) + insertions
             cells = np.where(row < lengths, below, cells)
         edits, began = np.divmod(cells.min(axis=0), width)
-        span = np.clip([began, lengths + cells.argmin(axis=0)] + corner, bounds[text], bounds[text + 1])
-        return np.stack([text, self._item_at[starts], *span, edits])[:, edits <= self._budgets[window]]
+        ended = lengths + cells.argmin(axis=0)
+        span = np.clip(corner + [began, ended], bounds[text], bounds[text + 1])
+        found = np.stack([text, self._item_at[starts], *span, edits])
+        return found[:, edits <= self._budgets[window]]
 
 
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
@@ -199,7 +201,7 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
 
 
 def _full_bands(keys: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """The keys, a group in the high bits and a bin in the low, that with the next bin hit enough."""
+    """The keys, of a group in the high bits and a bin, that with the next bin have enough hits."""
     keys, counts = np.unique(keys, return_counts=True)
     counts[:-1] += np.where(np.diff(keys) == 1, counts[1:], 0)
     return keys[counts >= needed[keys >> 32]]

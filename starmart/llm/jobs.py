@@ -59,14 +59,15 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and, as ``slot``, its place there. Shards have near-equal bytes.
 
-    Equal texts share a shard, unless together they would overfill it.
+    Equal texts share a shard, unless together they would overfill it. A null text is empty.
     """
+    text = F.coalesce("text", F.lit(""))
     records = materialize(
         read_corpus_table(spark, folder, "documents").select(
             "doc_id",
-            (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size"),
-            F.crc32("text").alias("text_crc32"),
-            F.xxhash64("text").alias("text_hash"),
+            (F.octet_length(text).cast("bigint") + 1).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
         )
     )
     shape = sharding.RecordShape("doc_id", "size", group="text_hash")

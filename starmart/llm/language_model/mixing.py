@@ -1,6 +1,6 @@
 """Logistic mixing of bit predictors (Mahoney, "Adaptive weighing of context models").
 
-Each predictor hashes a context and the node of a decision to a slot, which counts the zeros and ones
+Each predictor hashes a context and the node of a decision to a slot, which counts the outcomes
 seen there. A mixer adds the predictors' log-odds under one of many weight sets, gated by how much
 the two most specific predictors have seen. An adaptive map then corrects the mixed odds.
 """
@@ -130,18 +130,22 @@ class Mixer:
         seen = np.searchsorted(_CONFIDENCE_STEPS, ones + zeros, "right")
         self._confidence = (2 * seen + (ones * zeros == 0)).astype(np.int16)
 
-    def text_bits(self, texts: pa.Array, predictors: Predictors, states: np.ndarray) -> tuple:
-        """The bits that each text costs, and its number of bytes as tokens."""
-        every, offsets = Events.of(texts)
-        events, uses, places = every.distinct()
+    def costs(self, events: Events, predictors: Predictors, states: np.ndarray) -> np.ndarray:
+        """The negative natural logarithm of each event's probability."""
         costs = np.empty(len(events), np.float32)
         for part in events.parts():
             lengths, nodes, bits, slots = predictors.decisions(events[part])
             refined = self._predict(states.take(slots), nodes)[-1]
             nats = np.log1p(np.exp(np.where(bits, -refined, refined)))
             costs[part] = np.add.reduceat(nats, offsets_of(lengths)[:-1])
+        return costs
+
+    def text_bits(self, texts: pa.Array, predictors: Predictors, states: np.ndarray) -> tuple:
+        """The bits that each text costs, and its number of bytes as tokens."""
+        every, offsets = Events.of(texts)
+        events, uses, places = every.distinct()
         in_place = np.empty(len(every), np.float32)
-        in_place[places] = np.repeat(costs, uses)
+        in_place[places] = np.repeat(self.costs(events, predictors, states), uses)
         return row_sums(in_place, offsets) / np.log(2), np.diff(offsets)
 
     def learn(self, texts: pa.Array, predictors: Predictors, states: np.ndarray) -> None:

@@ -81,7 +81,8 @@ def _decision_code(sample: DataFrame) -> DecisionCode:
     def count(chunk: pa.RecordBatch) -> Columns:
         return {"byte": range(256), "n": np.bincount(token_bytes(chunk["text"])[0], minlength=256)}
 
-    counts = dict(map_chunks(sample, count, "byte int, n bigint").groupBy("byte").sum("n").collect())
+    per_chunk = map_chunks(sample, count, "byte int, n bigint")
+    counts = dict(per_chunk.groupBy("byte").sum("n").collect())
     return DecisionCode.for_counts(np.array([counts.get(byte, 0) for byte in range(256)]))
 
 

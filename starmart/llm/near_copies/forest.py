@@ -110,7 +110,7 @@ def plant(forest: Forest, signed: DataFrame, shortest: int) -> DataFrame:
 
 
 def meeting_places(leaves: DataFrame, prefix: int) -> DataFrame:
-    """For each ``id`` in a node with a ``climbing`` leaf: its ``block``, and the ``others`` to meet.
+    """For each ``id`` in a node with a ``climbing`` leaf: its ``block`` and the ``others`` to meet.
 
     Texts are gathered in blocks of bounded size around the smallest id in any of their nodes. Near
     copies thus come together once, however many trees agree on them, and no pair is ever listed.

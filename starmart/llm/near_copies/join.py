@@ -39,8 +39,11 @@ class Similarity:
     forest: Forest = Forest()
 
 
+NEAR_COPY = Similarity()
+
+
 def similarity_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: Similarity = NEAR_COPY, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row per ``key``, with its ``class_id``, ``n_links`` and ``copy_of``.
 
@@ -69,7 +72,7 @@ def similarity_classes(
 
 
 def similar_pairs(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: Similarity = NEAR_COPY, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Every link between different texts: ``left_id``, a larger ``right_id`` and ``similarity``.
 
@@ -80,7 +83,7 @@ def similar_pairs(
 
 
 def drop_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: Similarity = NEAR_COPY, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose key is null or the smallest of its class."""
     classes = similarity_classes(docs, similarity, key=key, text=text).toDF("id", "first", "n", "c")
@@ -149,7 +152,11 @@ def _in_tiles(guests: DataFrame, verify) -> DataFrame:
 
 
 def _verify(
-    similarity: Similarity, prefix: int, is_shortened: bool, list_partners: bool, tile: pa.RecordBatch
+    similarity: Similarity,
+    prefix: int,
+    is_shortened: bool,
+    list_partners: bool,
+    tile: pa.RecordBatch,
 ) -> Columns:
     """Each text's links in a tile, and how many more to expect at each length of prefix."""
     forest = similarity.forest
@@ -157,13 +164,15 @@ def _verify(
     tile = tile.take(rows)
     block, climbing = tile["block"].to_numpy(), tile["climbing"].to_numpy(zero_copy_only=False)
     apart = ids[:, None] != ids if tile["low"][0] == tile["high"][0] else block[:, None] != block
-    candidates = apart & (climbing[:, None] | climbing) & forest.share_prefix(tile["labels"], prefix)
+    candidates = apart & (climbing[:, None] | climbing)
+    candidates &= forest.share_prefix(tile["labels"], prefix)
     if is_shortened:
         candidates &= ~forest.share_prefix(tile["labels"], prefix + 1)
 
     exact, involved = np.zeros(candidates.shape), np.flatnonzero(candidates.any(axis=1))
     if len(involved):
-        exact[np.ix_(involved, involved)] = jaccard_matrix(tile["text"].take(involved), forest.width)
+        texts = tile["text"].take(involved)
+        exact[np.ix_(involved, involved)] = jaccard_matrix(texts, forest.width)
     linked = candidates & (exact >= similarity.threshold)
     left, right = np.nonzero(linked)
     missed = forest.miss_chance(exact[left, right], np.arange(1, prefix + 1)[:, None])

@@ -43,7 +43,8 @@ class CrossPolytopeTables:
             turned = rotated(columns, rounds)[:axes].T
             along, axis = _largest(np.hstack([turned, -turned]), probes)
             joined = (codes[:, :, None] * 2 * axes + axis[:, None]).reshape(count, -1)
-            scores, best = _largest((scores[:, :, None] + along[:, None]).reshape(count, -1), probes)
+            summed = (scores[:, :, None] + along[:, None]).reshape(count, -1)
+            scores, best = _largest(summed, probes)
             codes = np.take_along_axis(joined, best, axis=1)
         return codes
 

@@ -59,7 +59,7 @@ def nearest_neighbours(
     the query's own key is no candidate. ``measured_recall``, at least ``recall``, is that of up to
     ``sample_queries`` queries against brute force over all rows.
 
-    A null key, and a vector that is null, zero, or holds a null or non-finite number, takes no part.
+    A null key, or a vector that is null, zero, or holds a null or non-finite number, takes no part.
     Short vectors are padded with zeros. A key with several vectors counts once, by its best score.
     No rows or no queries give no result, and other columns are ignored.
     """
@@ -220,7 +220,7 @@ def _merged(shortlists: DataFrame, k: int) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         query, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         for batch in batches:
-            askers = np.repeat(batch["query_id"].to_numpy(), batch["ids"].value_lengths().to_numpy())
+            askers = batch["query_id"].to_numpy().repeat(batch["ids"].value_lengths().to_numpy())
             query, ids = np.append(query, askers), np.append(ids, batch["ids"].flatten())
             scores = np.append(scores, batch["scores"].flatten())
             best = _best(query, ids, scores, k)

@@ -96,7 +96,8 @@ def decode_ids(
                 yield {"id": batch["id"][part], "text": codec.decode(batch["ids"][part])}
 
     listed = F.coalesce(F.array_compact(column(ids)), F.array()).cast("array<bigint>")
-    decoded = map_tasks(rows.select(id_of(key), listed.alias("ids")), decode, "id long, text string")
+    given = rows.select(id_of(key), listed.alias("ids"))
+    decoded = map_tasks(given, decode, "id bigint, text string")
     return decoded.toDF(key, "text")
 
 
@@ -206,7 +207,7 @@ class PieceCodec:
         """The pieces that merges can make."""
         library, ids = self._library, list(range(self._library.get_piece_size()))
         special = self._is_control | library.is_byte(ids) | library.is_unknown(ids)
-        return {piece: id_ for id_, piece in enumerate(library.id_to_piece(ids)) if not special[id_]}
+        return {piece: n for n, piece in enumerate(library.id_to_piece(ids)) if not special[n]}
 
     @cached_property
     def _is_control(self) -> np.ndarray:

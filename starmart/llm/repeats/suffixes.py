@@ -79,7 +79,9 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def _common_prefixes(data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
+def _common_prefixes(
+    data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int
+) -> np.ndarray:
     words = eight_byte_words(data)
     lengths, alike = np.full(len(left), depth), np.arange(len(left))
     for skipped in range(0, depth, _WORD):

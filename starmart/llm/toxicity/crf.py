@@ -35,7 +35,7 @@ _LEARNING_RATE = 0.4
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: which text, where in it, and a row of hashes for each kind of cue."""
+    """The words of some texts: which text, where in it, and a row of hashes per kind of cue."""
 
     text: np.ndarray
     start: np.ndarray

@@ -133,7 +133,8 @@ def likelihood_gaps(urls: DataFrame, counts: DataFrame, order: int) -> DataFrame
     chains = steps.groupBy("whole", "uses").agg(shortest_first.alias("steps"))
     ratio = log_probability(BLOCK) - log_probability(ALLOW)
     ratios = materialize(chains.select(F.col("whole").alias("gram"), "uses", ratio.alias("ratio")))
-    return attach(occurrences, ratios, "gram", "uses").groupBy("id").agg(F.avg("ratio").alias("gap"))
+    scored = attach(occurrences, ratios, "gram", "uses")
+    return scored.groupBy("id").agg(F.avg("ratio").alias("gap"))
 
 
 def calibrate(gaps: DataFrame) -> Column:
@@ -170,7 +171,8 @@ def _smoothing_steps(asked: DataFrame, counts: DataFrame) -> DataFrame:
 def _grams(order: int) -> Column:
     """A row for each character of ``url`` and for its end, with the characters before it."""
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
-    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."))).alias("gram")
+    ahead = F.lit(f"(?s)(?=(.{{{order + 1}}})).")
+    return F.explode(F.regexp_extract_all(padded, ahead)).alias("gram")
 
 
 def _endings(order: int) -> Column:
