@@ -18,11 +18,14 @@ from tests.support import rows_of, scanned_rows, settings
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Parquet writes no Bloom filter while a dictionary holds all values, which large tables outgrow.
+AS_IF_LARGE = {**SEVERAL_FILES, "parquet.enable.dictionary": "false"}
+
 
 @pytest.fixture(scope="module")
 def laid_out(spark, sample_dir):
     store, sources = loaded_once(spark, sample_dir), SourceFolder(spark, sample_dir)
-    with settings(spark, SEVERAL_FILES):
+    with settings(spark, AS_IF_LARGE):
         layouts.partition_facts_by_year(store, sources, BUILD_DAY)
         for name in layouts.FACT_COPIES:
             layouts.update_fact_copy(store, name)
