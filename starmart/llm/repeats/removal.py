@@ -34,7 +34,7 @@ from starmart.llm.arrays import (
     runs,
     span_hasher,
 )
-from starmart.llm.batches import Columns, chunks, map_chunks, map_tasks, text_function
+from starmart.llm.batches import Columns, chunks, map_chunks, map_tasks
 from starmart.llm.frames import column, task_count
 from starmart.llm.repeats.anchors import REPEATED, anchor_runs, combined, pieces_of
 from starmart.llm.repeats.suffixes import repeated_windows
@@ -74,7 +74,7 @@ def find_repeats(
     key are ordered by a hash. An empty table gives no rows, and other columns are ignored.
     """
     cut = _cut(docs.select(column(key), column(text)), key, text, length, sample_share, False)
-    return cut.select(F.col("rest")[key].alias(key), "n_bytes", "result.*")
+    return cut.select(F.col("rest")[key].alias(key), "n_bytes", "spans", "kept")
 
 
 def drop_repeats(
@@ -90,8 +90,8 @@ def drop_repeats(
     A character that a span covers only in part stays. Rows whose whole text is cut are dropped.
     """
     cut = _cut(docs, key, text, length, sample_share, True)
-    left = cut.where((F.length("result.kept") > 0) | (F.col("n_bytes") == 0))
-    kept = F.when(F.col("has_text"), F.col("result.kept").cast("string"))
+    left = cut.where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    kept = F.when(F.col("has_text"), F.col("kept").cast("string"))
     return left.select([(kept if c == text else F.col("rest")[c]).alias(c) for c in docs.columns])
 
 
@@ -117,16 +117,10 @@ def _cut(
     settled = suspects.where(is_settled).select(*_DOCUMENT, "start", end)
     spans = _later_copies(rows, suspects.where(~is_settled), length, tasks).union(settled)
     listed = spans.groupBy(_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    remove = text_function(
-        partial(_without_spans, whole_characters),
-        "spans array<struct<start int, end int>>, kept binary",
-    )
-    return rows.join(listed, _DOCUMENT, "left").select(
-        "rest",
-        "has_text",
-        F.length("text").cast("bigint").alias("n_bytes"),
-        remove.asNondeterministic()("text", "spans").alias("result"),
-    )
+    carried = rows.select("rest", "has_text").schema.toDDL()
+    schema = f"{carried}, n_bytes bigint, spans array<struct<start int, end int>>, kept binary"
+    joined = rows.join(listed, _DOCUMENT, "left")
+    return map_chunks(joined, partial(_without_spans, whole_characters), schema)
 
 
 def _crowded_anchors(texts: DataFrame, length: int, tasks: int, share: float) -> np.ndarray:
@@ -232,7 +226,8 @@ def _whole_keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _without_spans(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> Columns:
+def _without_spans(whole_characters: bool, chunk: pa.RecordBatch) -> Columns:
+    texts, spans = chunk["text"], chunk["spans"]
     data, offsets = flat_bytes(texts)
     row = owners(spans.value_lengths().fill_null(0).to_numpy())
     # One unused place between texts keeps their spans from merging.
@@ -249,6 +244,9 @@ def _without_spans(whole_characters: bool, texts: pa.Array, spans: pa.Array) ->
     stretches = np.diff(np.column_stack([start, end]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     return {
+        "rest": chunk["rest"],
+        "has_text": chunk["has_text"],
+        "n_bytes": np.diff(offsets),
         "spans": record_lists(row, len(texts), start=start - offsets[row], end=end - offsets[row]),
         "kept": binary_array(kept, offsets - offsets_of(removed)),
     }
