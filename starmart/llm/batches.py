@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -19,7 +19,12 @@ from starmart.llm.arrays import slices_by_weight
 Columns = Mapping[str, Iterable]
 
 # Working arrays take some tens of bytes for each byte of text, and a task holds one chunk of them.
-CHUNK_BYTES = 2 * 1024**2
+CHUNK_BYTES = 1024**2
+
+# The JVM and Python each hold several copies of a batch, all outside the heap. Spark's default
+# suits narrow rows, so a session that has no setting of its own is given this one.
+BATCH_BYTES = 4 * 1024**2
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks(
@@ -49,7 +54,13 @@ def map_tasks(
 ) -> DataFrame:
     """Call ``function`` once per task, with all of the task's batches."""
     make = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(make, function(batches)), schema)
+    _bound_batches(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(make, function(batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_chunks(
@@ -75,14 +86,19 @@ def map_groups(
 
 
 def text_function(
-    function: Callable[..., Columns], schema: str, size: int = CHUNK_BYTES
-) -> Callable[..., Column]:
-    """A column function from a text without nulls, and any further arguments, to a struct."""
+    function: Callable[[pa.Array], Columns], schema: str, size: int = CHUNK_BYTES
+) -> Callable[[Column], Column]:
+    """A column function from a text without nulls to a struct. Other columns stay in the JVM."""
     make = batch_maker(schema)
+    _bound_batches(SparkSession.active())
 
-    def apply(*arguments: pa.Array) -> pa.Array:
-        parts = slices_by_weight(pc.binary_length(arguments[0]).to_numpy(), size)
-        results = (function(*[values[part] for values in arguments]) for part in parts)
-        return pa.concat_arrays([make(result).to_struct_array() for result in results])
+    def apply(texts: pa.Array) -> pa.Array:
+        parts = slices_by_weight(pc.binary_length(texts).to_numpy(), size)
+        return pa.concat_arrays([make(function(texts[part])).to_struct_array() for part in parts])
 
     return F.arrow_udf(apply, DataType.fromDDL(schema))
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import planned_bytes, shuffle_partitions
 from starmart.sources.scratch import materialize_counting
 
 # A key outside the most frequent this many holds under a hundred-thousandth of the rows.
@@ -19,9 +16,6 @@ MIN_HOT_ROWS = 100
 # A table of at most this many numbers, 32 MB of them, is broadcast.
 BROADCAST_NUMBERS = 4_000_000
 
-# Spark's estimate for a plan without statistics, or with joins, can be any size above this.
-_UNKNOWN_BYTES = 2**50
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -42,13 +36,6 @@ def is_held_out(key: str, folds: int) -> Column:
     return F.crc32(column(key).cast("string")) % folds == 0
 
 
-def task_count(rows: DataFrame, bytes_per_task: int) -> int:
-    """Tasks enough for the stored size of ``rows``, and at least the shuffle partitions."""
-    size = planned_bytes(rows)
-    by_size = math.ceil(size / bytes_per_task) if size < _UNKNOWN_BYTES else 0
-    return max(shuffle_partitions(rows.sparkSession), by_size)
-
-
 def attach(rows: DataFrame, table: DataFrame, key: str, frequency: str) -> DataFrame:
     """Left-join a ``table`` with one small row per ``key``, however unevenly the rows use it.
 

@@ -7,28 +7,22 @@ the two most specific predictors have seen. An adaptive map then corrects the mi
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm.arrays import (
-    GOLDEN,
-    changes,
-    eight_byte_words,
-    offsets_of,
-    ranges,
-    row_sums,
-    scrambled,
-    span_hasher,
-)
+from starmart.llm.arrays import offsets_of
 from starmart.llm.calibration import sigmoid
-from starmart.llm.language_model.symbols import DecisionCode, token_bytes
-
-# The contexts are the last so many bytes, and after those the word so far.
-ORDERS = (2, 3, 5)
-PREDICTORS = len(ORDERS) + 1
+from starmart.llm.language_model.events import (
+    CONTEXTS,
+    EventCache,
+    context_hashes,
+    events_of,
+    symbols_of,
+)
+from starmart.llm.language_model.symbols import DecisionCode
 
 NODES = 256
 
@@ -38,48 +32,10 @@ _CONFIDENCE_STEPS = (1, 2, 4, 8, 16, 48, 128, 512, 4096)
 _CONFIDENCES = 2 * (len(_CONFIDENCE_STEPS) + 1)
 _MAP_BINS = 25
 _MAX_LOGIT = 12
-_EVENTS_AT_ONCE = 8192
+_EVENTS_AT_ONCE = 4096
 _EVENTS_PER_STEP = 512
 
 
-@dataclass(frozen=True)
-class Events:
-    """Bytes to predict: the ``symbol``, the eight bytes before it, and its word so far, hashed."""
-
-    symbol: np.ndarray
-    history: np.ndarray
-    word: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> tuple[Events, np.ndarray]:
-        """The events of the texts, and the texts' offsets. No context reaches into another text."""
-        data, offsets, tokens = token_bytes(texts)
-        history = eight_byte_words(np.append(np.zeros(8, np.uint8), data), ">")[:-1].astype("u8")
-        early = np.minimum(np.diff(offsets), 8)
-        history[ranges(offsets[:-1], early)] &= _last_bytes(ranges(0, early))
-        word = span_hasher(data)(np.repeat(tokens[:-1], np.diff(tokens)), slice(0, -1))
-        return cls(data, history, word), offsets
-
-    def __len__(self) -> int:
-        return len(self.symbol)
-
-    def __getitem__(self, chosen: np.ndarray | slice) -> Events:
-        return Events(self.symbol[chosen], self.history[chosen], self.word[chosen])
-
-    def distinct(self) -> tuple[Events, np.ndarray, np.ndarray]:
-        """Events that are alike in all contexts once each, their uses, and the places of those."""
-        keys = ((self.history & _last_bytes(max(ORDERS))) << 8 | self.symbol) * GOLDEN + self.word
-        place_mask = np.uint64(2 ** len(self).bit_length() - 1)
-        # Sorting numbers that carry their place in the low bits is much faster than argsort.
-        places = np.sort(keys & ~place_mask | np.arange(len(self), dtype=np.uint64)) & place_mask
-        places = places.view(np.int64)
-        firsts = np.flatnonzero(changes(keys.take(places)))
-        return self[places[firsts]], np.diff(firsts, append=len(self)), places
-
-    def parts(self, size: int = _EVENTS_AT_ONCE) -> Iterator[slice]:
-        return (slice(first, first + size) for first in range(0, len(self), size))
-
-
 @dataclass(frozen=True)
 class Predictors:
     """How decisions find their slots in one table of ``2 ** bits`` slots and a margin."""
@@ -91,25 +47,39 @@ class Predictors:
     def slots(self) -> int:
         return 2**self.bits + NODES
 
-    def decisions(self, events: Events) -> tuple[np.ndarray, ...]:
-        """Each event's number of decisions, and each decision's node, bit and predictors' slots."""
-        lengths = self.code.lengths[events.symbol]
-        steps = ranges(self.code.firsts[events.symbol], lengths)
-        nodes = self.code.nodes[steps]
-        recent = [(events.history & _last_bytes(order)) << 8 | order for order in ORDERS]
-        homes = scrambled(np.stack([*recent, events.word])) >> np.uint64(64 - self.bits)
-        slots = np.repeat(homes.view(np.int64), lengths, axis=1)
+    def decisions(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each decision's event, node and bit, and its slot for every predictor."""
+        symbols = symbols_of(events)
+        offsets = offsets_of(self.code.lengths.take(symbols))
+        event = np.bincount(offsets[1:-1], minlength=offsets[-1]).cumsum()
+        steps = (self.code.firsts.take(symbols) - offsets[:-1]).take(event) + np.arange(len(event))
+        nodes = self.code.nodes.take(steps)
+        homes = context_hashes(events) >> np.uint64(64 - self.bits)
+        slots = homes.view(np.int64).take(event, axis=1)
         slots += nodes
-        return lengths, nodes, self.code.bits[steps], slots
-
-    def count(self, texts: pa.Array, counts: np.ndarray) -> None:
-        """Add the texts' decisions to ``counts``, which holds every slot's zeros and ones."""
-        events, uses, _ = Events.of(texts)[0].distinct()
-        for part in events.parts():
-            lengths, _, bits, slots = self.decisions(events[part])
-            weights = np.repeat(uses[part].astype(counts.dtype), lengths)
-            for predictor in slots:
-                np.add.at(counts, 2 * predictor + bits, weights)
+        return event, nodes, self.code.bits.take(steps), slots
+
+    def count(self, chunks: Iterable[pa.Array]) -> np.ndarray:
+        """Every slot's zeros and ones. Repeats of an event are only tallied, and added last."""
+        counts, tallies = np.zeros(2 * self.slots, np.uint32), EventCache(np.uint32)
+
+        def add(events: np.ndarray, uses: np.ndarray) -> None:
+            for part in _parts(len(events), _EVENTS_AT_ONCE):
+                event, _, bits, slots = self.decisions(events[part])
+                weights = uses[part].take(event)
+                for predictor in (slots << 1) + bits.astype(np.int64):
+                    np.add.at(counts, predictor, weights)
+
+        for texts in chunks:
+            events, _ = events_of(texts)
+            places, is_new = tallies.find(events)
+            np.add.at(tallies.values, places, (~is_new).astype(np.uint32))
+            events, places = events[is_new], places[is_new]
+            add(events, np.ones(len(events), np.uint32))
+            is_free = tallies.values.take(places) == 0
+            tallies.events[places[is_free]] = events[is_free]
+        add(tallies.events[tallies.values > 0], tallies.values[tallies.values > 0])
+        return counts
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
@@ -121,8 +91,8 @@ class Mixer:
     """Gated ``weights``, and the adaptive map's ``corrections`` by node and mixed log-odds."""
 
     def __init__(self, parameters: Sequence[float] | None = None) -> None:
-        gated = PREDICTORS * _CONFIDENCES**2
-        start = np.append(np.full(gated, 1.2 / PREDICTORS), np.zeros(NODES * _MAP_BINS))
+        gated = CONTEXTS * _CONFIDENCES**2
+        start = np.append(np.full(gated, 1.2 / CONTEXTS), np.zeros(NODES * _MAP_BINS))
         self.parameters = np.array(start if parameters is None else parameters, np.float32)
         self._gated, self._squares = gated, np.ones(len(start))
         ones, zeros = (_COUNTS[byte] for byte in np.divmod(np.arange(2**16), 256))
@@ -130,31 +100,23 @@ class Mixer:
         seen = np.searchsorted(_CONFIDENCE_STEPS, ones + zeros, "right")
         self._confidence = (2 * seen + (ones * zeros == 0)).astype(np.int16)
 
-    def costs(self, events: Events, predictors: Predictors, states: np.ndarray) -> np.ndarray:
+    def costs(self, events: np.ndarray, predictors: Predictors, states: np.ndarray) -> np.ndarray:
         """The negative natural logarithm of each event's probability."""
         costs = np.empty(len(events), np.float32)
-        for part in events.parts():
-            lengths, nodes, bits, slots = predictors.decisions(events[part])
+        for part in _parts(len(events), _EVENTS_AT_ONCE):
+            event, nodes, bits, slots = predictors.decisions(events[part])
             refined = self._predict(states.take(slots), nodes)[-1]
-            nats = np.log1p(np.exp(np.where(bits, -refined, refined)))
-            costs[part] = np.add.reduceat(nats, offsets_of(lengths)[:-1])
+            against = refined * (1 - 2 * bits.astype(np.float32))
+            costs[part] = np.bincount(event, np.log(1 + np.exp(against)))
         return costs
 
-    def text_bits(self, texts: pa.Array, predictors: Predictors, states: np.ndarray) -> tuple:
-        """The bits that each text costs, and its number of bytes as tokens."""
-        every, offsets = Events.of(texts)
-        events, uses, places = every.distinct()
-        in_place = np.empty(len(every), np.float32)
-        in_place[places] = np.repeat(self.costs(events, predictors, states), uses)
-        return row_sums(in_place, offsets) / np.log(2), np.diff(offsets)
-
     def learn(self, texts: pa.Array, predictors: Predictors, states: np.ndarray) -> None:
         """Read counted texts in order, taking a gradient step after every few hundred bytes.
 
         Each bit is first taken out of its slots, so that the predictors are judged as on new text.
         """
-        events, _ = Events.of(texts)
-        for part in events.parts(_EVENTS_PER_STEP):
+        events, _ = events_of(texts)
+        for part in _parts(len(events), _EVENTS_PER_STEP):
             _, nodes, bits, slots = predictors.decisions(events[part])
             seen, shift = states.take(slots).astype(np.int64), 8 * bits
             own = seen >> shift & 0xFF
@@ -173,12 +135,11 @@ class Mixer:
         states = states.astype(np.intp, copy=False)
         inputs, confidence = self._log_odds.take(states), self._confidence.take(states[-2:])
         gates = (confidence[0] * _CONFIDENCES + confidence[1]).astype(np.intp)
-        mixed = sum(w.take(gates) * x for w, x in zip(weights.reshape(PREDICTORS, -1), inputs))
+        mixed = sum(w.take(gates) * x for w, x in zip(weights.reshape(CONTEXTS, -1), inputs))
         mixed = np.clip(mixed, -_MAX_LOGIT, _MAX_LOGIT)
         cells = nodes * _MAP_BINS + (mixed + (_MAX_LOGIT + 0.5)).astype(np.intp)
         return inputs, gates, mixed, cells, mixed + corrections.take(cells)
 
 
-def _last_bytes(count: np.ndarray | int) -> np.ndarray:
-    """The mask for up to seven bytes."""
-    return (np.uint64(1) << np.uint64(8 * count)) - np.uint64(1)
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))

@@ -12,9 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import flat_bytes
+from starmart.llm.arrays import flat_bytes, row_sums
 from starmart.llm.batches import Columns, chunks, map_chunks, map_groups, map_tasks, text_function
 from starmart.llm.frames import column, sample_texts, text_of
+from starmart.llm.language_model.events import EventCache, events_of
 from starmart.llm.language_model.mixing import Mixer, Predictors, slot_states
 from starmart.llm.language_model.symbols import DecisionCode, token_bytes
 from starmart.sources.scratch import materialize
@@ -23,6 +24,7 @@ from starmart.sources.scratch import materialize
 TABLE_BITS = 23
 MIXER_BYTES = 8 * 1024**2
 
+_CHUNK_BYTES = 128 * 1024
 _BYTES_PER_LEARNER = 2 * 1024**2
 _BYTES_PER_COUNTER = 256 * 1024**2
 _PAGE_COUNTS = 2**16
@@ -35,6 +37,15 @@ class MixingModel:
     states: np.ndarray
     mixer: Mixer
 
+    def text_bits(self, texts: pa.Array, known: EventCache) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text costs, and its bytes as tokens. ``known`` keeps recent costs."""
+        events, offsets = events_of(texts)
+        places, is_new = known.find(events)
+        costs, new = known.values.take(places), np.flatnonzero(is_new)
+        costs[new] = self.mixer.costs(events[new], self.predictors, self.states)
+        known.events[places[new]], known.values[places[new]] = events[new], costs[new]
+        return row_sums(costs, offsets) / math.log(2), np.diff(offsets)
+
 
 def train_mixing_model(
     docs: DataFrame,
@@ -67,12 +78,13 @@ def score_texts(
     and costs the bits of its end. Texts of any length are scored whole, every row gives one result,
     and other columns are ignored.
     """
+    known = EventCache(np.float32)
 
     def score(texts: pa.Array) -> Columns:
-        bits, size = model.mixer.text_bits(texts, model.predictors, model.states)
+        bits, size = model.text_bits(texts, known)
         return {"score": -bits * math.log10(2), "bits_per_byte": bits / size}
 
-    result = text_function(score, "score double, bits_per_byte double")(text_of(text))
+    result = text_function(score, "score double, bits_per_byte double", _CHUNK_BYTES)(text_of(text))
     scored = docs.select(column(key).alias("key"), result.alias("result"))
     return scored.select(F.col("key").alias(key), "result.*")
 
@@ -90,9 +102,7 @@ def _counted_states(texts: DataFrame, predictors: Predictors, size: int) -> np.n
     """Every task fills a table of its own. Those are added up page by page, in a tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2 * predictors.slots, np.uint32)
-        for chunk in chunks(batches):
-            predictors.count(chunk["text"], counts)
+        counts = predictors.count(chunk["text"] for chunk in chunks(batches, _CHUNK_BYTES))
         table = TaskContext.get().partitionId()
         for first in range(0, len(counts), _PAGE_COUNTS):
             page = counts[first : first + _PAGE_COUNTS].astype(np.float32)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import binary_array, list_array, offsets_of, row_sums
-from starmart.llm.batches import Columns, map_chunks
+from starmart.llm.batches import BATCH_BYTES, Columns, map_chunks
 from starmart.llm.frames import id_of, text_of
 from starmart.llm.language_model.symbols import token_bytes
 from starmart.sources.scratch import materialize
@@ -20,8 +20,6 @@ from starmart.sources.scratch import materialize
 COMMON_WORDS = 400_000
 _COMMON_WORD_BYTES = 64
 
-_CHUNK_BYTES = 8 * 1024**2
-
 
 def count_words(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """Every token, as ``word``, with its count ``n``. A null text has only its end."""
@@ -30,7 +28,7 @@ def count_words(docs: DataFrame, *, text: str = "text") -> DataFrame:
         data, _, tokens = token_bytes(chunk["text"])
         return dict(zip(["word", "n"], pc.value_counts(binary_array(data, tokens)).flatten()))
 
-    counts = map_chunks(docs.select(text_of(text)), count, "word binary, n bigint", _CHUNK_BYTES)
+    counts = map_chunks(docs.select(text_of(text)), count, "word binary, n bigint", BATCH_BYTES)
     return materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -68,7 +66,7 @@ def score_words(
 
     schema = "id bigint, tokens bigint, known bigint, logs double, rare array<binary>"
     texts = docs.select(id_of(key), text_of(text))
-    partial = materialize(map_chunks(texts, look_up, schema, _CHUNK_BYTES))
+    partial = materialize(map_chunks(texts, look_up, schema, BATCH_BYTES))
     rare = partial.select("id", F.explode("rare").alias("word")).join(vocabulary, "word", "left")
     seen = F.coalesce("n", F.lit(0))
     rest = rare.select("id", F.lit(0), (seen > 0).cast("bigint"), F.log10(seen + smoothing))

@@ -148,7 +148,9 @@ def _in_tiles(guests: DataFrame, verify) -> DataFrame:
         F.greatest("block", "other").alias("high"),
         *["id", "block", "climbing", "copies", "labels", "text"],
     )
-    return map_groups(sent, ["low", "high"], verify, _FINDINGS).where("links > 0")
+    # Ranges even out the rows, whereas hashing would pile several full tiles on one task.
+    tiles = sent.repartitionByRange("low", "high")
+    return map_groups(tiles, ["low", "high"], verify, _FINDINGS).where("links > 0")
 
 
 def _verify(

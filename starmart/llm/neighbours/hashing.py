@@ -1,6 +1,6 @@
 """Cross-polytope hashing: rotate a unit vector, and name the signed axis that is nearest to it.
 
-Three rounds of random signs and a Hadamard transform stand in for a random rotation (Andoni et al.,
+Three passes of random signs and a Hadamard transform stand in for a random rotation (Andoni et al.,
 "Practical and optimal LSH for angular distance").
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_ROTATION_ROUNDS = 3
+_ROTATION_PASSES = 3
 
 
 class CrossPolytopeTables:
@@ -22,7 +22,7 @@ class CrossPolytopeTables:
         self._width = 1 << (dimensions - 1).bit_length()
         whole, rest = divmod(bits, self._width.bit_length())
         self._axes = [self._width] * whole + ([2 ** (rest - 1)] if rest else [])
-        shape = (tables, len(self._axes), _ROTATION_ROUNDS, self._width, 1)
+        shape = (tables, len(self._axes), _ROTATION_PASSES, self._width, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
@@ -39,8 +39,8 @@ class CrossPolytopeTables:
         """Buckets score the sum of the vector's coordinates along their axes."""
         count = columns.shape[1]
         codes, scores = np.zeros((count, 1), np.int64), np.zeros((count, 1), np.float32)
-        for axes, rounds in zip(self._axes, signs):
-            turned = rotated(columns, rounds)[:axes].T
+        for axes, passes in zip(self._axes, signs):
+            turned = rotated(columns, passes)[:axes].T
             along, axis = _largest(np.hstack([turned, -turned]), probes)
             joined = (codes[:, :, None] * 2 * axes + axis[:, None]).reshape(count, -1)
             summed = (scores[:, :, None] + along[:, None]).reshape(count, -1)
@@ -49,10 +49,10 @@ class CrossPolytopeTables:
         return codes
 
 
-def rotated(columns: np.ndarray, rounds: np.ndarray) -> np.ndarray:
-    """The column vectors after each round's signs and a fast Walsh-Hadamard transform."""
+def rotated(columns: np.ndarray, passes: np.ndarray) -> np.ndarray:
+    """The column vectors after each pass's signs and a fast Walsh-Hadamard transform."""
     width, count = columns.shape
-    for signs in rounds:
+    for signs in passes:
         columns = columns * (signs * width**-0.5)
         for level in range(width.bit_length() - 1):
             halves = columns.reshape(-1, 2, count << level)

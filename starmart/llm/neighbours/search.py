@@ -57,7 +57,8 @@ def nearest_neighbours(
 
     The score is the inner product in double precision, and ties go to the smaller key. A row with
     the query's own key is no candidate. ``measured_recall``, at least ``recall``, is that of up to
-    ``sample_queries`` queries against brute force over all rows.
+    ``sample_queries`` queries against brute force over all rows. A query gets fewer than ``k`` rows
+    only if there are no more.
 
     A null key, or a vector that is null, zero, or holds a null or non-finite number, takes no part.
     Short vectors are padded with zeros. A key with several vectors counts once, by its best score.
@@ -66,7 +67,7 @@ def nearest_neighbours(
     index = build_index(rows, k, key=key, vector=vector, tables=tables)
     asked = usable_vectors(queries, key, vector)
     probes, measured = choose_probes(index, asked, recall, sample_queries)
-    found = search(index, asked, probes).withColumnRenamed("id", key)
+    found = _search_until_full(index, asked, probes).withColumnRenamed("id", key)
     return found.withColumn("measured_recall", F.lit(measured))
 
 
@@ -114,10 +115,7 @@ def exact_neighbours(index: VectorIndex, queries: pa.Table) -> DataFrame:
 def choose_probes(
     index: VectorIndex, queries: DataFrame, recall: float, sample_queries: int
 ) -> tuple[int, float]:
-    """The fewest probes per table that give some queries this recall, and the recall they get.
-
-    If the sample is all the queries and they have fewer than ``k`` candidates, all are found.
-    """
+    """The fewest probes per table that give some queries this recall, and the recall they get."""
     sample = queries.orderBy(F.xxhash64("id")).limit(sample_queries).toArrow().sort_by("id")
     if not len(sample):
         return 1, 1.0
@@ -125,7 +123,6 @@ def choose_probes(
     truth = index.rows.join(F.broadcast(exact), "id").select("query_id", "buckets").toArrow()
     if not len(truth):
         return 1, 1.0
-    wanted = recall if len(truth) >= index.k * len(sample) else 1.0
     asker = np.searchsorted(sample["id"].to_numpy(), truth["query_id"].to_numpy())
     homes = np.array(truth["buckets"].to_pylist())
     directions = _directions(_matrix(sample["vector"].combine_chunks(), index.dimensions))
@@ -134,7 +131,7 @@ def choose_probes(
         probed = index.hashing.buckets(directions, probes)
         probed += np.arange(len(sample))[:, None, None] * buckets
         measured = float(np.isin(homes + asker[:, None] * buckets, probed).any(axis=1).mean())
-        if measured >= wanted:
+        if measured >= recall:
             return probes, measured
         probes = math.ceil(probes * 1.2)
 
@@ -155,6 +152,19 @@ def search(index: VectorIndex, queries: DataFrame, probes: int) -> DataFrame:
     return _merged(map_groups(_in_cells(entries), ["bucket", "cell"], compare, _SHORTLISTS), k)
 
 
+def _search_until_full(index: VectorIndex, queries: DataFrame, probes: int) -> DataFrame:
+    """Queries whose buckets hold too few rows ask again with more probes, in the end with all."""
+    found = materialize(search(index, queries, probes))
+    if probes >= 2**index.hashing.bits:
+        return found
+    full = found.where(F.col("rank") == index.k).select("query_id")
+    short = materialize(queries.join(full.toDF("id"), "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    wider = _search_until_full(index, short, 8 * probes)
+    return found.join(full, "query_id", "left_semi").unionByName(wider)
+
+
 def _in_cells(entries: DataFrame) -> DataFrame:
     """Cut crowded buckets into a grid, in which every query still meets every row once."""
     asks = F.col("asks")

@@ -13,6 +13,7 @@ Hashes only decide where bytes meet. Whether they are equal is decided by the by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -35,9 +36,10 @@ from starmart.llm.arrays import (
     span_hasher,
 )
 from starmart.llm.batches import Columns, chunks, map_chunks, map_tasks
-from starmart.llm.frames import column, task_count
+from starmart.llm.frames import column
 from starmart.llm.repeats.anchors import REPEATED, anchor_runs, combined, pieces_of
 from starmart.llm.repeats.suffixes import repeated_windows
+from starmart.operators.skew import shuffle_partitions
 from starmart.sources.scratch import materialize
 
 MIN_LENGTH = 8
@@ -48,7 +50,7 @@ CROWDED_PIECES = 20_000
 MAX_CROWDED_ANCHORS = 1_000_000
 _MIN_SAMPLED_PIECES = 8
 
-_STORED_BYTES_PER_TASK = 16 * 1024**2
+_RUNS_PER_TASK = 1_000_000
 _SCANNED_AT_ONCE = 4 * 1024**2
 _SORTED_AT_ONCE = 512 * 1024
 _DOCUMENT = ["id", "variant"]
@@ -108,8 +110,8 @@ def _cut(
         F.isnotnull(column(text)).alias("has_text"),
         F.struct(*[column(name) for name in docs.columns if name != text]).alias("rest"),
     )
-    texts, tasks = rows.select(*_DOCUMENT, "text"), task_count(docs, _STORED_BYTES_PER_TASK)
-    crowded = _crowded_anchors(texts, length, tasks, sample_share)
+    texts = rows.select(*_DOCUMENT, "text")
+    tasks, crowded = _tasks_and_crowded_anchors(texts, length, sample_share)
     suspects = materialize(_suspects(texts, crowded, length, tasks))
 
     is_settled = F.col("tag") == int(REPEATED)
@@ -123,7 +125,9 @@ def _cut(
     return map_chunks(joined, partial(_without_spans, whole_characters), schema)
 
 
-def _crowded_anchors(texts: DataFrame, length: int, tasks: int, share: float) -> np.ndarray:
+def _tasks_and_crowded_anchors(
+    texts: DataFrame, length: int, share: float
+) -> tuple[int, np.ndarray]:
     def fingerprints(chunk: pa.RecordBatch) -> Columns:
         data, offsets = flat_bytes(chunk["text"])
         start, windows, key = anchor_runs(data, offsets, length)
@@ -135,8 +139,11 @@ def _crowded_anchors(texts: DataFrame, length: int, tasks: int, share: float) ->
     top = counted.orderBy(F.desc("count"), "key").limit(MAX_CROWDED_ANCHORS + 1).toArrow()
     # The rollup's total comes first.
     counts, keys = top["count"].to_numpy(), top["key"][1:].to_numpy().astype(np.int64)
-    limit = min(CROWDED_PIECES * share, counts[:1].sum() / (8 * tasks))
-    return keys[counts[1:] > limit].view(np.uint64)
+    sampled_runs = int(counts[:1].sum())
+    needed = math.ceil(sampled_runs / share / _RUNS_PER_TASK) if sampled_runs else 0
+    tasks = max(needed, shuffle_partitions(texts.sparkSession))
+    limit = min(CROWDED_PIECES * share, sampled_runs / (8 * tasks))
+    return tasks, keys[counts[1:] > limit].view(np.uint64)
 
 
 def _suspects(texts: DataFrame, crowded: np.ndarray, length: int, tasks: int) -> DataFrame:

@@ -27,15 +27,21 @@ SELECT doc_id,
 FROM split s
 """
 
-# Texts are spelled in hexadecimal, two characters to the byte.
+# Texts are spelled in hexadecimal, two characters to the byte, and cut into overlapping blocks.
 REPEATED_PASSAGES = """
 WITH spelled AS MATERIALIZED (
     SELECT doc_id, hex(encode(coalesce(text, ''))) AS bytes FROM documents
 ),
-places AS (SELECT doc_id, bytes, unnest(range(strlen(bytes) // 2)) AS place FROM spelled),
-windows AS (SELECT doc_id, place, bytes[2 * place + 1 : 2 * place + 200] AS content FROM places),
+blocks AS MATERIALIZED (
+    SELECT doc_id, base, substr(bytes, 2 * base + 1, 600) AS block
+    FROM (SELECT *, unnest(range(0, strlen(bytes) // 2, 200)) AS base FROM spelled)
+),
+windows AS (
+    SELECT doc_id, base + step AS place, substr(block, 2 * step + 1, 200) AS content
+    FROM (SELECT *, unnest(range(least(strlen(block) // 2, 200))) AS step FROM blocks)
+),
 judged AS (
-    SELECT doc_id, place, content[:2] AS byte,
+    SELECT doc_id, place, left(content, 2) AS byte,
            strlen(content) = 200
                AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS repeated
     FROM windows

@@ -7,7 +7,7 @@ handled as one chain, whose links between texts have no coupling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
 
@@ -80,20 +80,20 @@ class ChainField:
         return forward_backward(emissions, self.coupling * words.linked)[0]
 
     @classmethod
-    def fit(cls, batches: Sequence[tuple[Words, np.ndarray]]) -> ChainField:
+    def fit(cls, batches: Iterable[tuple[Words, np.ndarray]]) -> ChainField:
         """Raise the likelihood of the words' tags, true for toxic, by AdaGrad steps per batch."""
-        toxic, total = sum(tags.sum() for _, tags in batches), sum(len(tags) for _, tags in batches)
+        prepared = []
+        for words, tags in batches:
+            slots, uses = np.unique(words.slots, return_inverse=True)
+            prepared.append((slots.astype(np.int32), uses.astype(np.int32), words.linked, tags))
+        tags = np.concatenate([tags for *_, tags in prepared])
         # The last two parameters are the bias and the coupling.
-        values, squares = np.zeros(2**_WEIGHT_BITS + 2), np.ones(2**_WEIGHT_BITS + 2)
-        values[-2] = np.log((toxic + 0.01) / (total - toxic + 1))
-        prepared = [
-            (*np.unique(words.slots, return_inverse=True), words.linked, tags)
-            for words, tags in batches
-            if len(tags)
-        ]
+        values = np.zeros(2**_WEIGHT_BITS + 2, np.float32)
+        values[-2] = np.log((tags.sum() + 0.01) / ((~tags).sum() + 1))
+        squares = np.ones_like(values)
         steps = max(_MIN_STEPS, _EPOCHS * len(prepared))
         for slots, uses, linked, tags in islice(cycle(prepared), steps):
-            emissions = values[-2] + values[slots][uses].sum(axis=0)
+            emissions = values[-2] + values[slots][uses].sum(axis=0, dtype=float)
             single, paired = forward_backward(emissions, values[-1] * linked)
             errors, pair_errors = tags - single, (tags[1:] & tags[:-1]) - paired
             by_slot = np.bincount(uses.ravel(), np.tile(errors, len(uses)))
@@ -101,7 +101,7 @@ class ChainField:
             moved = np.append(slots, [-2, -1])
             squares[moved] += gradient**2
             values[moved] += _LEARNING_RATE * gradient / np.sqrt(squares[moved])
-        return cls(values[:-2].astype(np.float32), values[-2], values[-1])
+        return cls(values[:-2], *values[-2:].tolist())
 
 
 def forward_backward(emissions: np.ndarray, couplings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

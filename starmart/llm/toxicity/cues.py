@@ -32,12 +32,14 @@ def find_cues(
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     split = labelled.select("toxic", words.alias("words"))
-    placed = split.where("toxic").select("words", F.posexplode("words").alias("place", "word"))
+    # Before an inner explode Spark adds a filter, which would split every text a second time.
+    placed = split.select("*", F.posexplode_outer("words").alias("place", "word"))
+    placed = placed.where(F.isnotnull("word"))
     around = F.xxhash64(F.get("words", F.col("place") - 1), F.get("words", F.col("place") + 1))
-    in_toxic = placed.select("word", around).distinct().select("word", F.lit(True).alias("toxic"))
-    in_clean = split.where("NOT toxic").select(F.explode("words").alias("word"), "toxic")
+    in_toxic = placed.where("toxic").select("word", "toxic", around.alias("around")).distinct()
     vocabulary = materialize(
-        in_toxic.union(in_clean)
+        in_toxic.drop("around")
+        .union(placed.where("NOT toxic").select("word", "toxic"))
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )

@@ -112,12 +112,10 @@ def drop_toxic(
 def _fitted(sample: Sequence[Row], weights: np.ndarray) -> ToxicityModel:
     lengths = np.array([len(row.text) + 1 for row in sample])
     parts = [sample[part] for part in slices_by_weight(lengths, _BATCH_CHARACTERS)]
-    batches = [_tagged(part) for part in parts]
-    field = ChainField.fit(batches)
-    evidence = [
-        _evidence(words, field.marginals(words), len(part))
-        for part, (words, _) in zip(parts, batches)
-    ]
+    field, evidence = ChainField.fit(map(_tagged, parts)), []
+    for part in parts:
+        words = Words.of([row.text for row in part])
+        evidence.append(_evidence(words, field.marginals(words), len(part)))
     toxic = np.array([row.toxic for row in sample], float)
     return ToxicityModel(field, fit_logistic(np.vstack(evidence), toxic, weights))
 

@@ -15,7 +15,7 @@ from starmart.operators.joins import lookup
 
 MAX_RANGES = 32
 
-# The span of the keys is surveyed in about two to the power of this many equal cells.
+# The span of the keys is cut into about two to the power of this many equal cells.
 _CELL_BITS = 12
 
 

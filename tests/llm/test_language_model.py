@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm.language_model import scoring
-from starmart.llm.language_model.mixing import Events, slot_states
+from starmart.llm.language_model.events import EventCache, context_hashes, events_of
+from starmart.llm.language_model.mixing import Mixer, slot_states
 from starmart.llm.language_model.scoring import score_texts, train_mixing_model
 from starmart.llm.language_model.unigrams import count_words, score_words
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -47,19 +48,26 @@ def test_the_baseline_follows_its_formula_whichever_words_are_joined(spark, comm
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    events, _ = Events.of(pa.array([prose(200, 4)]))
-    for place in range(len(events)):
-        alike = events[np.full(256, place)]
-        choices = Events(np.arange(256, dtype=np.uint8), alike.history, alike.word)
+    events, _ = events_of(pa.array([prose(200, 4)]))
+    for event in events:
+        choices = event ^ np.arange(256, dtype=np.uint64) << 56
         costs = model.mixer.costs(choices, model.predictors, model.states)
         assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_context_knows_nothing_of_its_own_or_later_bytes():
+    word = "unpredictabilities"
+    for known in range(len(word)):
+        texts = [pa.array([text]) for text in (word, word[:known] + "zzzzzzzz zz")]
+        first, second = (context_hashes(events_of(text)[0])[:, : known + 1] for text in texts)
+        assert (first == second).all()
+
+
 def test_tables_added_in_a_tree_equal_one_table_of_all_texts(spark, monkeypatch):
     monkeypatch.setattr(scoring, "_TABLES_ADDED_AT_ONCE", 2)
     trained = train_mixing_model(documents(spark, enumerate(TRAINING)), table_bits=16)
     counts = np.zeros(2 * trained.predictors.slots)
-    _, _, bits, slots = trained.predictors.decisions(Events.of(pa.array(TRAINING))[0])
+    _, _, bits, slots = trained.predictors.decisions(events_of(pa.array(TRAINING))[0])
     np.add.at(counts, (2 * slots + bits).ravel(), 1)
     assert (trained.states == slot_states(counts)).all()
 
@@ -68,16 +76,16 @@ def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_help
     text = prose(300, 400)
     docs = documents(spark, [(1, text), (2, "".join(random.Random(0).sample(text, len(text))))])
     [(_, natural), (_, shuffled)] = rows_of(score_texts(docs, model), "doc_id", "bits_per_byte")
-    untaught = scoring.MixingModel(model.predictors, model.states, type(model.mixer)())
+    untaught = scoring.MixingModel(model.predictors, model.states, Mixer())
     assert natural < shuffled / 3
     assert natural < rows_of(score_texts(docs, untaught), "doc_id", "bits_per_byte")[0][1]
 
 
 def test_a_score_depends_on_its_own_text_alone(spark, model):
-    texts = [*ODD_TEXTS, prose(5), prose(5)]
+    texts = [*ODD_TEXTS, *[prose(5, 20_000)] * 6]
     found = rows_of(score_texts(documents(spark, [(None, "x"), *enumerate(texts)]), model))[1:]
     for (_, score, _), text in zip(found, texts, strict=True):
-        [bits], _ = model.mixer.text_bits(pa.array([text or ""]), model.predictors, model.states)
+        [bits], _ = model.text_bits(pa.array([text or ""]), EventCache(np.float32))
         assert score == pytest.approx(-bits * math.log10(2)) and score < 0
 
 

@@ -62,3 +62,10 @@ def test_ties_go_to_smaller_keys_and_unusable_vectors_take_no_part(spark):
 def test_with_too_few_rows_all_others_are_returned(spark, count):
     vectors = embeddings(spark, [(1, [1, 0]), (2, [-1, 0])][:count])
     assert nearest_neighbours(vectors, vectors, 20).count() == count * (count - 1)
+
+
+def test_a_query_far_from_all_rows_still_gets_its_neighbours(spark):
+    cluster = np.random.default_rng(2).normal(5, 0.1, (60, 6))
+    vectors = embeddings(spark, [*enumerate(cluster.tolist()), (99, [-5] * 6)])
+    found = nearest_neighbours(vectors, vectors, 4, tables=2, recall=0.5)
+    assert [rank for _, rank in rows_of(found, "query_id", "rank")] == [1, 2, 3, 4] * 61
