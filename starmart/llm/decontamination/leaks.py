@@ -36,10 +36,13 @@ def find_leaks(
     length are searched whole. Rows that share a key, even a null one, pool their matches, and equal
     items are all reported. Other columns are ignored.
     """
-    per_block = [
-        docs.select(column(key).alias("key"), search(text_of(text))["matches"].alias("matches"))
-        for search in _searches(benchmark, matching, block_characters)
-    ]
+
+    def matches(search: Callable[[Column], Column]) -> DataFrame:
+        listed = search(text_of(text))["matches"].alias("matches")
+        return materialize(docs.select(column(key).alias("key"), listed))
+
+    # Each block's matches are stored before the next is indexed, so one index is held at a time.
+    per_block = map(matches, _searches(benchmark, matching, block_characters))
     pooled = F.array_sort(F.array_distinct(F.flatten(F.collect_set("matches"))))
     found = reduce(DataFrame.union, per_block).groupBy("key").agg(pooled.alias("matches"))
     return found.select(
