@@ -2,10 +2,15 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder with the
 other tables. All stages but the last return the columns of the documents.
+
+    python corpus_pipeline.py --source /data/corpus --output /data/prepared
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ from starmart.llm.near_copies.join import drop_near_copies
 from starmart.llm.pieces import encode_texts
 from starmart.llm.repeats.removal import drop_repeats
 from starmart.llm.toxicity.detector import drop_toxic, train_toxicity, with_labels
-from starmart.sources.scratch import materialize
+from starmart.session import create_session
+from starmart.sources.store import TableStore
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +68,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as the next one's input."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return run_into(TableStore.temporary(spark), sf_dir)
+
+
+def run_into(store: TableStore, sf_dir: str) -> DataFrame:
+    """Like ``run``, and keep each stage's result in ``store`` as a Parquet table of its name.
+
+    A stage that an earlier attempt finished is not run again, and a half-written one is ignored.
+    A store belongs to one source folder, whose tables must not change between attempts.
+    """
+    docs = read_corpus_table(store.spark, sf_dir, "documents")
+    source = str(sf_dir).rstrip("/")
+    for name, stage in STAGES:
+        if name not in store:
+            store.commit(store.stage(name, stage(store.spark, docs, sf_dir)).marked(source=source))
+        if store.state(name).marks.get("source") != source:
+            raise ValueError(f"{store.root} holds the results of another source than {source}")
+        docs = store.read(name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or finish the pipeline, and list how many rows each stage kept and where they are."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that takes every stage's result")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    args = parser.parse_args(argv)
+    store = TableStore(spark or create_session(args.master), args.output)
+    run_into(store, args.source)
+    for name, _ in STAGES:
+        print(name, store.state(name).rows, *store.folders(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
