@@ -160,3 +160,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict: its rule's, or else that of models learned from the ruled pages."""
     return url_filter.judge_urls(read_corpus_table(spark, folder, "pages"), URL_RULES)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_copy_classes,
+        embedding_neighbours,
+        document_shards,
+        language_model_scores,
+        benchmark_leaks,
+        repeated_passages,
+        archive_round_trip,
+        piece_round_trip,
+        toxicity_scores,
+        url_verdicts,
+    )
+}

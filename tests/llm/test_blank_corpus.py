@@ -8,17 +8,7 @@ from starmart.llm import jobs
 from starmart.session import run_together
 
 TABLES = ("documents", "embeddings", "pages", "labels", "benchmark")
-ONE_ROW_EACH = [
-    jobs.near_copy_classes,
-    jobs.document_shards,
-    jobs.language_model_scores,
-    jobs.benchmark_leaks,
-    jobs.repeated_passages,
-    jobs.archive_round_trip,
-    jobs.piece_round_trip,
-    jobs.toxicity_scores,
-    jobs.url_verdicts,
-]
+ONE_ROW_EACH = [job for job in jobs.JOBS.values() if job is not jobs.embedding_neighbours]
 
 
 @pytest.mark.parametrize("count", [0, 30])

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 
 from starmart.llm import jobs, sql
+from starmart.llm.__main__ import main
 from tests.llm.support import sql_rows
 from tests.support import rows_of
 
@@ -103,3 +104,9 @@ def test_digests_equal_those_of_the_tokenizer_library(spark, sample_dir):
 
     expected = [digests(*row) for row in values(sample_dir, "documents", "text").items()]
     assert rows_of(jobs.piece_round_trip(spark, sample_dir)) == expected
+
+
+def test_the_command_line_writes_a_jobs_whole_result(spark, sample_dir, tmp_path):
+    main(["benchmark_leaks", "--source", sample_dir, "--write-to", f"{tmp_path}/x.parquet"], spark)
+    written = values(tmp_path, "x", "contaminated")
+    assert list(written) == list(values(sample_dir, "documents", "text")) and any(written.values())

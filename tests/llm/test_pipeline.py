@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from starmart.sources.scratch import materialize
@@ -56,3 +57,29 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "n_tokens", "ids", "decoded"], 0)
+
+
+def test_a_second_attempt_goes_on_after_the_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    folder = write_corpus(tmp_path, documents=[(key, prose(key)) for key in range(9)])
+    output, begun = ["--output", f"{folder}/prepared"], []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            begun.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    stages = {"even": keeping("doc_id % 2 = 0"), "small": keeping("raise_error('lost') = doc_id")}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages.items())
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.main(["--source", folder, *output], spark)
+    stages["small"] = keeping("doc_id < 5")
+    corpus_pipeline.main(["--source", folder, *output], spark)
+
+    assert begun.count("doc_id % 2 = 0") == 1
+    listed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert listed == [["even", "5"], ["small", "3"]]
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="another source"):
+        corpus_pipeline.main(["--source", write_corpus(tmp_path / "other"), *output], spark)
