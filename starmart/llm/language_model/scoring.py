@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import flat_bytes, row_sums
-from starmart.llm.batches import Columns, chunks, map_chunks, map_groups, map_tasks, text_function
+from starmart.llm.batches import Columns, chunks, map_groups, map_tasks, text_function
 from starmart.llm.frames import column, sample_texts, text_of
 from starmart.llm.language_model.events import EventCache, events_of
 from starmart.llm.language_model.mixing import Mixer, Predictors, slot_states
-from starmart.llm.language_model.symbols import DecisionCode, token_bytes
-from starmart.sources.scratch import materialize
+from starmart.llm.language_model.symbols import DecisionCode, symbol_counts
 
 # A table of 2 ** 23 slots takes 64 MB while it is counted, and 16 MB in the model.
 TABLE_BITS = 23
@@ -61,10 +60,12 @@ def train_mixing_model(
     and repeated rows all count. Without rows, the model spends eight bits on every byte.
     """
     texts = docs.select(text_of(text))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    sample = materialize(sample_texts(texts, mixer_bytes, size))
-    predictors = Predictors(_decision_code(sample), min(table_bits, (size + 256).bit_length() + 4))
+    frequencies = _symbol_frequencies(texts)
+    size = int(frequencies.sum())
+    bits = min(table_bits, (size + 256).bit_length() + 4)
+    predictors = Predictors(DecisionCode.for_counts(frequencies), bits)
     states = _counted_states(texts, predictors, size)
+    sample = sample_texts(texts, mixer_bytes, size)
     learners = math.ceil(min(size, mixer_bytes) / _BYTES_PER_LEARNER)
     return MixingModel(predictors, states, _learned_mixer(sample, predictors, states, learners))
 
@@ -89,13 +90,14 @@ def score_texts(
     return scored.select(F.col("key").alias(key), "result.*")
 
 
-def _decision_code(sample: DataFrame) -> DecisionCode:
-    def count(chunk: pa.RecordBatch) -> Columns:
-        return {"byte": range(256), "n": np.bincount(token_bytes(chunk["text"])[0], minlength=256)}
+def _symbol_frequencies(texts: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counted = (symbol_counts(chunk["text"]) for chunk in chunks(batches, _CHUNK_BYTES))
+        yield {"byte": range(256), "n": sum(counted, np.zeros(256, np.int64))}
 
-    per_chunk = map_chunks(sample, count, "byte int, n bigint")
-    counts = dict(per_chunk.groupBy("byte").sum("n").collect())
-    return DecisionCode.for_counts(np.array([counts.get(byte, 0) for byte in range(256)]))
+    per_task = map_tasks(texts, count, "byte int, n bigint")
+    counts = dict(per_task.groupBy("byte").sum("n").collect())
+    return np.array([counts.get(byte, 0) for byte in range(256)])
 
 
 def _counted_states(texts: DataFrame, predictors: Predictors, size: int) -> np.ndarray:

@@ -33,6 +33,14 @@ def token_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.append(0, text_ends + 1), np.append(0, token_ends + 1)
 
 
+def symbol_counts(texts: pa.Array) -> np.ndarray:
+    """How often each byte occurs once case and white space are folded, with an ``END`` per text."""
+    counts = np.zeros(256, np.int64)
+    np.add.at(counts, list(_FOLDING), np.bincount(flat_bytes(texts)[0], minlength=256))
+    counts[END] = len(texts)
+    return counts
+
+
 @dataclass(frozen=True)
 class DecisionCode:
     """A Huffman code: frequent bytes take few decisions, which halves the work of prediction.
