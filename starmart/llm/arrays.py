@@ -55,6 +55,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def first_occurrences(values: pa.Array) -> np.ndarray:
+    """True wherever a value has not occurred before."""
+    numbers = values.dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of spans in order of start: the first of each run that overlaps or touches, and its end."""
     reach = np.maximum.accumulate(ends)

@@ -16,15 +16,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import (
     binary_array,
     changes,
+    first_occurrences,
     flat_bytes,
     list_array,
     merged_spans,
@@ -51,6 +54,7 @@ MAX_CROWDED_ANCHORS = 1_000_000
 _MIN_SAMPLED_PIECES = 8
 
 _RUNS_PER_TASK = 1_000_000
+_BATCHES_SIFTED_AT_ONCE = 8
 _SCANNED_AT_ONCE = 4 * 1024**2
 _SORTED_AT_ONCE = 512 * 1024
 _DOCUMENT = ["id", "variant"]
@@ -167,19 +171,24 @@ def _suspects(texts: DataFrame, crowded: np.ndarray, length: int, tasks: int) ->
         lists = {name: list_array(values, offsets_of(count)) for name, values in entries.items()}
         return {"bucket": bucket[first], **lists}
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        batches = list(batches)
-        tags = np.sort(np.concatenate([[0, 0], *(batch["tag"].flatten() for batch in batches)]))
-        shared = np.unique(tags[~changes(tags)])
-        for batch in batches:
-            kept = np.isin(batch["tag"].flatten(), shared)
-            entries = {name: batch[name].flatten().filter(kept) for name in _ENTRY}
-            yield {"bucket": np.full(kept.sum(), batch["bucket"][0].as_py()), **entries}
-
     packed = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in _ENTRY.items())])
     flat = ", ".join(["bucket int", *(f"{name} {kind}" for name, kind in _ENTRY.items())])
     dealt = map_chunks(texts, deal, packed, _SCANNED_AT_ONCE).repartitionById(tasks, "bucket")
-    return map_tasks(dealt, sift, flat)
+    return map_tasks(dealt, _sifted, flat)
+
+
+def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The entries of a bucket that share their tag. Only those still alone are held in memory."""
+    shared, alone = np.array([REPEATED], np.int32), []
+    while some := list(islice(batches, _BATCHES_SIFTED_AT_ONCE)):
+        unpacked = [pa.record_batch({name: b[name].flatten() for name in _ENTRY}) for b in some]
+        entries = pa.concat_batches([*alone, *unpacked])
+        tags = np.sort(entries["tag"])
+        shared = np.union1d(shared, tags[~changes(tags)])
+        is_shared = np.isin(entries["tag"], shared)
+        found, alone = entries.filter(is_shared), [entries.filter(~is_shared)]
+        bucket = np.full(len(found), some[0]["bucket"][0].as_py())
+        yield {"bucket": bucket, **{name: found[name] for name in _ENTRY}}
 
 
 def _later_copies(rows: DataFrame, suspects: DataFrame, length: int, tasks: int) -> DataFrame:
@@ -193,23 +202,43 @@ def _later_copies(rows: DataFrame, suspects: DataFrame, length: int, tasks: int)
         document = {name: chunk[name].take(row) for name in _DOCUMENT}
         return {**document, "start": start, "key": key, "text": piece}
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for group in _whole_keys(chunks(batches, _SORTED_AT_ONCE)):
-            group = _in_corpus_order(group, [*_DOCUMENT, "start"])
-            windows = np.diff(flat_bytes(group["text"])[1]) - length + 1
-            repeated, piece = repeated_windows(group["text"], length), owners(windows)
-            first, count = runs(piece, repeated)
-            first, count = first[repeated[first]], count[repeated[first]]
-            start = ranges(group["start"].to_numpy(), windows)[first]
-            document = {name: group[name].take(piece[first]) for name in _DOCUMENT}
-            yield {**document, "start": start, "end": start + count + length - 1}
-
     run = F.struct("start", "windows", F.xxhash64("bucket", "tag"))
     wanted = suspects.groupBy(_DOCUMENT).agg(F.collect_list(run).alias("runs"))
     place = "id bigint, variant int, start int"
     pieces = map_chunks(rows.join(wanted, _DOCUMENT), fetch, f"{place}, key bigint, text binary")
     dealt = pieces.repartition(tasks, "key").sortWithinPartitions("key")
-    return map_tasks(dealt, compare, f"{place}, end int")
+    return map_tasks(dealt, partial(_compared, length), f"{place}, end int")
+
+
+def _compared(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The repeated spans of pieces that arrive sorted by ``key``.
+
+    A piece that equals an earlier one is repeated as a whole and leaves at once. However many
+    copies a key has, only its different pieces wait for the suffix array.
+    """
+    waiting = []
+    for part in chunks(batches, _SORTED_AT_ONCE):
+        pieces = _in_corpus_order(pa.concat_batches([*waiting, part]), [*_DOCUMENT, "start"])
+        is_first = first_occurrences(pieces["text"])
+        copies, pieces = pieces.filter(~is_first), pieces.filter(is_first)
+        end = pc.add(copies["start"], pc.binary_length(copies["text"]))
+        yield {**{name: copies[name] for name in [*_DOCUMENT, "start"]}, "end": end}
+
+        may_go_on = pieces["key"].to_numpy() == part["key"][-1].as_py()
+        if not may_go_on.all():
+            yield _repeated_spans(pieces.filter(~may_go_on), length)
+        waiting = [pieces.filter(may_go_on)]
+    yield from (_repeated_spans(pieces, length) for pieces in waiting if len(pieces))
+
+
+def _repeated_spans(pieces: pa.RecordBatch, length: int) -> Columns:
+    windows = pc.binary_length(pieces["text"]).to_numpy() - length + 1
+    repeated, piece = repeated_windows(pieces["text"], length), owners(windows)
+    first, count = runs(piece, repeated)
+    first, count = first[repeated[first]], count[repeated[first]]
+    start = ranges(pieces["start"].to_numpy(), windows)[first]
+    document = {name: pieces[name].take(piece[first]) for name in _DOCUMENT}
+    return {**document, "start": start, "end": start + count + length - 1}
 
 
 def _in_corpus_order(batch: pa.RecordBatch, place: list[str]) -> pa.RecordBatch:
@@ -219,20 +248,6 @@ def _in_corpus_order(batch: pa.RecordBatch, place: list[str]) -> pa.RecordBatch:
     return batch.take(order[changes(*[values[order] for values in columns])])
 
 
-def _whole_keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``key``, so that no key is in two."""
-    held = []
-    for part in parts:
-        keys = part["key"].to_numpy()
-        last = int(np.searchsorted(keys, keys[-1]))
-        if last:
-            yield pa.concat_batches([*held, part[:last]])
-            held = []
-        held.append(part[last:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _without_spans(whole_characters: bool, chunk: pa.RecordBatch) -> Columns:
     texts, spans = chunk["text"], chunk["spans"]
     data, offsets = flat_bytes(texts)

@@ -11,7 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.arrays import eight_byte_words, flat_bytes, ranges, runs, slices_by_weight
+from starmart.llm.arrays import (
+    eight_byte_words,
+    first_occurrences,
+    flat_bytes,
+    ranges,
+    runs,
+    slices_by_weight,
+)
 
 _WORD = 8
 _SORTED_AT_ONCE = 65_536
@@ -22,10 +29,8 @@ def repeated_windows(pieces: pa.Array, length: int) -> np.ndarray:
 
     Equal pieces have equal suffixes, so only the first of them needs a place in the suffix array.
     """
-    distinct = pc.dictionary_encode(pieces)
-    numbers = distinct.indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-    data, offsets = flat_bytes(distinct.dictionary)
+    is_first = first_occurrences(pieces)
+    data, offsets = flat_bytes(pieces.filter(is_first))
     starts = ranges(offsets[:-1], np.diff(offsets) - length + 1)
     repeated = np.repeat(~is_first, pc.binary_length(pieces).to_numpy() - length + 1)
     repeated[~repeated] = longest_previous_factors(data, starts, length) == length

@@ -6,10 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.llm.repeats import removal
 from starmart.llm.repeats.removal import drop_repeats, find_repeats
 from starmart.llm.repeats.suffixes import longest_previous_factors, previous_smaller, suffix_array
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
+from tests.support import settings as session_settings
 
 
 def by_brute_force(texts, length):
@@ -65,6 +67,16 @@ def test_removal_is_exact_with_or_without_crowded_anchors(unbroadcast, length, s
     assert rows_of(found) == list(by_brute_force(texts, length))
 
 
+def test_a_key_with_more_copies_than_a_task_holds_at_once(spark, monkeypatch):
+    limits = {"_SCANNED_AT_ONCE": 1, "_BATCHES_SIFTED_AT_ONCE": 2, "_SORTED_AT_ONCE": 1000}
+    for name, limit in limits.items():
+        monkeypatch.setattr(removal, name, limit)
+    texts = [f"{prose(seed, 9)} {prose(1, 30)} {prose(seed % 40, 15)}" for seed in range(2, 70)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = rows_of(find_repeats(documents(spark, enumerate(texts))))
+    assert found == list(by_brute_force(texts, 100))
+
+
 def test_a_text_that_only_repeats_itself_within_one_run(spark):
     texts = [(prose(period, 30)[:period] * 200)[: 101 + 2 * period] for period in range(3, 40)]
     found = find_repeats(documents(spark, enumerate(texts)))
