@@ -26,6 +26,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "revenue_status_then_and_now": customers.status_then_and_now,
     "margin_by_currency": finance.margin_by_currency,
     "payment_risk_surcharge": finance.surcharge_by_method,
+    "revenue_bridge": finance.revenue_bridge,
     "approx_buyers_cube": estimates.buyers_cube,
     "approx_revenue_quantiles": estimates.revenue_quantiles,
 }

@@ -1,11 +1,13 @@
-"""Reports on currencies and payment methods."""
+"""Reports on currencies, payment methods and the causes of growth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import percentage
+from starmart.functions.money import percentage, ratio, total
+from starmart.model.schema import MONEY_TOTAL
+from starmart.model.star_tables import DIM_DATE
 from starmart.plans.warehouse.star import Star
 
 
@@ -20,3 +22,40 @@ def surcharge_by_method(star: Star) -> DataFrame:
     """Revenue and the value of surcharges per year and payment method, with the method's risk."""
     measures = ("fact_count", "surcharged_count", "revenue", "soul_equivalent_usd")
     return star.totals(["year", "method_code", "risk_level"], *measures)
+
+
+def revenue_bridge(star: Star) -> DataFrame:
+    """What leads from each category's revenue of the year before to this year's, to the cent.
+
+    ``new_products`` sold only this year, and ``lost_products`` only the year before. For the rest,
+    ``volume_effect`` is the change in units at the earlier mean price, and ``price_effect`` is what
+    remains. Both years must be in the calendar.
+    """
+    product = ["category_name", "product_id"]
+    sales = star.totals([*product, "year"], "units", "revenue")
+    age = F.col("age")
+    paired = (
+        sales.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(*product, (F.col("year") + age).alias("year"))
+        .agg(
+            *[F.max(F.when(age == 0, F.col(c))).alias(c) for c in ("units", "revenue")],
+            *[F.max(F.when(age == 1, F.col(c))).alias(f"prev_{c}") for c in ("units", "revenue")],
+        )
+    )
+    now, before = F.col("revenue"), F.col("prev_revenue")
+    # Quantities have three places and amounts two, so the quotient is taken in thousandths.
+    mean_price = ratio(before * 1000, F.col("prev_units") * 1000)
+    volume = (mean_price * (F.col("units") - F.col("prev_units"))).cast(MONEY_TOTAL)
+    steps = {
+        "prev_revenue": before,
+        "new_products": F.when(before.isNull(), now),
+        "lost_products": F.when(now.isNull(), -before),
+        "volume_effect": volume,
+        "price_effect": now - before - volume,
+        "revenue": now,
+    }
+    bridges = paired.groupBy("year", "category_name").agg(
+        *[total(amount).alias(name) for name, amount in steps.items()]
+    )
+    years = star.dimension(DIM_DATE).select("year")
+    return bridges.join(years.intersect(years.select(F.col("year") + 1)), "year", "left_semi")

@@ -150,6 +150,11 @@ def payment_risk_surcharge(spark: SparkSession, source_dir: str) -> DataFrame:
     return finance.surcharge_by_method(SourceStar.over(spark, source_dir))
 
 
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, as new and lost products, volume and price."""
+    return finance.revenue_bridge(SourceStar.over(spark, source_dir))
+
+
 def approx_buyers_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct buyers and orders for every cell of the sales cube."""
     return estimates.buyers_cube(SourceStar.over(spark, source_dir))

@@ -321,3 +321,24 @@ SELECT * EXCLUDE (takings),
            AS cumulative_revenue
 FROM active
 """
+
+REVENUE_BRIDGE = f"""
+WITH {FACTS},
+sales AS (SELECT category_name, product_id, year, {_UNITS}, {_REVENUE} FROM facts GROUP BY ALL),
+earlier AS (
+    SELECT category_name, product_id, year + 1 AS year, units AS prev_units, revenue AS was,
+           {rounded_ratio("revenue * 1000", "units * 1000")} AS price
+    FROM sales
+),
+paired AS (
+    SELECT *, round(price * (units - prev_units), 2) AS volume
+    FROM sales FULL JOIN earlier USING (category_name, product_id, year)
+)
+SELECT year, category_name, coalesce(sum(was), 0)::DECIMAL(24,2) AS prev_revenue,
+       sum(if(was IS NULL, revenue, 0))::DECIMAL(24,2) AS new_products,
+       sum(if(revenue IS NULL, -was, 0))::DECIMAL(24,2) AS lost_products,
+       coalesce(sum(volume), 0)::DECIMAL(24,2) AS volume_effect,
+       coalesce(sum(revenue - was - volume), 0)::DECIMAL(24,2) AS price_effect,
+       coalesce(sum(revenue), 0)::DECIMAL(24,2) AS revenue
+FROM paired WHERE year BETWEEN 2019 AND 2025 GROUP BY ALL
+"""

@@ -70,6 +70,7 @@ EXACT = [
     (reports.revenue_status_then_and_now, reports_sql.REVENUE_STATUS_THEN_AND_NOW),
     (reports.margin_by_currency, reports_sql.MARGIN_BY_CURRENCY),
     (reports.payment_risk_surcharge, reports_sql.PAYMENT_RISK_SURCHARGE),
+    (reports.revenue_bridge, reports_sql.REVENUE_BRIDGE),
     (reports.product_basket_affinity, reports_sql.PRODUCT_BASKET_AFFINITY),
     (reports.customer_cohort_retention, reports_sql.CUSTOMER_COHORT_RETENTION),
     (history.customer_history_backfill, history_sql.CUSTOMER_HISTORY),

@@ -84,6 +84,7 @@ def test_exported_files_are_in_order_and_equal_the_report_on_the_sources(
         customers.status_then_and_now,
         finance.margin_by_currency,
         finance.surcharge_by_method,
+        finance.revenue_bridge,
         periods.revenue_by_kind_of_day,
         payment_fanout,
         lambda star: products.unsold(star, 2026),
@@ -187,3 +188,22 @@ def test_the_total_of_one_product_and_order_may_outgrow_64_bits(spark, report):
     copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(100_000)))
     sources["order_items"] = sources["order_items"].withColumn("item_id", copies)
     assert set(rows_of(report(SourceStar(sources)), "revenue")) == {(100_000 * price,)}
+
+
+def test_the_bridge_tells_new_and_lost_products_from_volume_and_price(spark):
+    sources = small_sources(
+        spark,
+        products=[product(key) for key in (1, 2, 3)],
+        sales_orders=[order(1, "2018-06-01"), order(2, "2019-06-01")],
+        payments=[payment(1, 1), payment(2, 2)],
+        order_items=[
+            line(1, 1, quantity="2", price="10"),
+            line(2, 1, price="7", product_id=2),
+            line(3, 2, quantity="3.5", price="12"),
+            line(4, 2, price="5", product_id=3),
+        ],
+    )
+    assert rows_of(finance.revenue_bridge(SourceStar(sources))) == [
+        (2019, "Charms", 27, 5, -7, 15, 7, 47),
+        (2020, "Charms", 47, 0, -47, 0, 0, 0),
+    ]
