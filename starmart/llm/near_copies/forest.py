@@ -21,10 +21,11 @@ from starmart.llm.batches import Columns, map_tasks
 from starmart.llm.near_copies.shingles import shingle_hashes
 from starmart.sources.scratch import materialize
 
-# A block of texts has about this many shingles or fewer, and about this many texts or fewer.
-BLOCK_SHINGLES = 256_000
+# A block has at most this many texts, and without its last text at most this many shingles.
 BLOCK_TEXTS = 256
+BLOCK_SHINGLES = 256_000
 
+_BLOCKS_PER_HOME = 16
 _DIGIT_BYTES = 2
 
 
@@ -79,6 +80,11 @@ class Forest:
     def label_bytes(self) -> int:
         return _prefix_bytes(self.depth)
 
+    @property
+    def weight(self) -> Column:
+        """How much of a block a text takes up, by its number of ``shingles``."""
+        return F.greatest("shingles", F.lit(BLOCK_SHINGLES // self.block_texts)).alias("weight")
+
 
 def plant(forest: Forest, signed: DataFrame, shortest: int) -> DataFrame:
     """Sort all leaves, and store those with a ``matched`` prefix of at least ``shortest``.
@@ -88,8 +94,7 @@ def plant(forest: Forest, signed: DataFrame, shortest: int) -> DataFrame:
     """
     size, depth = forest.label_bytes, forest.depth
     labels = [F.substring("labels", 1 + tree * size, size) for tree in range(forest.trees)]
-    weight = F.greatest("shingles", F.lit(BLOCK_SHINGLES // forest.block_texts)).alias("weight")
-    leaves = signed.select(F.explode(F.array(*labels)).alias("label"), "id", weight)
+    leaves = signed.select(F.explode(F.array(*labels)).alias("label"), "id", forest.weight)
 
     def match_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, batch in enumerate(batches):
@@ -109,47 +114,93 @@ def plant(forest: Forest, signed: DataFrame, shortest: int) -> DataFrame:
     return materialize(map_tasks(ordered, match_neighbours, schema))
 
 
-def meeting_places(leaves: DataFrame, prefix: int) -> DataFrame:
+def crowded_blocks(leaves: DataFrame, prefix: int) -> DataFrame:
+    """The ``id`` and ``block`` of the texts in nodes that are too large for one block."""
+    crowded = _nodes(leaves, prefix).where(F.col("load") > BLOCK_SHINGLES)
+    return _in_blocks(crowded).select("id", "block")
+
+
+def meeting_places(leaves: DataFrame, cores: DataFrame, prefix: int) -> DataFrame:
     """For each ``id`` in a node with a ``climbing`` leaf: its ``block`` and the ``others`` to meet.
 
-    Texts are gathered in blocks of bounded size around the smallest id in any of their nodes. Near
-    copies thus come together once, however many trees agree on them, and no pair is ever listed.
-    A node is handled as one row per slice, so it may hold any share of the leaves.
+    A node is known by the parties that it holds, so no pair is ever listed. A party is a single
+    block, or else one of the ``cores``, whose blocks meet all other parties but not each other.
     """
-    node = F.substring("label", 1, _prefix_bytes(prefix))
+    outside = F.when(F.isnull("core"), F.col("weight")).otherwise(0)
+    weighed = leaves.join(cores, "id", "left").withColumn("weight", outside)
+    party = F.struct(
+        F.coalesce("core", "block").alias("name"), F.coalesce("pieces", F.lit(1)).alias("pieces")
+    )
+    texts = _in_blocks(_nodes(weighed, prefix)).join(cores, "id", "left")
+    in_node = _union(F.collect_set(F.collect_set("party")).over(Window.partitionBy("node")))
+    met = (
+        texts.withColumn("party", party)
+        .select("id", "core", "party", F.inline("nodes"))
+        .groupBy("node", "slice")
+        .agg(F.collect_list(F.struct("id", "core", "party")).alias("texts"), in_node.alias("met"))
+        .select(F.inline("texts"), "met")
+        .groupBy("id", "core", "party")
+        .agg(_union(F.collect_set("met")).alias("met"))
+    )
+    strangers = F.filter("met", lambda other: ~other["name"].eqNullSafe(F.col("core")))
+    return met.where(F.size(strangers) > 0).select(
+        "id",
+        _own_block(F.col("party.name"), F.col("party.pieces")).alias("block"),
+        F.flatten(F.transform(strangers, _all_blocks)).alias("others"),
+    )
+
+
+def block_count(weight: Column) -> Column:
+    return F.greatest(F.ceil(weight / BLOCK_SHINGLES), F.lit(1))
+
+
+def _nodes(leaves: DataFrame, prefix: int) -> DataFrame:
+    """The shared nodes with a climbing leaf, as a row per slice, so that any size will do."""
     whole_node = Window.partitionBy("node")
-    nodes = (
+    return (
         leaves.where(F.col("matched") >= prefix)
-        .withColumn("node", node)
+        .withColumn("node", F.substring("label", 1, _prefix_bytes(prefix)))
         .groupBy("node", "slice")
         .agg(
-            F.collect_list("id").alias("ids"),
+            F.collect_list(F.struct("id", "weight")).alias("texts"),
             F.min(F.min("id")).over(whole_node).alias("anchor"),
-            F.sum(F.sum("weight")).over(whole_node).alias("weight"),
+            F.sum(F.sum("weight")).over(whole_node).alias("load"),
             F.sum(F.count("*")).over(whole_node).alias("leaves"),
             F.max(F.max("climbing")).over(whole_node).alias("wanted"),
         )
         .where("leaves > 1 AND wanted")
     )
-    home = F.min(F.struct("anchor", (-F.ceil(F.col("weight") / BLOCK_SHINGLES)).alias("pieces")))
+
+
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """Gather texts around the smallest id in any of their nodes, and cut them into even blocks.
+
+    Near copies thus come together once, however many trees agree on them. A large gathering is
+    first hashed into homes of a few blocks, and a text without weight is a home by itself.
+    """
+    pieces = block_count(F.col("load") / _BLOCKS_PER_HOME)
+    first = F.min(F.struct("anchor", (-pieces).alias("pieces")))
+    weight = F.col("weight")
+    home = F.when(weight > 0, _own_block(first["anchor"], -first["pieces"])).otherwise(F.col("id"))
     texts = (
-        nodes.withColumn("id", F.explode("ids"))
-        .groupBy("id")
-        .agg(_block(home).alias("block"), F.collect_list(F.struct("node", "slice")).alias("nodes"))
-    )
-    in_node = _union(F.collect_set(F.collect_set("block")).over(whole_node))
-    return (
-        texts.select("id", "block", F.inline("nodes"))
-        .groupBy("node", "slice")
-        .agg(F.collect_list(F.struct("id", "block")).alias("texts"), in_node.alias("blocks"))
-        .select(F.inline("texts"), "blocks")
-        .groupBy("id", "block")
-        .agg(_union(F.collect_set("blocks")).alias("others"))
+        nodes.select("node", "slice", "anchor", "load", F.inline("texts"))
+        .groupBy("id", "weight")
+        .agg(home.alias("home"), F.collect_list(F.struct("node", "slice")).alias("nodes"))
     )
+    at_home = Window.partitionBy("home")
+    total = F.sum(weight).over(at_home)
+    before = F.sum(weight).over(at_home.orderBy(F.xxhash64("id"))) - weight
+    number = F.floor(F.try_divide(before * block_count(total), total))
+    return texts.select("id", "nodes", F.xxhash64("home", number).alias("block"))
+
+
+def _own_block(name: Column, pieces: Column) -> Column:
+    return F.xxhash64(name, F.pmod(F.xxhash64("id"), pieces))
 
 
-def _block(home: Column) -> Column:
-    return F.xxhash64(home["anchor"], F.pmod(F.xxhash64("id"), -home["pieces"]))
+def _all_blocks(party: Column) -> Column:
+    pieces = F.sequence(F.lit(0), party["pieces"] - 1)
+    return F.transform(pieces, lambda piece: F.xxhash64(party["name"], piece))
 
 
 def _union(lists: Column) -> Column:

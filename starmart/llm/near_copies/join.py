@@ -3,24 +3,26 @@
 Every distinct text starts at the longest prefix that would find a link at the threshold with the
 target recall. The links that it then verifies tell how many more it may have missed, since each was
 found with a known probability. Only texts for which that is still too many shorten their prefixes,
-one digit at a time, and only the pairs that newly share a node are verified.
+one digit at a time, and only the pairs that newly share a node are verified. The links among the
+copies of one template are settled beforehand, by ``cores``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_array, record_lists
 from starmart.llm.batches import Columns, map_groups, text_function
 from starmart.llm.frames import attach, id_of, join_side, text_of
 from starmart.llm.near_copies.components import smallest_connected
-from starmart.llm.near_copies.forest import Forest, meeting_places, plant
+from starmart.llm.near_copies.cores import find_cores
+from starmart.llm.near_copies.forest import Forest, crowded_blocks, meeting_places, plant
 from starmart.llm.near_copies.shingles import jaccard_matrix
 from starmart.sources.scratch import materialize, materialize_counting
 
@@ -95,42 +97,62 @@ def _joined(
     docs: DataFrame, key: str, text: str, similarity: Similarity, list_partners: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All documents, their distinct texts, and what verification found for those."""
-    forest, allowed = similarity.forest, 1 - similarity.recall
     texts = docs.select(id_of(key), text_of(text)).where(F.isnotnull("id"))
-    digest = F.unhex(F.md5("text")).alias("digest")
-    sign = text_function(forest.sign, "shingles int, labels binary", size=1024**2)
-    signed = texts.select("id", digest, sign("text").alias("signature"))
+    sign = text_function(similarity.forest.sign, "shingles int, labels binary")
+    signed = texts.select("id", _digest(), sign("text").alias("signature"))
     chosen = signed.groupBy("id").agg(F.min(F.struct("digest", "signature")).alias("text"))
     members = materialize(chosen.select("id", "text.digest", "text.signature.*"))
-    distinct, counts = materialize_counting(
+    distinct = materialize(
         members.where("shingles > 0")
         .groupBy("digest", "shingles", "labels")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies")),
-        texts=F.lit(True),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
+    findings = _climbed(texts, distinct, similarity, list_partners)
+    return members.select("id", "digest", "shingles"), distinct, findings
+
 
+def _climbed(
+    texts: DataFrame, distinct: DataFrame, similarity: Similarity, list_partners: bool
+) -> DataFrame:
+    """The findings of the cores, and of every length of prefix that some text needs."""
+    forest, allowed = similarity.forest, 1 - similarity.recall
     # Even a text that is linked to all others at the threshold climbs no further than this.
-    shortest = forest.longest_prefix(similarity.threshold, allowed / (2 * counts["texts"] + 1))
+    shortest = forest.longest_prefix(similarity.threshold, allowed / (2 * distinct.count() + 1))
     longest = forest.longest_prefix(similarity.threshold, allowed)
-    planted = plant(forest, distinct, shortest)
-    leaves, climbers, found = planted.withColumn("climbing", F.lit(True)), None, []
+    planted, climbers = plant(forest, distinct, shortest), None
+
+    # A core only counts its links, so there are none if the links are to be listed.
+    crowded = crowded_blocks(_flagged(planted, climbers), longest).where(F.lit(not list_partners))
+    cores = find_cores(_with_texts(crowded, texts, distinct), forest, similarity.threshold)
+    findings = cores.select("id", "links", "parent")
+    in_cores = join_side(cores.select("id", "core", "pieces"))
+
     for prefix in range(longest, shortest - 1, -1):
-        places = materialize(meeting_places(leaves, prefix))
-        wanted = join_side(places.select("id"))
-        fetched = texts.join(wanted, "id", "left_semi").withColumn("digest", digest)
-        guests = _flagged(places, climbers).join(distinct.join(wanted, "id", "left_semi"), "id")
+        places = _flagged(meeting_places(_flagged(planted, climbers), in_cores, prefix), climbers)
         verify = partial(_verify, similarity, prefix, prefix < longest, list_partners)
-        found.append(materialize(_in_tiles(guests.join(fetched, ["id", "digest"]), verify)))
+        verified = materialize(_in_tiles(_with_texts(places, texts, distinct), verify))
+        findings = findings.unionByName(verified, allowMissingColumns=True)
 
-        findings = reduce(DataFrame.union, found)
         unseen = findings.groupBy("id").agg(F.sum(F.get("unseen", prefix - 1)).alias("unseen"))
         lone_link = float(forest.miss_chance(similarity.threshold, prefix))
         unsure = _flagged(unseen.where(F.col("unseen") + lone_link > allowed), climbers)
         climbers, left = materialize_counting(unsure.where("climbing").select("id"), n=F.lit(True))
         if not left["n"]:
             break
-        leaves = _flagged(planted, climbers)
-    return members.select("id", "digest", "shingles"), distinct, findings
+    return findings
+
+
+def _with_texts(places: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Add each ``id``'s signature and ``text``. If the ids are few, no other text is shuffled."""
+    stored = materialize(places)
+    wanted = join_side(stored.select("id"))
+    fetched = texts.join(wanted, "id", "left_semi").withColumn("digest", _digest())
+    signed = stored.join(distinct.join(wanted, "id", "left_semi"), "id")
+    return signed.join(fetched, ["id", "digest"])
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("text")).alias("digest")
 
 
 def _flagged(rows: DataFrame, climbers: DataFrame | None) -> DataFrame:

@@ -42,18 +42,41 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 def jaccard_matrix(texts: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of every two of a bounded number of texts, which all have words."""
-    words, lengths = _words(texts)
-    padded, starts, counts = _laid_out(_numbered(words) + 1, lengths, width)
-    spelled = padded[starts[:, None] + np.arange(width)].ravel()
-    shingle = _numbered(binary_array(spelled, np.arange(len(starts) + 1) * width))
-    held = np.sort(shingle.astype(np.int64) * len(texts) + owners(counts))
-    shingle, holder = np.divmod(held[changes(held)], len(texts))
+    shingle, holder = _holdings(*_shingle_numbers(texts, width))
     sizes = np.bincount(holder, minlength=len(texts))
     shared = _shared_counts(shingle, holder, len(texts))
     np.fill_diagonal(shared, sizes)
     return shared / (sizes[:, None] + sizes - shared)
 
 
+def consensus(texts: pa.Array, width: int, quorum: float) -> tuple[int, np.ndarray]:
+    """A hash of the set of shingles that a ``quorum`` of the texts hold, and their similarities.
+
+    Each text's similarity to that set is exact. Equal sets have equal hashes in every batch.
+    """
+    numbers, counts = _shingle_numbers(texts, width)
+    shingle, holder = _holdings(numbers, counts)
+    agreed = np.bincount(shingle) >= quorum * len(texts)
+    shared = np.bincount(holder, agreed[shingle])
+    hashes = np.empty(len(agreed), np.int64)
+    hashes[numbers] = shingle_hashes(texts, width)[0].view(np.int64)
+    return int(hashes[agreed].sum()), shared / (np.bincount(holder) + agreed.sum() - shared)
+
+
+def _shingle_numbers(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``shingle_hashes``, with numbers from 0 that are equal only for equal shingles."""
+    words, lengths = _words(texts)
+    padded, starts, counts = _laid_out(_numbered(words) + 1, lengths, width)
+    spelled = padded[starts[:, None] + np.arange(width)].ravel()
+    return _numbered(binary_array(spelled, np.arange(len(starts) + 1) * width)), counts
+
+
+def _holdings(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle, in rising order, once with each text that holds it."""
+    held = np.sort(numbers.astype(np.int64) * len(counts) + owners(counts))
+    return np.divmod(held[changes(held)], len(counts))
+
+
 def _shared_counts(shingle: np.ndarray, holder: np.ndarray, texts: int) -> np.ndarray:
     firsts, sizes = runs(shingle)
     first, size = np.repeat(firsts, sizes), np.repeat(sizes, sizes)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starmart.llm.near_copies import join
 from starmart.llm.near_copies.components import smallest_connected
 from starmart.llm.near_copies.forest import Forest
 from starmart.llm.near_copies.join import (
@@ -13,7 +14,7 @@ from starmart.llm.near_copies.join import (
     similar_pairs,
     similarity_classes,
 )
-from starmart.llm.near_copies.shingles import jaccard_matrix
+from starmart.llm.near_copies.shingles import consensus, jaccard_matrix
 from tests.llm.support import ODD_TEXTS, documents, prose, words
 from tests.support import rows_of
 
@@ -63,6 +64,44 @@ def test_all_links_are_found_once_when_a_group_spans_many_blocks(unbroadcast):
     assert rows_of(found) == links(texts)
 
 
+def test_batches_of_one_template_agree_on_it_and_measure_themselves_against_it():
+    texts, template = variants(9, 40, edits=2), prose(9, 100)
+    (one, measured), (other, _) = (consensus(pa.array(texts[n::2]), 5, 0.6) for n in (0, 1))
+    assert one == other == consensus(pa.array([template]), 5, 0.6)[0]
+    assert one != consensus(pa.array(texts[:1]), 5, 0.6)[0]
+    assert measured.tolist() == [jaccard(text, template) for text in texts[::2]]
+
+
+def test_links_are_exact_inside_around_and_between_cores(unbroadcast):
+    tight, loose = variants(10, 40, 150), variants(10, 15, 150, 2) + variants(10, 9, 150, 4)
+    texts = [*loose, *tight, *(f"{text} {prose(11, 22)}" for text in tight), *tight[:3]]
+    found = similarity_classes(
+        documents(unbroadcast, enumerate(texts)), Similarity(forest=Forest(block_texts=12))
+    )
+    pairs, first = links(texts), list(range(len(texts)))
+    for a, b, _ in pairs * 3:
+        first[a] = first[b] = min(first[a], first[b])
+    assert rows_of(found, "doc_id", "class_id", "n_links") == [
+        (key, first[key], sum(key in pair[:2] for pair in pairs)) for key in range(len(texts))
+    ]
+
+
+def test_the_texts_of_one_template_are_never_compared_with_each_other(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(texts, width):
+        compared.add(len(texts))
+        return jaccard_matrix(texts, width)
+
+    monkeypatch.setattr(join, "jaccard_matrix", counting)
+    texts = [*variants(12, 3000), *variants(12, 1, edits=2)]
+    found = similarity_classes(documents(spark, enumerate(texts))).where("doc_id < 3000")
+    assert rows_of(found, "doc_id", "class_id", "n_links") == [
+        (key, 0, 2999 + (jaccard(texts[key], texts[-1]) >= 0.8)) for key in range(3000)
+    ]
+    assert 0 < compared.value < 2 * len(texts)
+
+
 def test_texts_with_many_borderline_links_shorten_their_prefixes(spark):
     texts, forest = variants(7, 60), Forest(trees=4)
     first = forest.longest_prefix(0.8, allowed_miss=0.5)
