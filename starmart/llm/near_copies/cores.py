@@ -46,5 +46,5 @@ def find_cores(crowded: DataFrame, forest: Forest, threshold: float) -> DataFram
         block_count(F.sum("weight")).alias("pieces"),
     )
     links = (F.col("documents") - F.col("copies")).alias("links")
-    in_large = attach(members, totals, "core", "texts").where("pieces > 1")
+    in_large = attach(members, materialize(totals), "core", "texts").where("pieces > 1")
     return materialize(in_large.select("id", "core", "pieces", "parent", links))

@@ -7,7 +7,7 @@ similarity s share a prefix of d digits with probability s ** d.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import GOLDEN, binary_array, flat_bytes, offsets_of, scrambled
 from starmart.llm.batches import Columns, map_tasks
+from starmart.llm.frames import join_side
 from starmart.llm.near_copies.shingles import shingle_hashes
 from starmart.sources.scratch import materialize
 
-# A block has at most this many texts, and without its last text at most this many shingles.
+# A block has about this many texts or fewer, and about this many shingles or fewer.
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 256_000
 
-_BLOCKS_PER_HOME = 16
 _DIGIT_BYTES = 2
 
 
@@ -76,6 +76,13 @@ class Forest:
             shared[rows] = (nodes[rows, None] == nodes).any(axis=2)
         return shared
 
+    def within_reach(self, labels: pa.Array, prefixes: np.ndarray) -> np.ndarray:
+        """Like ``share_prefix``, where each text has a length of its own and the shorter counts."""
+        reached = np.zeros((len(labels),) * 2, bool)
+        for prefix in np.unique(prefixes[prefixes <= self.depth]):
+            reached |= self.share_prefix(labels, prefix) & (prefixes == prefix)
+        return reached | reached.T
+
     @property
     def label_bytes(self) -> int:
         return _prefix_bytes(self.depth)
@@ -114,15 +121,16 @@ def plant(forest: Forest, signed: DataFrame, shortest: int) -> DataFrame:
     return materialize(map_tasks(ordered, match_neighbours, schema))
 
 
-def crowded_blocks(leaves: DataFrame, prefix: int) -> DataFrame:
+def crowded_blocks(leaves: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """The ``id`` and ``block`` of the texts in nodes that are too large for one block."""
-    crowded = _nodes(leaves, prefix).where(F.col("load") > BLOCK_SHINGLES)
+    crowded = _nodes(leaves, lengths).where(F.col("load") > BLOCK_SHINGLES)
     return _in_blocks(crowded).select("id", "block")
 
 
-def meeting_places(leaves: DataFrame, cores: DataFrame, prefix: int) -> DataFrame:
-    """For each ``id`` in a node with a ``climbing`` leaf: its ``block`` and the ``others`` to meet.
+def meeting_places(leaves: DataFrame, cores: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """For each ``id`` in a node that some leaf climbs to: its ``block`` and the ``others`` to meet.
 
+    A leaf climbs if its ``prefix``, one of the ``lengths``, is shorter than the one ``searched``.
     A node is known by the parties that it holds, so no pair is ever listed. A party is a single
     block, or else one of the ``cores``, whose blocks meet all other parties but not each other.
     """
@@ -131,7 +139,7 @@ def meeting_places(leaves: DataFrame, cores: DataFrame, prefix: int) -> DataFram
     party = F.struct(
         F.coalesce("core", "block").alias("name"), F.coalesce("pieces", F.lit(1)).alias("pieces")
     )
-    texts = _in_blocks(_nodes(weighed, prefix)).join(cores, "id", "left")
+    texts = _in_blocks(_nodes(weighed, lengths)).join(cores, "id", "left")
     in_node = _union(F.collect_set(F.collect_set("party")).over(Window.partitionBy("node")))
     met = (
         texts.withColumn("party", party)
@@ -154,44 +162,40 @@ def block_count(weight: Column) -> Column:
     return F.greatest(F.ceil(weight / BLOCK_SHINGLES), F.lit(1))
 
 
-def _nodes(leaves: DataFrame, prefix: int) -> DataFrame:
-    """The shared nodes with a climbing leaf, as a row per slice, so that any size will do."""
-    whole_node = Window.partitionBy("node")
+def _nodes(leaves: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The shared nodes that a leaf climbs to, as a row per slice, so that any size will do."""
+    whole_node, length = Window.partitionBy("node"), F.col("length")
+    climbs_here = (F.col("prefix") == length) & (length < F.col("searched"))
     return (
-        leaves.where(F.col("matched") >= prefix)
-        .withColumn("node", F.substring("label", 1, _prefix_bytes(prefix)))
+        leaves.withColumn("length", F.explode(F.lit(list(lengths))))
+        .where(F.col("matched") >= length)
+        .withColumn("node", F.substring("label", 1, _prefix_bytes(length)))
         .groupBy("node", "slice")
         .agg(
             F.collect_list(F.struct("id", "weight")).alias("texts"),
             F.min(F.min("id")).over(whole_node).alias("anchor"),
             F.sum(F.sum("weight")).over(whole_node).alias("load"),
             F.sum(F.count("*")).over(whole_node).alias("leaves"),
-            F.max(F.max("climbing")).over(whole_node).alias("wanted"),
+            F.max(F.max(climbs_here)).over(whole_node).alias("wanted"),
         )
         .where("leaves > 1 AND wanted")
     )
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Gather texts around the smallest id in any of their nodes, and cut them into even blocks.
+    """Gather texts around the smallest id in any of their nodes, in as many blocks as they fill.
 
-    Near copies thus come together once, however many trees agree on them. A large gathering is
-    first hashed into homes of a few blocks, and a text without weight is a home by itself.
+    Near copies thus come together once, however many trees agree on them.
     """
-    pieces = block_count(F.col("load") / _BLOCKS_PER_HOME)
-    first = F.min(F.struct("anchor", (-pieces).alias("pieces")))
-    weight = F.col("weight")
-    home = F.when(weight > 0, _own_block(first["anchor"], -first["pieces"])).otherwise(F.col("id"))
-    texts = (
-        nodes.select("node", "slice", "anchor", "load", F.inline("texts"))
+    places = F.collect_list(F.struct("node", "slice"))
+    texts = materialize(
+        nodes.select("node", "slice", "anchor", F.inline("texts"))
         .groupBy("id", "weight")
-        .agg(home.alias("home"), F.collect_list(F.struct("node", "slice")).alias("nodes"))
+        .agg(F.min("anchor").alias("anchor"), places.alias("nodes"))
     )
-    at_home = Window.partitionBy("home")
-    total = F.sum(weight).over(at_home)
-    before = F.sum(weight).over(at_home.orderBy(F.xxhash64("id"))) - weight
-    number = F.floor(F.try_divide(before * block_count(total), total))
-    return texts.select("id", "nodes", F.xxhash64("home", number).alias("block"))
+    sizes = texts.groupBy("anchor").agg(block_count(F.sum("weight")).alias("pieces"))
+    sized = texts.join(join_side(sizes.where("pieces > 1")), "anchor", "left").fillna({"pieces": 1})
+    return sized.select("id", "nodes", _own_block(F.col("anchor"), F.col("pieces")).alias("block"))
 
 
 def _own_block(name: Column, pieces: Column) -> Column:
@@ -207,5 +211,5 @@ def _union(lists: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(lists)))
 
 
-def _prefix_bytes(prefix: int) -> int:
+def _prefix_bytes(prefix: int | Column) -> int | Column:
     return 1 + _DIGIT_BYTES * prefix

@@ -3,8 +3,8 @@
 Every distinct text starts at the longest prefix that would find a link at the threshold with the
 target recall. The links that it then verifies tell how many more it may have missed, since each was
 found with a known probability. Only texts for which that is still too many shorten their prefixes,
-one digit at a time, and only the pairs that newly share a node are verified. The links among the
-copies of one template are settled beforehand, by ``cores``.
+each as far as it needs, and only the pairs that newly share a node are verified. The links among
+the copies of one template are settled beforehand, by ``cores``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from starmart.llm.near_copies.components import smallest_connected
 from starmart.llm.near_copies.cores import find_cores
 from starmart.llm.near_copies.forest import Forest, crowded_blocks, meeting_places, plant
 from starmart.llm.near_copies.shingles import jaccard_matrix
-from starmart.sources.scratch import materialize, materialize_counting
+from starmart.sources.scratch import materialize
 
 _FINDINGS = (
     "id bigint, links bigint, parent bigint, unseen array<double>, "
@@ -119,79 +119,82 @@ def _climbed(
     # Even a text that is linked to all others at the threshold climbs no further than this.
     shortest = forest.longest_prefix(similarity.threshold, allowed / (2 * distinct.count() + 1))
     longest = forest.longest_prefix(similarity.threshold, allowed)
-    planted, climbers = plant(forest, distinct, shortest), None
+    planted, lengths, shortened = plant(forest, distinct, shortest), [longest], None
+
+    def with_prefixes(rows: DataFrame) -> DataFrame:
+        """Add the ``prefix`` that each id needs, and the one that it has ``searched`` so far."""
+        if shortened is None:
+            return rows.withColumns({"prefix": F.lit(longest), "searched": F.lit(forest.depth + 1)})
+        return rows.join(shortened, "id", "left").fillna(longest, ["prefix", "searched"])
 
     # A core only counts its links, so there are none if the links are to be listed.
-    crowded = crowded_blocks(_flagged(planted, climbers), longest).where(F.lit(not list_partners))
+    crowded = crowded_blocks(with_prefixes(planted.where(F.lit(not list_partners))), lengths)
     cores = find_cores(_with_texts(crowded, texts, distinct), forest, similarity.threshold)
     findings = cores.select("id", "links", "parent")
     in_cores = join_side(cores.select("id", "core", "pieces"))
 
-    for prefix in range(longest, shortest - 1, -1):
-        places = _flagged(meeting_places(_flagged(planted, climbers), in_cores, prefix), climbers)
-        verify = partial(_verify, similarity, prefix, prefix < longest, list_partners)
-        verified = materialize(_in_tiles(_with_texts(places, texts, distinct), verify))
+    while lengths:
+        places = with_prefixes(meeting_places(with_prefixes(planted), in_cores, lengths))
+        guests = _with_texts(places, texts, distinct)
+        verified = materialize(_in_tiles(guests, partial(_verify, similarity, list_partners)))
         findings = findings.unionByName(verified, allowMissingColumns=True)
 
-        unseen = findings.groupBy("id").agg(F.sum(F.get("unseen", prefix - 1)).alias("unseen"))
-        lone_link = float(forest.miss_chance(similarity.threshold, prefix))
-        unsure = _flagged(unseen.where(F.col("unseen") + lone_link > allowed), climbers)
-        climbers, left = materialize_counting(unsure.where("climbing").select("id"), n=F.lit(True))
-        if not left["n"]:
-            break
+        needs = with_prefixes(_needed_prefixes(findings, similarity, shortest, longest))
+        moves = needs.selectExpr("id", "prefix AS searched", "least(prefix, needed) AS prefix")
+        shortened = join_side(moves.where(F.col("prefix") < longest))
+        [lengths] = shortened.where("prefix < searched").agg(F.collect_set("prefix")).first()
     return findings
 
 
+def _needed_prefixes(
+    findings: DataFrame, similarity: Similarity, shortest: int, longest: int
+) -> DataFrame:
+    """For each ``id``, as ``needed``, the longest prefix that should miss few enough links."""
+
+    def is_enough(length: int) -> Column:
+        lone_link = float(similarity.forest.miss_chance(similarity.threshold, length))
+        return F.sum(F.get("unseen", length - 1)) + lone_link <= 1 - similarity.recall
+
+    enough = [F.when(is_enough(length), length) for length in range(shortest, longest + 1)]
+    needed = F.greatest(F.lit(shortest), *enough).alias("needed")
+    return findings.where(F.isnotnull("unseen")).groupBy("id").agg(needed)
+
+
 def _with_texts(places: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """Add each ``id``'s signature and ``text``. If the ids are few, no other text is shuffled."""
     stored = materialize(places)
     wanted = join_side(stored.select("id"))
-    fetched = texts.join(wanted, "id", "left_semi").withColumn("digest", _digest())
+    fetched = texts.join(wanted, "id", "left_semi").withColumn("own_digest", _digest())
     signed = stored.join(distinct.join(wanted, "id", "left_semi"), "id")
-    return signed.join(fetched, ["id", "digest"])
+    # An id stands for its text of smallest digest. An equality would cost a shuffle by both keys.
+    return signed.join(fetched, "id").where("own_digest <= digest")
 
 
 def _digest() -> Column:
     return F.unhex(F.md5("text")).alias("digest")
 
 
-def _flagged(rows: DataFrame, climbers: DataFrame | None) -> DataFrame:
-    """Add whether each ``id`` is still ``climbing``, as all are at first."""
-    if climbers is None:
-        return rows.withColumn("climbing", F.lit(True))
-    marked = rows.join(climbers.withColumn("climbing", F.lit(True)), "id", "left")
-    return marked.fillna({"climbing": False})
-
-
 def _in_tiles(guests: DataFrame, verify) -> DataFrame:
     """A tile is one block, or two that share a node. Any two texts are in at most one together."""
     sent = guests.withColumn("other", F.explode("others")).select(
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        *["id", "block", "climbing", "copies", "labels", "text"],
+        *["id", "block", "prefix", "searched", "copies", "labels", "text"],
     )
     # Ranges even out the rows, whereas hashing would pile several full tiles on one task.
     tiles = sent.repartitionByRange("low", "high")
     return map_groups(tiles, ["low", "high"], verify, _FINDINGS).where("links > 0")
 
 
-def _verify(
-    similarity: Similarity,
-    prefix: int,
-    is_shortened: bool,
-    list_partners: bool,
-    tile: pa.RecordBatch,
-) -> Columns:
-    """Each text's links in a tile, and how many more to expect at each length of prefix."""
+def _verify(similarity: Similarity, list_partners: bool, tile: pa.RecordBatch) -> Columns:
+    """Each text's new links in a tile, and how many more to expect at each length of prefix."""
     forest = similarity.forest
     ids, rows = np.unique(tile["id"].to_numpy(), return_index=True)
     tile = tile.take(rows)
-    block, climbing = tile["block"].to_numpy(), tile["climbing"].to_numpy(zero_copy_only=False)
+    block, lengths = tile["block"].to_numpy(), np.arange(1, forest.depth + 1)
     apart = ids[:, None] != ids if tile["low"][0] == tile["high"][0] else block[:, None] != block
-    candidates = apart & (climbing[:, None] | climbing)
-    candidates &= forest.share_prefix(tile["labels"], prefix)
-    if is_shortened:
-        candidates &= ~forest.share_prefix(tile["labels"], prefix + 1)
+    candidates = apart & forest.within_reach(tile["labels"], tile["prefix"].to_numpy())
+    candidates &= ~forest.within_reach(tile["labels"], tile["searched"].to_numpy())
 
     exact, involved = np.zeros(candidates.shape), np.flatnonzero(candidates.any(axis=1))
     if len(involved):
@@ -199,15 +202,17 @@ def _verify(
         exact[np.ix_(involved, involved)] = jaccard_matrix(texts, forest.width)
     linked = candidates & (exact >= similarity.threshold)
     left, right = np.nonzero(linked)
-    missed = forest.miss_chance(exact[left, right], np.arange(1, prefix + 1)[:, None])
-    unseen = np.column_stack([np.bincount(left, odds, len(ids)) for odds in missed / (1 - missed)])
+    values, kinds = np.unique(exact[left, right], return_inverse=True)
+    missed = forest.miss_chance(values, lengths[:, None])
+    odds = missed / (1 - missed)
+    unseen = np.column_stack([np.bincount(left, row[kinds], len(ids)) for row in odds])
     listed = (left < right) & list_partners
     left, right = left[listed], right[listed]
     return {
         "id": ids,
         "links": linked @ tile["copies"].to_numpy(),
         "parent": ids[_first_connected(linked)],
-        "unseen": list_array(unseen.ravel().astype(float), np.arange(len(ids) + 1) * prefix),
+        "unseen": list_array(unseen.ravel().astype(float), np.arange(len(ids) + 1) * len(lengths)),
         "partners": record_lists(left, len(ids), id=ids[right], similarity=exact[left, right]),
     }
 
