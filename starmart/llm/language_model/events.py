@@ -7,8 +7,6 @@ equal predictions, and most events of a few megabytes of text are repeats.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 
@@ -21,36 +19,37 @@ CONTEXTS = len(ORDERS) + 1
 
 _HISTORY = 5
 _NO_EVENT = np.uint64(_HISTORY + 1)
-_CACHE_BITS = 21
+_SHARD_BYTES = 3
 
 # By n: the masks for an event's last n bytes of history, and for the first n bytes of a word.
 _RECENT = np.array([2**56 - 2 ** (56 - 8 * n) for n in range(_HISTORY + 1)], np.uint64)
 _LEADING = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
-_SYMBOL, _WORD = np.uint64(0xFF << 56), np.uint64(0xFFFF)
+_SYMBOL, _WORD, _DEPTH = np.uint64(0xFF << 56), np.uint64(0xFFFF), np.uint64(7)
 
 
 class EventCache:
     """A number for each of many events, in a table where an event has only one possible place.
 
-    The table is made on first use, so an unused cache costs nothing to send to a task.
+    Of the events that want one place, the first gets it and the others are missing.
     """
 
-    def __init__(self, kind: type) -> None:
-        self._kind = kind
-
-    @cached_property
-    def events(self) -> np.ndarray:
-        return np.full(2**_CACHE_BITS, _NO_EVENT)
-
-    @cached_property
-    def values(self) -> np.ndarray:
-        return np.zeros(2**_CACHE_BITS, self._kind)
+    def __init__(self, events: np.ndarray, values: np.ndarray) -> None:
+        self._bits = len(events).bit_length() + 1
+        self._events = np.full(2**self._bits, _NO_EVENT)
+        self._values = np.zeros(2**self._bits, values.dtype)
+        places, firsts = np.unique(self._places(events), return_index=True)
+        self._events[places], self._values[places] = events[firsts], values[firsts]
 
     def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each event's place, and whether it is missing from there."""
+        """Each event's number, 0 if it is missing, and the positions of the missing events."""
+        places = self._places(events)
+        values, missing = self._values.take(places), self._events.take(places) != events
+        values[missing] = 0
+        return values, np.flatnonzero(missing)
+
+    def _places(self, events: np.ndarray) -> np.ndarray:
         hashes = (events ^ events >> np.uint64(32)) * GOLDEN
-        places = (hashes >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
-        return places, self.events.take(places) != events
+        return (hashes >> np.uint64(64 - self._bits)).view(np.int64)
 
 
 def events_of(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +72,23 @@ def symbols_of(events: np.ndarray) -> np.ndarray:
 
 
 def context_hashes(events: np.ndarray) -> np.ndarray:
-    """A row of hashes for each context, from the least specific to the most."""
-    of_word = _RECENT.take((events & np.uint64(7)).view(np.int64)) | _WORD
-    contexts = [events & _RECENT[order] | np.uint64(order << 56) for order in ORDERS]
-    return scrambled(np.stack([*contexts, events & of_word]))
+    """A row of hashes for each context, from the least specific to the most.
+
+    A hash keeps every bit of its context, so no two contexts share one. An order is marked by a
+    depth that no word has, and the lowest byte is left free for a node or a symbol.
+    """
+    of_word = _RECENT.take((events & _DEPTH).view(np.int64)) | _WORD
+    contexts = [events & _RECENT[order] | (np.uint64(order << 3) | _DEPTH) for order in ORDERS]
+    return np.stack([*contexts, events & of_word]) << np.uint64(8)
+
+
+def short_contexts(events: np.ndarray) -> np.ndarray:
+    """For each of the ``context_hashes``, whether events of other shards can have it too."""
+    lengths = [*(np.full(len(events), order, np.uint64) for order in ORDERS), events & _DEPTH]
+    return np.stack(lengths) < _SHARD_BYTES
+
+
+def shards_of(events: np.ndarray, shards: int) -> np.ndarray:
+    """Each event's shard, which depends only on the last three bytes before it."""
+    homes = scrambled(events & _RECENT[_SHARD_BYTES]) % np.uint64(shards)
+    return homes.astype(np.min_scalar_type(shards))

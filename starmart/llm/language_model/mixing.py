@@ -1,27 +1,20 @@
 """Logistic mixing of bit predictors (Mahoney, "Adaptive weighing of context models").
 
-Each predictor hashes a context and the node of a decision to a slot, which counts the outcomes
+Each predictor has a cell for every context and node of a decision, which counts the outcomes
 seen there. A mixer adds the predictors' log-odds under one of many weight sets, gated by how much
 the two most specific predictors have seen. An adaptive map then corrects the mixed odds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from starmart.llm.arrays import offsets_of
+from starmart.llm.arrays import offsets_of, ranges, runs, slices_by_weight
 from starmart.llm.calibration import sigmoid
-from starmart.llm.language_model.events import (
-    CONTEXTS,
-    EventCache,
-    context_hashes,
-    events_of,
-    symbols_of,
-)
+from starmart.llm.language_model.events import CONTEXTS, context_hashes, short_contexts, symbols_of
 from starmart.llm.language_model.symbols import DecisionCode
 
 NODES = 256
@@ -34,56 +27,72 @@ _MAP_BINS = 25
 _MAX_LOGIT = 12
 _EVENTS_AT_ONCE = 4096
 _EVENTS_PER_STEP = 512
+_LOW_BYTE = np.uint64(0xFF)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The ``states`` of cells, under sorted ``keys`` of a context's hash and a node."""
+
+    keys: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def empty(cls) -> Cells:
+        return cls(np.empty(0, np.uint64), np.empty(0, np.uint16))
+
+    @classmethod
+    def counted(cls, code: DecisionCode, outcomes: np.ndarray, uses: np.ndarray) -> Cells:
+        """Count the decisions of ``outcomes``, each a context's hash and the byte that followed."""
+        outcomes, uses = totals(outcomes, uses)
+        contexts, symbols = outcomes & ~_LOW_BYTE, (outcomes & _LOW_BYTE).view(np.int64)
+        _, lengths = runs(contexts)
+        bounds, found = offsets_of(lengths), [cls.empty()]
+        for some in slices_by_weight(lengths, _EVENTS_AT_ONCE):
+            part = slice(bounds[some.start], bounds[some.stop])
+            owner, nodes, bits = code.spell(symbols[part])
+            counts = uses[part].take(owner)[:, None] * np.column_stack([~bits, bits])
+            keys, counts = totals(contexts[part].take(owner) | nodes.view(np.uint64), counts)
+            found.append(cls(keys, slot_states(counts.ravel())))
+        return cls(*map(np.concatenate, zip(*((cells.keys, cells.states) for cells in found))))
+
+    def states_of(self, keys: np.ndarray) -> np.ndarray:
+        """The state under each key; that of no counts where there is no such cell."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.uint16)
+        places = np.searchsorted(self.keys[:-1], keys)
+        return self.states.take(places) * (self.keys.take(places) == keys)
 
 
 @dataclass(frozen=True)
 class Predictors:
-    """How decisions find their slots in one table of ``2 ** bits`` slots and a margin."""
+    """What the events of one shard need: the cells of all short contexts, and its own long ones."""
 
     code: DecisionCode
-    bits: int
-
-    @property
-    def slots(self) -> int:
-        return 2**self.bits + NODES
+    short: Cells
+    long: Cells
 
     def decisions(self, events: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each decision's event, node and bit, and its slot for every predictor."""
-        symbols = symbols_of(events)
-        offsets = offsets_of(self.code.lengths.take(symbols))
-        event = np.bincount(offsets[1:-1], minlength=offsets[-1]).cumsum()
-        steps = (self.code.firsts.take(symbols) - offsets[:-1]).take(event) + np.arange(len(event))
-        nodes = self.code.nodes.take(steps)
-        homes = context_hashes(events) >> np.uint64(64 - self.bits)
-        slots = homes.view(np.int64).take(event, axis=1)
-        slots += nodes
-        return event, nodes, self.code.bits.take(steps), slots
-
-    def count(self, chunks: Iterable[pa.Array]) -> np.ndarray:
-        """Every slot's zeros and ones. Repeats of an event are only tallied, and added last."""
-        counts, tallies = np.zeros(2 * self.slots, np.uint32), EventCache(np.uint32)
-
-        def add(events: np.ndarray, uses: np.ndarray) -> None:
-            for part in _parts(len(events), _EVENTS_AT_ONCE):
-                event, _, bits, slots = self.decisions(events[part])
-                weights = uses[part].take(event)
-                for predictor in (slots << 1) + bits.astype(np.int64):
-                    np.add.at(counts, predictor, weights)
-
-        for texts in chunks:
-            events, _ = events_of(texts)
-            places, is_new = tallies.find(events)
-            np.add.at(tallies.values, places, (~is_new).astype(np.uint32))
-            events, places = events[is_new], places[is_new]
-            add(events, np.ones(len(events), np.uint32))
-            is_free = tallies.values.take(places) == 0
-            tallies.events[places[is_free]] = events[is_free]
-        add(tallies.events[tallies.values > 0], tallies.values[tallies.values > 0])
-        return counts
+        """Each decision's event, node and bit, and its cell's state for every predictor."""
+        event, nodes, bits = self.code.spell(symbols_of(events))
+        keys = context_hashes(events).take(event, axis=1) | nodes.view(np.uint64)
+        is_short = short_contexts(events).take(event, axis=1)
+        states = np.empty(keys.shape, np.uint16)
+        for cells, chosen in ((self.short, is_short), (self.long, ~is_short)):
+            states[chosen] = cells.states_of(keys[chosen])
+        return event, nodes, bits, states
+
+
+def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys.take(order)
+    firsts, _ = runs(keys)
+    return keys.take(firsts), np.add.reduceat(counts.take(order, axis=0), firsts)
 
 
 def slot_states(counts: np.ndarray) -> np.ndarray:
-    """Each slot's zeros and ones in two bytes."""
+    """Each cell's zeros and ones in two bytes."""
     return np.searchsorted((_COUNTS[1:] + _COUNTS[:-1]) / 2, counts).astype(np.uint8).view("<u2")
 
 
@@ -100,32 +109,42 @@ class Mixer:
         seen = np.searchsorted(_CONFIDENCE_STEPS, ones + zeros, "right")
         self._confidence = (2 * seen + (ones * zeros == 0)).astype(np.int16)
 
-    def costs(self, events: np.ndarray, predictors: Predictors, states: np.ndarray) -> np.ndarray:
+    def costs(self, events: np.ndarray, predictors: Predictors) -> np.ndarray:
         """The negative natural logarithm of each event's probability."""
         costs = np.empty(len(events), np.float32)
         for part in _parts(len(events), _EVENTS_AT_ONCE):
-            event, nodes, bits, slots = predictors.decisions(events[part])
-            refined = self._predict(states.take(slots), nodes)[-1]
+            event, nodes, bits, states = predictors.decisions(events[part])
+            refined = self._predict(states, nodes)[-1]
             against = refined * (1 - 2 * bits.astype(np.float32))
             costs[part] = np.bincount(event, np.log(1 + np.exp(against)))
         return costs
 
-    def learn(self, texts: pa.Array, predictors: Predictors, states: np.ndarray) -> None:
-        """Read counted texts in order, taking a gradient step after every few hundred bytes.
+    def learn(self, events: np.ndarray, uses: np.ndarray, predictors: Predictors) -> None:
+        """Read counted events in mixed order, taking a gradient step after every few hundred.
 
-        Each bit is first taken out of its slots, so that the predictors are judged as on new text.
+        Equal events have equal gradients, so an event weighs as much as its ``uses``. A frequent
+        one is read in several pieces, lest it sway a single step. Each bit is first taken out of
+        its cells, so that the predictors are judged as on new text.
         """
-        events, _ = events_of(texts)
-        for part in _parts(len(events), _EVENTS_PER_STEP):
-            _, nodes, bits, slots = predictors.decisions(events[part])
-            seen, shift = states.take(slots).astype(np.int64), 8 * bits
+        parts = _parts(len(events), _EVENTS_AT_ONCE)
+        found = (predictors.decisions(events[part])[1:] for part in parts)
+        decisions = [np.hstack(arrays) for arrays in zip(*found)]
+        lengths = predictors.code.lengths.take(symbols_of(events))
+        firsts, pieces = offsets_of(lengths), np.ceil(uses / uses.mean()).astype(np.int64)
+        shares = uses / pieces * (pieces.sum() / uses.sum())
+        order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), pieces))
+        for part in _parts(len(order), _EVENTS_PER_STEP):
+            read = order[part]
+            places = ranges(firsts[read], lengths[read])
+            nodes, bits, states = (values.take(places, axis=-1) for values in decisions)
+            weights = np.repeat(shares[read], lengths[read])
+            seen, shift = states.astype(np.int64), 8 * bits
             own = seen >> shift & 0xFF
             seen -= ((own > 0) & (own <= 32)) << shift
             inputs, gates, mixed, cells, refined = self._predict(seen, nodes)
-            by_gate = [
-                np.bincount(gates, row, _CONFIDENCES**2) for row in inputs * (bits - sigmoid(mixed))
-            ]
-            by_cell = np.bincount(cells, bits - sigmoid(refined), NODES * _MAP_BINS)
+            errors = weights * (bits - sigmoid(mixed))
+            by_gate = [np.bincount(gates, row, _CONFIDENCES**2) for row in inputs * errors]
+            by_cell = np.bincount(cells, weights * (bits - sigmoid(refined)), NODES * _MAP_BINS)
             gradient = np.concatenate([*by_gate, by_cell])
             self._squares += gradient**2
             self.parameters += 0.08 * gradient / np.sqrt(self._squares)

@@ -1,4 +1,4 @@
-"""Training the context-mixing model on a corpus, and scoring texts with it without a shuffle."""
+"""Training the context-mixing model on a corpus, and scoring texts with it."""
 
 from __future__ import annotations
 
@@ -8,91 +8,95 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import flat_bytes, row_sums
-from starmart.llm.batches import Columns, chunks, map_groups, map_tasks, text_function
+from starmart.llm.arrays import binary_array, flat_bytes, row_sums
+from starmart.llm.batches import Columns, chunks, map_tasks, text_function
 from starmart.llm.frames import column, sample_texts, text_of
+from starmart.llm.language_model.counts import (
+    CHUNK_BYTES,
+    PAGE_SCHEMA,
+    BitCounts,
+    Keyed,
+    count_bits,
+    gathered,
+    pages_of,
+    tally_pages,
+)
 from starmart.llm.language_model.events import EventCache, events_of
-from starmart.llm.language_model.mixing import Mixer, Predictors, slot_states
+from starmart.llm.language_model.mixing import Mixer, Predictors, totals
 from starmart.llm.language_model.symbols import DecisionCode, symbol_counts
+from starmart.sources.scratch import materialize
 
-# A table of 2 ** 23 slots takes 64 MB while it is counted, and 16 MB in the model.
-TABLE_BITS = 23
+# The costs of the most frequent events travel to the texts, in at most 48 MB. The rest are joined.
+COMMON_EVENTS = 2_000_000
 MIXER_BYTES = 8 * 1024**2
 
-_CHUNK_BYTES = 128 * 1024
-_BYTES_PER_LEARNER = 2 * 1024**2
-_BYTES_PER_COUNTER = 256 * 1024**2
-_PAGE_COUNTS = 2**16
-_TABLES_ADDED_AT_ONCE = 64
-
 
 @dataclass(frozen=True)
 class MixingModel:
-    predictors: Predictors
-    states: np.ndarray
+    counts: BitCounts
     mixer: Mixer
 
-    def text_bits(self, texts: pa.Array, known: EventCache) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs, and its bytes as tokens. ``known`` keeps recent costs."""
-        events, offsets = events_of(texts)
-        places, is_new = known.find(events)
-        costs, new = known.values.take(places), np.flatnonzero(is_new)
-        costs[new] = self.mixer.costs(events[new], self.predictors, self.states)
-        known.events[places[new]], known.values[places[new]] = events[new], costs[new]
-        return row_sums(costs, offsets) / math.log(2), np.diff(offsets)
-
 
 def train_mixing_model(
-    docs: DataFrame,
-    *,
-    text: str = "text",
-    table_bits: int = TABLE_BITS,
-    mixer_bytes: int = MIXER_BYTES,
+    docs: DataFrame, *, text: str = "text", mixer_bytes: int = MIXER_BYTES
 ) -> MixingModel:
     """Count every bit of every text, then learn online how far to trust each predictor.
 
-    The table grows with the corpus up to ``2 ** table_bits`` slots. The mixer is a small classifier
-    of bits, and learns from a sample of at most ``mixer_bytes`` of the texts. Null texts are empty,
+    Every context has counts of its own, in a stored table that grows with the corpus and lasts as
+    long as the application. The mixer learns from at most ``mixer_bytes``. Null texts are empty,
     and repeated rows all count. Without rows, the model spends eight bits on every byte.
     """
     texts = docs.select(text_of(text))
     frequencies = _symbol_frequencies(texts)
     size = int(frequencies.sum())
-    bits = min(table_bits, (size + 256).bit_length() + 4)
-    predictors = Predictors(DecisionCode.for_counts(frequencies), bits)
-    states = _counted_states(texts, predictors, size)
-    sample = sample_texts(texts, mixer_bytes, size)
-    learners = math.ceil(min(size, mixer_bytes) / _BYTES_PER_LEARNER)
-    return MixingModel(predictors, states, _learned_mixer(sample, predictors, states, learners))
+    counts = count_bits(texts, DecisionCode.for_counts(frequencies), size)
+    return MixingModel(counts, _learned_mixer(counts, sample_texts(texts, mixer_bytes, size)))
 
 
 def score_texts(
-    docs: DataFrame, model: MixingModel, *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    model: MixingModel,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    common_events: int = COMMON_EVENTS,
 ) -> DataFrame:
     """Each row's ``key``, the log10 probability of its tokens as ``score``, and ``bits_per_byte``.
 
-    Scoring teaches the model nothing, so a score depends on no other row. A null text is empty,
-    and costs the bits of its end. Texts of any length are scored whole, every row gives one result,
-    and other columns are ignored.
+    Scoring teaches the model nothing, so a score depends on no other row, nor on ``common_events``.
+    A null text is empty, and costs the bits of its end. Texts of any length are scored whole, every
+    row gives one result, and other columns are ignored.
     """
-    known = EventCache(np.float32)
+    known = _common_costs(model, common_events)
 
-    def score(texts: pa.Array) -> Columns:
-        bits, size = model.text_bits(texts, known)
-        return {"score": -bits * math.log10(2), "bits_per_byte": bits / size}
-
-    result = text_function(score, "score double, bits_per_byte double", _CHUNK_BYTES)(text_of(text))
-    scored = docs.select(column(key).alias("key"), result.alias("result"))
-    return scored.select(F.col("key").alias(key), "result.*")
+    def look_up(texts: pa.Array) -> Columns:
+        events, offsets = events_of(texts)
+        costs, rare = known.find(events)
+        return {
+            "size": np.diff(offsets),
+            "cost": row_sums(costs, offsets),
+            "rare": binary_array(events[rare], np.searchsorted(rare, offsets)),
+        }
+
+    found = text_function(look_up, "size bigint, cost double, rare binary", CHUNK_BYTES)
+    rows = docs.select(column(key).alias("key"), found(text_of(text)).alias("found"))
+    number = F.monotonically_increasing_id().alias("row")
+    partial = materialize(rows.select(number, "key", "found.*"))
+    rest = _rare_costs(partial.select("row", "rare"), model)
+    cost = F.col("cost") + F.coalesce("rest", F.lit(0.0))
+    return partial.join(rest, "row", "left").select(
+        F.col("key").alias(key),
+        (-cost / math.log(10)).alias("score"),
+        (cost / math.log(2) / F.col("size")).alias("bits_per_byte"),
+    )
 
 
 def _symbol_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counted = (symbol_counts(chunk["text"]) for chunk in chunks(batches, _CHUNK_BYTES))
+        counted = (symbol_counts(chunk["text"]) for chunk in chunks(batches, CHUNK_BYTES))
         yield {"byte": range(256), "n": sum(counted, np.zeros(256, np.int64))}
 
     per_task = map_tasks(texts, count, "byte int, n bigint")
@@ -100,52 +104,48 @@ def _symbol_frequencies(texts: DataFrame) -> np.ndarray:
     return np.array([counts.get(byte, 0) for byte in range(256)])
 
 
-def _counted_states(texts: DataFrame, predictors: Predictors, size: int) -> np.ndarray:
-    """Every task fills a table of its own. Those are added up page by page, in a tree."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = predictors.count(chunk["text"] for chunk in chunks(batches, _CHUNK_BYTES))
-        table = TaskContext.get().partitionId()
-        for first in range(0, len(counts), _PAGE_COUNTS):
-            page = counts[first : first + _PAGE_COUNTS].astype(np.float32)
-            yield {"page": [first], "table": [table], "counts": [page.tobytes()]}
-
-    def add(group: pa.RecordBatch) -> Columns:
-        pages = flat_bytes(group["counts"])[0].view(np.float32).reshape(len(group), -1)
-        total = pages.sum(axis=0, dtype=float).astype(np.float32)
-        return {"page": group["page"][:1], "table": group["table"][:1], "counts": [total.tobytes()]}
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            pages = (np.frombuffer(page.as_buffer(), np.float32) for page in batch["counts"])
-            yield {"page": batch["page"], "states": [slot_states(x).tobytes() for x in pages]}
-
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tables = max(cores, math.ceil(size / _BYTES_PER_COUNTER))
-    schema = "page bigint, table int, counts binary"
-    pages = map_tasks(texts.coalesce(tables), count, schema)
-    while tables > 1:
-        fewer = pages.withColumn("table", (F.col("table") / _TABLES_ADDED_AT_ONCE).cast("int"))
-        pages = map_groups(fewer, ["page", "table"], add, schema)
-        tables = math.ceil(tables / _TABLES_ADDED_AT_ONCE)
-    states = np.zeros(2 * predictors.slots, np.uint8)
-    for first, page in map_tasks(pages, shrink, "page bigint, states binary").collect():
-        states[first : first + len(page)] = np.frombuffer(page, np.uint8)
-    return states.view("<u2")
-
-
-def _learned_mixer(
-    sample: DataFrame, predictors: Predictors, states: np.ndarray, learners: int
-) -> Mixer:
+def _learned_mixer(counts: BitCounts, sample: DataFrame) -> Mixer:
     """Several learners each read a share of the sample, and their parameters are averaged."""
 
-    def learn(share: pa.RecordBatch) -> Columns:
+    def learn(predictors: Predictors, events: np.ndarray, uses: np.ndarray) -> Columns:
         mixer = Mixer()
-        mixer.learn(share.sort_by("lot")["text"], predictors, states)
-        return {"learner": share["learner"][:1], "parameters": [mixer.parameters]}
+        mixer.learn(*totals(events, uses), predictors)
+        return {"parameters": [mixer.parameters]}
 
-    lot = F.xxhash64("text")
-    dealt = sample.withColumns({"lot": lot, "learner": F.pmod(lot, F.lit(max(learners, 1)))})
-    learned = map_groups(dealt, ["learner"], learn, "learner bigint, parameters array<float>")
-    found = [parameters for _, parameters in sorted(learned.collect())]
+    learned = counts.map_pages(tally_pages(sample, counts.shards), learn, "parameters array<float>")
+    found = sorted(row.parameters for row in learned.collect())
     return Mixer(np.mean(found, axis=0) if found else None)
+
+
+def _common_costs(model: MixingModel, limit: int) -> EventCache:
+    """The costs of at most ``limit`` of the most frequent training events."""
+    mixer, least = model.mixer, model.counts.least_uses(limit)
+
+    def price(predictors: Predictors, events: np.ndarray, uses: np.ndarray) -> Columns:
+        events, uses = events[uses >= least], uses[uses >= least]
+        return {"event": events.view(np.int64), "n": uses, "cost": mixer.costs(events, predictors)}
+
+    common = model.counts.map_shards(price, "event bigint, n bigint, cost float").toArrow()
+    common = common.sort_by([("n", "descending")])
+    return EventCache(common["event"].to_numpy().view(np.uint64), common["cost"].to_numpy())
+
+
+def _rare_costs(rows: DataFrame, model: MixingModel) -> DataFrame:
+    """The cost of each ``row``'s ``rare`` events as ``rest``, from the shards with their counts."""
+    mixer, shards = model.mixer, model.counts.shards
+
+    def listed(batch: pa.RecordBatch) -> Keyed:
+        data, offsets = flat_bytes(batch["rare"])
+        return data.view(np.uint64), np.repeat(batch["row"].to_numpy(), np.diff(offsets) // 8)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (pages_of(events, row, shards) for events, row in gathered(map(listed, batches)))
+
+    def price(predictors: Predictors, events: np.ndarray, row: np.ndarray) -> Columns:
+        distinct, places = np.unique(events, return_inverse=True)
+        costs = mixer.costs(distinct, predictors).astype(float).take(places)
+        return dict(zip(["row", "cost"], totals(row, costs)))
+
+    pages = map_tasks(rows, deal, PAGE_SCHEMA)
+    costs = model.counts.map_pages(pages, price, "row bigint, cost double")
+    return costs.groupBy("row").agg(F.sum("cost").alias("rest"))

@@ -67,3 +67,10 @@ class DecisionCode:
         lengths = np.array([len(path) for path in paths])
         nodes, bits = np.array([step for path in paths for step in reversed(path)]).T
         return cls(offsets_of(lengths)[:-1], lengths, nodes.copy(), bits.astype(bool))
+
+    def spell(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each decision of the bytes: the position of its byte, its node and its bit."""
+        offsets = offsets_of(self.lengths.take(symbols))
+        owner = np.bincount(offsets[1:-1], minlength=offsets[-1]).cumsum()
+        steps = (self.firsts.take(symbols) - offsets[:-1]).take(owner) + np.arange(len(owner))
+        return owner, self.nodes.take(steps), self.bits.take(steps)

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starmart.llm.language_model import counts as bit_counts
 from starmart.llm.language_model import scoring
-from starmart.llm.language_model.events import EventCache, context_hashes, events_of
-from starmart.llm.language_model.mixing import Mixer, slot_states
+from starmart.llm.language_model.events import context_hashes, events_of, symbols_of
+from starmart.llm.language_model.mixing import Cells, Mixer, Predictors, slot_states
 from starmart.llm.language_model.scoring import score_texts, train_mixing_model
 from starmart.llm.language_model.unigrams import count_words, score_words
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -23,6 +24,29 @@ def model(spark):
     return train_mixing_model(documents(spark, enumerate(TRAINING)))
 
 
+def plainly_counted(code, texts):
+    """Predictors with a cell for each context and node, counted one decision after another."""
+    events, _ = events_of(pa.array(texts))
+    event, nodes, bits = code.spell(symbols_of(events))
+    seen = Counter()
+    for contexts in context_hashes(events):
+        seen.update(zip((contexts[event] + nodes.astype(np.uint64)).tolist(), bits.tolist()))
+    keys = sorted({key for key, _ in seen})
+    states = slot_states(np.array([seen[key, bit] for key in keys for bit in (False, True)]))
+    cells = Cells(np.array(keys, np.uint64), states)
+    return Predictors(code, cells, cells)
+
+
+def plain_score(text, mixer, predictors):
+    costs = mixer.costs(events_of(pa.array([text or ""]))[0], predictors)
+    return -costs.sum(dtype=float) / math.log(10)
+
+
+@pytest.fixture(scope="module")
+def predictors(model):
+    return plainly_counted(model.counts.code, TRAINING)
+
+
 def tokens(text):
     return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]
 
@@ -47,11 +71,11 @@ def test_the_baseline_follows_its_formula_whichever_words_are_joined(spark, comm
     ]
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, predictors):
     events, _ = events_of(pa.array([prose(200, 4)]))
     for event in events:
         choices = event ^ np.arange(256, dtype=np.uint64) << 56
-        costs = model.mixer.costs(choices, model.predictors, model.states)
+        costs = model.mixer.costs(choices, predictors)
         assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -63,30 +87,56 @@ def test_a_context_knows_nothing_of_its_own_or_later_bytes():
         assert (first == second).all()
 
 
-def test_tables_added_in_a_tree_equal_one_table_of_all_texts(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "_TABLES_ADDED_AT_ONCE", 2)
-    trained = train_mixing_model(documents(spark, enumerate(TRAINING)), table_bits=16)
-    counts = np.zeros(2 * trained.predictors.slots)
-    _, _, bits, slots = trained.predictors.decisions(events_of(pa.array(TRAINING))[0])
-    np.add.at(counts, (2 * slots + bits).ravel(), 1)
-    assert (trained.states == slot_states(counts)).all()
+def test_different_contexts_never_share_a_hash():
+    text = f"{prose(1, 5000)} ".encode()
+    hashes = context_hashes(events_of(pa.array([text]))[0])
+    for order, found in zip((2, 3, 5), hashes):
+        contexts = {text[max(0, end - order) : end] for end in range(len(text) + 1)}
+        assert len(set(found)) == len(contexts)
+    assert len(np.unique(hashes)) == sum(len(set(found)) for found in hashes)
+
+
+def test_tables_counted_in_shards_equal_one_table_of_all_texts(spark, predictors, monkeypatch):
+    monkeypatch.setattr(bit_counts, "_BYTES_PER_SHARD", 10_000)
+    monkeypatch.setattr(bit_counts, "_EVENTS_HELD", 500)
+    counts = train_mixing_model(documents(spark, enumerate(TRAINING))).counts
+
+    def compare(of_shard, events, uses):
+        is_equal = of_shard.decisions(events)[-1] == predictors.decisions(events)[-1]
+        return {"equal": [bool(is_equal.all())], "cells": [len(of_shard.long.keys)]}
+
+    found = counts.map_shards(compare, "equal boolean, cells int").collect()
+    assert len(found) > 5 and all(shard.equal for shard in found)
+    assert len(counts.short.keys) + sum(shard.cells for shard in found) == len(predictors.long.keys)
+
+
+@pytest.mark.parametrize("common_events", [0, 300, 10**6])
+def test_scores_follow_exact_counts_whichever_events_are_joined(
+    spark, predictors, monkeypatch, common_events
+):
+    monkeypatch.setattr(bit_counts, "_BYTES_PER_SHARD", 300)
+    monkeypatch.setattr(bit_counts, "_EVENTS_HELD", 500)
+    trained = train_mixing_model(documents(spark, enumerate(TRAINING)))
+    texts = [*ODD_TEXTS, TRAINING[0], prose(99, 500), "quite unknown words"]
+    found = score_texts(documents(spark, enumerate(texts)), trained, common_events=common_events)
+    expected = [plain_score(text, trained.mixer, predictors) for text in texts]
+    assert [score for _, score, _ in rows_of(found)] == pytest.approx(expected)
 
 
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_helps(spark, model):
     text = prose(300, 400)
     docs = documents(spark, [(1, text), (2, "".join(random.Random(0).sample(text, len(text))))])
     [(_, natural), (_, shuffled)] = rows_of(score_texts(docs, model), "doc_id", "bits_per_byte")
-    untaught = scoring.MixingModel(model.predictors, model.states, Mixer())
+    untaught = scoring.MixingModel(model.counts, Mixer())
     assert natural < shuffled / 3
     assert natural < rows_of(score_texts(docs, untaught), "doc_id", "bits_per_byte")[0][1]
 
 
-def test_a_score_depends_on_its_own_text_alone(spark, model):
+def test_a_score_depends_on_its_own_text_alone(spark, model, predictors):
     texts = [*ODD_TEXTS, *[prose(5, 20_000)] * 6]
     found = rows_of(score_texts(documents(spark, [(None, "x"), *enumerate(texts)]), model))[1:]
     for (_, score, _), text in zip(found, texts, strict=True):
-        [bits], _ = model.text_bits(pa.array([text or ""]), EventCache(np.float32))
-        assert score == pytest.approx(-bits * math.log10(2)) and score < 0
+        assert score == pytest.approx(plain_score(text, model.mixer, predictors)) and score < 0
 
 
 def test_without_training_every_byte_costs_eight_bits(spark):
