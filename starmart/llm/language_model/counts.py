@@ -127,25 +127,13 @@ def count_bits(texts: DataFrame, code: DecisionCode, size: int) -> BitCounts:
         "short_uses array<bigint>, levels array<bigint>, at_level array<bigint>"
     )
     shards = max(1, math.ceil(size / _BYTES_PER_SHARD))
-    table = materialize(map_tasks(_by_shard(tally_pages(texts, shards), shards), count, schema))
+    table = materialize(map_tasks(_by_shard(_tally_pages(texts, shards), shards), count, schema))
     outcomes = table.select(F.inline(F.arrays_zip("short", "short_uses")))
     found = outcomes.groupBy("short").agg(F.sum("short_uses").alias("n")).toArrow()
     short = Cells.counted(code, found["short"].to_numpy().view(np.uint64), found["n"].to_numpy())
     return BitCounts(code, short, table, shards)
 
 
-def tally_pages(texts: DataFrame, shards: int) -> DataFrame:
-    """Pages of the texts' events and their uses. Most repeats are added up before they travel."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        read = (events_of(chunk["text"])[:1] for chunk in chunks(batches, CHUNK_BYTES))
-        tallies = (np.unique(events, return_counts=True) for (events,) in gathered(read))
-        for events, uses in _added(tallies, _EVENTS_HELD):
-            yield pages_of(events, uses, shards)
-
-    return map_tasks(texts, tally, PAGE_SCHEMA)
-
-
 def pages_of(events: np.ndarray, values: np.ndarray, shards: int) -> Columns:
     """The events and their 64-bit values, as one page for each shard that has any."""
     homes = shards_of(events, shards)
@@ -172,6 +160,18 @@ def gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarr
         yield tuple(map(np.concatenate, zip(*held)))
 
 
+def _tally_pages(texts: DataFrame, shards: int) -> DataFrame:
+    """Pages of the texts' events and their uses. Most repeats are added up before they travel."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        read = (events_of(chunk["text"])[:1] for chunk in chunks(batches, CHUNK_BYTES))
+        tallies = (np.unique(events, return_counts=True) for (events,) in gathered(read))
+        for events, uses in _added(tallies, _EVENTS_HELD):
+            yield pages_of(events, uses, shards)
+
+    return map_tasks(texts, tally, PAGE_SCHEMA)
+
+
 def _added(tallies: Iterable[Keyed], limit: float) -> Iterator[Keyed]:
     """The sum of the tallies, handed on and begun anew whenever it has ``limit`` events."""
     held = None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import binary_array, flat_bytes, row_sums
 from starmart.llm.batches import Columns, chunks, map_tasks, text_function
-from starmart.llm.frames import column, sample_texts, text_of
+from starmart.llm.frames import column, text_of
 from starmart.llm.language_model.counts import (
     CHUNK_BYTES,
     PAGE_SCHEMA,
@@ -22,7 +22,6 @@ from starmart.llm.language_model.counts import (
     count_bits,
     gathered,
     pages_of,
-    tally_pages,
 )
 from starmart.llm.language_model.events import EventCache, events_of
 from starmart.llm.language_model.mixing import Mixer, Predictors, totals
@@ -31,7 +30,6 @@ from starmart.sources.scratch import materialize
 
 # The costs of the most frequent events travel to the texts, in at most 48 MB. The rest are joined.
 COMMON_EVENTS = 2_000_000
-MIXER_BYTES = 8 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -40,20 +38,18 @@ class MixingModel:
     mixer: Mixer
 
 
-def train_mixing_model(
-    docs: DataFrame, *, text: str = "text", mixer_bytes: int = MIXER_BYTES
-) -> MixingModel:
+def train_mixing_model(docs: DataFrame, *, text: str = "text") -> MixingModel:
     """Count every bit of every text, then learn online how far to trust each predictor.
 
     Every context has counts of its own, in a stored table that grows with the corpus and lasts as
-    long as the application. The mixer learns from at most ``mixer_bytes``. Null texts are empty,
-    and repeated rows all count. Without rows, the model spends eight bits on every byte.
+    long as the application. The mixer learns from all texts too. Null texts are empty, and
+    repeated rows all count. Without rows, the model spends eight bits on every byte.
     """
     texts = docs.select(text_of(text))
     frequencies = _symbol_frequencies(texts)
     size = int(frequencies.sum())
     counts = count_bits(texts, DecisionCode.for_counts(frequencies), size)
-    return MixingModel(counts, _learned_mixer(counts, sample_texts(texts, mixer_bytes, size)))
+    return MixingModel(counts, _learned_mixer(counts))
 
 
 def score_texts(
@@ -104,17 +100,19 @@ def _symbol_frequencies(texts: DataFrame) -> np.ndarray:
     return np.array([counts.get(byte, 0) for byte in range(256)])
 
 
-def _learned_mixer(counts: BitCounts, sample: DataFrame) -> Mixer:
-    """Several learners each read a share of the sample, and their parameters are averaged."""
+def _learned_mixer(counts: BitCounts) -> Mixer:
+    """One learner reads all of each shard. Their parameters are averaged by the bytes they read."""
 
     def learn(predictors: Predictors, events: np.ndarray, uses: np.ndarray) -> Columns:
         mixer = Mixer()
-        mixer.learn(*totals(events, uses), predictors)
-        return {"parameters": [mixer.parameters]}
-
-    learned = counts.map_pages(tally_pages(sample, counts.shards), learn, "parameters array<float>")
-    found = sorted(row.parameters for row in learned.collect())
-    return Mixer(np.mean(found, axis=0) if found else None)
+        mixer.learn(events, uses, predictors)
+        return {"n": [uses.sum()], "parameters": [mixer.parameters]}
+
+    learned = counts.map_shards(learn, "n bigint, parameters array<float>")
+    values = learned.select("n", F.posexplode("parameters").alias("place", "value"))
+    mean = F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")
+    found = [value for _, value in sorted(values.groupBy("place").agg(mean).collect())]
+    return Mixer(found or None)
 
 
 def _common_costs(model: MixingModel, limit: int) -> EventCache:

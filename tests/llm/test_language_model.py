@@ -123,6 +123,15 @@ def test_scores_follow_exact_counts_whichever_events_are_joined(
     assert [score for _, score, _ in rows_of(found)] == pytest.approx(expected)
 
 
+def test_the_mixer_learns_from_a_text_of_many_megabytes(spark):
+    text = f"{prose(1, 200)} " * 7000
+    assert len(text) > 8 * 1024**2
+    trained = train_mixing_model(documents(spark, [(1, text)]))
+    assert (trained.mixer.parameters != Mixer().parameters).any()
+    read = trained.counts.map_shards(lambda _, events, uses: {"n": [uses.sum()]}, "n bigint")
+    assert sum(shard.n for shard in read.collect()) == len(text.encode()) + 1
+
+
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_helps(spark, model):
     text = prose(300, 400)
     docs = documents(spark, [(1, text), (2, "".join(random.Random(0).sample(text, len(text))))])
