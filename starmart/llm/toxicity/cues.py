@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import record_lists
-from starmart.llm.batches import Columns, text_function
+from starmart.llm.arrays import folded_characters, record_lists
+from starmart.llm.batches import Columns, map_chunks, text_function
+from starmart.llm.frames import text_of
 from starmart.llm.toxicity.crf import CUE_LENGTHS, Words, cue_hashes
 from starmart.sources.scratch import materialize
 
@@ -22,13 +23,20 @@ SPANS_SCHEMA = "spans array<struct<start int, end int>>"
 
 
 def find_cues(
-    labelled: DataFrame, min_ratio: float = 10, min_evidence: float = 9, limit: int = 200_000
+    labelled: DataFrame,
+    min_ratio: float = 10,
+    min_evidence: float = 9,
+    *,
+    within: DataFrame | None = None,
 ) -> list[str]:
-    """The strongest cues of all rows, which have a ``text`` and a boolean ``toxic``.
+    """Every cue of the rows, which have a ``text`` and a boolean ``toxic``.
 
     A cue is ``min_ratio`` times as frequent in toxic texts, and ``min_evidence`` is the least log
     likelihood ratio against equal frequencies. In toxic texts a word counts once for each distinct
     pair of neighbours, so the copies of one document cannot make a cue of its harmless words.
+
+    ``within`` may hold the texts that are to be marked. Cues are still counted over all rows, but
+    only those that these texts carry are collected, however many others there are.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     split = labelled.select("toxic", words.alias("words"))
@@ -56,7 +64,10 @@ def find_cues(
         clean, (toxic + clean) * (1 - share)
     )
     strong = (toxic / all_toxic >= min_ratio * clean / all_clean) & (evidence >= min_evidence)
-    return [row.cue for row in cues.where(strong).orderBy(evidence.desc(), "cue").take(limit)]
+    found = cues.where(strong).select("cue")
+    if within is not None:
+        found = found.join(_possible_cues(within), "cue", "left_semi")
+    return sorted(row.cue for row in found.collect())
 
 
 def mark_cues(labelled: DataFrame, cues: Sequence[str]) -> DataFrame:
@@ -73,5 +84,16 @@ def mark_cues(labelled: DataFrame, cues: Sequence[str]) -> DataFrame:
     return labelled.withColumn("spans", text_function(spans, SPANS_SCHEMA)(searched)["spans"])
 
 
+def _possible_cues(texts: DataFrame) -> DataFrame:
+    """The texts' words and their starts as ``cue``, folded the way ``mark_cues`` reads them."""
+
+    def starts(chunk: pa.RecordBatch) -> Columns:
+        characters, _ = folded_characters(chunk["text"].to_pylist())
+        words = set(characters.tobytes().decode("utf-32-le").split())
+        return {"cue": list({f"{word} "[:n] for word in words for n in (*CUE_LENGTHS, None)})}
+
+    return map_chunks(texts.select(text_of("text")), starts, "cue string")
+
+
 def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)

@@ -16,6 +16,7 @@ from starmart.llm.calibration import fit_logistic, sigmoid
 from starmart.llm.frames import column, join_side, sample_texts, text_of
 from starmart.llm.toxicity.crf import ChainField, Words
 from starmart.llm.toxicity.cues import find_cues, mark_cues
+from starmart.sources.scratch import materialize
 
 SAMPLE_BYTES = 5 * 1024**2
 
@@ -76,12 +77,15 @@ def train_toxicity(
     annotated = [column(spans).alias("spans")] if spans else []
     rows = labelled.select(text_of("text"), "toxic", *annotated).where(F.isnotnull("toxic"))
     classes = rows.groupBy("toxic").agg(F.count("*"), F.sum(F.octet_length("text") + 1)).collect()
-    cues = [] if spans else find_cues(rows)
 
     # One empty, clean text keeps the fit defined whatever the rows hold.
     sample, weights = [Row(text="", toxic=False, spans=[])], [1.0]
     for toxic, count, size in sorted(classes):
         drawn = sample_texts(rows.where(F.col("toxic") == toxic), sample_bytes, size)
+        cues = []
+        if toxic and not spans:
+            drawn = materialize(drawn)
+            cues = find_cues(rows, within=drawn)
         examples = (drawn if spans else mark_cues(drawn, cues)).collect()
         sample += examples
         weights += [count / len(examples) for _ in examples]

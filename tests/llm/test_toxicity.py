@@ -2,13 +2,14 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from starmart.llm.toxicity.crf import forward_backward
-from starmart.llm.toxicity.cues import find_cues
+from starmart.llm.toxicity.cues import find_cues, mark_cues
 from starmart.llm.toxicity.detector import drop_toxic, score_toxicity, train_toxicity, with_labels
 from tests.llm.support import ODD_TEXTS, documents, prose, table, words
 from tests.support import rows_of
@@ -56,6 +57,20 @@ def test_copies_of_a_toxic_text_make_no_cues_of_its_harmless_words(spark):
     assert all(any(f"{word} ".startswith(cue) for word in INSULTS) for cue in cues)
 
 
+def test_the_weakest_of_very_many_cues_still_marks_its_word(spark):
+    pick = random.Random(0)
+    many = ["".join(pick.choices(ascii_lowercase, k=10)) for _ in range(45_000)]
+    rows = [(" ".join(many), True), (" ".join(many[::-1]), True), ("0iqq", True)]
+    labelled = table(spark, [*rows, ("ok " * 90_000, False)], text=pa.string(), toxic=pa.bool_())
+    every = find_cues(labelled, min_evidence=0.5)
+    assert len(every) > 250_000 and "0iqq " in every
+
+    sample = table(spark, [("ok 0İQQ", True)], text=pa.string(), toxic=pa.bool_())
+    needed = find_cues(labelled, min_evidence=0.5, within=sample)
+    assert needed == ["0iqq", "0iqq "]
+    assert mark_cues(sample, needed).first().spans == [(3, 7)]
+
+
 def test_unseen_texts_are_told_apart_and_spans_point_at_the_insults(spark, model):
     texts = {n: insulting(n) if n % 2 else prose(n) for n in range(1000, 1100)}
     texts[1] = f"🙂 İ, {prose(7)} ZZYQAT  wjyfex! {prose(8)} (qqjuzt)"
