@@ -1,21 +1,32 @@
-"""Searching a corpus for benchmark items. Texts stay where they are read; the items travel."""
+"""Searching a corpus for benchmark items. Texts stay where they are read; the items travel.
+
+Tasks index the items block by block, and pass the indexes on as files in the shared folder, which
+they reach through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import text_function
+from starmart.llm.batches import Columns, map_groups, text_function
 from starmart.llm.decontamination.qgrams import MATCH_SCHEMA, Matching, WindowIndex
 from starmart.llm.frames import column, id_of, text_of
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_folder
 
 # The index of a block takes under 120 MB. The corpus is read once for each block.
 BLOCK_CHARACTERS = 4_000_000
 
+_LOTS = 1024
+
 
 def find_leaks(
     docs: DataFrame,
@@ -41,7 +52,7 @@ def find_leaks(
         listed = search(text_of(text))["matches"].alias("matches")
         return materialize(docs.select(column(key).alias("key"), listed))
 
-    # Each block's matches are stored before the next is indexed, so one index is held at a time.
+    # Each block's matches are stored before the next is searched, so a task holds one index.
     per_block = map(matches, _searches(benchmark, matching, block_characters))
     pooled = F.array_sort(F.array_distinct(F.flatten(F.collect_set("matches"))))
     found = reduce(DataFrame.union, per_block).groupBy("key").agg(pooled.alias("matches"))
@@ -70,18 +81,52 @@ def drop_leaks(
 
 def _searches(benchmark: DataFrame, matching: Matching, limit: int) -> Iterator[Callable]:
     """A column function for each block of items, and at least one."""
-    block, size = [], 0
-    for item in benchmark.select(id_of("item_id"), text_of("text")).distinct().toLocalIterator():
-        if block and size + len(item.text) > limit:
-            yield _search(block, matching)
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield _search(block, matching)
-
-
-def _search(block: list, matching: Matching) -> Callable[[Column], Column]:
-    index = WindowIndex([item.id for item in block], [item.text for item in block], matching)
-    return text_function(
-        lambda texts: {"matches": index.search(texts.to_pylist())}, f"matches {MATCH_SCHEMA}"
-    )
+    folder = scratch_folder(benchmark.sparkSession, "indexes")
+
+    def build(block: pa.RecordBatch) -> Columns:
+        index = WindowIndex(block["id"].to_pylist(), block["text"].to_pylist(), matching)
+        # Every attempt has a file of its own, so a half-written one is never read.
+        address = f"{folder}/{uuid.uuid4().hex}"
+        files, path = _locate(address)
+        with files.open_output_stream(path) as stream:
+            stream.write(cloudpickle.dumps(index))
+        return {"address": [address]}
+
+    built = map_groups(_in_blocks(benchmark, limit), ["block"], build, "address string")
+    return (_search(row.address) for row in built.collect())
+
+
+def _in_blocks(benchmark: DataFrame, limit: int) -> DataFrame:
+    """The distinct items, laid end to end, with the ``block`` in which each starts.
+
+    A block has at most ``limit`` characters before its last item. One empty item is always added.
+    """
+    blank = benchmark.sparkSession.range(1, numPartitions=1).select("id", F.lit("").alias("text"))
+    items = benchmark.select(id_of("item_id"), text_of("text")).union(blank).distinct()
+    lot, size = F.pmod(F.xxhash64("id", "text"), F.lit(_LOTS)), F.length("text") + 1
+    items = materialize(items.withColumns({"lot": lot, "size": size}))
+    lots = items.groupBy("lot").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.orderBy("lot")) - F.col("size")
+    placed = items.join(F.broadcast(lots.select("lot", before.alias("before"))), "lot")
+    in_lot = F.sum("size").over(Window.partitionBy("lot").orderBy("id", "text")) - F.col("size")
+    return placed.select("id", "text", F.floor((F.col("before") + in_lot) / limit).alias("block"))
+
+
+def _search(address: str) -> Callable[[Column], Column]:
+    """A column function for a stored index, which each task reads once."""
+    loaded = []
+
+    def search(texts: pa.Array) -> Columns:
+        if not loaded:
+            files, path = _locate(address)
+            with files.open_input_stream(path) as stream:
+                loaded.append(cloudpickle.loads(stream.read()))
+        return {"matches": loaded[0].search(texts.to_pylist())}
+
+    return text_function(search, f"matches {MATCH_SCHEMA}")
+
+
+def _locate(address: str) -> tuple[FileSystem, str]:
+    if address.startswith("file:") or "://" not in address:
+        return LocalFileSystem(), re.sub("^file:/*", "/", address)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from starmart.llm.decontamination import qgrams
 from starmart.llm.decontamination.leaks import drop_leaks, find_leaks
@@ -84,6 +85,18 @@ def test_whole_partial_and_disguised_leaks_are_found_among_odd_rows(spark, block
     assert rows_of(kept) == rows_of(docs.where("doc_id < 10 OR doc_id = 14"))
 
 
+def test_every_item_is_indexed_by_a_task_in_a_bounded_block(spark, monkeypatch):
+    def index_in_task(item_ids, texts, matching):
+        assert TaskContext.get() is not None
+        assert sum(sorted(map(len, texts))[:-1]) <= 1000
+        return WindowIndex(item_ids, texts, matching)
+
+    monkeypatch.setattr("starmart.llm.decontamination.leaks.WindowIndex", index_in_task)
+    rows = [(n, prose(n, 30)) for n in range(15)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, rows), block_characters=1000)
+    assert rows_of(found, "doc_id", "item_ids") == [(n, [n]) for n in range(15)]
+
+
 def test_empty_tables_and_a_null_item_id(spark):
     docs, unnamed = documents(spark, [(1, ITEMS[0])]), benchmark(spark, [(None, ITEMS[0])])
     assert rows_of(find_leaks(docs, benchmark(spark, []))) == [(1, False, [], [])]
