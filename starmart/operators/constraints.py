@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NoReturn
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.errors import ConstraintError
 from starmart.functions.logic import any_of
 from starmart.model.schema import Field, Table
-from starmart.operators.id_sets import distinct_in_block, id_blocks
+from starmart.operators.id_sets import distinct_in_block, id_blocks, missing_ids, with_ids
 from starmart.operators.joins import lookup, union_all
+from starmart.session import run_together
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import literal_table
 
 RULE_COLUMNS = ("table_name", "column_name", "rule_name")
@@ -53,21 +57,18 @@ def declared_rules(table: Table) -> list[tuple[str, str, str]]:
 
 
 def violations(tables: Iterable[Table], data: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per offending row and broken rule, with the row's primary key as ``row_id``."""
-    found = []
+    """One row per offending row and broken rule, with the row's primary key as ``row_id``.
+
+    The offending values of each key rule are found and stored first. While they are few, the
+    table's rows are scanned for them but neither shuffled nor sorted.
+    """
+    checks = []
     for table in tables:
         rows = data[table.name]
-        found.append(_row_violations(table, rows))
-        # The primary key is under test, so it cannot be what tells the rows of a hot value apart.
-        hashed = rows.select(F.xxhash64(*rows.columns).alias("_row_hash"), "*")
-        for column, rule in _uniqueness_rules(table):
-            values = repeated_values(rows, column)
-            repeated = lookup(hashed, values, column, "left_semi", origin=hashed)
-            found.append(_labelled(repeated, table, column, rule))
-        for field in table.foreign_keys:
-            orphans = without_parent(rows, field.name, data[field.parent])
-            found.append(_labelled(orphans, table, field.name, "foreign_key"))
-    return union_all(found)
+        checks.append(partial(_row_violations, table, rows))
+        checks += [partial(_repeats, table, rows, *rule) for rule in _uniqueness_rules(table)]
+        checks += [partial(_orphans, table, rows, f, data[f.parent]) for f in table.foreign_keys]
+    return union_all(run_together(rows.sparkSession, lambda check: check(), checks))
 
 
 def violation_counts(
@@ -91,15 +92,25 @@ def violation_counts(
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that more than one row holds."""
-    counted = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
-    return counted.where("_n > 1").select(column)
+    """The non-null values that more than one row holds.
+
+    Ids are counted one by one only in the blocks that have more rows than ids.
+    """
+    held = rows.select(column).where(F.col(column).isNotNull())
+    if _holds_integers(held):
+        crowded = id_blocks(held, column).where(F.col("row_count") > distinct_in_block())
+        held = with_ids(held, column, materialize(crowded))
+    return held.groupBy(column).agg(F.count("*").alias("_n")).where("_n > 1").select(column)
 
 
 def without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """The rows whose non-null ``column`` is not in the first column of ``parent``."""
     keys = parent.select(F.col(parent.columns[0]).alias(column))
-    return lookup(rows.where(F.col(column).isNotNull()), keys, column, "left_anti", origin=rows)
+    linked = rows.where(F.col(column).isNotNull())
+    if not (_holds_integers(keys) and _holds_integers(rows.select(column))):
+        return lookup(linked, keys, column, "left_anti", origin=rows)
+    missing = materialize(missing_ids(linked, keys, column))
+    return lookup(linked, missing, column, "left_semi", origin=rows)
 
 
 def require_primary_keys(tables: Sequence[Table], data: Mapping[str, DataFrame]) -> None:
@@ -128,6 +139,22 @@ def _uniqueness_rules(table: Table) -> list[tuple[str, str]]:
     return [(table.key, "primary_key"), *((f.name, "unique") for f in table.fields if f.unique)]
 
 
+def _holds_integers(values: DataFrame) -> bool:
+    return isinstance(values.schema[0].dataType, IntegralType)
+
+
+def _repeats(table: Table, rows: DataFrame, column: str, rule: str) -> DataFrame:
+    # The primary key is under test, so it cannot be what tells the rows of a hot value apart.
+    hashed = rows.select(F.xxhash64(*rows.columns).alias("_row_hash"), "*")
+    values = materialize(repeated_values(rows, column))
+    repeated = lookup(hashed, values, column, "left_semi", origin=hashed)
+    return _labelled(repeated, table, column, rule)
+
+
+def _orphans(table: Table, rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
+    return _labelled(without_parent(rows, field.name, parent), table, field.name, "foreign_key")
+
+
 def _label(table: Table, column: str, rule: str) -> Column:
     names = zip((table.name, column, rule), RULE_COLUMNS)
     return F.expr("struct({})".format(", ".join(f"'{text}' AS {name}" for text, name in names)))

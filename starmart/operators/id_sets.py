@@ -32,9 +32,28 @@ def distinct_in_block() -> Column:
 
 def without_ids(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
     """The rows whose id is in none of the ``blocks``, which may come from several ``id_blocks``."""
+    return _matched(rows, column, blocks, "left_anti")
+
+
+def with_ids(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
+    """The rows whose id is in one of the ``blocks``."""
+    return _matched(rows, column, blocks, "left_semi")
+
+
+def missing_ids(wanted: DataFrame, held: DataFrame, column: str) -> DataFrame:
+    """Each non-null id that ``wanted`` has in ``column`` and ``held`` does not, once."""
+    known = id_blocks(held, column).selectExpr("block", "present AS held")
+    both = id_blocks(wanted, column).join(known, "block", "left")
+    gaps = both.selectExpr("block", "present & ~coalesce(held, 0) AS absent").where("absent != 0")
+    bits = gaps.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    number = F.shiftleft("block", 6).bitwiseOR(F.col("bit"))
+    return bits.where(F.getbit("absent", "bit") == 1).select(number.alias(column))
+
+
+def _matched(rows: DataFrame, column: str, blocks: DataFrame, how: str) -> DataFrame:
     known = blocks.selectExpr("block AS _block", "present AS _present")
     holds = [_block(column) == F.col("_block"), F.col("_present").bitwiseAND(_bit(column)) != 0]
-    return rows.join(known, holds, "left_anti")
+    return rows.join(known, holds, how)
 
 
 def _block(column: str) -> Column:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.session import create_session
 from starmart.sources.store import TableStore
@@ -48,3 +49,18 @@ def source_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """A function that gives the plans of the rows written so far to a stored table."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        capsys.readouterr()
+        writer._df.explain()
+        plans.append((path, capsys.readouterr().out))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return lambda table: [plan for path, plan in plans if f"/tables/{table}/" in path]
