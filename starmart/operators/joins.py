@@ -8,6 +8,7 @@ an origin is shaped so that adaptive execution can split it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_index
-from starmart.operators.skew import Salt, find_salt, pair_grids, shuffle_partitions
+from starmart.operators.skew import Salt, find_salt, fits_broadcast, pair_grids, shuffle_partitions
 
 # Versions that last longer than this are few per key; shorter ones are looked up by month.
 BRIEF_VERSION_DAYS = 31
 
+# A task of a hash join holds about this many rows of the table at most.
+HASHED_ROWS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
@@ -33,18 +37,26 @@ def lookup(
     how: str = "inner",
     *,
     origin: DataFrame | None = None,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` where one value of the first key may account for much of ``rows``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. For a narrow table with unique
+    keys, give its ``table_rows`` beside the origin: it is then hashed in parts of a bounded size,
+    and ``rows`` stream past them without being sorted or spilled.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if origin is None:
         return _splittable(rows.join(_splittable(table, keys[0]), keys, how), keys[0])
+    is_hashed = table_rows is not None and not fits_broadcast(table)
     if salt := _salt(rows, origin, keys[0], table):
-        salted = salt.split(rows).join(salt.repeat(table), [*keys, salt.column], how)
-        return salted.drop(salt.column)
-    return rows.join(table, keys, how)
+        rows, table, keys = salt.split(rows), salt.repeat(table), [*keys, salt.column]
+    if is_hashed:
+        tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(table_rows / HASHED_ROWS))
+        rows = rows.repartition(tasks, *keys)
+        table = table.repartition(tasks, *keys).hint("shuffle_hash")
+    joined = rows.join(table, keys, how)
+    return joined.drop(salt.column) if salt else joined
 
 
 def join_many_to_many(

@@ -112,6 +112,11 @@ def pair_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
     )
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast ``rows`` in a join."""
+    return _planned_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 @lru_cache(maxsize=8)
 def _sampled_salt(origin: DataFrame, key: str, size: int, tasks: int) -> Salt | None:
     """Split each key with more than one task's share in proportion to its rows.

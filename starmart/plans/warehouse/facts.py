@@ -36,7 +36,7 @@ AMOUNTS = ("revenue", "cost", "profit", "soul_equivalent_usd")
 _STORED_COLUMNS = [field.name for field in FACT_SALES.stored_fields]
 
 # Facts are ids and amounts that seldom repeat. Deltas are faster and smaller than dictionaries.
-_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+FACT_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def is_billable() -> Column:
@@ -175,7 +175,7 @@ def stage_facts(
         {FACT_SALES.name: _STORED_COLUMNS, FACT_REJECTS: [*_STORED_COLUMNS[1:], "fault"]},
         key=FACT_SALES.key,
         counts={"fatal": fault.isNotNull() if strict else fault == "overflow"},
-        options=_ENCODING,
+        options=FACT_ENCODING,
     )
     if facts.counts["fatal"]:
         problem = "break a rule of" if strict else "have an amount too large for"
@@ -205,7 +205,7 @@ def load_whole_batches(
     sound = lookup(candidates, verdicts.where("bad_count = 0").select(batch), batch, "left_semi")
     keyed = _keyed(store, sound, day)
     facts = store.stage(
-        FACT_SALES.name, keyed, columns=_STORED_COLUMNS, key=FACT_SALES.key, options=_ENCODING
+        FACT_SALES.name, keyed, columns=_STORED_COLUMNS, key=FACT_SALES.key, options=FACT_ENCODING
     )
     store.commit(facts.appended(), load_date=day)
     return verdicts

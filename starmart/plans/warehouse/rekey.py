@@ -23,10 +23,11 @@ from starmart.operators.joins import join_valid_at, lookup
 from starmart.operators.keys import with_unique_keys
 from starmart.plans.history.versions import customer_history
 from starmart.plans.warehouse.dimensions import age_group
+from starmart.plans.warehouse.facts import FACT_ENCODING
 from starmart.plans.warehouse.increments import emptied
 from starmart.plans.warehouse.layouts import BY_YEAR, keeps_year_ranges
 from starmart.sources.layout import stage_laid_out
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize_counting
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import Sources
 
@@ -56,30 +57,36 @@ def rekey_customers(store: TableStore, versions: DataFrame) -> DataFrame:
     keyed = with_unique_keys(versions, key, store.state(DIM_CUSTOMER.name).last_key)
     dimension = store.stage(DIM_CUSTOMER.name, keyed, columns=DIM_CUSTOMER.columns, key=key)
 
-    # New versions are listed under each old key of their customer, so facts need only that key.
     old = store.read(DIM_CUSTOMER.name).selectExpr(key, "customer_id", "loyalty_tier AS old_tier")
     new = store.read_staged(dimension).selectExpr(
         "customer_id", f"{key} AS new_key", "loyalty_tier AS new_tier", "valid_from", "valid_to"
     )
-    successors = materialize(old.join(new, "customer_id").drop("customer_id", "old_tier"))
 
-    def moved(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        dated = rows.withColumn("order_date", day_of_key(F.col("date_key")))
-        found = join_valid_at(dated, successors, key, "order_date", "left", origin=stored)
-        return found.withColumn(key, F.col("new_key"))
+    def moved(rows: DataFrame) -> DataFrame:
+        """Versions are found once per old key and day, so the wide rows meet a single join."""
+        on = [key, "date_key"]
+        days = lookup(rows.select(*on).distinct(), old, key)
+        dated = days.withColumn("order_date", day_of_key(F.col("date_key")))
+        found = join_valid_at(dated, new, "customer_id", "order_date", "left")
+        moves, counts = materialize_counting(
+            found.select(*on, "new_key", "old_tier", "new_tier"), total=F.lit(True)
+        )
+        joined = lookup(rows, moves, on, "left", origin=rows, table_rows=counts["total"])
+        return joined.withColumn(key, F.col("new_key"))
 
     facts = store.read(FACT_SALES.name)
     # The two tiers ride along in the files, outside the table's schema, to spare a second join.
     written = store.stage(
         FACT_SALES.name,
-        moved(lookup(facts, old.select(key, "old_tier"), key, "left", origin=facts), facts),
+        moved(facts),
         columns=[*facts.columns, "old_tier", "new_tier"],
         key=FACT_SALES.key,
+        options=FACT_ENCODING,
     )
     rewritten = [written]
     if keeps_year_ranges(store):
         name = FACT_SALES_PARTITIONED.name
-        by_year = moved(store.read(name), store.read(name)).select(*store.read(name).columns)
+        by_year = moved(store.read(name)).select(*store.read(name).columns)
         rewritten.append(stage_laid_out(store, name, by_year, BY_YEAR))
     rekeyed = [replace(change, schema=store.state(change.table).schema) for change in rewritten]
     outdated = [emptied(store, name) for name in _KEYED_COPIES if name in store]
