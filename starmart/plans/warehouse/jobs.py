@@ -44,7 +44,7 @@ from starmart.plans.warehouse.lifecycle import (
     reset_warehouse,
 )
 from starmart.plans.warehouse.policy import BUILD_DAY, DEFAULT_POLICY, YEARLY_LOAD_DAYS, LoadPolicy
-from starmart.plans.warehouse.recovery import rehearse_restarts
+from starmart.plans.warehouse.recovery import load_totals, rehearse_restarts
 from starmart.plans.warehouse.rekey import rebuilt_customers, rekey_customers
 from starmart.plans.warehouse.reload import order_changes, reload_orders, touched_orders
 from starmart.plans.warehouse.reversals import net_sales, post_reversals
@@ -105,18 +105,7 @@ def warehouse_restart(spark: SparkSession, source_dir: str) -> DataFrame:
         YEARLY_LOAD_DAYS,
         stops={second: DIM_CUSTOMER.name, third: FACT_SALES.name},
     )
-    return (
-        StoredStar(store)
-        .facts("load_date", "year", "item_id", "customer_key", "revenue", "profit")
-        .groupBy("load_date", "year")
-        .agg(
-            F.count("*").alias("fact_count"),
-            F.count_distinct("item_id").alias("line_count"),
-            F.count_distinct("customer_key").alias("version_count"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("profit").alias("profit"),
-        )
-    )
+    return load_totals(store)
 
 
 def warehouse_reset(spark: SparkSession, source_dir: str) -> DataFrame:

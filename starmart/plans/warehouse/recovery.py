@@ -7,8 +7,14 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.minor_units import halves, sum_halves, to_minor_units
+from starmart.model.schema import MONEY, MONEY_TOTAL
+from starmart.operators.id_sets import distinct_in_block, id_blocks
+from starmart.operators.joins import union_all
 from starmart.plans.warehouse.lifecycle import refresh
+from starmart.plans.warehouse.star import StoredStar
 from starmart.sources.store import Change, TableStore
 from starmart.sources.tables import Sources
 
@@ -59,5 +65,37 @@ def rehearse_restarts(
     return TableStore(spark, warehouse_dir)
 
 
+def load_totals(store: TableStore) -> DataFrame:
+    """By load and order year: the facts, their distinct lines and customer versions, and amounts.
+
+    Each kind of id is counted in blocks by itself. Two distinct counts in one aggregation would
+    triple the facts and keep a group for every line.
+    """
+    star, by, amounts = StoredStar(store), ["load_date", "year"], ("revenue", "profit")
+    sums = [
+        F.sum(half).alias(f"{name}_{part}")
+        for name in amounts
+        for part, half in zip(("high", "low"), halves(to_minor_units(F.col(name), MONEY)))
+    ]
+    lines = id_blocks(star.facts(*by, "item_id", *amounts), "item_id", by, sums)
+    versions = id_blocks(star.facts(*by, "customer_key"), "customer_key", by)
+    counted = (
+        lines.withColumn("line_count", distinct_in_block()),
+        versions.select(*by, distinct_in_block().alias("version_count")),
+    )
+    return (
+        union_all(counted)
+        .groupBy(*by)
+        .agg(
+            F.sum("row_count").alias("fact_count"),
+            *[F.sum(name).alias(name) for name in ("line_count", "version_count")],
+            *[
+                sum_halves(F.col(f"{name}_high"), F.col(f"{name}_low"), MONEY_TOTAL).alias(name)
+                for name in amounts
+            ],
+        )
+    )
+
+
 def _half(rows: DataFrame) -> DataFrame:
     return rows.sample(0.5, seed=0)

@@ -15,6 +15,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -29,6 +30,7 @@ from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import SourceFolder, Sources
 
 _DESTINATION = "destination"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _LOG_SCHEMA = (
     "version bigint, load_date date, changes array<struct<"
     "table_name string, rows_added bigint, rows_changed bigint, rows_total bigint>>"
@@ -215,7 +217,8 @@ class TableStore(Mapping[str, DataFrame]):
         if sort_by:
             written = written.sortWithinPartitions(_DESTINATION, *sort_by)
         writer = written.write.partitionBy(_DESTINATION)
-        writer.options(**(options or {})).parquet(f"{self.root}/{folder}")
+        with _open_files(rows.sparkSession, len(columns)):
+            writer.options(**(options or {})).parquet(f"{self.root}/{folder}")
         found, schema = seen.get, rows.schema
         return [
             Change(
@@ -314,6 +317,22 @@ def open_sources(spark: SparkSession, folder: str) -> Sources:
     return store if store.version else SourceFolder(spark, folder)
 
 
+@contextmanager
+def _open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task write ``count`` folders at once, unless the session has a limit of its own.
+
+    By default, and on reaching the limit, Spark sorts all of a task's rows by their folder.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, count + 1)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
 
