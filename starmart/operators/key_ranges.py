@@ -1,7 +1,8 @@
 """Fetching the rows of a set of integer keys from tables that are stored in key order.
 
 A join alone would scan the whole table. A few constant ranges that cover the keys reach the Parquet
-reader, which skips the files, row groups and pages outside them.
+reader, which skips the files, row groups and pages outside them. Keys that are too many to broadcast
+are packed into blocks, and the table is shuffled only if those are too many as well.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.id_sets import id_blocks, with_ids, without_ids
 from starmart.operators.joins import lookup
+from starmart.operators.skew import fits_broadcast
+from starmart.sources.scratch import materialize
 
 MAX_RANGES = 32
 
@@ -25,15 +29,44 @@ class KeySet:
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.key, self.values = key, rows.select(key).dropna()
         self.ranges = _covering_ranges(self.values, key)
+        self._blocks = None if fits_broadcast(self.values) else _few_blocks(self.values, key)
 
     def rows_in(self, table: DataFrame, *, with_hot_keys: bool = False) -> DataFrame:
         """The rows that have one of the keys. To salt hot keys, the first column must be an id."""
-        tests = [f"`{self.key}` BETWEEN {low}L AND {high}L" for low, high in self.ranges]
-        near = table.where(" OR ".join(tests) or "false")
+        near = table.where(_within(self.key, self.ranges))
+        if self._blocks is not None:
+            return with_ids(near, self.key, self._blocks)
         origin = near if with_hot_keys else None
         found = lookup(near, self.values.distinct(), self.key, "left_semi", origin=origin)
         return found.select(*table.columns)
 
+    def rows_outside(self, table: DataFrame, origin: DataFrame) -> DataFrame:
+        """The rows that have none of the keys. Keys that are hot in ``origin`` are salted."""
+        if self._blocks is not None:
+            return without_ids(table, self.key, self._blocks)
+        others = lookup(table, self.values, self.key, "left_anti", origin=origin)
+        return others.select(*table.columns)
+
+
+def _few_blocks(values: DataFrame, key: str) -> DataFrame | None:
+    blocks = materialize(id_blocks(values, key).select("block", "present"))
+    return blocks if fits_broadcast(blocks) else None
+
+
+def _within(key: str, ranges: list[tuple[int, int]]) -> str:
+    """A condition that halves the ranges at each step, so a row meets only a few of their ends."""
+
+    def in_no_gap(some: list[tuple[int, int]]) -> str:
+        if len(some) == 1:
+            return "true"
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        below, above = f"`{key}` <= {lower[-1][1]}L", f"`{key}` >= {upper[0][0]}L"
+        return f"({below} AND {in_no_gap(lower)} OR {above} AND {in_no_gap(upper)})"
+
+    if not ranges:
+        return "false"
+    return f"`{key}` >= {ranges[0][0]}L AND `{key}` <= {ranges[-1][1]}L AND {in_no_gap(ranges)}"
+
 
 def _covering_ranges(values: DataFrame, key: str) -> list[tuple[int, int]]:
     """At most ``MAX_RANGES`` ranges, parted at the widest gaps between the keys."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
-from starmart.functions.money import total
+from starmart.functions.minor_units import halves, sum_halves, to_minor_units
+from starmart.model.schema import MONEY, MONEY_TOTAL
 from starmart.model.star_tables import (
     FACT_REJECTS,
     FACT_REVERSALS,
@@ -23,11 +24,11 @@ from starmart.model.star_tables import (
     MONTHLY_SUMMARY,
 )
 from starmart.operators.changes import patched_rows
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import union_all
 from starmart.operators.key_ranges import KeySet
 from starmart.plans.warehouse import layouts
 from starmart.plans.warehouse.extract import SourcesOn, of_orders
-from starmart.plans.warehouse.facts import FactBuilder, stage_facts
+from starmart.plans.warehouse.facts import FACT_ENCODING, FactBuilder, stage_facts
 from starmart.plans.warehouse.increments import emptied
 from starmart.plans.warehouse.lifecycle import last_load_day, update_derived_tables
 from starmart.sources.scratch import materialize
@@ -84,17 +85,21 @@ def reload_orders(store: TableStore, sources: Sources, orders: DataFrame) -> Non
 
 def order_changes(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
     """Facts, revenue and profit in two states of the facts, for each order in them or touched."""
-    states = {"before": before, "after": after, "touched": touched}
-    stacked = union_all(rows.withColumn("state", F.lit(name)) for name, rows in states.items())
-    compared = {name: F.col("state") == name for name in ("before", "after")}
+    states, amounts = {"before": before, "after": after}, ("revenue", "profit")
+
+    def in_cents(state: str) -> DataFrame:
+        cents = [to_minor_units(F.col(name), MONEY).alias(f"{name}_{state}") for name in amounts]
+        return states[state].select("order_id", F.lit(True).alias(f"facts_{state}"), *cents)
+
+    def total(name: str) -> Column:
+        return sum_halves(*halves(F.coalesce(name, F.lit(0))), MONEY_TOTAL).alias(name)
+
+    marks = touched.select("order_id", F.lit(True).alias("touched"))
+    stacked = union_all([*map(in_cents, states), marks])
     return stacked.groupBy("order_id").agg(
-        F.bool_or(F.col("state") == "touched").alias("touched"),
-        *[F.count_if(chosen).alias(f"facts_{name}") for name, chosen in compared.items()],
-        *[
-            total(F.when(chosen, F.col(amount))).alias(f"{amount}_{name}")
-            for amount in ("revenue", "profit")
-            for name, chosen in compared.items()
-        ],
+        (F.count("touched") > 0).alias("touched"),
+        *[F.count(f"facts_{state}").alias(f"facts_{state}") for state in states],
+        *[total(f"{name}_{state}") for name in amounts for state in states],
     )
 
 
@@ -110,8 +115,7 @@ def _in_place_of_orders(store: TableStore, added: Change, orders: KeySet) -> Cha
 
     stale = [segment for segment in stored if not orders.rows_in(rows_of(segment)).isEmpty()]
     rows = rows_of(*stale)
-    origin = rows.select("item_id", "order_id")
-    others = lookup(rows, orders.values, "order_id", "left_anti", origin=origin)
+    others = orders.rows_outside(rows, origin=rows.select("item_id", "order_id"))
     key = None if added.table == FACT_REJECTS else FACT_SALES.key
     by_year = added.table == FACT_SALES_PARTITIONED.name
     rewritten = store.stage(
@@ -120,6 +124,7 @@ def _in_place_of_orders(store: TableStore, added: Change, orders: KeySet) -> Cha
         columns=rows.columns,
         key=key,
         partition_by=layouts.BY_YEAR.partition_by if by_year else (),
+        options=FACT_ENCODING,
     )
     untouched = [segment for segment in stored if segment not in stale]
     return Change(added.table, added.schema, (*untouched, *rewritten.segments, *added.segments))

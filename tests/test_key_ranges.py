@@ -27,3 +27,18 @@ def test_a_small_batch_skips_the_stored_files_that_lack_its_keys(spark, store):
         found = table.read(spark.createDataFrame([(3,), (79_000,)], "key long"))
         assert len(found.collect()) == 2
         assert scanned_rows(found) < 80_000 * 3 / 8
+
+
+def test_keys_too_many_to_broadcast_are_packed_and_the_table_stays_in_place(spark, capsys):
+    table = spark.range(-90_000, 90_000).selectExpr("nullif(id, 1) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        wanted = KeySet(spark.range(-90_000, 90_000, 3), "id")
+        inside = wanted.rows_in(table)
+        inside.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        outside = wanted.rows_outside(table, origin=table)
+        outside.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        counts = F.count("*"), F.count_if(F.col("id") % 3 == 0)
+        assert rows_of(inside.agg(*counts)) == [(60_000, 60_000)]
+        assert rows_of(outside.agg(*counts)) == [(120_000, 0)]
