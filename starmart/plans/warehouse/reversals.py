@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_literal
 from starmart.functions.money import total
 from starmart.model.star_tables import FACT_REVERSALS, FACT_SALES
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import union_all
+from starmart.operators.key_ranges import KeySet
 from starmart.plans.warehouse.facts import is_withdrawn
 from starmart.plans.warehouse.star import StoredStar
+from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
 from starmart.sources.tables import conform
 
@@ -29,9 +31,9 @@ def post_reversals(store: TableStore, orders: DataFrame, day: date) -> None:
     An entry is the difference between what is due and what was posted, so a rerun adds none.
     """
     store.create(FACT_REVERSALS)
-    withdrawn = orders.where(is_withdrawn()).select("order_id")
-    facts = store.read(FACT_SALES.name)
-    due = lookup(facts, withdrawn, "order_id", "left_semi", origin=facts)
+    # Once stored, the withdrawn orders have a known size, and the facts need not travel to them.
+    withdrawn = KeySet(materialize(orders.where(is_withdrawn()).select("order_id")), "order_id")
+    due = withdrawn.rows_in(store.read(FACT_SALES.name), with_hot_keys=True)
     posted = store.read(FACT_REVERSALS.name)
     entries = (
         due.selectExpr(*_FROM_FACT, "-1 AS sign")
