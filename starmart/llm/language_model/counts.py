@@ -8,9 +8,10 @@ Events travel in *pages*: rows of a shard's number and two packed arrays.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -38,6 +39,10 @@ _BYTES_PER_SHARD = 4 * 1024**2
 _SHARDS_PER_TASK = 6
 _EVENTS_HELD = 2**21
 
+# A task keeps sums by row number in blocks, 128 MB of them at most.
+_BLOCK_ROWS = 2**10
+_BLOCKS_HELD = 2**14
+
 # Events or other keys, and a number for each.
 Keyed = tuple[np.ndarray, np.ndarray]
 
@@ -72,31 +77,37 @@ class BitCounts:
 
         return map_tasks(self.table.select("events", "uses", "keys", "values"), apply, schema)
 
-    def map_pages(
+    def sum_pages(
         self,
         pages: DataFrame,
-        function: Callable[[Predictors, np.ndarray, np.ndarray], Columns],
-        schema: str,
+        function: Callable[[Predictors, np.ndarray], np.ndarray],
+        name: str,
     ) -> DataFrame:
-        """Call ``function`` on the pages' events and values, some at a time, with their predictors.
+        """For each ``row`` number among the pages' values, sum ``function`` of its events.
 
-        A task holds the cells of one shard, and the pages stream by.
+        A task holds the cells of one shard, and the pages stream by. There is one task per core,
+        and it adds up over all its shards, so a row has no more partial sums in a larger corpus.
         """
         code, short = self.code, self.short
 
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Keyed]:
             for _, of_shard in groupby(_rows(batches), itemgetter("shard")):
                 long = Cells.empty()
                 for is_page, rows in groupby(of_shard, itemgetter("is_page")):
                     if is_page:
-                        for events, values in gathered(_arrays(row, "i8") for row in rows):
-                            yield function(Predictors(code, short, long), events, values)
+                        for events, numbers in gathered(_arrays(row, "i8") for row in rows):
+                            yield totals(numbers, function(Predictors(code, short, long), events))
                     else:
                         long = Cells(*_arrays(next(rows), "u2"))
 
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return ({"row": row, "cost": cost} for row, cost in _by_row(terms(batches)))
+
         cells = self.table.select(*pages.columns, F.lit(False).alias("is_page"))
         both = cells.union(pages.withColumn("is_page", F.lit(True)))
-        return map_tasks(_by_shard(both, self.shards, "is_page"), apply, schema)
+        dealt = _by_shard(both, _busy_cores(both, self.shards), "is_page")
+        partial = map_tasks(dealt, apply, "row bigint, cost double")
+        return partial.groupBy("row").agg(F.sum("cost").alias(name))
 
 
 def count_bits(texts: DataFrame, code: DecisionCode, size: int) -> BitCounts:
@@ -127,7 +138,8 @@ def count_bits(texts: DataFrame, code: DecisionCode, size: int) -> BitCounts:
         "short_uses array<bigint>, levels array<bigint>, at_level array<bigint>"
     )
     shards = max(1, math.ceil(size / _BYTES_PER_SHARD))
-    table = materialize(map_tasks(_by_shard(_tally_pages(texts, shards), shards), count, schema))
+    tasks = max(_busy_cores(texts, shards), math.ceil(shards / _SHARDS_PER_TASK))
+    table = materialize(map_tasks(_by_shard(_tally_pages(texts, shards), tasks), count, schema))
     outcomes = table.select(F.inline(F.arrays_zip("short", "short_uses")))
     found = outcomes.groupBy("short").agg(F.sum("short_uses").alias("n")).toArrow()
     short = Cells.counted(code, found["short"].to_numpy().view(np.uint64), found["n"].to_numpy())
@@ -184,9 +196,30 @@ def _added(tallies: Iterable[Keyed], limit: float) -> Iterator[Keyed]:
         yield held
 
 
-def _by_shard(rows: DataFrame, shards: int, *order: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, shards), math.ceil(shards / _SHARDS_PER_TASK))
+def _by_row(terms: Iterable[Keyed]) -> Iterator[Keyed]:
+    """The non-zero sums by row number, handed on and begun anew whenever the blocks run out."""
+    held = defaultdict(lambda: np.zeros(_BLOCK_ROWS))
+
+    def drained() -> Iterator[Keyed]:
+        while held:
+            block, sums = held.popitem()
+            yield block * _BLOCK_ROWS + np.flatnonzero(sums), sums[sums != 0]
+
+    for rows, values in starmap(totals, gathered(terms)):
+        blocks, places = np.divmod(rows, _BLOCK_ROWS)
+        for first, length in zip(*runs(blocks)):
+            part = slice(first, first + length)
+            held[blocks[first]][places[part]] += values[part]
+            if len(held) >= _BLOCKS_HELD:
+                yield from drained()
+    yield from drained()
+
+
+def _busy_cores(rows: DataFrame, shards: int) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, shards)
+
+
+def _by_shard(rows: DataFrame, tasks: int, *order: str) -> DataFrame:
     return rows.repartition(tasks, "shard").sortWithinPartitions("shard", *order)
 
 

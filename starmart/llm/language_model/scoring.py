@@ -24,7 +24,7 @@ from starmart.llm.language_model.counts import (
     pages_of,
 )
 from starmart.llm.language_model.events import EventCache, events_of
-from starmart.llm.language_model.mixing import Mixer, Predictors, totals
+from starmart.llm.language_model.mixing import Mixer, Predictors
 from starmart.llm.language_model.symbols import DecisionCode, symbol_counts
 from starmart.sources.scratch import materialize
 
@@ -139,11 +139,8 @@ def _rare_costs(rows: DataFrame, model: MixingModel) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (pages_of(events, row, shards) for events, row in gathered(map(listed, batches)))
 
-    def price(predictors: Predictors, events: np.ndarray, row: np.ndarray) -> Columns:
+    def price(predictors: Predictors, events: np.ndarray) -> np.ndarray:
         distinct, places = np.unique(events, return_inverse=True)
-        costs = mixer.costs(distinct, predictors).astype(float).take(places)
-        return dict(zip(["row", "cost"], totals(row, costs)))
+        return mixer.costs(distinct, predictors).astype(float).take(places)
 
-    pages = map_tasks(rows, deal, PAGE_SCHEMA)
-    costs = model.counts.map_pages(pages, price, "row bigint, cost double")
-    return costs.groupBy("row").agg(F.sum("cost").alias("rest"))
+    return model.counts.sum_pages(map_tasks(rows, deal, PAGE_SCHEMA), price, "rest")

@@ -123,6 +123,30 @@ def test_scores_follow_exact_counts_whichever_events_are_joined(
     assert [score for _, score, _ in rows_of(found)] == pytest.approx(expected)
 
 
+def test_a_text_has_no_more_partial_costs_than_there_are_cores(spark, monkeypatch):
+    cores, made, map_tasks = spark.sparkContext.defaultParallelism, [], bit_counts.map_tasks
+
+    def watched(*arguments):
+        made.append(map_tasks(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(bit_counts, "_BYTES_PER_SHARD", sum(map(len, TRAINING)) // (4 * cores))
+    monkeypatch.setattr(bit_counts, "map_tasks", watched)
+    docs = documents(spark, enumerate(TRAINING))
+    score_texts(docs, train_mixing_model(docs), common_events=0)
+    assert made[-1].columns == ["row", "cost"]
+    assert len(TRAINING) <= made[-1].count() <= len(TRAINING) * cores
+
+
+def test_sums_by_row_stay_whole_when_their_blocks_run_out(monkeypatch):
+    monkeypatch.setattr(bit_counts, "_BLOCKS_HELD", 2)
+    monkeypatch.setattr(bit_counts, "_EVENTS_HELD", 1)
+    rows, found = np.array([0, 1023, 1024, 2**33, 2**34 + 1]), Counter()
+    for numbers, sums in bit_counts._by_row([(rows, np.ones(5))] * 3):
+        found.update(dict(zip(numbers.tolist(), sums)))
+    assert found == dict.fromkeys(rows.tolist(), 3)
+
+
 def test_the_mixer_learns_from_a_text_of_many_megabytes(spark):
     text = f"{prose(1, 200)} " * 7000
     assert len(text) > 8 * 1024**2
